@@ -1,0 +1,76 @@
+"""Small helpers for building DataFrames from SQL expressions."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from jamprint.errors import SchemaError
+from jamprint.functions import text
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """SQL expressions as columns, for ``groupBy`` and ``agg``."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def with_columns(df: DataFrame, **columns: str) -> DataFrame:
+    """Add or replace columns given as SQL expressions."""
+    return df.withColumns({name: F.expr(expression) for name, expression in columns.items()})
+
+
+def with_costly_columns(df: DataFrame, **columns: str) -> DataFrame:
+    """Like :func:`with_columns`, for costly expressions that will be filtered or joined on.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, so
+    a parsed column is parsed again for each mention. Passing the results through a one-row
+    generator keeps such filters above the parsing, in the same code-generated stage. Filters on
+    the other columns still reach the scan.
+    """
+    kept = [text.identifier(name) for name in df.columns if name not in columns]
+    computed = df.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in columns.items()))
+    return computed.selectExpr(*kept, f"inline(array(struct({', '.join(columns)})))")
+
+
+def as_number(df: DataFrame, column: str) -> str:
+    """Expression that reads ``column`` as a double, whether it is stored as text or as a number."""
+    name = text.identifier(column)
+    is_text = df.schema[column].dataType.typeName() == "string"
+    return text.number(name) if is_text else f"try_cast({name} AS DOUBLE)"
+
+
+def require_columns(df: DataFrame, columns: Iterable[str], role: str) -> None:
+    """Raise a :class:`SchemaError` unless ``df`` has all ``columns``."""
+    missing = [name for name in columns if name not in df.columns]
+    if missing:
+        raise SchemaError(f"missing {role} column {', '.join(missing)}; found {df.columns}")
+
+
+def union_by_name(frames: Iterable[DataFrame], pad_missing: bool = False) -> DataFrame:
+    """All rows of ``frames``. Differing column sets are an error unless ``pad_missing`` is set."""
+    return reduce(lambda left, right: left.unionByName(right, pad_missing), frames)
+
+
+def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` do not occur in ``other``; null equals null."""
+    same = " AND ".join(f"kept.{key} <=> other.{key}" for key in keys)
+    return df.alias("kept").join(other.alias("other"), F.expr(same), "left_anti")
+
+
+def top_per_group(df: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each group by ``order``, numbered from 1 in ``rank_no``.
+
+    Spark applies such a limit in every task before the shuffle, so a large group stays cheap.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return with_columns(df, rank_no=rank).where(f"rank_no <= {count}")
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few ``rows``, such as a model's centres, as a table that needs no Python worker to read."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
