@@ -10,23 +10,33 @@ from jamprint.functions.text import literal
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def capture_time(stamp: str) -> str:
-    """A ``yyyyMMddHHmmss`` stamp as a time; null unless it is a real date and time."""
+def capture_seconds(stamp: str) -> str:
+    """A ``yyyyMMddHHmmss`` stamp in epoch seconds; null unless it is a real date and time."""
     digits = f"try_cast(concat('0', {stamp}) AS BIGINT)"
-    year = f"{digits} DIV 10000000000"
-    month, day, hour, minute = (f"{digits} DIV {10**place} % 100" for place in (8, 6, 4, 2))
-    second = f"{digits} % 100"
-    # Spark would accept year 0 and roll second 60 over into the next minute.
-    plausible = f"octet_length({stamp}) = 14 AND {year} > 0 AND {second} < 60"
-    return (
-        f"try_make_timestamp_ntz(if({plausible}, {year}, NULL), "
-        f"{month}, {day}, {hour}, {minute}, {second})"
+    year = f"{digits} DIV {10**10}"
+    month, day, hour, minute, second = (f"{digits} DIV {100**at} % 100" for at in range(4, -1, -1))
+    month_length = f"day(last_day(make_date({year}, {month}, 1)))"
+    in_range = (
+        f"octet_length({stamp}) = 14 AND {year} >= 1 AND {month} >= 1 AND {month} <= 12 "
+        f"AND {day} >= 1 AND {hour} < 24 AND {minute} < 60 AND {second} < 60"
     )
+    midnight = f"unix_date(make_date({year}, {month}, {day})) * 86400L"
+    return f"""
+        CASE WHEN NOT coalesce({in_range}, false) THEN NULL
+             WHEN {day} <= 28 OR {day} <= {month_length}
+                 THEN {midnight} + {hour} * 3600 + {minute} * 60 + {second} END"""
+
+
+def capture_time(stamp: str) -> str:
+    """The time of :func:`capture_seconds`."""
+    return from_epoch_seconds(capture_seconds(stamp))
 
 
-def iso_text(time: str) -> str:
-    """A time in whole seconds as ISO 8601 text without an offset."""
-    return f"replace(CAST({time} AS STRING), ' ', 'T')"
+def iso_text(stamp: str) -> str:
+    """The stamp of a real time as ISO 8601 text without an offset."""
+    month, day, hour, minute, second = (f"substring({stamp}, {at}, 2)" for at in range(5, 14, 2))
+    date = f"substring({stamp}, 1, 4), '-', {month}, '-', {day}"
+    return f"concat({date}, 'T', {hour}, ':', {minute}, ':', {second})"
 
 
 def epoch_seconds(time: str) -> str:
@@ -39,9 +49,9 @@ def from_epoch_seconds(seconds: str) -> str:
     return f"({_EPOCH} + CAST({seconds} AS INTERVAL SECOND))"
 
 
-def epoch_hour(time: str) -> str:
-    """Number of the clock hour that holds ``time``; consecutive hours differ by one."""
-    return f"floor({epoch_seconds(time)} / 3600)"
+def epoch_hour(seconds: str) -> str:
+    """Number of the clock hour of a time in epoch seconds; consecutive hours differ by one."""
+    return f"floor({seconds} / 3600)"
 
 
 def hour_start(hour_number: str) -> str:
@@ -54,13 +64,13 @@ def seconds_between(earlier: str, later: str) -> str:
     return f"CAST(floor(CAST({later} - {earlier} AS DECIMAL(18, 6))) AS BIGINT)"
 
 
-def local_seconds(time: str, zone: str, source_zone: str = "UTC") -> str:
-    """What clocks in ``zone`` show when those in ``source_zone`` show ``time``, in epoch seconds.
+def local_seconds(seconds: str, zone: str, source_zone: str = "UTC") -> str:
+    """A clock time of ``source_zone`` as the clock time of ``zone``, both in epoch seconds.
 
     Gives the result of ``convert_timezone`` at a quarter of its cost, because the zones are
     resolved once per task instead of once per row.
     """
-    instant = f"timestamp_seconds({epoch_seconds(time)})"
+    instant = f"timestamp_seconds({seconds})"
     if source_zone != "UTC":
         instant = f"to_utc_timestamp({instant}, {literal(source_zone)})"
     return f"unix_seconds(from_utc_timestamp({instant}, {literal(zone)}))"

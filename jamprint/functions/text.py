@@ -1,11 +1,12 @@
 """Reading raw text fields as clean text, numbers, ids and categories."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 _BLANK = r"[\x00-\x20]"
 _PADDING = rf"\A{_BLANK}++|(?<!{_BLANK}){_BLANK}++\z"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_PLAIN_DECIMAL = r"\A-?\d{1,99}+\.\d*+\z"
 
 
 def literal(value: str) -> str:
@@ -28,32 +29,55 @@ def is_one_of(text: str, values: Iterable[str]) -> str:
 def trimmed(text: str) -> str:
     """``text`` without spaces and control characters at its ends; null if nothing is left."""
     return (
-        f"CASE WHEN {text} >= '!' AND substring({text}, -1) >= '!' THEN {text} "
+        f"CASE WHEN {text} >= '!' AND {_last_byte(text)} >= binary('!') THEN {text} "
         f"ELSE nullif(regexp_replace({text}, r'{_PADDING}', ''), '') END"
     )
 
 
+def ascii_lower(text: str) -> str:
+    """``text`` with A to Z in lower case. Spark's ``lower`` takes seconds to load its tables."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def category(text: str, words: Sequence[str]) -> str:
+    """The one of ``words`` that ``text`` spells, ignoring case and padding; else null."""
+    variants = (
+        f"WHEN {_spells(text, '(?i)' + re.escape(word))} THEN {literal(word)}" for word in words
+    )
+    return f"CASE WHEN {is_one_of(text, words)} THEN {text} {' '.join(variants)} END"
+
+
 def number(text: str) -> str:
     """An ASCII decimal or ``NaN`` as a double; anything else, and infinity, is null."""
-    return _parse_double(text, f"{_DECIMAL}|(?i:nan)")
+    is_nan = _spells(text, "(?i)nan")
+    return f"coalesce({finite_number(text)}, if({is_nan}, double('NaN'), NULL))"
 
 
 def finite_number(text: str) -> str:
     """Like :func:`number`, but ``NaN`` is null too."""
-    return _parse_double(text, _DECIMAL)
+    # The remainder by infinity leaves a finite value as it is and turns an overflow into NaN.
+    return f"nanvl({_decimal(text)} % double('inf'), NULL)"
 
 
 def location_id(text: str) -> str:
     """An id such as ``581.0`` as an integer, truncated; null if it is none or exceeds 32 bits."""
-    return f"try_cast({finite_number(text)} AS INT)"
+    return f"try_cast({_decimal(text)} AS INT)"
 
 
-def _parse_double(text: str, grammar: str) -> str:
-    # A bare cast would also accept "1d", "0x1p3" and "inf". The first branch serves the usual
-    # spelling, which cannot overflow and so needs a single cast.
-    value = f"try_cast({text} AS DOUBLE)"
-    padded = rf"\A{_BLANK}*+(?:{grammar}){_BLANK}*+\z"
-    return (
-        f"CASE WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN {value} "
-        f"WHEN {text} RLIKE r'{padded}' AND abs({value}) != double('inf') THEN {value} END"
+def _spells(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{_BLANK}*+(?:{pattern}){_BLANK}*+\z'"
+
+
+def _last_byte(text: str) -> str:
+    return f"substring(binary({text}), -1)"
+
+
+def _decimal(text: str) -> str:
+    # A bare cast would also accept "1d", "inf" and "0x1p3". Text that begins and ends with a digit
+    # and is not hexadecimal can be none of those, so the usual value skips the pattern.
+    is_plain = (
+        f"{text} >= '0' AND {text} < ':' "
+        f"AND {_last_byte(text)} >= binary('0') AND {_last_byte(text)} <= binary('9') "
+        f"AND NOT ({text} LIKE '0x%' OR {text} LIKE '0X%' OR {text} LIKE '%,%')"
     )
+    return f"if(({is_plain}) OR {_spells(text, _DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"

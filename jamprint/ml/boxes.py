@@ -35,7 +35,7 @@ class Boxes:
 
     @classmethod
     def around(cls, sample: np.ndarray, per_box: int) -> "Boxes":
-        """Halve along the widest axis until a box holds at most ``per_box`` points of ``sample``."""
+        """Halve along the widest axis until a box holds at most ``per_box`` sampled points."""
         contents, nodes = [sample], []
         while len(nodes) < len(contents):
             held = contents[len(nodes)]

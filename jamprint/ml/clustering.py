@@ -30,7 +30,7 @@ _FLAT_SPAN = 1e-6
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """A scaling and the ``centers`` in scaled space by cluster number; none if fitted on no rows."""
+    """A scaling and the scaled ``centers`` by cluster number; none if fitted on no rows."""
 
     scaling: Scaling
     centers: Mapping[int, Sequence[float]]
@@ -48,7 +48,7 @@ class ClusterModel:
         ).drop("_nearest", *scaled)
 
     def centroids(self, profiles: DataFrame) -> DataFrame:
-        """Each centre per feature, scaled and in original units, with its number of ``profiles``."""
+        """Each centre per feature, scaled and in original units, with its member count."""
         cells = [
             (cluster, *cell)
             for cluster, center in self.centers.items()
@@ -176,7 +176,7 @@ def scaled_points(training: DataFrame, scaling: Scaling) -> DataFrame:
 def _rank_centers(
     points: DataFrame, scaling: Scaling, centers: np.ndarray, rivals: np.ndarray
 ) -> tuple[list[int], float]:
-    """The centres with members by their rising level, and how much less they cost than ``rivals``."""
+    """The centres with members by rising level, and how much less they cost than ``rivals``."""
     values = [f"point[{at}]" for at in range(len(scaling.features))]
     own, rival = (numeric.nearest(values, dict(enumerate(one))) for one in (centers, rivals))
     level = " + ".join(f"{at} * {numeric.double(by)}" for at, by in zip(values, scaling.deviations))

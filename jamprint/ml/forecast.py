@@ -45,11 +45,11 @@ def forecast_next_hour(
     assembler = VectorAssembler(inputCols=list(guesses), outputCol="features")
     learner = LinearRegression(labelCol="actual_mean", solver="normal", regParam=_RIDGE)
     model = learner.fit(assembler.transform(featured.where(is_training)))
-    terms = (f"{numeric.double(share)} * {name}" for name, share in zip(guesses, model.coefficients))
+    terms = (f"{numeric.double(by)} * {name}" for name, by in zip(guesses, model.coefficients))
     forecast = " + ".join([numeric.double(model.intercept), *terms])
     forecasts = held_out.selectExpr(*reported, f"{forecast} AS forecast")
 
-    errors = (f"sqrt(avg(pow({guess} - actual_mean, 2)))" for guess in ("forecast", "previous_mean"))
+    errors = (f"sqrt(avg(pow({name} - actual_mean, 2)))" for name in ("forecast", "previous_mean"))
     error, naive_error = forecasts.selectExpr(*errors).first()
     if error is not None:
         log.info("held-out RMSE %.4f, against %.4f for repeating the last hour", error, naive_error)
@@ -64,7 +64,7 @@ def _cases(readings: DataFrame, zone: str) -> DataFrame:
     in_order = "OVER (PARTITION BY id ORDER BY hour_no)"
     hours = with_columns(
         hourly_series(readings, "avg(weight) AS actual_mean"),
-        hour_mx=clock.hour_of_day(clock.local_seconds(clock.hour_start("hour_no"), zone)),
+        hour_mx=clock.hour_of_day(clock.local_seconds("hour_no * 3600", zone)),
         plausible="least(1D, greatest(0D, actual_mean))",
     )
     return (

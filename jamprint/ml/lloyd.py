@@ -24,7 +24,7 @@ _NO_MOVEMENT = 1e-12
 
 @dataclass(frozen=True)
 class Fit:
-    """Final ``centers``, with the ``sizes`` and summed squared ``errors`` of their nearest points."""
+    """Final ``centers``, with the ``sizes`` and summed squared ``errors`` of their clusters."""
 
     centers: np.ndarray
     sizes: np.ndarray

@@ -37,17 +37,18 @@ class Patterns:
         values = {f"_{name}": f"coalesce(nanvl({name}, NULL), 0D)" for name in self.features}
         nearest = numeric.nearest(list(values), self.curves, near_ties=True)
         scored = with_costly_columns(with_columns(profiles, **values), _nearest=nearest)
-        labeled = with_columns(scored, cluster_id="_nearest.label", distance="sqrt(_nearest.squared)")
-        return labeled.drop("_nearest", *values)
+        return with_columns(
+            scored, cluster_id="_nearest.label", distance="sqrt(_nearest.squared)"
+        ).drop("_nearest", *values)
 
     def cluster(self, profiles: DataFrame) -> DataFrame:
-        """Profiles as a clustering stores them: gaps filled, and a ``cluster_id`` before the hours."""
+        """Profiles as a clustering stores them: with a ``cluster_id``, and gaps filled."""
         keys = [name for name in profiles.columns if name not in self.features]
         return self.label(fill_gaps(profiles)).selectExpr(*keys, "cluster_id", *self.features)
 
     def daily_mix(self, daily_profiles: DataFrame) -> DataFrame:
         """On how many of its complete days each location is nearest to each curve."""
-        complete = daily_profiles.dropna(subset=self.features)
-        days = self.label(complete).groupBy("id", "cluster_id").agg(*exprs("count(*) AS local_days"))
+        complete = self.label(daily_profiles.dropna(subset=self.features))
+        days = complete.groupBy("id", "cluster_id").agg(*exprs("count(*) AS local_days"))
         share = numeric.percentage("local_days", "sum(local_days) OVER (PARTITION BY id)")
         return with_columns(days, share_pct=share)

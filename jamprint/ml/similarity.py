@@ -8,7 +8,6 @@ the search: a second pass sends the profile only to the boxes that lie closer th
 import math
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 

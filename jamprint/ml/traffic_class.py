@@ -43,7 +43,8 @@ def predict_classes(readings: DataFrame, first_test_year: int) -> DataFrame:
     learner = DecisionTreeClassifier(weightCol="readings", maxDepth=7, maxBins=256, seed=SEED)
     tree = learner.fit(assemble(training))
     scored = tree.transform(assemble(counts.where("held_out")))
-    right, total = scored.selectExpr("sum(int(prediction = label) * readings)", "sum(readings)").first()
+    hits = "sum(if(prediction = label, readings, 0))"
+    right, total = scored.selectExpr(hits, "sum(readings)").first()
     if total:
         log.info("traffic class accuracy: %.4f on %d held-out readings", right / total, total)
     predicted = f"{_CLASSES}[int(prediction)] AS predicted_class"
@@ -54,13 +55,13 @@ def _examples(readings: DataFrame, first_test_year: int) -> DataFrame:
     parsed = with_costly_columns(
         readings,
         exponential_weight=text.finite_number("exponential_color_weighting"),
-        label=f"array_position({_CLASSES}, upper({text.trimmed('diffuse_logic_traffic')})) - 1",
+        traffic_class=text.category("diffuse_logic_traffic", TRAFFIC_CLASSES),
     )
     return with_columns(
         parsed.where("exponential_weight IS NOT NULL"),
         linear_weight="weight",
         linear_step=f"floor(weight * {_STEPS_PER_UNIT})",
         exponential_step=f"floor(exponential_weight * {_STEPS_PER_UNIT})",
-        traffic_class=f"get({_CLASSES}, int(label))",
+        label=f"array_position({_CLASSES}, traffic_class) - 1",
         held_out=f"year(datatime_ts) >= {first_test_year}",
     )

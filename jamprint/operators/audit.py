@@ -47,7 +47,7 @@ def hour_census(listing: DataFrame) -> DataFrame:
 def with_data_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Add to each file the number of ``data_rows`` that it gave, possibly 0."""
     counted = lines.groupBy("file_path").agg(F.expr("count(*) AS data_rows"))
-    return with_columns(files.join(counted, "file_path", "left"), data_rows="coalesce(data_rows, 0)")
+    return files.join(counted, "file_path", "left").fillna({"data_rows": 0})
 
 
 def rows_per_hour(counted_files: DataFrame) -> DataFrame:
@@ -94,11 +94,8 @@ def lineage(lines: DataFrame, listing: DataFrame) -> DataFrame:
 
 def capture_gaps(listing: DataFrame) -> DataFrame:
     """The stretches of clock hours between two deliveries of a district that have no snapshot."""
-    covered = (
-        csv_files(listing.where("size_bytes > 0"))
-        .selectExpr("district", f"{clock.epoch_hour('datatime_ts')} AS hour_no")
-        .distinct()
-    )
+    hour = f"{clock.epoch_hour(clock.capture_seconds('datatime'))} AS hour_no"
+    covered = csv_files(listing.where("size_bytes > 0")).selectExpr("district", hour).distinct()
     following = "lead(hour_no) OVER (PARTITION BY district ORDER BY hour_no)"
     return (
         with_columns(covered, following=following)
@@ -135,7 +132,7 @@ def repeated_snapshots(lines: DataFrame) -> DataFrame:
     """
     # The hash function skips nulls, so each field is preceded by whether it is one.
     line = ", ".join(f"{name} IS NULL, {name}" for name in SNAPSHOT_COLUMNS)
-    sums = {f"hash_{seed}": f"sum(CAST(xxhash64({seed}, {line}) AS DECIMAL(19)))" for seed in (1, 2)}
+    sums = {f"hash_{seed}": f"sum(xxhash64({seed}, {line})::DECIMAL(19))" for seed in (1, 2)}
     fingerprint = {"line_count": "count(*)", **sums}
     totals = exprs(*(f"{total} AS {name}" for name, total in fingerprint.items()))
     files = materialize(lines.groupBy("file_path").agg(*totals))

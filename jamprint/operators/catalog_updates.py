@@ -44,7 +44,7 @@ def combine(entries: DataFrame) -> DataFrame:
 
 
 def current_locations(entries: DataFrame) -> DataFrame:
-    """The locations as they stand, each ``inserted``, ``updated`` or ``unchanged`` since the start."""
+    """The locations as they stand, each inserted, updated or unchanged since the start."""
     current = {axis: f"coalesce(-{axis}_update.negated, {axis}_start)" for axis in COORDINATES}
     unchanged = " AND ".join(f"{axis} <=> {axis}_start" for axis in COORDINATES)
     status = f"if(was_listed, if({unchanged}, 'unchanged', 'updated'), 'inserted') AS status"

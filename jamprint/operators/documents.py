@@ -31,7 +31,7 @@ class Loaded(NamedTuple):
 
 
 def check_snapshots(documents: DataFrame) -> DataFrame:
-    """Per file its ``status``, and how many ``data_rows`` and ``ragged_rows`` a loadable one has."""
+    """Per file its ``status`` and, if it can be loaded, its ``data_rows`` and ``ragged_rows``."""
     loadable = "status IN ('reordered', 'header_only', 'ok')"
     ragged = f"size(filter(widths, width -> width != {_WIDTH}))"
     return _judge_snapshots(documents).selectExpr(
@@ -108,7 +108,7 @@ def _split_records(documents: DataFrame) -> DataFrame:
     split = with_costly_columns(documents, records=f"regexp_extract_all(csv_text, r'{_RECORD}', 0)")
     fields = f"transform({_fields('get(records, 0)')}, field -> {text.trimmed('field')})"
     names = f"transform({fields}, field -> {_unquoted('field')})"
-    header = f"transform({names}, name -> coalesce(lower({text.trimmed('name')}), ''))"
+    header = f"transform({names}, name -> coalesce({text.ascii_lower(text.trimmed('name'))}, ''))"
     return with_costly_columns(split.drop("csv_text"), header=header)
 
 

@@ -42,6 +42,11 @@ def as_number(df: DataFrame, column: str) -> str:
     return text.number(name) if is_text else f"try_cast({name} AS DOUBLE)"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``. It starts from file sizes and runs no job."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], role: str) -> None:
     """Raise a :class:`SchemaError` unless ``df`` has all ``columns``."""
     missing = [name for name in columns if name not in df.columns]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jamprint.functions.text import identifier
-from jamprint.operators.frames import exprs, with_columns
+from jamprint.operators.frames import estimated_bytes, exprs, with_columns
 from jamprint.settings import SEED
 from jamprint.sources.workspace import materialize
 
@@ -37,9 +37,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def _spark_will_broadcast(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def _materialize_and_measure(table: DataFrame) -> tuple[DataFrame, int]:

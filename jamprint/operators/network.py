@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from jamprint.functions import numeric, text
 from jamprint.operators.frames import exprs, with_columns
-from jamprint.operators.readings import dated_lines, with_local_time
+from jamprint.operators.readings import identified_lines, with_local_time
 from jamprint.schema import COLORS, TRAFFIC_CLASSES
 from jamprint.settings import LOCAL_ZONE
 
@@ -41,32 +41,25 @@ def calendar_rollup(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def color_class_mix(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """How each local hour's readings divide among colours and traffic classes."""
-
-    def known_or_other(value: str, known: Sequence[str]) -> str:
-        return f"if({text.is_one_of(value, known)}, {value}, 'other')"
-
-    # Counting the raw spellings first leaves only a few rows whose text needs cleaning.
-    spellings = (
-        with_local_time(readings, zone)
-        .groupBy("hour_mx", "predominant_color", "diffuse_logic_traffic")
-        .agg(*exprs("count(*) AS readings", "sum(weight) AS total"))
+    combination = exprs(
+        "hour_mx",
+        f"coalesce({text.category('predominant_color', COLORS)}, 'other') AS color",
+        f"coalesce({text.category('diffuse_logic_traffic', TRAFFIC_CLASSES)}, 'other') "
+        "AS traffic_class",
     )
-    color = known_or_other(f"lower({text.trimmed('predominant_color')})", COLORS)
-    label = known_or_other(f"upper({text.trimmed('diffuse_logic_traffic')})", TRAFFIC_CLASSES)
     share = numeric.percentage("readings", "sum(readings) OVER (PARTITION BY hour_mx)")
     return (
-        with_columns(spellings, color=color, traffic_class=label)
-        .groupBy("hour_mx", "color", "traffic_class")
-        .agg(*exprs("sum(readings) AS readings", "sum(total) AS total"))
-        .selectExpr("* EXCEPT (total)", f"{share} AS share_pct", "total / readings AS traffic_mean")
+        with_local_time(readings, zone)
+        .groupBy(*combination)
+        .agg(*exprs("count(*) AS readings", "avg(weight) AS traffic_mean"))
+        .selectExpr("* EXCEPT (traffic_mean)", f"{share} AS share_pct", "traffic_mean")
     )
 
 
 def daily_location_sketches(lines: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per local date the number of readings and a HyperLogLog ``sketch`` of the locations."""
-    known = dated_lines(lines).where("id IS NOT NULL AND datatime_ts IS NOT NULL")
     totals = exprs("count(*) AS readings", f"hll_sketch_agg(id, {_SKETCH_BITS}) AS sketch")
-    return with_local_time(known, zone).groupBy("local_date").agg(*totals)
+    return with_local_time(identified_lines(lines), zone).groupBy("local_date").agg(*totals)
 
 
 def locations_per_period(sketches: DataFrame) -> DataFrame:
@@ -99,10 +92,10 @@ def heavy_locations(lines: DataFrame, share: float = 0.01) -> DataFrame:
     quarter of ``share``, so a cut at three quarters separates the two groups.
     """
     candidates = int(2 / share)
-    totals = exprs("count(id) AS total", f"approx_top_k(id, {candidates}, {50 * candidates}) AS top")
+    top = f"approx_top_k(id, {candidates}, {50 * candidates}) AS top"
     return (
         lines.selectExpr(f"{text.location_id('id')} AS id")
-        .agg(*totals)
+        .agg(*exprs("count(id) AS total", top))
         .selectExpr("total", "inline(top) AS (id, approx_readings)")
         .where(f"id IS NOT NULL AND approx_readings > total * {numeric.double(0.75 * share)}")
         .drop("total")

@@ -9,15 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from jamprint.operators.frames import as_number, exprs, require_columns, with_columns
-from jamprint.operators.quantiles import exact_quantiles
+from jamprint.operators.quantiles import exact_quantiles, large_groups
 from jamprint.operators.readings import (
     at_local_hours,
     ensure_capture_time,
     is_at_hours,
+    usable_readings,
     with_local_time,
 )
 from jamprint.schema import COORDINATES, hour_column
-from jamprint.settings import DEFAULT_PROFILE, LOCAL_ZONE, PROFILE_HOURS, ProfileSpec
+from jamprint.settings import (
+    DEFAULT_PROFILE,
+    LOCAL_ZONE,
+    PROFILE_HOURS,
+    SAMPLE_FRACTION,
+    SEED,
+    ProfileSpec,
+)
 
 
 def measurements(rows: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFrame:
@@ -56,15 +64,16 @@ def hourly_means(rows: DataFrame, spec: ProfileSpec = DEFAULT_PROFILE) -> DataFr
 
 
 def pivot_hours(means: DataFrame, hours: Sequence[int] = PROFILE_HOURS) -> DataFrame:
-    """Profiles from :func:`hourly_means`, to try other hours without reading the history again."""
+    """:func:`hourly_means` with a column per hour, to try other hours without a new scan."""
     keys = [name for name in ("id", *COORDINATES) if name in means.columns]
-    return (
-        means.where(is_at_hours(hours))
-        .groupBy(*keys)
-        .pivot("hour_mx", list(hours))
-        .max("traffic_mean")
-        .withColumnsRenamed({str(hour): hour_column(hour) for hour in hours})
-    )
+    kept = means.where(is_at_hours(hours))
+    return kept.groupBy(*keys).pivot("hour_mx", list(hours)).max("traffic_mean")
+
+
+def name_hour_columns(pivoted: DataFrame) -> DataFrame:
+    """Give the columns of :func:`pivot_hours` their profile names: ``7`` becomes ``traffic_07``."""
+    hours = [name for name in pivoted.columns if name.isdigit()]
+    return pivoted.withColumnsRenamed({name: hour_column(int(name)) for name in hours})
 
 
 def running_totals(
@@ -112,12 +121,19 @@ def weekday_weekend_profiles(
 
 
 def percentile_profiles(
-    readings: DataFrame, hours: Sequence[int] = PROFILE_HOURS, zone: str = LOCAL_ZONE
+    lines: DataFrame, hours: Sequence[int] = PROFILE_HOURS, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Each location's exact median and 90th percentile weight at every profile hour."""
-    quantiles = {"median_weight": 0.5, "p90_weight": 0.9}
-    kept = at_local_hours(readings, hours, zone)
-    return exact_quantiles(kept, ["id", "hour_mx"], "weight", quantiles, count_as="readings")
+    """Each location's exact median and 90th percentile weight at every profile hour.
+
+    All usable readings count. A sample, drawn before parsing, only tells which groups are large.
+    """
+    kept, sample = (
+        at_local_hours(usable_readings(part), hours, zone)
+        for part in (lines, lines.sample(fraction=SAMPLE_FRACTION, seed=SEED))
+    )
+    large = large_groups(sample, ["id", "hour_mx"], SAMPLE_FRACTION)
+    found = exact_quantiles(kept, large, "weight", {"median_weight": 0.5, "p90_weight": 0.9})
+    return found.withColumnRenamed("total", "readings")
 
 
 def yearly_profiles(

@@ -67,15 +67,16 @@ def within_reach(
     found = []
     side = 2 * reach
     members = _placed(sites, side)
-    met = lookup(_touched_cubes(sites.drop(*totals), reach, side), _boxes(members, cube, merged), cube, "inner")
+    probes = _touched_cubes(sites.drop(*totals), reach, side)
+    met = lookup(probes, _boxes(members, cube, merged), cube, "inner")
     while True:
         may_split = f"positions > {open_cube_positions}" if side > _MARGIN_M else "false"
         judged = with_columns(met, verdict=_verdict(reach, may_split)).where("verdict IS NOT NULL")
         judged = materialize(judged.select(*position, *_AXES, *_CUBE, *totals, "verdict"))
         probes = judged.drop(*totals)
         others = members.selectExpr(*cube, "Coordx AS other_x", "Coordy AS other_y", *totals)
-        found.append(judged.where("verdict = 'whole'"))
-        found.append(lookup(probes.where("verdict = 'open'"), others, cube, "inner").where(in_reach))
+        compared = lookup(probes.where("verdict = 'open'"), others, cube, "inner")
+        found += [judged.where("verdict = 'whole'"), compared.where(in_reach)]
         crowded = probes.where("verdict = 'split'")
         if crowded.isEmpty():
             return union_by_name(part.select(*position, *totals) for part in found)
@@ -87,7 +88,8 @@ def within_reach(
 
 
 def _placed(sites: DataFrame, side: float) -> DataFrame:
-    return with_columns(sites, **{f"cube_{axis}": f"floor({axis} / {double(side)})" for axis in _AXES})
+    cube = {f"cube_{axis}": f"floor({axis} / {double(side)})" for axis in _AXES}
+    return with_columns(sites, **cube)
 
 
 def _boxes(members: DataFrame, cube: Sequence[str], merged: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def sample_rows(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
-    """Draw each row on its own with probability ``fraction``; the same input gives the same rows."""
+    """Draw each row with probability ``fraction``; the same input gives the same rows."""
     return df.sample(fraction=fraction, seed=seed)
 
 
@@ -90,7 +90,7 @@ def check_sample(sample: DataFrame) -> DataFrame:
         if column.null_rows:
             log.warning("%s is null in about %.2f%% of rows", column.column_name, column.null_pct)
     if repeats:
-        log.warning("%d of %d sampled rows (%.2f%%) are repeats", repeats, size, 100 * repeats / size)
+        log.warning("%d sampled rows (%.2f%%) are repeats", repeats, 100 * repeats / size)
     return summary
 
 
@@ -161,18 +161,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         with_stamp(lines),
         exponential=text.finite_number("exponential_color_weighting"),
         linear=text.finite_number("linear_color_weighting"),
-        color=f"lower({text.trimmed('predominant_color')})",
-        label=f"upper({text.trimmed('diffuse_logic_traffic')})",
+        color=text.category("predominant_color", COLORS),
+        traffic_class=text.category("diffuse_logic_traffic", TRAFFIC_CLASSES),
     )
     reason = f"""
         CASE WHEN {text.location_id("id")} IS NULL THEN 'bad_id'
              WHEN datatime = '' THEN 'no_stamp'
-             WHEN {clock.capture_time("datatime")} IS NULL THEN 'bad_stamp'
+             WHEN {clock.capture_seconds("datatime")} IS NULL THEN 'bad_stamp'
              WHEN exponential IS NULL OR linear IS NULL THEN 'bad_weight'
              WHEN least(exponential, linear) < 0 OR greatest(exponential, linear) > 1
                  THEN 'weight_range'
-             WHEN NOT {text.is_one_of("color", COLORS)} THEN 'bad_color'
-             WHEN NOT {text.is_one_of("label", TRAFFIC_CLASSES)} THEN 'bad_class' END AS reason"""
+             WHEN color IS NULL THEN 'bad_color'
+             WHEN traffic_class IS NULL THEN 'bad_class' END AS reason"""
     return parsed.selectExpr("file_path", *SNAPSHOT_COLUMNS, reason)
 
 

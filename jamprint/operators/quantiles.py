@@ -9,32 +9,31 @@ from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.sources.workspace import materialize
 
-GROUP_ROWS_PER_TASK = 20_000
+GROUP_ROWS_PER_TASK = 50_000
+
+
+def large_groups(sample: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
+    """Keys of the groups that are too large for one task, judged by a ``fraction`` of the rows."""
+    sizes = sample.groupBy(*keys).agg(*exprs("count(*) AS drawn"))
+    return sizes.where(f"drawn > {GROUP_ROWS_PER_TASK * fraction}").drop("drawn")
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    count_as: str = "row_count",
-    group_rows_per_task: int = GROUP_ROWS_PER_TASK,
+    rows: DataFrame, large: DataFrame, value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group its row count and the named quantiles of ``value``, linearly interpolated.
+    """Per group its ``total`` of rows and the named quantiles of ``value``, linearly interpolated.
 
-    Spark's ``percentile`` gathers all values of a group in one task. That is done here only for
-    groups of at most ``group_rows_per_task`` rows; larger ones are ranked across tasks. Keys and
-    values must not be null.
+    Spark's ``percentile`` gathers all values of a group in one task. Here the groups in ``large``,
+    whose columns are the grouping keys, are ranked across tasks instead. Which groups those are
+    decides the cost only, not the result. Keys and values must not be null.
     """
+    keys = large.columns
     values = rows.selectExpr(*keys, f"{value} AS value")
-    sizes = values.groupBy(*keys).agg(*exprs("count(*) AS total"))
-    large = materialize(sizes.where(f"total > {group_rows_per_task}"))
+    large = materialize(large)
     if large.isEmpty():
-        found = _from_sorted_lists(values, keys, quantiles)
-    else:
-        found = _from_sorted_lists(lookup(values, large, keys, "left_anti"), keys, quantiles)
-        found = found.union(_from_ranges(lookup(values, large, keys, "inner"), keys, quantiles))
-    return found.withColumnRenamed("total", count_as)
+        return _from_sorted_lists(values, keys, quantiles)
+    listed = _from_sorted_lists(lookup(values, large, keys, "left_anti"), keys, quantiles)
+    return listed.union(_from_ranges(lookup(values, large, keys, "left_semi"), keys, quantiles))
 
 
 def _position(quantile: float) -> str:
@@ -72,7 +71,7 @@ def _from_ranges(
         lower, upper = (f"min(if(upto > {edge}({at}), value, NULL))" for edge in ("floor", "ceil"))
         return _interpolated(lower, upper, at)
 
-    counted = values.groupBy(*keys, "total", "value").agg(*exprs("count(*) AS copies"))
+    counted = values.groupBy(*keys, "value").agg(*exprs("count(*) AS copies"))
     ranged = materialize(
         with_columns(counted.repartitionByRange(*keys, "value"), part="spark_partition_id()")
     )
@@ -80,7 +79,11 @@ def _from_ranges(
     offsets = (
         ranged.groupBy(*part)
         .agg(*exprs("sum(copies) AS held"))
-        .selectExpr(*part, f"{running('held', keys, 'part')} - held AS earlier")
+        .selectExpr(
+            *part,
+            f"{running('held', keys, 'part')} - held AS earlier",
+            f"sum(held) OVER (PARTITION BY {', '.join(keys)}) AS total",
+        )
     )
     ranked = with_columns(
         ranged.join(offsets, part), upto=f"earlier + {running('copies', part, 'value')}"

@@ -48,10 +48,17 @@ def stamped_lines(lines: DataFrame) -> DataFrame:
 def dated_lines(lines: DataFrame, **columns: str) -> DataFrame:
     """Lines with an integer ``id``, a capture time and any further parsed ``columns``.
 
-    No line is dropped, and the parsed columns are cheap to filter on.
+    No line is dropped. The time comes as ``datatime_ts`` and as ``capture_seconds``, which is the
+    cheaper one to filter and compute with.
     """
-    parsed = {"id": _ID, "datatime_ts": clock.capture_time("datatime"), **columns}
-    return with_costly_columns(with_stamp(lines), **parsed)
+    parsed = {"id": _ID, "capture_seconds": clock.capture_seconds("datatime"), **columns}
+    dated = with_costly_columns(with_stamp(lines), **parsed)
+    return with_columns(dated, datatime_ts=clock.from_epoch_seconds("capture_seconds"))
+
+
+def identified_lines(lines: DataFrame, **columns: str) -> DataFrame:
+    """The :func:`dated_lines` that have both a location id and a capture time."""
+    return dated_lines(lines, **columns).where("id IS NOT NULL AND capture_seconds IS NOT NULL")
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -61,8 +68,13 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def usable_readings(lines: DataFrame) -> DataFrame:
     """The lines that have a location id, a capture time and a finite weight."""
-    usable = "id IS NOT NULL AND datatime_ts IS NOT NULL AND weight IS NOT NULL"
-    return typed_lines(lines).where(usable)
+    return identified_lines(lines, weight=_WEIGHT).where("weight IS NOT NULL")
+
+
+def capture_seconds_of(df: DataFrame) -> str:
+    """Expression for the capture time of the rows of ``df`` in epoch seconds."""
+    is_parsed = "capture_seconds" in df.columns
+    return "capture_seconds" if is_parsed else clock.epoch_seconds("datatime_ts")
 
 
 def ensure_capture_time(df: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ def ensure_capture_time(df: DataFrame) -> DataFrame:
 
 def with_local_time(df: DataFrame, zone: str = LOCAL_ZONE, source_zone: str = "UTC") -> DataFrame:
     """Add the local time ``datatime_mx`` of the capture, its ``hour_mx`` and ``local_date``."""
-    seconds = clock.local_seconds("datatime_ts", zone, source_zone)
+    seconds = clock.local_seconds(capture_seconds_of(df), zone, source_zone)
     return with_columns(
         with_costly_columns(df, _local_seconds=seconds),
         datatime_mx=clock.from_epoch_seconds("_local_seconds"),
@@ -116,8 +128,9 @@ def attach_locations(df: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def bronze_rows(lines: DataFrame, locations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One bronze row per line, with the ``keep`` columns of :func:`dated_lines` and its year."""
-    located = attach_locations(trim_fields(dated_lines(lines)), locations)
+    """One bronze row per line, followed by the ``keep`` columns and ``year_partition``."""
+    stamped = with_capture_time(with_costly_columns(lines, id=_ID, datatime=_STAMP))
+    located = attach_locations(trim_fields(stamped), locations)
     return located.selectExpr(*BRONZE_COLUMNS, *keep, "year(datatime_ts) AS year_partition")
 
 
@@ -128,7 +141,7 @@ def silver_rows(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *BRONZE_COLUMNS,
         *keep,
         "datatime_ts",
-        f"{clock.iso_text('datatime_ts')} AS datatime_iso",
+        f"if(datatime_ts IS NULL, NULL, {clock.iso_text('datatime')}) AS datatime_iso",
         "year(datatime_ts) AS year_partition",
     )
 

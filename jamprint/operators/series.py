@@ -12,7 +12,8 @@ from jamprint.functions import clock, text
 from jamprint.functions.numeric import double
 from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.joins import lookup
-from jamprint.operators.readings import with_local_time
+from jamprint.operators.readings import capture_seconds_of, with_local_time
+from jamprint.schema import COLORS
 from jamprint.settings import LOCAL_ZONE
 
 HEAVY_COLORS = ("red", "red_wine")
@@ -25,7 +26,7 @@ _FLAT_DEVIATION = 1e-6
 
 def hourly_series(readings: DataFrame, *totals: str) -> DataFrame:
     """One row per location and UTC clock hour, numbered in ``hour_no``, with the given totals."""
-    hour = f"{clock.epoch_hour('datatime_ts')} AS hour_no"
+    hour = f"{clock.epoch_hour(capture_seconds_of(readings))} AS hour_no"
     return readings.groupBy(*exprs("id", hour)).agg(*exprs(*totals))
 
 
@@ -37,7 +38,7 @@ def hours_back(first: int | str, last: int) -> str:
 
 def congestion_episodes(readings: DataFrame) -> DataFrame:
     """Unbroken runs of hours in which most of a location's readings show a heavy colour."""
-    heavy = text.is_one_of(f"lower({text.trimmed('predominant_color')})", HEAVY_COLORS)
+    heavy = text.is_one_of(text.category("predominant_color", COLORS), HEAVY_COLORS)
     hours = hourly_series(
         readings, f"2 * count_if({heavy}) > count(*) AS is_congested", "max(weight) AS max_weight"
     )

@@ -32,7 +32,7 @@ def run_bronze(spark: SparkSession, raw: RawLayout | str, bronze_path: str) -> D
     """
     raw = RawLayout(raw) if isinstance(raw, str) else raw
     rows = bronze_rows(read_lines(spark, raw), read_locations(spark, raw))
-    bronze = write_layer(rows, bronze_path, ["year_partition"], compact=True)
+    bronze = write_layer(rows, bronze_path, ["year_partition"])
     log.info("bronze: stored %d rows in %s", bronze.count(), bronze_path)
     quality.check_sample(quality.sample_rows(bronze.selectExpr(*BRONZE_COLUMNS)))
     return bronze

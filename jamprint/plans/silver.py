@@ -55,6 +55,8 @@ def register_silver(spark: SparkSession, silver_path: str, name: str = "silver")
     read_layer(spark, silver_path, SILVER_SCHEMA).createOrReplaceTempView(name)
 
 
-def summarize_years(spark: SparkSession, name: str = "silver", year: int | None = None) -> DataFrame:
+def summarize_years(
+    spark: SparkSession, name: str = "silver", year: int | None = None
+) -> DataFrame:
     """What each year of a registered layer holds. Asking for one ``year`` reads only its files."""
     return spark.sql(_YEAR_SUMMARY, {"layer": name, "year": year})

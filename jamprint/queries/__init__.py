@@ -19,5 +19,10 @@ def has_sql(name: str) -> bool:
 
 def equivalent_sql(name: str) -> str:
     """One DuckDB statement over views of the feed's tables that gives the query's result."""
-    shared, own = ((_SQL / f"{stem}.sql").read_text("utf-8") for stem in ("shared_terms", name))
-    return f"{shared}\nSELECT * FROM (\n{own})"
+    return with_shared_terms((_SQL / f"{name}.sql").read_text("utf-8"))
+
+
+def with_shared_terms(select: str) -> str:
+    """``select`` preceded by the stages that it may name, such as ``lines`` and ``gold``."""
+    shared = (_SQL / "shared_terms.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{select})"

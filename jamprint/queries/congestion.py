@@ -22,7 +22,7 @@ def daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's typical and bad-day congestion at every profile hour."""
-    return profiles.percentile_profiles(Feed(spark, data_dir).readings())
+    return profiles.percentile_profiles(Feed(spark, data_dir).lines())
 
 
 def weekday_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH whole AS (FROM yearly_points WHERE Coordx + Coordy IS NOT NULL),
-spans AS (SELECT id, min(catalog_year) AS oldest, max(catalog_year) AS newest FROM whole GROUP BY id)
+spans AS (
+    SELECT id, min(catalog_year) AS oldest, max(catalog_year) AS newest FROM whole GROUP BY id
+)
 SELECT lines.id, datatime_ts, weight, whole.Coordx, whole.Coordy, catalog_year
 FROM lines
 LEFT JOIN spans USING (id)

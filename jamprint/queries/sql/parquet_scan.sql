@@ -1,0 +1 @@
+SELECT id, datatime, year_partition FROM lines

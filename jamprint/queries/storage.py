@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.operators import profiles, quality, readings
-from jamprint.operators.frames import exprs
+from jamprint.operators.frames import exprs, with_costly_columns
 from jamprint.operators.joins import lookup
 from jamprint.plans import gold, incremental, silver
 from jamprint.queries.feed import LATER_YEAR, Feed
@@ -81,6 +81,7 @@ def silver_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     path = feed.scratch("silver")
     bronze = readings.bronze_rows(feed.lines(), feed.locations(), ["datatime_ts", "arrived_at"])
+    bronze = with_costly_columns(bronze, datatime_ts="datatime_ts", year_partition="year_partition")
     first_load = silver.store_silver(bronze.where(f"NOT {_LATE}"), path).groupBy("year_partition")
     before = materialize(first_load.agg(*exprs("count(*) AS rows_before")))
     backfilled = silver.reload_year(bronze, path, LATER_YEAR).groupBy("year_partition")

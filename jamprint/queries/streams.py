@@ -13,8 +13,8 @@ from jamprint.streaming import history, live
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows of the streamed lines, each exactly once."""
     feed = Feed(spark, data_dir)
-    path = feed.scratch("silver")
-    history.ingest_snapshots(feed.stream("snapshot_rows"), feed.locations(), path).awaitTermination()
+    lines, path = feed.stream("snapshot_rows"), feed.scratch("silver")
+    history.ingest_snapshots(lines, feed.locations(), path).awaitTermination()
     return read_layer(spark, path, f"file_path STRING, {SILVER_SCHEMA}").selectExpr(
         "file_path", *SNAPSHOT_COLUMNS, *COORDINATES, "datatime_ts", "year_partition"
     )

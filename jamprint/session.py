@@ -4,14 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_OPTIONS = {
+    "spark.ui.enabled": "false",
+    # Snapshots are a few KB each. At the default of 4 MB a task would be full after 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def build_session(
-    app_name: str = "jamprint",
-    master: str | None = None,
-    options: Mapping[str, str] | None = None,
+    master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; sizing is left to ``spark-submit`` or to ``options``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName("jamprint").config(map={**_OPTIONS, **(options or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -36,7 +36,7 @@ def write_layer(
         partition_by: Columns that become subfolders.
         mode: ``replace`` the table, replace only the partitions that ``rows`` has, or ``append``.
             The first two can be repeated after a stop without leaving extra rows.
-        compact: Shuffle into evenly sized files, which pays when the input is many small files.
+        compact: Shuffle into evenly sized files, which pays when rows arrive in no useful order.
             A large partition is spread over as many tasks as it needs.
     """
     spark = rows.sparkSession

@@ -21,7 +21,7 @@ _FILES_PER_BATCH = 64
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: ``file_path`` below the root, ``size_bytes`` and ``arrived_at``."""
+    """Every file under ``root``: its relative ``file_path``, ``size_bytes`` and ``arrived_at``."""
     if not files.exists(spark, root):
         raise StorageError(f"cannot list {root}: it does not exist")
     uri = _arrow_uri(spark, root)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import StorageError
 from jamprint.functions import clock
+from jamprint.operators.frames import estimated_bytes
 from jamprint.schema import MAX_CSV_FIELDS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from jamprint.sources import files
 
@@ -20,8 +21,15 @@ CSV_DIALECT = {
     "maxColumns": MAX_CSV_FIELDS,
 }
 
-# Without enforceSchema, a file with another header fails instead of being bound by position.
-_SNAPSHOT_TREE = {**CSV_DIALECT, "recursiveFileLookup": True, "enforceSchema": False}
+_SNAPSHOT_TREE = {
+    **CSV_DIALECT,
+    "recursiveFileLookup": True,
+    # A file with another header fails instead of being bound by position.
+    "enforceSchema": False,
+    # The parser's default buffer of 2 MB per file costs more than parsing a snapshot.
+    "inputBufferSize": 2**16,
+}
+_BYTES_PER_TASK = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -61,14 +69,17 @@ class RawLayout:
 
 
 def read_snapshot_tree(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
-    """The data lines of every file under ``folder``, as text, with ``file_path`` and ``arrived_at``.
+    """The lines of every file under ``folder``, as text, with ``file_path`` and ``arrived_at``.
 
     ``file_path`` starts at the folder's own name. Where no field spans lines, turning
     ``multi_line`` off lets Spark split a very large file over many tasks.
     """
     reader = spark.read.schema(SNAPSHOT_SCHEMA).options(**_SNAPSHOT_TREE)
     with files.storage_errors(f"read snapshots in {folder}"):
-        return _with_origin(reader.option("multiLine", multi_line).csv(folder), folder)
+        scan = reader.option("multiLine", multi_line).csv(folder)
+    # Spark gives a task at most 32 files however small, and each task would write tiny outputs.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(scan) // _BYTES_PER_TASK)
+    return _with_origin(scan, folder).coalesce(tasks)
 
 
 def stream_snapshot_tree(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
@@ -87,7 +98,8 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 def _with_origin(scan: DataFrame, folder: str) -> DataFrame:
     parent = files.qualified(scan.sparkSession, folder).rpartition("/")[0]
     # Spark reports a URI. Left encoded, the %20 of a space would run into the stamp's digits.
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    uri = "_metadata.file_path"
+    path = f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
     landed = clock.from_epoch_seconds("unix_seconds(_metadata.file_modification_time)")
     return scan.selectExpr(
         *SNAPSHOT_COLUMNS,

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jamprint.errors import StorageError
-from jamprint.operators.frames import without_keys
+from jamprint.operators.frames import estimated_bytes, without_keys
 from jamprint.sources import files
 from jamprint.sources.layers import write_layer
 from jamprint.sources.workspace import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Beyond this size, so many tasks would each write to every partition that a shuffle pays.
+_SCATTERED_BYTES = 8 * 2**30
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -144,7 +147,8 @@ class VersionedTable:
         number = head.number + 1
         version = f"version=v{number}-{uuid4().hex[:8]}"
         folder = f"{self.path}/{version}"
-        write_layer(rows, folder, self.partition_by, compact=bool(self.partition_by))
+        scattered = bool(self.partition_by) and estimated_bytes(rows) > _SCATTERED_BYTES
+        write_layer(rows, folder, self.partition_by, compact=scattered)
         versions = dict(head.versions)
         for partition in self._partitions_in(version):
             earlier = versions.get(partition, []) if keep_stored else []

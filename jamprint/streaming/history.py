@@ -29,7 +29,7 @@ def ingest_snapshots(
 def deduplicate(lines: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Append each reading when it is first seen. Lines without an id or a time are left out."""
     columns = ["id", "datatime_ts", *TEXT_FIELDS]
-    known = readings.dated_lines(lines).where("id IS NOT NULL AND datatime_ts IS NOT NULL")
+    known = readings.identified_lines(lines)
 
     def store(batch: DataFrame, number: int) -> None:
         table = monthly_table(batch.sparkSession, table_path)
@@ -55,7 +55,7 @@ def two_hour_windows(
     ``late_path`` instead. Lateness is a property of the row, so batch boundaries never matter.
     """
     late = readings.is_late(late_hours)
-    hour = clock.epoch_hour("datatime_ts")
+    hour = clock.epoch_hour("capture_seconds")
     shares = (
         f"{clock.hour_start(f'{hour} - pmod({hour} - 1, 2)')} AS window_start",
         "1L AS readings",
