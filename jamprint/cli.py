@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import JamprintError
+from jamprint.frames import union_by_name
 from jamprint.operators import audit, documents
-from jamprint.operators.frames import union_by_name
 from jamprint.plans import bronze, chain, clusters, gold, incremental, report, silver, validation
 from jamprint.queries import (
     checks,

@@ -9,12 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamprint.frames import exprs, small_table, with_columns
 from jamprint.functions import numeric
 from jamprint.ml import lloyd
 from jamprint.ml.patterns import Patterns
 from jamprint.ml.scaling import Scaling
 from jamprint.operators.features import feature_columns, fill_gaps
-from jamprint.operators.frames import exprs, small_table, with_columns
 from jamprint.schema import FEATURE_PREFIX
 from jamprint.settings import CLUSTER_COUNT, SEED
 from jamprint.sources import files
@@ -95,7 +95,8 @@ def fit_clusters(
         return ClusterModel(scaling, {})
 
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    centers = np.array(KMeans(k=k, seed=seed).fit(vectors).clusterCenters())
+    # The block solver fails when there are fewer than k different points.
+    centers = np.array(KMeans(k=k, seed=seed, solver="row").fit(vectors).clusterCenters())
     bands = lloyd.banded_start(sample, k)
     ranked, lead = _rank_centers(points, scaling, centers, rivals=bands)
     if lead < 0:

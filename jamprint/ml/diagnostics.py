@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, top_per_group, with_columns
 from jamprint.functions import numeric
 from jamprint.ml.patterns import MAX_PATTERNS
 from jamprint.operators.features import feature_columns
-from jamprint.operators.frames import exprs, top_per_group, with_columns
 from jamprint.sources.workspace import materialize
 
 

@@ -6,8 +6,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, with_columns
 from jamprint.functions import clock, numeric
-from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.series import hourly_series
 from jamprint.settings import LOCAL_ZONE
 from jamprint.sources.workspace import materialize

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, require_columns, with_columns, with_costly_columns
 from jamprint.functions import numeric
 from jamprint.operators.features import feature_columns, fill_gaps
-from jamprint.operators.frames import exprs, require_columns, with_columns, with_costly_columns
 
 MAX_PATTERNS = 256
 

@@ -11,9 +11,9 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, top_per_group, with_columns
 from jamprint.ml.boxes import Boxes, closest, curves_of
 from jamprint.operators.features import feature_columns, fill_gaps
-from jamprint.operators.frames import exprs, top_per_group, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.settings import SEED
 from jamprint.sources.workspace import materialize

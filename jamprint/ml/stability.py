@@ -7,12 +7,12 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, small_table, with_columns
 from jamprint.functions import numeric
 from jamprint.ml import lloyd
 from jamprint.ml.clustering import fit_clusters
 from jamprint.ml.scaling import FLAT_DEVIATION
 from jamprint.operators.features import feature_columns, fill_gaps
-from jamprint.operators.frames import exprs, small_table, with_columns
 from jamprint.operators.profiles import add_totals, profiles_from_totals, running_totals
 from jamprint.settings import CLUSTER_COUNT, DEFAULT_PROFILE, SEED, ProfileSpec
 from jamprint.sources.workspace import materialize

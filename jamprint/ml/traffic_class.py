@@ -6,8 +6,8 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, with_columns, with_costly_columns
 from jamprint.functions import text
-from jamprint.operators.frames import exprs, with_columns, with_costly_columns
 from jamprint.schema import TRAFFIC_CLASSES
 from jamprint.settings import SEED
 from jamprint.sources.workspace import materialize

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamprint.frames import exprs, with_columns
 from jamprint.functions import clock, paths, text
-from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.operators.readings import with_stamp
 from jamprint.schema import SNAPSHOT_COLUMNS

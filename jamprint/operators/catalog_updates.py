@@ -6,7 +6,7 @@ the arrival and path of its file. An older or repeated file can therefore never
 
 from pyspark.sql import DataFrame
 
-from jamprint.operators.frames import exprs, with_columns
+from jamprint.frames import exprs, with_columns
 from jamprint.schema import COORDINATES
 
 # Updates are ordered field by field; the value is negated so that the smallest one wins a tie.

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from jamprint.errors import SchemaError
+from jamprint.frames import exprs, union_by_name, with_columns, with_costly_columns
 from jamprint.functions import geo, text
-from jamprint.operators.frames import exprs, union_by_name, with_columns, with_costly_columns
 from jamprint.operators.joins import lookup
 from jamprint.operators.readings import dated_lines, typed_lines
 from jamprint.schema import COORDINATES

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jamprint.operators.frames import exprs
+from jamprint.frames import exprs
 from jamprint.sources.workspace import materialize
 
 LINKS_PER_TASK = 200_000

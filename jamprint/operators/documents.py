@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import with_columns, with_costly_columns
 from jamprint.functions import text
 from jamprint.operators.catalogs import COORDINATE_ALIASES
-from jamprint.operators.frames import with_columns, with_costly_columns
 from jamprint.schema import COORDINATES, MAX_CSV_FIELDS, SNAPSHOT_COLUMNS
 
 # A record runs from a non-blank character to the first line break outside quotes, and a field to

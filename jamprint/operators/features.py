@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from jamprint.errors import SchemaError
+from jamprint.frames import as_number, exprs, top_per_group, with_columns
 from jamprint.functions import numeric
-from jamprint.operators.frames import as_number, exprs, top_per_group, with_columns
 from jamprint.schema import FEATURE_PREFIX, column_hour
 
 

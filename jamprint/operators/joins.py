@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from jamprint.frames import estimated_bytes, exprs, with_columns
 from jamprint.functions.text import identifier
-from jamprint.operators.frames import estimated_bytes, exprs, with_columns
 from jamprint.settings import SEED
 from jamprint.sources.workspace import materialize
 
@@ -17,6 +17,9 @@ _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
 _STREAM_SALTS = 32
 
+# Salts land in partitions by hash, so it takes many of them per partition to fill those evenly.
+_SALTS_PER_PARTITION = 16
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, where one key may hold most rows, to a ``table`` with few rows per key.
@@ -76,5 +79,5 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     counts = materialize(sample.groupBy(*keys).agg(*exprs("count(*) AS _rows")))
     total = counts.agg(*exprs("coalesce(sum(_rows), 1)")).first()[0]
     frequent = counts.orderBy(F.desc("_rows"), *keys).limit(_HOT_KEYS)
-    salts = f"CAST(ceil(_rows / {total} * {4 * partitions}) AS INT) AS _salts"
+    salts = f"CAST(ceil(_rows / {total} * {_SALTS_PER_PARTITION * partitions}) AS INT) AS _salts"
     return materialize(frequent.selectExpr(*keys, salts))

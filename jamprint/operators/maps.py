@@ -4,9 +4,9 @@ import math
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, with_columns
 from jamprint.functions import geo
 from jamprint.operators.components import connected_components, grid_node
-from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.operators.proximity import chord_m, within_reach
 from jamprint.operators.readings import with_local_time

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, with_columns
 from jamprint.functions import numeric, text
-from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.readings import identified_lines, with_local_time
 from jamprint.schema import COLORS, TRAFFIC_CLASSES
 from jamprint.settings import LOCAL_ZONE

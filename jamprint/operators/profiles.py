@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from jamprint.operators.frames import as_number, exprs, require_columns, with_columns
+from jamprint.frames import as_number, exprs, require_columns, with_columns
 from jamprint.operators.quantiles import exact_quantiles, large_groups
 from jamprint.operators.readings import (
     at_local_hours,

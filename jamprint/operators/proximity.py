@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, union_by_name, with_columns
 from jamprint.functions import geo
 from jamprint.functions.numeric import double
-from jamprint.operators.frames import exprs, union_by_name, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.schema import COORDINATES
 from jamprint.sources.workspace import materialize

@@ -6,8 +6,8 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamprint.frames import exprs, union_by_name, with_columns
 from jamprint.functions import clock, numeric, text
-from jamprint.operators.frames import exprs, union_by_name, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.operators.readings import is_at_hours, with_local_time, with_stamp
 from jamprint.schema import COLORS, SNAPSHOT_COLUMNS, TRAFFIC_CLASSES

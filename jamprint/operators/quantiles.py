@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, with_columns
 from jamprint.functions.numeric import double
-from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.sources.workspace import materialize
 

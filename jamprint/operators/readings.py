@@ -5,8 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, require_columns, with_columns, with_costly_columns
 from jamprint.functions import clock, paths, text
-from jamprint.operators.frames import exprs, require_columns, with_columns, with_costly_columns
 from jamprint.operators.joins import lookup
 from jamprint.schema import BRONZE_COLUMNS, SNAPSHOT_COLUMNS, TEXT_FIELDS
 from jamprint.settings import DEFAULT_PROFILE, LOCAL_ZONE, PROFILE_HOURS

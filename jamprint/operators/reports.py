@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import as_number, exprs, with_columns
 from jamprint.functions import geo, numeric, text
 from jamprint.operators.features import feature_columns
-from jamprint.operators.frames import as_number, exprs, with_columns
 from jamprint.schema import column_hour
 
 # Marker colour by cluster number (orange, red, green, blue), and black for any other.

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from jamprint.frames import exprs, with_columns
 from jamprint.functions import clock, text
 from jamprint.functions.numeric import double
-from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.operators.readings import capture_seconds_of, with_local_time
 from jamprint.schema import COLORS

@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint.frames import union_by_name
 from jamprint.operators import catalogs, quality
-from jamprint.operators.frames import union_by_name
 from jamprint.operators.readings import bronze_rows
 from jamprint.schema import BRONZE_COLUMNS
 from jamprint.sources.layers import write_layer

@@ -1,7 +1,6 @@
 """The whole chain from raw files to cluster curves, restartable after a stop."""
 
 import logging
-from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,22 +46,17 @@ def run_chain(
         (clusters, k, lambda: run_clusters(spark, gold, clusters, k)),
     ]
     inputs = [*raw.snapshot_folders(spark), *raw.catalog_files(spark)]
-    build = uuid4().hex if rebuild else str([files.footprint(spark, path) for path in inputs])
+    build = str([files.footprint(spark, path) for path in inputs])
     for path, parameters, job in stages:
-        build = _finish_stage(spark, path, {"input": build, "parameters": repr(parameters)}, job)
+        made_from = {"input": build, "parameters": repr(parameters)}
+        receipt_path = f"{path}/{_RECEIPT_FILE}"
+        has_receipt = not rebuild and files.exists(spark, receipt_path)
+        receipt = files.read_json(spark, receipt_path) if has_receipt else {}
+        if receipt.get("made_from") == made_from:
+            log.info("%s is up to date with %d rows", path, receipt["rows"])
+        else:
+            receipt = {"made_from": made_from, "rows": job().count(), "build": uuid4().hex}
+            files.publish_json(spark, receipt_path, receipt)
+            log.info("%s is finished with %d rows", path, receipt["rows"])
+        build = receipt["build"]
     return cluster_curves(read_layer(spark, clusters)).drop("mappable")
-
-
-def _finish_stage(
-    spark: SparkSession, path: str, made_from: dict[str, str], job: Callable[[], DataFrame]
-) -> str:
-    """Run ``job`` unless its table is up to date, and return the name of the table's build."""
-    receipt_path = f"{path}/{_RECEIPT_FILE}"
-    receipt = files.read_json(spark, receipt_path) if files.exists(spark, receipt_path) else {}
-    if receipt.get("made_from") == made_from:
-        log.info("%s is up to date with %d rows", path, receipt["rows"])
-    else:
-        receipt = {"made_from": made_from, "rows": job().count(), "build": uuid4().hex}
-        files.publish_json(spark, receipt_path, receipt)
-        log.info("%s is finished with %d rows", path, receipt["rows"])
-    return receipt["build"]

@@ -4,9 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint.frames import exprs
 from jamprint.ml.clustering import ClusterModel, fit_clusters, training_set
 from jamprint.operators.features import fill_gaps
-from jamprint.operators.frames import exprs
 from jamprint.operators.profiles import yearly_profiles
 from jamprint.schema import COORDINATES
 from jamprint.settings import CLUSTER_COUNT, SEED

@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from jamprint.frames import exprs
 from jamprint.operators import profiles
-from jamprint.operators.frames import exprs
 from jamprint.operators.readings import is_at_hours
 from jamprint.schema import SILVER_SCHEMA
 from jamprint.settings import DEFAULT_PROFILE, ProfileSpec

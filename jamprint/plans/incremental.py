@@ -4,10 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from jamprint.errors import StorageError
+from jamprint.frames import exprs, with_columns
 from jamprint.operators import catalog_updates, documents, profiles, readings
-from jamprint.operators.frames import exprs, with_columns
 from jamprint.operators.joins import lookup
 from jamprint.settings import DEFAULT_PROFILE, ProfileSpec
+from jamprint.sources import files
 from jamprint.sources.layers import report_files, write_layer
 from jamprint.sources.versioned import VersionedTable
 
@@ -21,14 +23,17 @@ def append_new_files(lines: DataFrame, locations: DataFrame, bronze_path: str) -
     within each year and then enters its files in a ledger. If it stops before that, the next run
     takes the same number and replaces those folders, so no row is doubled.
     """
-    ledger = VersionedTable(lines.sparkSession, f"{bronze_path}/_ledger")
+    spark = lines.sparkSession
+    if files.children(spark, bronze_path, "year_partition=*/part-*"):
+        raise StorageError(f"cannot add to {bronze_path}: a full load records no files")
+    ledger = VersionedTable(spark, f"{bronze_path}/_ledger")
     run = ledger.commits() + 1
     if run > 1:
         lines = lookup(lines, ledger.read().select("file_path"), ["file_path"], "left_anti")
     rows = with_columns(readings.bronze_rows(lines, locations, ["file_path"]), load_run=str(run))
     if run > 1 and lines.isEmpty():
         log.info("no new file for %s", bronze_path)
-        return lines.sparkSession.read.schema(rows.schema).parquet(bronze_path)
+        return spark.read.schema(rows.schema).parquet(bronze_path)
 
     folders = ["year_partition", "load_run"]
     bronze = write_layer(rows, bronze_path, folders, mode="replace_partitions")

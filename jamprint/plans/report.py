@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint.frames import require_columns
 from jamprint.operators import reports
-from jamprint.operators.frames import require_columns
 from jamprint.schema import COORDINATES
 from jamprint.sources.layers import read_parquet_tree, write_layer
 

@@ -4,8 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint.frames import with_columns
 from jamprint.operators import audit, quality
-from jamprint.operators.frames import with_columns
 from jamprint.sources.layers import report_files, write_layer
 from jamprint.sources.listing import list_files
 from jamprint.sources.workspace import materialize

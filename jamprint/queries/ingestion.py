@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint.frames import union_by_name
 from jamprint.operators import catalogs, documents, readings
-from jamprint.operators.frames import union_by_name
 from jamprint.queries.feed import EARLIER_YEAR, LATER_YEAR, Feed
 from jamprint.schema import COORDINATES, SNAPSHOT_COLUMNS
 from jamprint.sources.layers import report_files

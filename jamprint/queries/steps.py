@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint import frames
+from jamprint.frames import exprs, with_columns
 from jamprint.functions import numeric, text
 from jamprint.ml import clustering
 from jamprint.ml.scaling import Scaling
@@ -10,13 +12,11 @@ from jamprint.operators import (
     catalogs,
     documents,
     features,
-    frames,
     profiles,
     quality,
     readings,
     reports,
 )
-from jamprint.operators.frames import exprs, with_columns
 from jamprint.queries.feed import Feed
 from jamprint.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, COORDINATES, SNAPSHOT_COLUMNS
 from jamprint.settings import DEFAULT_PROFILE

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint.frames import exprs, with_costly_columns
 from jamprint.operators import profiles, quality, readings
-from jamprint.operators.frames import exprs, with_costly_columns
 from jamprint.operators.joins import lookup
 from jamprint.plans import gold, incremental, silver
 from jamprint.queries.feed import LATER_YEAR, Feed

@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -37,12 +38,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly inside ``folder``; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Sorted names of what matches a glob ``pattern`` in ``folder``; none if it does not exist."""
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _resolve(spark, f"{escaped}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
 def footprint(spark: SparkSession, path: str) -> list[int]:

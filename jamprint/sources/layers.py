@@ -5,6 +5,7 @@ import re
 from collections.abc import Sequence
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +16,9 @@ log = logging.getLogger(__name__)
 
 WriteMode = Literal["replace", "replace_partitions", "append"]
 
-# Everything that Spark's writer leaves at the top of a table's folder.
-_TABLE_ENTRY = re.compile(r"_.*|\.(?:spark-staging|draft)-.*|\..*\.crc|part-.*\.parquet|\w+=.*")
+# Besides part files and hidden files, a table's folder holds only markers and partitions.
+_NOT_A_PART_FILE = "{[!.p],p[!a],pa[!r],par[!t],part[!-]}*"
+_MARKER_OR_PARTITION = re.compile(r"_[\w-]+(?:\.json)?|\w+=.*")
 
 
 def write_layer(
@@ -40,9 +42,7 @@ def write_layer(
             A large partition is spread over as many tasks as it needs.
     """
     spark = rows.sparkSession
-    foreign = [name for name in files.children(spark, path) if not _TABLE_ENTRY.fullmatch(name)]
-    if foreign:
-        raise StorageError(f"cannot write {path}: it holds {foreign[0]}, which is no table's file")
+    _refuse_foreign_content(spark, path)
     balanced = rows.hint("rebalance", *partition_by) if compact else rows
     writer = balanced.write.mode("append" if mode == "append" else "overwrite").options(
         compression="snappy",
@@ -59,14 +59,15 @@ def read_layer(spark: SparkSession, path: str, empty_schema: str | None = None)
     A partitioned table without rows has no file to take a schema from; ``empty_schema`` says
     what it looks like then.
     """
-    entries = files.children(spark, path)
-    if "_temporary" in entries and "_SUCCESS" not in entries:
+    if files.exists(spark, f"{path}/_temporary") and not files.exists(spark, f"{path}/_SUCCESS"):
         raise StorageError(f"cannot read {path}: the job that writes it has not finished")
-    reader = spark.read
-    if empty_schema and all(name.startswith(("_", ".")) for name in entries):
-        reader = reader.schema(empty_schema)
     with files.storage_errors(f"read {path}"):
-        table = reader.parquet(path)
+        try:
+            table = spark.read.parquet(path)
+        except AnalysisException:
+            if not empty_schema:
+                raise
+            table = spark.read.schema(empty_schema).parquet(path)
     # A partition column whose only folder is the null one comes back without a type.
     untyped = [name for name, kind in table.dtypes if kind == "void"]
     return table.withColumns({name: F.expr("int(NULL)") for name in untyped})
@@ -90,3 +91,12 @@ def report_files(findings: DataFrame, problem: str, path: str) -> int:
     if count:
         log.warning("%d files %s, such as %s; see %s", count, problem, seen.get["example"], path)
     return count
+
+
+def _refuse_foreign_content(spark: SparkSession, path: str, below: str = "") -> None:
+    names = files.children(spark, path, f"{below}{_NOT_A_PART_FILE}")
+    for name in names:
+        if not _MARKER_OR_PARTITION.fullmatch(name):
+            raise StorageError(f"cannot write {path}: it holds {name}, which is no table's file")
+    if any("=" in name for name in names):
+        _refuse_foreign_content(spark, path, f"{below}*=*/")

@@ -59,7 +59,7 @@ def read_documents(listing: DataFrame, root: str) -> DataFrame:
 
         def content(path: str) -> str | None:
             try:
-                with system.open_input_stream(f"{base}/{path}") as stream:
+                with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
                     return stream.read().decode("utf-8")
             except (OSError, UnicodeDecodeError):
                 return None

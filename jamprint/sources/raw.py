@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import StorageError
+from jamprint.frames import estimated_bytes
 from jamprint.functions import clock
-from jamprint.operators.frames import estimated_bytes
 from jamprint.schema import MAX_CSV_FIELDS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from jamprint.sources import files
 

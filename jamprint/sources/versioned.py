@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jamprint.errors import StorageError
-from jamprint.operators.frames import estimated_bytes, without_keys
+from jamprint.frames import estimated_bytes, without_keys
 from jamprint.sources import files
 from jamprint.sources.layers import write_layer
 from jamprint.sources.workspace import materialize
@@ -108,15 +108,14 @@ class VersionedTable:
         live = self._head().versions
         return [
             f"{self.path}/{version}{partition}"
-            for version in files.children(self.spark, self.path)
-            if version.startswith("version=")
+            for version in files.children(self.spark, self.path, "version=*")
             for partition in self._partitions_in(version)
             if version not in live.get(partition, [])
         ]
 
     def _head(self) -> _Commit:
         folder = f"{self.path}/_commits"
-        names = [name for name in files.children(self.spark, folder) if name.endswith(".json")]
+        names = files.children(self.spark, folder, "*.json")
         if not names:
             return _Commit()
         return _Commit(**files.read_json(self.spark, f"{folder}/{names[-1]}"))
@@ -163,8 +162,7 @@ class VersionedTable:
             partitions = [
                 f"{parent}/{name}"
                 for parent in partitions
-                for name in files.children(self.spark, f"{self.path}/{version}{parent}")
-                if name.startswith(f"{column}=")
+                for name in files.children(self.spark, self.path, f"{version}{parent}/{column}=*")
             ]
         return partitions
 

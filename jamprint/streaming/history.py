@@ -7,9 +7,9 @@ none: their memory is the stored table, of which a batch reads only the months t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from jamprint.frames import exprs, without_keys
 from jamprint.functions import clock
 from jamprint.operators import readings
-from jamprint.operators.frames import exprs, without_keys
 from jamprint.operators.readings import MONTH_PARTITIONS, with_month
 from jamprint.schema import TEXT_FIELDS
 from jamprint.sources.versioned import VersionedTable
@@ -55,7 +55,7 @@ def two_hour_windows(
     ``late_path`` instead. Lateness is a property of the row, so batch boundaries never matter.
     """
     late = readings.is_late(late_hours)
-    hour = clock.epoch_hour("capture_seconds")
+    hour = clock.epoch_hour(clock.epoch_seconds("datatime_ts"))
     shares = (
         f"{clock.hour_start(f'{hour} - pmod({hour} - 1, 2)')} AS window_start",
         "1L AS readings",

@@ -6,9 +6,9 @@ Their state has one entry per location, or per district and day, however many re
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from jamprint.frames import exprs
 from jamprint.ml.patterns import Patterns
 from jamprint.operators import audit, profiles, readings, series
-from jamprint.operators.frames import exprs
 from jamprint.settings import DEFAULT_PROFILE, ProfileSpec
 from jamprint.streaming import sinks
 
