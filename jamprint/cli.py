@@ -8,9 +8,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import JamprintError
-from jamprint.frames import union_by_name
-from jamprint.operators import audit, documents
-from jamprint.plans import bronze, chain, clusters, gold, incremental, report, silver, validation
+from jamprint.operators import documents
+from jamprint.plans import (
+    bronze,
+    chain,
+    clusters,
+    gold,
+    inbox,
+    incremental,
+    report,
+    silver,
+    validation,
+)
 from jamprint.queries import (
     checks,
     congestion,
@@ -24,8 +33,7 @@ from jamprint.queries import (
 from jamprint.session import build_session
 from jamprint.settings import CLUSTER_COUNT, DEFAULT_PROFILE, SEED, ProfileSpec
 from jamprint.sources.layers import read_layer, write_layer
-from jamprint.sources.listing import list_files, read_documents
-from jamprint.sources.raw import RawLayout, stream_snapshot_tree
+from jamprint.sources.raw import RawLayout
 from jamprint.streaming.history import ingest_snapshots
 
 log = logging.getLogger("jamprint")
@@ -68,16 +76,13 @@ def _bronze(spark: SparkSession, args: Arguments) -> None:
 
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Add the raw files that an incrementally loaded bronze layer does not hold yet."""
-    raw = _layout(args)
-    lines, locations = bronze.read_lines(spark, raw), bronze.read_locations(spark, raw)
-    incremental.append_new_files(lines, locations, args.bronze)
+    incremental.append_from_folders(spark, _layout(args), args.bronze, args.refused)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Turn raw files into silver rows as they land."""
     raw = _layout(args)
-    lines = union_by_name(stream_snapshot_tree(spark, tree) for tree in raw.snapshot_folders(spark))
-    locations = bronze.read_locations(spark, raw)
+    lines, locations = bronze.stream_lines(spark, raw), bronze.read_locations(spark, raw)
     ingest_snapshots(lines, locations, args.silver, args.every).awaitTermination()
 
 
@@ -111,8 +116,7 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Tell for each CSV file in a folder whether it can be loaded as a snapshot."""
-    files = read_documents(audit.csv_files(list_files(spark, args.folder)), args.folder)
-    _deliver(documents.check_snapshots(files), args)
+    _deliver(documents.check_snapshots(inbox.read_inbox(spark, args.folder)), args)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -174,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster_option = command(_cluster, "gold clusters", count)
     cluster_option("--seed", type=int, default=SEED)
     command(_report, "clusters output")
-    command(_append, "bronze", raw)
+    command(_append, "bronze refused", raw)
     stream_option = command(_stream, "silver", raw)
     stream_option("--every", help="keep running at this interval, such as '5 minutes'")
     command(_audit, "folder", result)

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 128
 
 
 class Matches(NamedTuple):
@@ -100,18 +100,23 @@ def closest(
     width = min(count, len(hosts) - skip_own)
     ids = np.zeros((len(queries), count), dtype=np.int32)
     distances = np.full((len(queries), count), np.inf)
-    for start in range(0, len(queries) if width else 0, _QUERIES_AT_ONCE):
+
+    # Hosts are ordered by a matrix product, taken around their middle to keep it precise. The
+    # distance of each host that is picked is then measured directly.
+    middle = np.median(hosts, axis=0)
+    towards, norms = -2 * (hosts - middle).T, np.square(hosts - middle).sum(axis=1)
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
         rows = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
-        squared = np.zeros((len(rows), len(hosts)))
-        for own, other in zip(queries[rows].T, hosts.T):
-            squared += np.square(own[:, None] - other)
+        order = (queries[rows] - middle) @ towards + norms
         if skip_own:
-            squared[rows - start, rows] = np.inf
-        hopeful = np.sqrt(squared.min(axis=1)) < within[rows]
-        rows, squared = rows[hopeful], squared[hopeful]
-        best = np.argpartition(squared, width - 1, axis=1)[:, :width]
-        ids[rows, :width] = host_ids[best]
-        distances[rows, :width] = np.sqrt(np.take_along_axis(squared, best, axis=1))
+            order[rows - start, rows] = np.inf
+        for place in range(width):
+            best = order.argmin(axis=1)
+            order[np.arange(len(rows)), best] = np.inf
+            ids[rows, place] = host_ids[best]
+            distances[rows, place] = np.linalg.norm(queries[rows] - hosts[best], axis=1)
+            hopeful = distances[rows, place] < within[rows]
+            rows, order = rows[hopeful], order[hopeful]
 
     kept = distances < within[:, None]
     offsets = pa.array(np.concatenate([[0], kept.sum(axis=1).cumsum()]), pa.int32())

@@ -8,6 +8,7 @@ from jamprint.frames import exprs, top_per_group, with_columns
 from jamprint.functions import numeric
 from jamprint.ml.patterns import MAX_PATTERNS
 from jamprint.operators.features import feature_columns
+from jamprint.schema import column_hour
 from jamprint.sources.workspace import materialize
 
 
@@ -63,6 +64,28 @@ def outliers(clustered: DataFrame, count: int = 10) -> DataFrame:
     return top_per_group(measured.drop(*features), ["cluster_id"], order, count)
 
 
+def hour_separation(clustered: DataFrame) -> DataFrame:
+    """Per hour, the share of the variance across locations that lies between the clusters.
+
+    An hour with a low ``explained_pct`` does little to tell the patterns apart.
+    """
+    cells = ", ".join(f"{column_hour(name)}, {name}" for name in feature_columns(clustered))
+    stacked = f"stack({len(feature_columns(clustered))}, {cells}) AS (hour_mx, value)"
+    overall = "sum(size * mean) OVER (PARTITION BY hour_mx) / sum(size) OVER (PARTITION BY hour_mx)"
+    between = "sum(size * pow(mean - overall, 2))"
+    totals = exprs(
+        "min(mean) AS lowest_cluster_mean",
+        "max(mean) AS highest_cluster_mean",
+        f"{numeric.percentage(between, f'{between} + sum(size * variance)')} AS explained_pct",
+    )
+    by_cluster = (
+        clustered.selectExpr("cluster_id", stacked)
+        .groupBy("hour_mx", "cluster_id")
+        .agg(*exprs("count(*) AS size", "avg(value) AS mean", "var_pop(value) AS variance"))
+    )
+    return with_columns(by_cluster, overall=overall).groupBy("hour_mx").agg(*totals)
+
+
 def _summaries(clustered: DataFrame) -> dict[int, _Summary]:
     features = feature_columns(clustered)
     totals = exprs(

@@ -43,7 +43,7 @@ def check_snapshots(documents: DataFrame) -> DataFrame:
 
 
 def load_snapshots(documents: DataFrame, any_order: bool = False) -> Loaded:
-    """The records of the snapshot files with the expected header, as clean lines.
+    """The records of the snapshot files with the expected header, as lines.
 
     Short records are padded with null and extra fields are dropped. A file whose columns stand in
     another order is refused, or with ``any_order`` matched by name; it is never read by position.
@@ -52,7 +52,7 @@ def load_snapshots(documents: DataFrame, any_order: bool = False) -> Loaded:
     accepted = text.is_one_of("status", ["ok", "header_only", *(["reordered"] * any_order)])
     fields = _read_fields(judged.where(accepted), {name: f"'{name}'" for name in SNAPSHOT_COLUMNS})
     return Loaded(
-        rows=with_columns(fields, id=text.location_id("id")),
+        rows=fields,
         refused=judged.where(f"NOT {accepted}").selectExpr("file_path", "status AS reason"),
     )
 

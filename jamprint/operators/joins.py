@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamprint.frames import estimated_bytes, exprs, with_columns
@@ -15,7 +15,7 @@ _BROADCAST_BYTES = 128 * 2**20
 
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
-_STREAM_SALTS = 32
+_STREAM_SALTS = 16
 
 # Salts land in partitions by hash, so it takes many of them per partition to fill those evenly.
 _SALTS_PER_PARTITION = 16
@@ -33,8 +33,9 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     keys = list(keys)
     if _spark_will_broadcast(table):
         return facts.join(table, keys, how)
-    table, size = _materialize_and_measure(table)
-    if size <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
+    table = materialize(table)
+    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    if _measured_bytes(table) <= limit:
         return facts.join(F.broadcast(table), keys, how)
     return _salted_join(facts, table, keys, how)
 
@@ -44,21 +45,20 @@ def _spark_will_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
-def _materialize_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
+def _measured_bytes(table: DataFrame) -> int:
     row_bytes = [f"{8 * (len(table.columns) + 2)}L"]
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes.append(f"coalesce(octet_length({identifier(name)}), 0)")
         elif kind.startswith(("array", "struct", "map")):
             row_bytes.append(f"coalesce(octet_length(to_json({identifier(name)})), 0)")
-    size = Observation()
-    total = F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0) AS bytes")
-    return materialize(table.observe(size, total)), size.get["bytes"]
+    return table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     if facts.isStreaming:
-        # A stream cannot be sampled ahead, so all of its keys are spread alike.
+        # A stream cannot be sampled ahead, so all of its keys are spread alike. Adaptive
+        # execution splits what skew remains.
         facts, table = (with_columns(side, _salts=str(_STREAM_SALTS)) for side in (facts, table))
     else:
         hot = F.broadcast(_hot_keys(facts, keys))

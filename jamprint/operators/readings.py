@@ -20,6 +20,11 @@ _STAMP = paths.stamp("file_path")
 _WEIGHT = text.finite_number(DEFAULT_PROFILE.measure)
 
 
+def with_location_id(lines: DataFrame) -> DataFrame:
+    """Lines whose ``id`` is an integer, or null where its text is none."""
+    return with_columns(lines, id=_ID)
+
+
 def trim_fields(lines: DataFrame) -> DataFrame:
     """Lines whose four text fields are trimmed, and null where they were blank."""
     return with_columns(lines, **{name: text.trimmed(name) for name in TEXT_FIELDS})
@@ -27,7 +32,7 @@ def trim_fields(lines: DataFrame) -> DataFrame:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines with an integer ``id`` and trimmed text fields. No line is dropped."""
-    return trim_fields(with_columns(lines, id=_ID))
+    return trim_fields(with_location_id(lines))
 
 
 def with_stamp(df: DataFrame) -> DataFrame:

@@ -97,6 +97,14 @@ def map_points(clustered: DataFrame, palette: Mapping[int, str] = CLUSTER_COLORS
     return markers.select("id", "Coordx", "Coordy", "cluster_id", "color", "caption")
 
 
+def geojson_features(points: DataFrame) -> DataFrame:
+    """:func:`map_points` as GeoJSON text, one ``feature`` per marker, which any map can draw."""
+    geometry = "struct('Point' AS type, array(Coordx, Coordy) AS coordinates) AS geometry"
+    properties = "struct(cluster_id, color AS `marker-color`, caption AS title) AS properties"
+    feature = f"to_json(struct('Feature' AS type, id, {geometry}, {properties})) AS feature"
+    return points.where(geo.is_on_map()).selectExpr("id", feature)
+
+
 def map_center(clustered: DataFrame) -> DataFrame:
     """One row: how many locations and clusters there are, how many can be drawn, and where."""
     located = geo.is_located()

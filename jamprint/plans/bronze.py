@@ -9,14 +9,21 @@ from jamprint.operators import catalogs, quality
 from jamprint.operators.readings import bronze_rows
 from jamprint.schema import BRONZE_COLUMNS
 from jamprint.sources.layers import write_layer
-from jamprint.sources.raw import RawLayout, read_catalog, read_snapshot_tree
+from jamprint.sources.raw import RawLayout, read_catalog, read_snapshot_tree, stream_snapshot_tree
 
 log = logging.getLogger(__name__)
 
 
 def read_lines(spark: SparkSession, raw: RawLayout) -> DataFrame:
     """The snapshot lines of all feeds."""
-    return union_by_name(read_snapshot_tree(spark, tree) for tree in raw.snapshot_folders(spark))
+    trees = raw.snapshot_folders(spark).items()
+    return union_by_name(read_snapshot_tree(spark, folder, feed) for feed, folder in trees)
+
+
+def stream_lines(spark: SparkSession, raw: RawLayout) -> DataFrame:
+    """The snapshot lines of all feeds, as their files land."""
+    trees = raw.snapshot_folders(spark).items()
+    return union_by_name(stream_snapshot_tree(spark, folder, feed) for feed, folder in trees)
 
 
 def read_locations(spark: SparkSession, raw: RawLayout) -> DataFrame:

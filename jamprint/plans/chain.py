@@ -45,7 +45,7 @@ def run_chain(
         (gold, spec, lambda: run_gold(spark, silver, gold, spec)),
         (clusters, k, lambda: run_clusters(spark, gold, clusters, k)),
     ]
-    inputs = [*raw.snapshot_folders(spark), *raw.catalog_files(spark)]
+    inputs = [*raw.snapshot_folders(spark).values(), *raw.catalog_files(spark)]
     build = str([files.footprint(spark, path) for path in inputs])
     for path, parameters, job in stages:
         made_from = {"input": build, "parameters": repr(parameters)}

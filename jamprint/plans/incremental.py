@@ -2,16 +2,21 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import StorageError
-from jamprint.frames import exprs, with_columns
-from jamprint.operators import catalog_updates, documents, profiles, readings
+from jamprint.frames import exprs, union_by_name, with_columns
+from jamprint.functions.text import literal
+from jamprint.operators import catalog_updates, profiles, readings
 from jamprint.operators.joins import lookup
+from jamprint.plans import bronze, inbox
 from jamprint.settings import DEFAULT_PROFILE, ProfileSpec
 from jamprint.sources import files
-from jamprint.sources.layers import report_files, write_layer
+from jamprint.sources.layers import write_layer
+from jamprint.sources.listing import list_files, read_documents
+from jamprint.sources.raw import RawLayout
 from jamprint.sources.versioned import VersionedTable
+from jamprint.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -26,21 +31,38 @@ def append_new_files(lines: DataFrame, locations: DataFrame, bronze_path: str) -
     spark = lines.sparkSession
     if files.children(spark, bronze_path, "year_partition=*/part-*"):
         raise StorageError(f"cannot add to {bronze_path}: a full load records no files")
-    ledger = VersionedTable(spark, f"{bronze_path}/_ledger")
+    ledger = _ledger(spark, bronze_path)
     run = ledger.commits() + 1
-    if run > 1:
-        lines = lookup(lines, ledger.read().select("file_path"), ["file_path"], "left_anti")
+    lines = _not_loaded(lines, ledger)
     rows = with_columns(readings.bronze_rows(lines, locations, ["file_path"]), load_run=str(run))
     if run > 1 and lines.isEmpty():
         log.info("no new file for %s", bronze_path)
         return spark.read.schema(rows.schema).parquet(bronze_path)
 
     folders = ["year_partition", "load_run"]
-    bronze = write_layer(rows, bronze_path, folders, mode="replace_partitions")
-    loaded = bronze.where(f"load_run = {run}").groupBy("file_path", "load_run")
+    layer = write_layer(rows, bronze_path, folders, mode="replace_partitions")
+    loaded = layer.where(f"load_run = {run}").groupBy("file_path", "load_run")
     ledger.append(loaded.agg(*exprs("count(*) AS stored_rows")))
     log.info("finished load %d of %s", run, bronze_path)
-    return bronze
+    return layer
+
+
+def append_from_folders(
+    spark: SparkSession, raw: RawLayout, bronze_path: str, refused_path: str
+) -> DataFrame:
+    """:func:`append_new_files` for raw folders, opening only the files that are not loaded yet.
+
+    Files that cannot be loaded are listed at ``refused_path`` and tried again by the next run.
+    """
+    new_files = []
+    for feed, folder in raw.snapshot_folders(spark).items():
+        in_feed = f"concat({literal(feed)}, '/', file_path)"
+        listing = with_columns(list_files(spark, folder), file_path=in_feed, in_folder="file_path")
+        new = with_columns(_not_loaded(listing, _ledger(spark, bronze_path)), file_path="in_folder")
+        new_files.append(with_columns(read_documents(new, folder), file_path=in_feed))
+    with cached(union_by_name(new_files)) as contents:
+        lines = inbox.load_snapshot_files(contents, refused_path, any_order=True)
+        return append_new_files(lines, bronze.read_locations(spark, raw), bronze_path)
 
 
 def upsert_readings(batch: DataFrame, table_path: str) -> DataFrame:
@@ -86,7 +108,16 @@ def merge_catalog_files(update_files: DataFrame, table_path: str) -> DataFrame:
     Files whose header cannot be understood are listed in the table's ``_refused`` folder.
     """
     table = VersionedTable(update_files.sparkSession, table_path)
-    updates = documents.load_catalogs(update_files)
-    report_files(updates.refused, "were refused", f"{table_path}/_refused/{table.commits()}")
-    table.merge(catalog_updates.from_updates(updates.rows), catalog_updates.combine)
+    updates = inbox.load_catalog_files(update_files, f"{table_path}/_refused/{table.commits()}")
+    table.merge(catalog_updates.from_updates(updates), catalog_updates.combine)
     return catalog_updates.current_locations(table.read())
+
+
+def _ledger(spark: SparkSession, bronze_path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{bronze_path}/_ledger")
+
+
+def _not_loaded(rows: DataFrame, ledger: VersionedTable) -> DataFrame:
+    if not ledger.commits():
+        return rows
+    return lookup(rows, ledger.read().select("file_path"), ["file_path"], "left_anti")

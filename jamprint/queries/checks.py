@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamprint.operators import audit, catalogs, features, quality, readings, series
+from jamprint.operators import audit, catalogs, districts, features, quality, readings, series
 from jamprint.plans import validation
 from jamprint.queries.feed import Feed
 from jamprint.schema import BRONZE_COLUMNS, SNAPSHOT_COLUMNS
@@ -95,6 +95,12 @@ def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.unmatched(feed.lines(), feed.locations())
 
 
+def misplaced_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations whose catalogue point lies far from their district, and the likely cause."""
+    feed = Feed(spark, data_dir)
+    return districts.misplaced(feed.lines(), feed.locations())
+
+
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations that were reported with different weights for the same instant."""
     return quality.conflicts(Feed(spark, data_dir).readings())

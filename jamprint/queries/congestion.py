@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.ml import forecast, traffic_class
-from jamprint.operators import features, network, profiles, series
+from jamprint.operators import districts, features, network, profiles, series
 from jamprint.queries.feed import EARLIER_YEAR, LATER_YEAR, Feed
 from jamprint.schema import COORDINATES
 from jamprint.sources.layers import write_layer
@@ -72,6 +72,11 @@ def congestion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.calendar_rollup(Feed(spark, data_dir).readings())
 
 
+def district_day_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less congested each district was on each day than its locations' habit."""
+    return districts.day_excess(Feed(spark, data_dir).readings())
+
+
 def color_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each local hour's readings divide among colours and traffic classes."""
     return network.color_class_mix(Feed(spark, data_dir).readings())

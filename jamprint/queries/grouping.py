@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.ml import clustering, diagnostics, scaling, similarity, stability
-from jamprint.operators import profiles
+from jamprint.operators import districts, profiles
 from jamprint.plans import clusters
 from jamprint.queries.feed import EARLIER_YEAR, LATER_YEAR, Feed
 from jamprint.schema import COORDINATES
@@ -80,6 +80,17 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return worst.select("cluster_id", "rank_no", "id", "distance", *COORDINATES)
 
 
+def hour_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each profile hour tells the clusters around the hand-drawn curves apart."""
+    return diagnostics.hour_separation(Feed(spark, data_dir).clustered(with_coordinates=False))
+
+
+def district_pattern_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each district's locations divide among the hand-drawn curves."""
+    feed = Feed(spark, data_dir)
+    return districts.pattern_mix(feed.lines(), feed.clustered(with_coordinates=False))
+
+
 def similar_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each location, the five others with the most similar daily profile."""
     return similarity.similar_profiles(Feed(spark, data_dir).profiles())

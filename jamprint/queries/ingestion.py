@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.frames import union_by_name
 from jamprint.operators import catalogs, documents, readings
+from jamprint.plans import inbox
 from jamprint.queries.feed import EARLIER_YEAR, LATER_YEAR, Feed
 from jamprint.schema import COORDINATES, SNAPSHOT_COLUMNS
-from jamprint.sources.layers import report_files
 
 
 def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stamped readings of the inbox files whose header is exactly as expected."""
     feed = Feed(spark, data_dir)
-    rows = _accepted(feed, documents.load_snapshots(feed.table("inbox_files")))
-    return readings.with_stamp(rows).selectExpr("file_path", *SNAPSHOT_COLUMNS, "datatime")
+    lines = inbox.load_snapshot_files(feed.table("inbox_files"), feed.scratch("refused"))
+    stamped = readings.with_stamp(readings.with_location_id(lines))
+    return stamped.selectExpr("file_path", *SNAPSHOT_COLUMNS, "datatime")
 
 
 def snapshot_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,15 +25,16 @@ def snapshot_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_snapshots_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the feeds and of every inbox file that has the same columns in any order."""
     feed = Feed(spark, data_dir)
-    inbox = _accepted(feed, documents.load_snapshots(feed.table("inbox_files"), any_order=True))
-    united = union_by_name([readings.clean_lines(feed.lines()), inbox])
+    files, refused_path = feed.table("inbox_files"), feed.scratch("refused")
+    by_name = inbox.load_snapshot_files(files, refused_path, any_order=True)
+    united = union_by_name([readings.clean_lines(feed.lines()), readings.with_location_id(by_name)])
     return united.selectExpr("file_path", *SNAPSHOT_COLUMNS)
 
 
 def normalize_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the catalogue update files in one schema, whatever their headers."""
     feed = Feed(spark, data_dir)
-    rows = _accepted(feed, documents.load_catalogs(feed.table("catalog_files")))
+    rows = inbox.load_catalog_files(feed.table("catalog_files"), feed.scratch("refused"))
     return rows.selectExpr("file_path", "id", *COORDINATES)
 
 
@@ -57,8 +59,3 @@ def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze layer without repeats, and how often each row was delivered."""
     feed = Feed(spark, data_dir)
     return readings.distinct_readings(feed.lines(), feed.locations())
-
-
-def _accepted(feed: Feed, loaded: documents.Loaded) -> DataFrame:
-    report_files(loaded.refused, "were refused", feed.scratch("refused"))
-    return loaded.rows

@@ -31,6 +31,11 @@ def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.map_points(Feed(spark, data_dir).clustered())
 
 
+def map_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markers that lie on the map as GeoJSON features."""
+    return reports.geojson_features(map_points(spark, data_dir))
+
+
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of the map, and how many locations can be drawn on it."""
     return reports.map_center(Feed(spark, data_dir).clustered())

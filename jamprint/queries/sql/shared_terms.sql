@@ -86,6 +86,12 @@ bronze AS (
            diffuse_logic_traffic, Coordx, Coordy, datatime
     FROM lines
 ),
+homes AS (
+    SELECT id, district
+    FROM lines
+    GROUP BY id, district
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, district) = 1
+),
 usable AS (
     SELECT * FROM lines WHERE id IS NOT NULL AND datatime_ts IS NOT NULL AND weight IS NOT NULL
 ),

@@ -115,7 +115,7 @@ def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of the feeds and of the inbox files that have exactly their header."""
     feed = Feed(spark, data_dir)
-    inbox = documents.load_snapshots(feed.table("inbox_files")).rows
+    inbox = readings.with_location_id(documents.load_snapshots(feed.table("inbox_files")).rows)
     return frames.union_by_name([readings.clean_lines(feed.lines()), inbox])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 _OPTIONS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Snapshots are a few KB each. At the default of 4 MB a task would be full after 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
 }

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamprint.errors import StorageError
@@ -84,12 +84,10 @@ def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def report_files(findings: DataFrame, problem: str, path: str) -> int:
     """Store the whole list of files that have a ``problem``, warn about it and return its size."""
-    seen = Observation()
-    example = F.expr("min(concat_ws(': ', *)) AS example")
-    write_layer(findings.observe(seen, F.expr("count(*) AS files"), example), path)
-    count = seen.get["files"]
+    stored = write_layer(findings, path)
+    count, example = stored.selectExpr("count(*)", "min(concat_ws(': ', *))").first()
     if count:
-        log.warning("%d files %s, such as %s; see %s", count, problem, seen.get["example"], path)
+        log.warning("%d files %s, such as %s; see %s", count, problem, example, path)
     return count
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import StorageError
 from jamprint.frames import estimated_bytes
-from jamprint.functions import clock
+from jamprint.functions import clock, text
 from jamprint.schema import MAX_CSV_FIELDS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from jamprint.sources import files
 
@@ -49,9 +49,9 @@ class RawLayout:
     snapshots: str = "snapshots"
     catalog: str = "locations.csv"
 
-    def snapshot_folders(self, spark: SparkSession) -> list[str]:
-        """The snapshot tree of each feed."""
-        return [f"{self.base}/{feed}/{self.snapshots}" for feed in self._feed_names(spark)]
+    def snapshot_folders(self, spark: SparkSession) -> dict[str, str]:
+        """The snapshot tree of each feed, by the feed's name."""
+        return {feed: f"{self.base}/{feed}/{self.snapshots}" for feed in self._feed_names(spark)}
 
     def catalog_files(self, spark: SparkSession) -> list[str]:
         """The catalogue of each feed, in order of priority."""
@@ -68,25 +68,30 @@ class RawLayout:
         return names
 
 
-def read_snapshot_tree(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+def read_snapshot_tree(
+    spark: SparkSession, folder: str, feed: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """The lines of every file under ``folder``, as text, with ``file_path`` and ``arrived_at``.
 
-    ``file_path`` starts at the folder's own name. Where no field spans lines, turning
-    ``multi_line`` off lets Spark split a very large file over many tasks.
+    ``file_path`` starts with the name of the ``feed``, by default that of the folder. Where no
+    field spans lines, turning ``multi_line`` off lets Spark split a large file over many tasks.
     """
     reader = spark.read.schema(SNAPSHOT_SCHEMA).options(**_SNAPSHOT_TREE)
     with files.storage_errors(f"read snapshots in {folder}"):
         scan = reader.option("multiLine", multi_line).csv(folder)
-    # Spark gives a task at most 32 files however small, and each task would write tiny outputs.
+    # By default a task gets at most 32 files however small, and would write tiny outputs.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(scan) // _BYTES_PER_TASK)
-    return _with_origin(scan, folder).coalesce(tasks)
+    return _with_origin(scan, folder, feed).coalesce(tasks)
 
 
-def stream_snapshot_tree(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
+def stream_snapshot_tree(
+    spark: SparkSession, folder: str, feed: str | None = None, batch_files: int = 100_000
+) -> DataFrame:
     """Like :func:`read_snapshot_tree`, as a stream of the files that land in ``folder``."""
     reader = spark.readStream.schema(SNAPSHOT_SCHEMA).options(**_SNAPSHOT_TREE)
     with files.storage_errors(f"stream snapshots in {folder}"):
-        return _with_origin(reader.option("maxFilesPerTrigger", batch_files).csv(folder), folder)
+        scan = reader.option("maxFilesPerTrigger", batch_files).csv(folder)
+    return _with_origin(scan, folder, feed)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -95,14 +100,15 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.options(**CSV_DIALECT).csv(path)
 
 
-def _with_origin(scan: DataFrame, folder: str) -> DataFrame:
-    parent = files.qualified(scan.sparkSession, folder).rpartition("/")[0]
+def _with_origin(scan: DataFrame, folder: str, feed: str | None) -> DataFrame:
+    root = files.qualified(scan.sparkSession, folder)
+    name = text.literal(feed or root.rpartition("/")[2])
     # Spark reports a URI. Left encoded, the %20 of a space would run into the stamp's digits.
     uri = "_metadata.file_path"
     path = f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
     landed = clock.from_epoch_seconds("unix_seconds(_metadata.file_modification_time)")
     return scan.selectExpr(
         *SNAPSHOT_COLUMNS,
-        f"substring({path}, {len(parent) + 2}) AS file_path",
+        f"concat({name}, substring({path}, {len(root) + 1})) AS file_path",
         f"{landed} AS arrived_at",
     )

@@ -11,7 +11,7 @@ from jamprint.errors import StorageError
 from jamprint.frames import estimated_bytes, without_keys
 from jamprint.sources import files
 from jamprint.sources.layers import write_layer
-from jamprint.sources.workspace import materialize
+from jamprint.sources.workspace import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -59,13 +59,6 @@ class VersionedTable:
         head = self._head()
         return self._read(head, list(head.versions))
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with one of ``rows``."""
-        if not self.partition_by:
-            return self.read()
-        touched = rows.select(*self.partition_by).distinct().collect()
-        return self._read(self._head(), [self._partition_name(values) for values in touched])
-
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table."""
         if self._is_due(batch):
@@ -89,19 +82,27 @@ class VersionedTable:
         """
         if not self._is_due(batch):
             return
-        rows = combine(rows)
-        if self.commits():
-            if self.partition_by:
-                rows = materialize(rows)
-            rows = combine(self.read_partitions_of(rows).unionByName(rows))
-        self._commit(rows, batch, keep_stored=False)
+        if not self.commits():
+            self.replace(combine(rows), batch)
+            return
+        with cached(combine(rows)) as new:
+            self.replace(combine(self._read_partitions_of(new).unionByName(new)), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same ``keys``; null matches null."""
-        if self.commits():
-            rows = materialize(rows)
-            rows = without_keys(self.read_partitions_of(rows), rows, keys).unionByName(rows)
-        self.replace(rows)
+        if not self.commits():
+            self.replace(rows)
+            return
+        with cached(rows) as new:
+            self.replace(without_keys(self._read_partitions_of(new), new, keys).unionByName(new))
+
+    def append_unseen(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add each of ``rows`` that the table does not hold yet, once; null matches null."""
+        if not self.commits():
+            self.append(rows.distinct(), batch)
+            return
+        with cached(rows.distinct()) as new:
+            self.append(without_keys(new, self._read_partitions_of(new), new.columns), batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Expiring them is left to the storage's owner."""
@@ -128,6 +129,13 @@ class VersionedTable:
             raise StorageError(f"{self.path} needs batch {expected} before batch {batch}")
         return batch == expected
 
+    def _read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with one of ``rows``."""
+        if not self.partition_by:
+            return self.read()
+        touched = rows.select(*self.partition_by).distinct().collect()
+        return self._read(self._head(), [self._partition_name(values) for values in touched])
+
     def _read(self, head: _Commit, partitions: Sequence[str]) -> DataFrame:
         if not head.number:
             raise StorageError(f"cannot read {self.path}: nothing has been committed to it")

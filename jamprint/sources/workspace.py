@@ -1,9 +1,11 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
 
-Nothing here lives on an executor's own disk, so losing an executor never loses a result.
+No result lives on an executor alone, so losing an executor never loses one.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,3 +37,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, for results that are read again."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for a block that reads it twice. It keeps its lineage and leaves no files."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

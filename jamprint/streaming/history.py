@@ -7,13 +7,13 @@ none: their memory is the stored table, of which a batch reads only the months t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jamprint.frames import exprs, without_keys
+from jamprint.frames import exprs
 from jamprint.functions import clock
 from jamprint.operators import readings
 from jamprint.operators.readings import MONTH_PARTITIONS, with_month
 from jamprint.schema import TEXT_FIELDS
 from jamprint.sources.versioned import VersionedTable
-from jamprint.sources.workspace import materialize
+from jamprint.sources.workspace import cached
 from jamprint.streaming import sinks
 
 
@@ -32,12 +32,7 @@ def deduplicate(lines: DataFrame, table_path: str, every: str | None = None) ->
     known = readings.identified_lines(lines)
 
     def store(batch: DataFrame, number: int) -> None:
-        table = monthly_table(batch.sparkSession, table_path)
-        fresh = with_month(batch.distinct())
-        if table.commits():
-            fresh = materialize(fresh)
-            fresh = without_keys(fresh, table.read_partitions_of(fresh), columns)
-        table.append(fresh, number)
+        monthly_table(batch.sparkSession, table_path).append_unseen(with_month(batch), number)
 
     return sinks.each_batch(readings.trim_fields(known).select(columns), table_path, every, store)
 
@@ -64,13 +59,10 @@ def two_hour_windows(
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             timely = batch.where(f"NOT {late}").selectExpr("id", *shares)
             monthly_table(batch.sparkSession, table_path).merge(timely, _add_windows, number)
             VersionedTable(batch.sparkSession, late_path).append(batch.where(late), number)
-        finally:
-            batch.unpersist()
 
     usable = readings.usable_readings(lines)
     needed = usable.select("id", "datatime_ts", "weight", "file_path", "arrived_at")

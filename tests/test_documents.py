@@ -81,7 +81,7 @@ def test_each_kind_of_bad_file_gets_its_status(spark):
 def test_an_unclosed_quote_stops_nothing(spark):
     files = files_of(spark, {"a": f'{HEADER}\n1,"open\n2,b\n', "b": '"'})
     assert documents.check_snapshots(files).count() == 2
-    assert documents.load_snapshots(files).rows.first().id == 1
+    assert documents.load_snapshots(files).rows.first().id == "1"
 
 
 def test_a_reordered_file_is_refused_or_matched_by_name(spark):
@@ -90,7 +90,8 @@ def test_a_reordered_file_is_refused_or_matched_by_name(spark):
     assert strict.rows.isEmpty()
     assert bag(strict.refused) == {("a", "reordered"): 1}
     by_name = documents.load_snapshots(files, any_order=True)
-    assert bag(by_name.rows.select(*SNAPSHOT_COLUMNS)) == {(7, "green", "0.125", "0.25", "B"): 1}
+    fields = bag(by_name.rows.select(*SNAPSHOT_COLUMNS))
+    assert fields == {("7.0", "green", "0.125", "0.25", "B"): 1}
     assert by_name.refused.isEmpty()
 
 
@@ -104,7 +105,7 @@ def test_written_fields_come_back_exactly(spark):
     written = io.StringIO()
     csv.writer(written, quoting=csv.QUOTE_NONNUMERIC).writerows([SNAPSHOT_COLUMNS, *records])
     loaded = documents.load_snapshots(files_of(spark, {"a": written.getvalue()})).rows
-    expected = Counter((number, *(field or None for field in rest)) for number, *rest in records)
+    expected = Counter(tuple(str(field) or None for field in record) for record in records)
     assert bag(loaded.select(*SNAPSHOT_COLUMNS)) == expected
 
 

@@ -6,7 +6,9 @@ from jamprint.errors import StorageError
 from jamprint.plans import incremental, silver
 from jamprint.queries import equivalent_sql
 from jamprint.sources import files
-from tests.support import assert_same_table, bag, parquet_files, run_sql
+from jamprint.sources.layers import read_layer
+from jamprint.sources.raw import RawLayout
+from tests.support import HEADER, assert_same_table, bag, parquet_files, run_sql, write_files
 
 
 def stop(*_, **__):
@@ -34,6 +36,24 @@ def test_a_stopped_load_can_be_repeated_without_doubling_rows(odd_feed, tmp_path
     assert parquet_files(tmp_path) == before
 
 
+def test_a_load_from_folders_opens_only_new_files_and_reports_bad_ones(spark, tmp_path):
+    def load(contents):
+        raw = RawLayout(write_files(tmp_path / "raw", contents))
+        layer = incremental.append_from_folders(spark, raw, f"{tmp_path}/bronze", refused)
+        return set(bag(layer.select("file_path", "id", "load_run")))
+
+    refused = f"{tmp_path}/refused"
+    catalogs = {f"{feed}/locations.csv": "id,lon,lat" for feed in "ab"}
+    assert load({**catalogs, "a/snapshots/d/s.csv": f"{HEADER}\n1"}) == {("a/d/s.csv", 1, 1)}
+    later = {
+        "a/snapshots/d/s.csv": "changed after its load",
+        "b/snapshots/d/s.csv": f"{HEADER}\n2",
+        "b/snapshots/d/empty.csv": "",
+    }
+    assert load(later) == {("a/d/s.csv", 1, 1), ("b/d/s.csv", 2, 2)}
+    assert bag(read_layer(spark, refused)) == {("b/d/empty.csv", "empty"): 1}
+
+
 def test_files_are_not_added_to_a_layer_without_a_ledger(odd_feed):
     fully_loaded = odd_feed.store(odd_feed.bronze(), "bronze")
     with pytest.raises(StorageError, match="records no files"):

@@ -171,7 +171,7 @@ def test_the_command_line_runs_each_job(spark, raw, built, tmp_path):
         f"cluster {tmp_path}/gold {tmp_path}/clusters -k 2",
         f"report {tmp_path}/clusters {tmp_path}/report",
         f"run {raw} {built} -k 2",
-        f"append {raw} {tmp_path}/appended",
+        f"append {raw} {tmp_path}/appended {tmp_path}/refused",
         f"stream {raw} {tmp_path}/streamed",
         f"quarantine {raw} {tmp_path}/judged",
         f"audit {raw} --save {tmp_path}/hours",

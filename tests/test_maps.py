@@ -1,13 +1,19 @@
-"""Neighbourhoods and zones, against a comparison of all pairs."""
+"""Neighbourhoods and zones against a comparison of all pairs, and other map tables."""
+
+import json
 
 import numpy as np
 import pytest
 
 from jamprint.frames import small_table
-from jamprint.functions.geo import EARTH_RADIUS_M
+from jamprint.functions.geo import EARTH_RADIUS_M, is_on_map
 from jamprint.operators.components import connected_components, grid_node
+from jamprint.operators.districts import misplaced
 from jamprint.operators.maps import pattern_zones
 from jamprint.operators.proximity import within_reach
+from jamprint.operators.reports import geojson_features
+from jamprint.queries import mapping
+from tests.support import bag, line, lines_of, utc
 
 RANDOM = np.random.default_rng(4)
 
@@ -73,3 +79,21 @@ def test_components_are_joined_through_regions_of_every_size(spark, links_per_ta
     chain = spark.range(9000).where("id != 5000").selectExpr("0 AS graph", f"{a} AS a", f"{b} AS b")
     sizes = connected_components(chain, "graph", links_per_task).groupBy("component").count()
     assert sorted(size for _, size in sizes.collect()) == [4000, 5001]
+
+
+def test_geojson_features_hold_exactly_the_markers(spark, odd_feed):
+    markers = mapping.map_points(spark, odd_feed.folder).where(is_on_map())
+    features = [json.loads(row.feature) for row in geojson_features(markers).collect()]
+    assert {(one["type"], one["geometry"]["type"]) for one in features} == {("Feature", "Point")}
+    assert set(bag(markers)) == {
+        (one["id"], *one["geometry"]["coordinates"], *one["properties"].values())
+        for one in features
+    }
+
+
+def test_misplaced_points_get_their_likely_cause(spark):
+    strays = [(0, 0), (20.6, -103.3), (-99.1, 19.4)]
+    locations = table_of(spark, [*strays, *scatter(20, -103.3, 20.6, 0.1)])
+    lines = lines_of(spark, [line(at, 0.5, utc("2025-01-01")) for at in range(23)])
+    found = dict(misplaced(lines, locations).select("id", "cause").collect())
+    assert found == {0: "zero", 1: "swapped", 2: "far"}
