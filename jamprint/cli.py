@@ -133,13 +133,13 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.save:
-        write_layer(result, args.save)
+        write_layer(result, args.save, mode="create")
     else:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
 def _layout(args: Arguments) -> RawLayout:
-    return RawLayout(args.raw, tuple(args.feeds), args.snapshots, args.catalog)
+    return RawLayout(args.raw, tuple(args.feeds), args.snapshots, args.catalog, not args.split)
 
 
 def _spec(args: Arguments) -> ProfileSpec:
@@ -152,12 +152,13 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument("--feeds", nargs="+", default=(), help="feeds to read, in order of priority")
     raw.add_argument("--snapshots", default=RawLayout.snapshots, help="a feed's snapshot folder")
     raw.add_argument("--catalog", default=RawLayout.catalog, help="a feed's catalogue file")
+    raw.add_argument("--split", action="store_true", help="no field spans lines: split large files")
     profile.add_argument("--measure", default=DEFAULT_PROFILE.measure, help="column to average")
     profile.add_argument("--hours", nargs="+", type=int, default=DEFAULT_PROFILE.hours)
     profile.add_argument("--zone", default=DEFAULT_PROFILE.zone, help="local time zone")
     profile.add_argument("--source-zone", default=DEFAULT_PROFILE.source_zone, help="of the stamps")
     count.add_argument("-k", type=int, default=CLUSTER_COUNT, help="number of clusters")
-    result.add_argument("--save", metavar="PATH", help="store all rows instead of showing some")
+    result.add_argument("--save", metavar="PATH", help="store all rows in this new folder")
 
     parser = argparse.ArgumentParser(prog="jamprint", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -1,11 +1,17 @@
 """Shares, and arithmetic across the columns of one row."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 
 def double(value: float) -> str:
     """A Python number as an exact SQL double."""
-    return f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def uniform(seed: int, *values: str) -> str:
+    """A number from 0 to below 1 that looks random but depends on ``values`` alone."""
+    return f"(pmod(xxhash64({seed}, {', '.join(values)}), {2**32}) / {2**32})"
 
 
 def percentage(part: str, whole: str) -> str:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jamprint.frames import exprs, top_per_group, with_columns
+from jamprint.functions import numeric
 from jamprint.ml.boxes import Boxes, closest, curves_of
 from jamprint.operators.features import feature_columns, fill_gaps
 from jamprint.operators.joins import lookup
@@ -20,8 +21,10 @@ from jamprint.sources.workspace import materialize
 
 PROFILES_PER_BLOCK = 1024
 
+# The boxes are drawn around a sample, which these two limit to about a million profiles.
 _SAMPLES_PER_BOX = 16
-_MAX_BOXES = 2**14
+_MAX_BOXES = 2**16
+
 _MATCHES = "id INT, similar_ids ARRAY<INT>, distances ARRAY<DOUBLE>"
 
 
@@ -52,7 +55,7 @@ def similar_profiles(
 def _search(points: DataFrame, total: int, count: int, block: int, max_boxes: int) -> DataFrame:
     slices = max(1, math.ceil(total / block / max_boxes))
     share = _SAMPLES_PER_BOX / (block * slices)
-    sample = points.where(f"pmod(xxhash64({SEED}, id), {2**32}) < {share * 2**32}")
+    sample = points.where(f"{numeric.uniform(SEED, 'id')} < {numeric.double(share)}")
     boxes = Boxes.around(curves_of(sample.toArrow()), _SAMPLES_PER_BOX)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

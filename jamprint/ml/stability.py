@@ -1,4 +1,7 @@
-"""How much a clustering owes to the days that happened to be recorded, and to its start."""
+"""How much a clustering owes to the days that happened to be recorded, and to its start.
+
+The tables that are broadcast here have at most ``k * k`` rows per refit.
+"""
 
 import math
 from collections.abc import Sequence
@@ -60,7 +63,6 @@ def cluster_stability(
         "min(jaccard) AS worst_stability",
         f"{numeric.percentage('count_if(kept)', 'count(jaccard)')} AS kept_pct",
     )
-    # There are at most k * k overlaps per refit.
     scored = paired.join(overlaps.hint("broadcast"), cell, "left")
     return scored.groupBy("id", "cluster_id").agg(*totals)
 
@@ -68,7 +70,7 @@ def cluster_stability(
 def _resampled_profiles(rows: DataFrame, refits: int, seed: int, spec: ProfileSpec) -> DataFrame:
     """Profiles per ``model``: null for all days once, else a Poisson bootstrap of the days."""
     days = add_totals(running_totals(rows, spec, ["id", "local_date"]), ["id", "local_date"])
-    chance = f"pmod(xxhash64({seed}, model, local_date), {2**32}) / {2**32}"
+    chance = numeric.uniform(seed, "model", "local_date")
     steps = accumulate(1 / math.e / math.factorial(draws) for draws in range(_MAX_DRAWS))
     draws = " + ".join(f"int({chance} >= {numeric.double(step)})" for step in steps)
     drawn = with_columns(
@@ -96,7 +98,8 @@ def _refit(profiles: DataFrame, k: int, refits: int, seed: int) -> DataFrame:
     dimensions = range(len(feature_columns(profiles)))
     squared = " + ".join(f"pow(point[{at}] - center[{at}], 2)" for at in dimensions)
     nearest = f"array_min(transform(centers, (center, at) -> struct({squared}, at AS label)))"
-    return points.join(centers, "model").selectExpr("id", "model", f"{nearest}.label AS group")
+    scored = points.join(centers.hint("broadcast"), "model")
+    return scored.selectExpr("id", "model", f"{nearest}.label AS group")
 
 
 def _scaled_by_model(profiles: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -15,12 +15,14 @@ from jamprint.functions import text
 from jamprint.operators.catalogs import COORDINATE_ALIASES
 from jamprint.schema import COORDINATES, MAX_CSV_FIELDS, SNAPSHOT_COLUMNS
 
-# A record runs from a non-blank character to the first line break outside quotes, and a field to
-# the first comma outside quotes. Possessive quantifiers keep matching linear in the file's size.
-_RECORD = r'(?=[^\x00-\x20])(?!\A\x{FEFF})(?:[^"\n]++|"[^"]*+"?+)++'
-_FIELD = r',((?:[^",]++|"[^"]*+"?+)*+)'
+# Commas and line breaks count only outside quotes. A record starts at a character that is neither
+# blank nor the byte-order mark. Possessive quantifiers keep matching linear in the file's size.
+_QUOTED = '"[^"]*+"?+'
+_FIELD = rf'(?:[^",\n]++|{_QUOTED})*+'
+_RECORD = rf'(?=[^\x00-\x20])(?!\A\x{{FEFF}})(?:[^"\n]++|{_QUOTED})++'
+_NO_WIDE_RECORD = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,{MAX_CSV_FIELDS - 1}}}+(?:\n|\z))*+\z"
 
-_WIDTH = len(SNAPSHOT_COLUMNS)
+_DATA_RECORDS = f"slice(regexp_extract_all(csv_text, r'{_RECORD}', 0), 2, octet_length(csv_text))"
 
 
 class Loaded(NamedTuple):
@@ -32,13 +34,13 @@ class Loaded(NamedTuple):
 
 def check_snapshots(documents: DataFrame) -> DataFrame:
     """Per file its ``status`` and, if it can be loaded, its ``data_rows`` and ``ragged_rows``."""
-    loadable = "status IN ('reordered', 'header_only', 'ok')"
-    ragged = f"size(filter(widths, width -> width != {_WIDTH}))"
-    return _judge_snapshots(documents).selectExpr(
+    records = f"if(status IN ('ok', 'reordered'), {_DATA_RECORDS}, NULL)"
+    ragged = f"filter(records, record -> size({_fields('record')}) != {len(SNAPSHOT_COLUMNS)})"
+    return with_columns(_judge_snapshots(documents), records=records).selectExpr(
         "file_path",
-        "status",
-        f"if({loadable}, size(widths) - 1L, NULL) AS data_rows",
-        f"if({loadable}, bigint({ragged}), NULL) AS ragged_rows",
+        "if(status = 'ok' AND size(records) = 0, 'header_only', status) AS status",
+        "bigint(array_size(records)) AS data_rows",
+        f"bigint(array_size({ragged})) AS ragged_rows",
     )
 
 
@@ -49,7 +51,7 @@ def load_snapshots(documents: DataFrame, any_order: bool = False) -> Loaded:
     another order is refused, or with ``any_order`` matched by name; it is never read by position.
     """
     judged = _judge_snapshots(documents)
-    accepted = text.is_one_of("status", ["ok", "header_only", *(["reordered"] * any_order)])
+    accepted = text.is_one_of("status", ["ok", "reordered"] if any_order else ["ok"])
     fields = _read_fields(judged.where(accepted), {name: f"'{name}'" for name in SNAPSHOT_COLUMNS})
     return Loaded(
         rows=fields,
@@ -76,12 +78,12 @@ def load_catalogs(documents: DataFrame) -> Loaded:
         for role, names in candidates.items()
     )
     reason = f"""
-        CASE WHEN records IS NULL THEN 'unreadable'
-             WHEN size(records) = 0 THEN 'empty'
+        CASE WHEN csv_text IS NULL THEN 'unreadable'
+             WHEN header IS NULL THEN 'empty'
              WHEN size({candidates["id"]}) = 0
                  THEN concat('no id column among: ', array_join(header, ', '))
              {ambiguous} END"""
-    judged = with_costly_columns(_split_records(documents), reason=reason)
+    judged = with_costly_columns(_with_header(documents), reason=reason)
     fields = _read_fields(
         judged.where("reason IS NULL"),
         {role: f"get({names}, 0)" for role, names in candidates.items()},
@@ -94,7 +96,7 @@ def load_catalogs(documents: DataFrame) -> Loaded:
 
 
 def _fields(record: str) -> str:
-    quoted = f"regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1)"
+    quoted = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
     return f"if(contains({record}, '\"'), {quoted}, split({record}, ','))"
 
 
@@ -103,38 +105,32 @@ def _unquoted(field: str) -> str:
     return f"if(startswith({field}, '\"'), nullif({inside}, ''), {field})"
 
 
-def _split_records(documents: DataFrame) -> DataFrame:
-    """Each file as its non-blank ``records`` and its ``header``, trimmed and in lower case."""
-    split = with_costly_columns(documents, records=f"regexp_extract_all(csv_text, r'{_RECORD}', 0)")
-    fields = f"transform({_fields('get(records, 0)')}, field -> {text.trimmed('field')})"
+def _with_header(documents: DataFrame) -> DataFrame:
+    """Add the names in each file's first record, trimmed and in lower case; null without one."""
+    first = f"regexp_substr(csv_text, r'{_RECORD}')"
+    fields = f"transform({_fields('header')}, field -> {text.trimmed('field')})"
     names = f"transform({fields}, field -> {_unquoted('field')})"
     header = f"transform({names}, name -> coalesce({text.ascii_lower(text.trimmed('name'))}, ''))"
-    return with_costly_columns(split.drop("csv_text"), header=header)
+    return with_columns(with_costly_columns(documents, header=first), header=header)
 
 
 def _judge_snapshots(documents: DataFrame) -> DataFrame:
     expected = f"array({', '.join(map(text.literal, SNAPSHOT_COLUMNS))})"
     status = f"""
-        CASE WHEN widths IS NULL THEN 'unreadable'
-             WHEN size(widths) = 0 THEN 'empty'
-             WHEN array_max(widths) > {MAX_CSV_FIELDS} THEN 'too_wide'
+        CASE WHEN csv_text IS NULL THEN 'unreadable'
+             WHEN header IS NULL THEN 'empty'
+             WHEN csv_text NOT RLIKE r'{_NO_WIDE_RECORD}' THEN 'too_wide'
              WHEN sort_array(header) != sort_array({expected}) THEN 'wrong_columns'
              WHEN header != {expected} THEN 'reordered'
-             WHEN size(widths) = 1 THEN 'header_only'
              ELSE 'ok' END"""
-    widths = f"transform(records, record -> size({_fields('record')}))"
-    measured = with_columns(_split_records(documents), widths=widths)
-    return with_costly_columns(measured, status=status)
+    return with_costly_columns(_with_header(documents), status=status)
 
 
 def _read_fields(files: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
     """One row per data record, each output column taken from the header name given for it."""
     positions = (f"int(array_position(header, {name}))" for name in header_names.values())
     records = with_columns(files, positions=f"array({', '.join(positions)})").selectExpr(
-        "file_path",
-        "arrived_at",
-        "positions",
-        "explode(slice(records, 2, size(records))) AS record",
+        "file_path", "arrived_at", "positions", f"explode({_DATA_RECORDS}) AS record"
     )
     picked = with_columns(records, fields=_fields("record")).selectExpr(
         "file_path",

@@ -17,21 +17,26 @@ from jamprint.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def sample_rows(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
-    """Draw each row with probability ``fraction``; the same input gives the same rows."""
-    return df.sample(fraction=fraction, seed=seed)
+def sample_rows(table: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
+    """Draw each row of a Parquet ``table`` on its own, with probability ``fraction``.
+
+    The draw goes by a row's place in its file. Unlike ``DataFrame.sample``, it therefore gives the
+    same rows however many tasks read the table.
+    """
+    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return table.where(f"{numeric.uniform(seed, *place)} < {numeric.double(fraction)}")
 
 
 def sample_by_content(
     df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """A sample that keeps equal rows together and does not depend on how the input is laid out.
+    """A sample of any DataFrame that keeps equal rows together, whatever their order.
 
     It estimates the rate of repeats without bias, where :func:`sample_rows` mostly draws one copy
     of a pair. In return its size varies more when some rows have very many copies.
     """
-    draw = f"pmod(xxhash64({seed}, {', '.join(map(text.identifier, df.columns))}), {2**32})"
-    return df.where(f"{draw} < {round(fraction * 2**32)}")
+    draw = numeric.uniform(seed, *map(text.identifier, df.columns))
+    return df.where(f"{draw} < {numeric.double(fraction)}")
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ log = logging.getLogger(__name__)
 def read_lines(spark: SparkSession, raw: RawLayout) -> DataFrame:
     """The snapshot lines of all feeds."""
     trees = raw.snapshot_folders(spark).items()
-    return union_by_name(read_snapshot_tree(spark, folder, feed) for feed, folder in trees)
+    return union_by_name(
+        read_snapshot_tree(spark, folder, feed, raw.multi_line) for feed, folder in trees
+    )
 
 
 def stream_lines(spark: SparkSession, raw: RawLayout) -> DataFrame:
@@ -41,5 +43,5 @@ def run_bronze(spark: SparkSession, raw: RawLayout | str, bronze_path: str) -> D
     rows = bronze_rows(read_lines(spark, raw), read_locations(spark, raw))
     bronze = write_layer(rows, bronze_path, ["year_partition"])
     log.info("bronze: stored %d rows in %s", bronze.count(), bronze_path)
-    quality.check_sample(quality.sample_rows(bronze.selectExpr(*BRONZE_COLUMNS)))
+    quality.check_sample(quality.sample_rows(bronze).selectExpr(*BRONZE_COLUMNS))
     return bronze

@@ -14,7 +14,14 @@ from jamprint.sources import files
 
 log = logging.getLogger(__name__)
 
-WriteMode = Literal["replace", "replace_partitions", "append"]
+WriteMode = Literal["replace", "replace_partitions", "append", "create"]
+
+_SAVE_MODES = {
+    "replace": "overwrite",
+    "replace_partitions": "overwrite",
+    "append": "append",
+    "create": "errorifexists",
+}
 
 # Besides part files and hidden files, a table's folder holds only markers and partitions.
 _NOT_A_PART_FILE = "{[!.p],p[!a],pa[!r],par[!t],part[!-]}*"
@@ -36,15 +43,15 @@ def write_layer(
         path: The table's own folder. One that holds anything but a Parquet table is refused, so
             that a mistyped path cannot replace raw data.
         partition_by: Columns that become subfolders.
-        mode: ``replace`` the table, replace only the partitions that ``rows`` has, or ``append``.
-            The first two can be repeated after a stop without leaving extra rows.
+        mode: ``replace`` the table or only the partitions that ``rows`` has, which can both be
+            repeated after a stop without leaving extra rows; ``append``; or ``create`` a new one.
         compact: Shuffle into evenly sized files, which pays when rows arrive in no useful order.
             A large partition is spread over as many tasks as it needs.
     """
     spark = rows.sparkSession
     _refuse_foreign_content(spark, path)
     balanced = rows.hint("rebalance", *partition_by) if compact else rows
-    writer = balanced.write.mode("append" if mode == "append" else "overwrite").options(
+    writer = balanced.write.mode(_SAVE_MODES[mode]).options(
         compression="snappy",
         partitionOverwriteMode="dynamic" if mode == "replace_partitions" else "static",
     )

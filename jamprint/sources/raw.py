@@ -42,12 +42,14 @@ class RawLayout:
             of ``base`` that has snapshots, in order of name.
         snapshots: Name of a feed's tree of snapshot files.
         catalog: Name of a feed's location catalogue.
+        multi_line: Whether a snapshot's fields may span lines; see :func:`read_snapshot_tree`.
     """
 
     base: str
     feeds: tuple[str, ...] = ()
     snapshots: str = "snapshots"
     catalog: str = "locations.csv"
+    multi_line: bool = True
 
     def snapshot_folders(self, spark: SparkSession) -> dict[str, str]:
         """The snapshot tree of each feed, by the feed's name."""

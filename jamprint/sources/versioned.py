@@ -155,7 +155,7 @@ class VersionedTable:
         version = f"version=v{number}-{uuid4().hex[:8]}"
         folder = f"{self.path}/{version}"
         scattered = bool(self.partition_by) and estimated_bytes(rows) > _SCATTERED_BYTES
-        write_layer(rows, folder, self.partition_by, compact=scattered)
+        write_layer(rows, folder, self.partition_by, mode="create", compact=scattered)
         versions = dict(head.versions)
         for partition in self._partitions_in(version):
             earlier = versions.get(partition, []) if keep_stored else []

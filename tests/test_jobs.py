@@ -164,7 +164,7 @@ def test_a_lost_row_is_a_warning(spark, caplog):
 
 def test_the_command_line_runs_each_job(spark, raw, built, tmp_path):
     commands = [
-        f"bronze {raw} {tmp_path}/bronze --feeds y24 y25",
+        f"bronze {raw} {tmp_path}/bronze --feeds y24 y25 --split",
         f"silver {tmp_path}/bronze {tmp_path}/silver",
         f"silver {tmp_path}/bronze {tmp_path}/silver --year 2025",
         f"gold {tmp_path}/silver {tmp_path}/gold",

@@ -6,6 +6,8 @@ from collections import Counter
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from jamprint.frames import small_table
@@ -62,6 +64,15 @@ def test_the_row_sample_is_a_repeatable_part_of_the_input(spark, feed):
     assert_about_one_percent(first.total(), everything.total())
 
 
+def test_the_row_sample_draws_copies_apart_however_the_table_is_split(spark, tmp_path, configure):
+    pq.write_table(pa.table({"value": np.arange(90_000) % 3}), tmp_path / "a", row_group_size=1000)
+    whole = bag(quality.sample_rows(spark.read.parquet(str(tmp_path))))
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    assert bag(quality.sample_rows(spark.read.parquet(str(tmp_path)))) == whole
+    for value in range(3):
+        assert_about_one_percent(whole[(value,)], 30_000)
+
+
 def test_a_sample_by_content_keeps_copies_together_in_any_layout(spark):
     rows = spark.range(60_000).selectExpr("id DIV 3 AS value")
     first, second = (bag(quality.sample_by_content(one)) for one in (rows, rows.repartition(7)))
