@@ -11,7 +11,10 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def capture_seconds(stamp: str) -> str:
-    """A ``yyyyMMddHHmmss`` stamp in epoch seconds; null unless it is a real date and time."""
+    """A ``yyyyMMddHHmmss`` stamp in epoch seconds; null unless it is a real date and time.
+
+    Give it a column of its own: inside a filter or a branch, Spark reads the digits once per field.
+    """
     digits = f"try_cast(concat('0', {stamp}) AS BIGINT)"
     year = f"{digits} DIV {10**10}"
     month, day, hour, minute, second = (f"{digits} DIV {100**at} % 100" for at in range(4, -1, -1))

@@ -21,7 +21,7 @@ from jamprint.sources import files
 from jamprint.sources.workspace import materialize
 
 _POINTS_PER_TASK = 250_000
-_MIN_TASKS, _MAX_TASKS = 8, 4000
+_MIN_TASKS = 8
 
 _SCATTERED_STARTS = 2
 _COMPARISON_TOLERANCE = 0.01
@@ -169,7 +169,7 @@ def scaled_points(training: DataFrame, scaling: Scaling) -> DataFrame:
 
     MLlib draws its starting centres per partition, so a seed repeats a fit only if the layout does.
     """
-    tasks = min(max(training.count() // _POINTS_PER_TASK, _MIN_TASKS), _MAX_TASKS)
+    tasks = min(max(training.count() // _POINTS_PER_TASK, _MIN_TASKS), lloyd.MAX_TASKS)
     points = training.selectExpr("id", f"array({', '.join(scaling.expressions())}) AS point")
     return materialize(points.repartition(tasks, "id").sortWithinPartitions("id"))
 

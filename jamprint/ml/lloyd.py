@@ -15,11 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamprint.settings import SEED
+from jamprint.sources.workspace import materialize
 
 MAX_ITERATIONS = 20
 
+# Each task returns a few KB per iteration, so this bounds what is gathered in one place.
+MAX_TASKS = 4000
+
 _START_SAMPLE = 256
 _NO_MOVEMENT = 1e-12
+_EVERY_MODEL = -1
 
 
 @dataclass(frozen=True)
@@ -68,18 +73,19 @@ def refine(
     A point goes to its nearest centre, the first on a tie, and a centre without points stays.
 
     Args:
-        points: Materialised rows with an ``id`` and an array ``point``. If they have a ``model``
-            column, each row belongs to the start of that index only.
+        points: Rows with an array of doubles, ``point``. If they have a ``model`` column, each
+            row belongs to the start of that index only.
         starts: One array of centres per model.
         max_iterations: How often centres may move.
         tolerance: A model is finished once no coordinate of a centre would move further.
     """
+    blocks = _pack(points)
     fits: dict[int, Fit] = {}
     moving = {model: np.asarray(start, dtype=float) for model, start in enumerate(starts)}
     for iteration in range(max_iterations + 1):
         if not moving:
             break
-        for model, totals in _totals_by_center(points, moving).items():
+        for model, totals in _totals_by_center(blocks, moving).items():
             centers = moving.pop(model)
             sizes, errors, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
             moved = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
@@ -90,27 +96,46 @@ def refine(
     return [fits[model] for model in range(len(starts))]
 
 
-def _totals_by_center(points: DataFrame, models: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+def _pack(points: DataFrame) -> DataFrame:
+    """Points as matrices of some thousand each, so that an iteration converts no single rows."""
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["point"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            owners = batch["model"].to_numpy()
+            models = np.unique(owners)
+            blocks = [matrix[owners == model].T.tobytes() for model in models]
+            yield pa.record_batch({"model": models, "block": blocks})
+
+    owner = "int(model)" if "model" in points.columns else _EVERY_MODEL
+    owned = points.selectExpr("point", f"{owner} AS model")
+    return materialize(owned.mapInArrow(to_blocks, "model INT, block BINARY").coalesce(MAX_TASKS))
+
+
+def _totals_by_center(blocks: DataFrame, models: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """Per model one row per centre: its points' count, squared error and coordinate sums."""
 
     def empty_totals() -> dict[int, np.ndarray]:
         return {model: np.zeros((len(at), at.shape[1] + 2)) for model, at in models.items()}
 
+    def block_totals(block: bytes, centers: np.ndarray) -> np.ndarray:
+        axes = np.frombuffer(block).reshape(centers.shape[1], -1)
+        squared = np.array([np.square(axes - center[:, None]).sum(axis=0) for center in centers])
+        nearest = squared.argmin(axis=0)
+        addends = [None, squared.min(axis=0), *axes]
+        return np.column_stack([np.bincount(nearest, one, len(centers)) for one in addends])
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = empty_totals()
         for batch in batches:
-            matrix = batch["point"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            owner = batch["model"].to_numpy() if "model" in batch.schema.names else None
-            for model, centers in models.items():
-                own = matrix if owner is None else matrix[owner == model]
-                squared = np.array([np.square(own - center).sum(axis=1) for center in centers])
-                nearest = squared.argmin(axis=0)
-                for column, values in enumerate([None, squared.min(axis=0), *own.T]):
-                    totals[model][:, column] += np.bincount(nearest, values, len(centers))
+            for owner, block in zip(batch["model"].to_pylist(), batch["block"].to_pylist()):
+                for model, centers in models.items():
+                    if owner in (model, _EVERY_MODEL):
+                        totals[model] += block_totals(block, centers)
         flat = [one.ravel() for one in totals.values()]
         yield pa.record_batch({"model": list(totals), "totals": flat})
 
     merged = empty_totals()
-    for row in points.mapInArrow(add_up, "model BIGINT, totals ARRAY<DOUBLE>").collect():
+    for row in blocks.mapInArrow(add_up, "model BIGINT, totals ARRAY<DOUBLE>").collect():
         merged[row.model] += np.reshape(row.totals, merged[row.model].shape)
     return merged

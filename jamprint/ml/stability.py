@@ -10,7 +10,7 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import DataFrame
 
-from jamprint.frames import exprs, small_table, with_columns
+from jamprint.frames import exprs, small_table, with_columns, with_costly_columns
 from jamprint.functions import numeric
 from jamprint.ml import lloyd
 from jamprint.ml.clustering import fit_clusters
@@ -73,7 +73,7 @@ def _resampled_profiles(rows: DataFrame, refits: int, seed: int, spec: ProfileSp
     chance = numeric.uniform(seed, "model", "local_date")
     steps = accumulate(1 / math.e / math.factorial(draws) for draws in range(_MAX_DRAWS))
     draws = " + ".join(f"int({chance} >= {numeric.double(step)})" for step in steps)
-    drawn = with_columns(
+    drawn = with_costly_columns(
         with_columns(days, model=f"explode(array_append(sequence(0, {refits - 1}), NULL))"),
         draws=f"if(model IS NULL, 1, {draws})",
     )

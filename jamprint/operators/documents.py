@@ -15,6 +15,8 @@ from jamprint.functions import text
 from jamprint.operators.catalogs import COORDINATE_ALIASES
 from jamprint.schema import COORDINATES, MAX_CSV_FIELDS, SNAPSHOT_COLUMNS
 
+LARGE_FILE_BYTES = 2**20
+
 # Commas and line breaks count only outside quotes. A record starts at a character that is neither
 # blank nor the byte-order mark. Possessive quantifiers keep matching linear in the file's size.
 _QUOTED = '"[^"]*+"?+'
@@ -126,12 +128,21 @@ def _judge_snapshots(documents: DataFrame) -> DataFrame:
     return with_costly_columns(_with_header(documents), status=status)
 
 
+def _data_records(files: DataFrame) -> DataFrame:
+    """One row per data record. Only the records of large files are shuffled, to share them out."""
+    is_large = f"octet_length(csv_text) > {LARGE_FILE_BYTES}"
+    record = f"posexplode({_DATA_RECORDS}) AS (record_no, record)"
+    small, large = (
+        files.where(size).selectExpr("file_path", "arrived_at", "positions", record)
+        for size in (f"NOT {is_large}", is_large)
+    )
+    return small.union(large.repartition("file_path", "record_no"))
+
+
 def _read_fields(files: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
     """One row per data record, each output column taken from the header name given for it."""
     positions = (f"int(array_position(header, {name}))" for name in header_names.values())
-    records = with_columns(files, positions=f"array({', '.join(positions)})").selectExpr(
-        "file_path", "arrived_at", "positions", f"explode({_DATA_RECORDS}) AS record"
-    )
+    records = _data_records(with_columns(files, positions=f"array({', '.join(positions)})"))
     picked = with_columns(records, fields=_fields("record")).selectExpr(
         "file_path",
         "arrived_at",

@@ -58,10 +58,8 @@ def within_reach(
     position = [*same, *COORDINATES]
     cube = [*same, *_CUBE]
     merged = [f"{function}({name}) AS {name}" for name, function in totals.items()]
-    sites = with_columns(
-        points.groupBy(*position).agg(*exprs(*merged)),
-        **dict(zip(_AXES, geo.cartesian_m(), strict=True)),
-    )
+    in_space = dict(zip(_AXES, geo.cartesian_m(), strict=True))
+    sites = materialize(with_columns(points.groupBy(*position).agg(*exprs(*merged)), **in_space))
     in_reach = f"{geo.great_circle_m(*COORDINATES, 'other_x', 'other_y')} <= {double(radius_m)}"
 
     found = []

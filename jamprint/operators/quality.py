@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamprint.frames import exprs, union_by_name, with_columns
+from jamprint.frames import exprs, small_table, union_by_name, with_columns, with_costly_columns
 from jamprint.functions import clock, numeric, text
 from jamprint.operators.joins import lookup
 from jamprint.operators.readings import is_at_hours, with_local_time, with_stamp
@@ -111,13 +111,17 @@ def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def reconcile(stages: Mapping[str, DataFrame], lossless: Collection[str]) -> DataFrame:
     """Count successive stages and warn where one of the ``lossless`` ones changed the count."""
-    difference = "row_count - lag(row_count) OVER (ORDER BY stage_no)"
-    compared = with_columns(row_counts(stages), difference=difference)
-    mismatch = f"{text.is_one_of('stage', lossless)} AND coalesce(difference, 0) != 0"
-    counts = materialize(with_columns(compared, mismatch=mismatch))
-    for stage in counts.where("mismatch").collect():
-        log.warning("%s differs from its input by %+d rows", stage.stage, stage.difference)
-    return counts
+    counts = row_counts(stages)
+    compared, previous = [], None
+    for number, stage, count in sorted(counts.collect()):
+        difference = None if previous is None else count - previous
+        mismatch = stage in lossless and bool(difference)
+        if mismatch:
+            log.warning("%s differs from its input by %+d rows", stage, difference)
+        compared.append((number, stage, count, difference, mismatch))
+        previous = count
+    schema = "stage_no INT, stage STRING, row_count BIGINT, difference BIGINT, mismatch BOOLEAN"
+    return small_table(counts.sparkSession, compared, schema)
 
 
 def hour_coverage(
@@ -162,17 +166,19 @@ def conflicts(readings: DataFrame) -> DataFrame:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Each raw line, unchanged, with the first ``reason`` to reject it; null for a valid line."""
-    parsed = with_columns(
+    parsed = with_costly_columns(
         with_stamp(lines),
+        location=text.location_id("id"),
+        captured=clock.capture_seconds("datatime"),
         exponential=text.finite_number("exponential_color_weighting"),
         linear=text.finite_number("linear_color_weighting"),
         color=text.category("predominant_color", COLORS),
         traffic_class=text.category("diffuse_logic_traffic", TRAFFIC_CLASSES),
     )
-    reason = f"""
-        CASE WHEN {text.location_id("id")} IS NULL THEN 'bad_id'
+    reason = """
+        CASE WHEN location IS NULL THEN 'bad_id'
              WHEN datatime = '' THEN 'no_stamp'
-             WHEN {clock.capture_seconds("datatime")} IS NULL THEN 'bad_stamp'
+             WHEN captured IS NULL THEN 'bad_stamp'
              WHEN exponential IS NULL OR linear IS NULL THEN 'bad_weight'
              WHEN least(exponential, linear) < 0 OR greatest(exponential, linear) > 1
                  THEN 'weight_range'

@@ -142,7 +142,8 @@ def bronze_rows(lines: DataFrame, locations: DataFrame, keep: Sequence[str] = ()
 def silver_rows(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One silver row per bronze row: the stamp also as a time, as ISO text and as a year."""
     require_columns(bronze, BRONZE_COLUMNS, "bronze")
-    return with_capture_time(bronze).selectExpr(
+    timed = bronze if "datatime_ts" in bronze.columns else with_capture_time(bronze)
+    return timed.selectExpr(
         *BRONZE_COLUMNS,
         *keep,
         "datatime_ts",

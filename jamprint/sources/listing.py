@@ -24,7 +24,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``: its relative ``file_path``, ``size_bytes`` and ``arrived_at``."""
     if not files.exists(spark, root):
         raise StorageError(f"cannot list {root}: it does not exist")
-    uri = _arrow_uri(spark, root)
+    uri = arrow_uri(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
@@ -52,7 +52,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def read_documents(listing: DataFrame, root: str) -> DataFrame:
     """The listed files with their content as ``csv_text``; null if a file is not readable UTF-8."""
-    uri = _arrow_uri(listing.sparkSession, root)
+    uri = arrow_uri(listing.sparkSession, root)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
@@ -73,10 +73,11 @@ def read_documents(listing: DataFrame, root: str) -> DataFrame:
     return _spread(listing.select("file_path", "arrived_at")).mapInArrow(fetch, DOCUMENT_SCHEMA)
 
 
-def _spread(paths: DataFrame) -> DataFrame:
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
-
-
-def _arrow_uri(spark: SparkSession, root: str) -> str:
+def arrow_uri(spark: SparkSession, root: str) -> str:
+    """A path that Spark understands, as the URI under which Arrow finds it."""
     scheme, _, rest = files.qualified(spark, root).partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")

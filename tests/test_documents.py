@@ -109,6 +109,13 @@ def test_written_fields_come_back_exactly(spark):
     assert bag(loaded.select(*SNAPSHOT_COLUMNS)) == expected
 
 
+def test_a_large_file_is_parsed_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files = files_of(spark, {"large": HEADER + "\n1,green,0.125,0.25,B" * 60_000})
+    per_task = bag(documents.load_snapshots(files).rows.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 60_000 and max(per_task.values()) < 20_000
+
+
 def test_the_inbox_loads_as_a_plain_reader_would(spark, feed, caplog):
     loaded = ingestion.load_snapshots(spark, feed.folder)
     assert bag(loaded.drop("datatime")) == plain_snapshots(feed, any_order=False)
