@@ -21,6 +21,7 @@ LARGE_FILE_BYTES = 2**20
 # blank nor the byte-order mark. Possessive quantifiers keep matching linear in the file's size.
 _QUOTED = '"[^"]*+"?+'
 _FIELD = rf'(?:[^",\n]++|{_QUOTED})*+'
+_TRIMMED_FIELD = rf',[\x00-\x20]*+((?:[\x00-\x20]*+(?:[^",\x00-\x20]++|{_QUOTED}))*+)'
 _RECORD = rf'(?=[^\x00-\x20])(?!\A\x{{FEFF}})(?:[^"\n]++|{_QUOTED})++'
 _NO_WIDE_RECORD = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,{MAX_CSV_FIELDS - 1}}}+(?:\n|\z))*+\z"
 
@@ -98,20 +99,18 @@ def load_catalogs(documents: DataFrame) -> Loaded:
 
 
 def _fields(record: str) -> str:
-    quoted = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
-    return f"if(contains({record}, '\"'), {quoted}, split({record}, ','))"
+    return f"regexp_extract_all(concat(',', {record}), r'{_TRIMMED_FIELD}', 1)"
 
 
 def _unquoted(field: str) -> str:
     inside = f"replace(substring({field}, 2, length({field}) - 2), '\"\"', '\"')"
-    return f"if(startswith({field}, '\"'), nullif({inside}, ''), {field})"
+    return f"nullif(if(startswith({field}, '\"'), {inside}, {field}), '')"
 
 
 def _with_header(documents: DataFrame) -> DataFrame:
     """Add the names in each file's first record, trimmed and in lower case; null without one."""
     first = f"regexp_substr(csv_text, r'{_RECORD}')"
-    fields = f"transform({_fields('header')}, field -> {text.trimmed('field')})"
-    names = f"transform({fields}, field -> {_unquoted('field')})"
+    names = f"transform({_fields('header')}, field -> {_unquoted('field')})"
     header = f"transform({names}, name -> coalesce({text.ascii_lower(text.trimmed('name'))}, ''))"
     return with_columns(with_costly_columns(documents, header=first), header=header)
 
@@ -148,5 +147,4 @@ def _read_fields(files: DataFrame, header_names: Mapping[str, str]) -> DataFrame
         "arrived_at",
         *(f"get(fields, positions[{at}] - 1) AS {name}" for at, name in enumerate(header_names)),
     )
-    bare = with_columns(picked, **{name: text.trimmed(name) for name in header_names})
-    return with_columns(bare, **{name: _unquoted(name) for name in header_names})
+    return with_columns(picked, **{name: _unquoted(name) for name in header_names})

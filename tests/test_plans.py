@@ -9,6 +9,8 @@ from jamprint.operators import profiles
 from jamprint.sources.layers import read_layer
 from tests.support import final_plan
 
+JVM_COMPILE_LIMIT_BYTES = 8000
+
 
 @pytest.fixture(autouse=True)
 def whole_plans(configure):
@@ -53,3 +55,22 @@ def test_csv_documents_are_parsed_without_a_shuffle_or_python(spark, odd_feed, n
     plan = final_plan(QUERIES[name](spark, odd_feed.folder))
     assert shuffles(plan) == 0
     assert not re.search("Python|InArrow|InPandas", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "color_class_mix",
+        "daily_pattern_mix",
+        "distinct_readings",
+        "gold_profile_custom",
+        "load_snapshots",
+        "normalize_catalogs",
+        "union_snapshots_by_name",
+    ],
+)
+def test_generated_methods_are_short_enough_to_compile(spark, odd_feed, configure, capsys, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    QUERIES[name](spark, odd_feed.folder).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < JVM_COMPILE_LIMIT_BYTES
