@@ -13,7 +13,10 @@ from jamprint.settings import DEFAULT_PROFILE, LOCAL_ZONE, PROFILE_HOURS
 
 log = logging.getLogger(__name__)
 
-MONTH_PARTITIONS = ("year_partition", "month_partition")
+# Partitions of the tables that are merged into. Days suit a feed whose months are too large to
+# rewrite with every batch.
+BY_MONTH = ("year_partition", "month_partition")
+BY_DAY = (*BY_MONTH, "day_partition")
 
 _ID = text.location_id("id")
 _STAMP = paths.stamp("file_path")
@@ -105,9 +108,10 @@ def with_local_time(df: DataFrame, zone: str = LOCAL_ZONE, source_zone: str = "U
     ).drop("_local_seconds")
 
 
-def with_month(df: DataFrame, time: str = "datatime_ts") -> DataFrame:
-    """Add the year and month of ``time``, by which tables that are merged into are partitioned."""
-    return with_columns(df, year_partition=f"year({time})", month_partition=f"month({time})")
+def with_calendar(df: DataFrame, time: str, partitions: Sequence[str]) -> DataFrame:
+    """Add the ``partitions`` that ``time`` falls in: :data:`BY_MONTH` or :data:`BY_DAY`."""
+    parts = {name: f"{name.removesuffix('_partition')}({time})" for name in partitions}
+    return with_columns(df, **parts)
 
 
 def is_at_hours(hours: Sequence[int] = PROFILE_HOURS) -> str:

@@ -1,6 +1,7 @@
 """Keeping the stored tables current from new arrivals. Every job here is safe to repeat."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,15 +66,21 @@ def append_from_folders(
         return append_new_files(lines, bronze.read_locations(spark, raw), bronze_path)
 
 
-def upsert_readings(batch: DataFrame, table_path: str) -> DataFrame:
+def upsert_readings(
+    batch: DataFrame, table_path: str, partitions: Sequence[str] = readings.BY_MONTH
+) -> DataFrame:
     """Merge readings into a table with one per location and capture time, and return that table.
 
-    The latest delivery wins, whichever batch it came in. The table is partitioned by year and
-    month of capture, and only the months that the batch touches are rewritten.
+    The latest delivery wins, whichever batch it came in. The table is partitioned by the year of
+    capture and then by month or day. Only the partitions that the batch touches are rewritten.
     """
-    table = VersionedTable(batch.sparkSession, table_path, readings.MONTH_PARTITIONS)
-    table.merge(batch, lambda rows: readings.with_month(readings.latest_deliveries(rows)))
-    return table.read().drop(*readings.MONTH_PARTITIONS)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return readings.with_calendar(readings.latest_deliveries(rows), "datatime_ts", partitions)
+
+    table = VersionedTable(batch.sparkSession, table_path, partitions)
+    table.merge(batch, combine)
+    return table.read().drop(*partitions)
 
 
 def refresh_gold(

@@ -23,6 +23,7 @@ _SCATTERED_BYTES = 8 * 2**30
 class _Commit:
     number: int = 0
     next_batch: int = 0
+    partition_by: Sequence[str] = ()
     schema: dict = field(default_factory=dict)
     versions: dict[str, list[str]] = field(default_factory=dict)
 
@@ -42,7 +43,7 @@ class VersionedTable:
         spark: Session to read with.
         path: The table's folder.
         partition_by: Integer calendar columns, such as year and month. A merge reads and rewrites
-            only the partitions that its rows fall in.
+            only the partitions that its rows fall in. A reader may leave this out.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -59,6 +60,13 @@ class VersionedTable:
         head = self._head()
         return self._read(head, list(head.versions))
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with one of ``rows``."""
+        if not self.partition_by:
+            return self.read()
+        touched = rows.select(*self.partition_by).distinct().collect()
+        return self._read(self._head(), [self._partition_name(values) for values in touched])
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table."""
         if self._is_due(batch):
@@ -86,7 +94,7 @@ class VersionedTable:
             self.replace(combine(rows), batch)
             return
         with cached(combine(rows)) as new:
-            self.replace(combine(self._read_partitions_of(new).unionByName(new)), batch)
+            self.replace(combine(self.read_partitions_of(new).unionByName(new)), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same ``keys``; null matches null."""
@@ -94,15 +102,7 @@ class VersionedTable:
             self.replace(rows)
             return
         with cached(rows) as new:
-            self.replace(without_keys(self._read_partitions_of(new), new, keys).unionByName(new))
-
-    def append_unseen(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add each of ``rows`` that the table does not hold yet, once; null matches null."""
-        if not self.commits():
-            self.append(rows.distinct(), batch)
-            return
-        with cached(rows.distinct()) as new:
-            self.append(without_keys(new, self._read_partitions_of(new), new.columns), batch)
+            self.replace(without_keys(self.read_partitions_of(new), new, keys).unionByName(new))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Expiring them is left to the storage's owner."""
@@ -129,13 +129,6 @@ class VersionedTable:
             raise StorageError(f"{self.path} needs batch {expected} before batch {batch}")
         return batch == expected
 
-    def _read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with one of ``rows``."""
-        if not self.partition_by:
-            return self.read()
-        touched = rows.select(*self.partition_by).distinct().collect()
-        return self._read(self._head(), [self._partition_name(values) for values in touched])
-
     def _read(self, head: _Commit, partitions: Sequence[str]) -> DataFrame:
         if not head.number:
             raise StorageError(f"cannot read {self.path}: nothing has been committed to it")
@@ -151,6 +144,8 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, batch: int | None, keep_stored: bool) -> None:
         head = self._head()
+        if head.number and tuple(head.partition_by) != self.partition_by:
+            raise StorageError(f"{self.path} is partitioned by {head.partition_by}")
         number = head.number + 1
         version = f"version=v{number}-{uuid4().hex[:8]}"
         folder = f"{self.path}/{version}"
@@ -161,7 +156,7 @@ class VersionedTable:
             earlier = versions.get(partition, []) if keep_stored else []
             versions[partition] = [*earlier, version]
         next_batch = head.next_batch if batch is None else batch + 1
-        commit = _Commit(number, next_batch, rows.schema.jsonValue(), versions)
+        commit = _Commit(number, next_batch, self.partition_by, rows.schema.jsonValue(), versions)
         files.publish_json(self.spark, f"{self.path}/_commits/{number:012d}.json", asdict(commit))
 
     def _partitions_in(self, version: str) -> list[str]:

@@ -1,16 +1,18 @@
 """Streams into tables that grow with time: silver rows, first occurrences and time windows.
 
 Files may arrive years late, so no watermark could ever release state. These jobs therefore keep
-none: their memory is the stored table, of which a batch reads only the months that it touches.
+none: their memory is the stored table, of which a batch reads only the partitions that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from jamprint.frames import exprs
+from jamprint.frames import exprs, without_keys
 from jamprint.functions import clock
 from jamprint.operators import readings
-from jamprint.operators.readings import MONTH_PARTITIONS, with_month
+from jamprint.operators.joins import lookup
 from jamprint.schema import TEXT_FIELDS
 from jamprint.sources.versioned import VersionedTable
 from jamprint.sources.workspace import cached
@@ -26,15 +28,29 @@ def ingest_snapshots(
     return sinks.append_rows(rows, silver_path, every, ["year_partition"])
 
 
-def deduplicate(lines: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
+def deduplicate(
+    lines: DataFrame,
+    table_path: str,
+    partitions: Sequence[str] = readings.BY_MONTH,
+    every: str | None = None,
+) -> StreamingQuery:
     """Append each reading when it is first seen. Lines without an id or a time are left out."""
     columns = ["id", "datatime_ts", *TEXT_FIELDS]
-    known = readings.identified_lines(lines)
 
     def store(batch: DataFrame, number: int) -> None:
-        monthly_table(batch.sparkSession, table_path).append_unseen(with_month(batch), number)
+        table = VersionedTable(batch.sparkSession, table_path, partitions)
+        new = readings.with_calendar(batch.distinct(), "datatime_ts", partitions)
+        if not table.commits():
+            table.append(new, number)
+            return
+        with cached(new):
+            # Only stored rows of the batch's own capture times need to be shuffled.
+            times = new.select("datatime_ts").distinct()
+            seen = lookup(table.read_partitions_of(new), times, ["datatime_ts"], "left_semi")
+            table.append(without_keys(new, seen, columns), number)
 
-    return sinks.each_batch(readings.trim_fields(known).select(columns), table_path, every, store)
+    known = readings.trim_fields(readings.identified_lines(lines))
+    return sinks.each_batch(known.select(columns), table_path, every, store)
 
 
 def two_hour_windows(
@@ -42,6 +58,7 @@ def two_hour_windows(
     table_path: str,
     late_path: str,
     late_hours: int = 24,
+    partitions: Sequence[str] = readings.BY_MONTH,
     every: str | None = None,
 ) -> StreamingQuery:
     """Total each location's readings in windows of two hours that start at odd UTC hours.
@@ -50,18 +67,21 @@ def two_hour_windows(
     ``late_path`` instead. Lateness is a property of the row, so batch boundaries never matter.
     """
     late = readings.is_late(late_hours)
-    hour = clock.epoch_hour(clock.epoch_seconds("datatime_ts"))
-    shares = (
-        f"{clock.hour_start(f'{hour} - pmod({hour} - 1, 2)')} AS window_start",
-        "1L AS readings",
-        "weight AS weight_sum",
-        "weight AS max_weight",
-    )
+
+    def add_up(shares: DataFrame) -> DataFrame:
+        totals = exprs(
+            "sum(readings) AS readings",
+            "sum(weight_sum) / sum(readings) AS traffic_mean",
+            "max(max_weight) AS max_weight",
+            "sum(weight_sum) AS weight_sum",
+        )
+        windows = shares.groupBy("id", "window_start").agg(*totals)
+        return readings.with_calendar(windows, "window_start", partitions)
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            timely = batch.where(f"NOT {late}").selectExpr("id", *shares)
-            monthly_table(batch.sparkSession, table_path).merge(timely, _add_windows, number)
+            shares = _window_shares(batch.where(f"NOT {late}"))
+            VersionedTable(batch.sparkSession, table_path, partitions).merge(shares, add_up, number)
             VersionedTable(batch.sparkSession, late_path).append(batch.where(late), number)
 
     usable = readings.usable_readings(lines)
@@ -69,16 +89,9 @@ def two_hour_windows(
     return sinks.each_batch(needed, table_path, every, store)
 
 
-def monthly_table(spark: SparkSession, table_path: str) -> VersionedTable:
-    """The table that :func:`deduplicate` or :func:`two_hour_windows` keeps at ``table_path``."""
-    return VersionedTable(spark, table_path, MONTH_PARTITIONS)
-
-
-def _add_windows(shares: DataFrame) -> DataFrame:
-    totals = exprs(
-        "sum(readings) AS readings",
-        "sum(weight_sum) / sum(readings) AS traffic_mean",
-        "max(max_weight) AS max_weight",
-        "sum(weight_sum) AS weight_sum",
+def _window_shares(timely: DataFrame) -> DataFrame:
+    hour = clock.epoch_hour(clock.epoch_seconds("datatime_ts"))
+    start = f"{clock.hour_start(f'{hour} - pmod({hour} - 1, 2)')} AS window_start"
+    return timely.selectExpr(
+        "id", start, "1L AS readings", "weight AS weight_sum", "weight AS max_weight"
     )
-    return with_month(shares.groupBy("id", "window_start").agg(*totals), "window_start")

@@ -125,6 +125,12 @@ def test_batches_count_once_and_must_come_in_order(spark, amounts, tmp_path):
         table.append(amounts(("a", 1, 2024)), 3)
 
 
+def test_a_table_keeps_its_partitioning(spark, amounts, tmp_path):
+    VersionedTable(spark, str(tmp_path), ["year"]).append(amounts(("a", 1, 2024)))
+    with pytest.raises(StorageError, match="is partitioned by"):
+        VersionedTable(spark, str(tmp_path)).append(amounts(("a", 1, 2024)))
+
+
 def test_a_change_that_stops_before_its_commit_is_never_seen(spark, amounts, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

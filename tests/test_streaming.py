@@ -58,14 +58,15 @@ def test_ingest(spark, odd_feed, out, replay, assert_result):
     assert_result(read_layer(spark, out), "stream_snapshot_ingest")
 
 
-def test_deduplication(spark, out, replay, assert_result):
-    replay(lambda lines: history.deduplicate(lines, out))
-    assert_result(history.monthly_table(spark, out).read(), "stream_deduplicate")
+@pytest.mark.parametrize("partitions", [readings.BY_MONTH, readings.BY_DAY])
+def test_deduplication(spark, out, replay, assert_result, partitions):
+    replay(lambda lines: history.deduplicate(lines, out, partitions))
+    assert_result(VersionedTable(spark, out).read(), "stream_deduplicate")
 
 
 def test_windows_and_late_readings(spark, odd_feed, out, replay, assert_result):
     replay(lambda lines: history.two_hour_windows(lines, out, f"{out}-late"))
-    assert_result(history.monthly_table(spark, out).read(), "stream_two_hour_windows")
+    assert_result(VersionedTable(spark, out).read(), "stream_two_hour_windows")
     late = VersionedTable(spark, f"{out}-late").read()
     expected = odd_feed.readings().where("arrived_at - datatime_ts > INTERVAL 24 HOURS")
     assert bag(late) == bag(expected.select(late.columns)) != {}
