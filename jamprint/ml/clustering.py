@@ -135,11 +135,11 @@ def compare_cluster_counts(
     for (k, _), fit in zip(trials, fits):
         if k not in best or fit.errors.sum() < best[k].errors.sum():
             best[k] = fit
-    clusters = [
-        (k, number, fit.sizes[at], fit.errors[at], *fit.centers[at])
-        for k, fit in best.items()
-        for number, at in enumerate(np.flatnonzero(fit.sizes))
-    ]
+    clusters = []
+    for k, fit in best.items():
+        by_level = [at for at in np.argsort(fit.centers @ scaling.deviations) if fit.sizes[at]]
+        for number, at in enumerate(by_level):
+            clusters.append((k, number, fit.sizes[at], fit.errors[at], *fit.centers[at]))
     columns = ["k INT", "cluster_id INT", "locations BIGINT", "squared_error DOUBLE"]
     columns += [f"center_{name.removeprefix(FEATURE_PREFIX)} DOUBLE" for name in scaling.features]
     return small_table(training.sparkSession, clusters, ", ".join(columns))
@@ -181,10 +181,13 @@ def _rank_centers(
     values = [f"point[{at}]" for at in range(len(scaling.features))]
     own, rival = (numeric.nearest(values, dict(enumerate(one))) for one in (centers, rivals))
     level = " + ".join(f"{at} * {numeric.double(by)}" for at, by in zip(values, scaling.deviations))
+    totals = exprs(
+        f"{numeric.for_ranking('avg(level)')} AS level", "sum(rival.squared - own.squared) AS lead"
+    )
     clusters = (
         points.selectExpr(f"{own} AS own", f"{rival} AS rival", f"{level} AS level")
         .groupBy("own.label")
-        .agg(*exprs("avg(level) AS level", "sum(rival.squared - own.squared) AS lead"))
+        .agg(*totals)
         .collect()
     )
     ranked = [one.label for one in sorted(clusters, key=lambda one: (one.level, one.label))]
