@@ -18,9 +18,9 @@ from jamprint.operators import (
     reports,
 )
 from jamprint.queries.feed import Feed
-from jamprint.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, COORDINATES, SNAPSHOT_COLUMNS
+from jamprint.schema import BRONZE_COLUMNS, COORDINATES, SNAPSHOT_COLUMNS
 from jamprint.settings import DEFAULT_PROFILE
-from jamprint.sources.layers import read_layer, read_parquet_tree, write_layer
+from jamprint.sources.layers import write_layer
 
 # File names
 
@@ -305,33 +305,12 @@ def partitioned_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_layer(feed.bronze(), feed.scratch("bronze"), ["year_partition"], compact=True)
 
 
-def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stamps of a stored bronze layer, beside the year recovered from their folder."""
-    feed = Feed(spark, data_dir)
-    bronze = read_layer(spark, feed.store(feed.bronze(), "bronze"), BRONZE_SCHEMA)
-    return bronze.select("id", "datatime", "year_partition")
-
-
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table as stored straight from the lines, without the layers in between."""
     feed = Feed(spark, data_dir)
     return write_layer(feed.gold(), feed.scratch("gold"))
 
 
-def parquet_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored locations after those of the earlier catalogue were replaced by those of both."""
-    feed = Feed(spark, data_dir)
-    path = feed.store(catalogs.consolidate(feed.catalogs()[:1]), "locations")
-    return write_layer(feed.locations(), path)
-
-
-def parquet_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily profiles, stored in a folder per year and read again as one tree of files."""
-    feed = Feed(spark, data_dir)
-    days = with_columns(profiles.daily_profiles(feed.readings()), year_partition="year(local_date)")
-    return read_parquet_tree(spark, feed.store(days, "days"))
-
-
 def _spellings(feed: Feed, column: str) -> DataFrame:
     return feed.lines().groupBy(*exprs(f"{column} AS spelling")).agg(*exprs("count(*) AS lines"))
 

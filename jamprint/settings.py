@@ -2,10 +2,15 @@
 
 from dataclasses import dataclass
 
+# The road network's time zone, and the local hours that make up a daily profile.
 LOCAL_ZONE = "America/Mexico_City"
 PROFILE_HOURS = (7, 9, 11, 13, 15, 17, 19, 21, 23)
+
+# The number of daily patterns to look for, and the seed of every random choice.
 CLUSTER_COUNT = 4
 SEED = 42
+
+# The share of rows and the number of files that the quick checks look at.
 SAMPLE_FRACTION = 0.01
 SAMPLE_FILES = 50
 

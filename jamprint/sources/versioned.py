@@ -105,7 +105,7 @@ class VersionedTable:
             self.replace(without_keys(self.read_partitions_of(new), new, keys).unionByName(new))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. Expiring them is left to the storage's owner."""
+        """Folders that the table does not use, for its owner to expire while no job writes."""
         live = self._head().versions
         return [
             f"{self.path}/{version}{partition}"

@@ -7,33 +7,14 @@ import numpy as np
 from jamprint.frames import with_columns
 from jamprint.ml.forecast import forecast_next_hour
 from jamprint.ml.traffic_class import predict_classes
-from jamprint.queries import congestion, with_shared_terms
+from jamprint.queries import congestion, equivalent_sql
 from tests.support import assert_same_table, run_sql
 
-LABELLED_READINGS_SQL = with_shared_terms("""
-    SELECT id, datatime_ts, weight AS linear_weight, exponential_weight,
-           if(upper(diffuse_logic_traffic) IN ('B', 'MB', 'MA', 'A'),
-              upper(diffuse_logic_traffic), NULL) AS traffic_class
-    FROM usable
-    WHERE exponential_weight IS NOT NULL
-""")
-CONSECUTIVE_HOURS_SQL = with_shared_terms("""
-    WITH hourly AS (
-        SELECT id, date_trunc('hour', datatime_ts) AS hour_start, avg(weight) AS mean
-        FROM usable
-        GROUP BY ALL
-    )
-    SELECT b.id, b.hour_start, a.mean AS previous_mean, b.mean AS actual_mean
-    FROM hourly AS a JOIN hourly AS b
-        ON a.id = b.id AND b.hour_start = a.hour_start + INTERVAL 1 HOUR
-    WHERE year(b.hour_start) >= 2025
-""")
-
 
 def test_classes_are_as_accurate_as_the_commonest_label_per_band(spark, feed, caplog):
     caplog.set_level(logging.INFO, "jamprint")
     predicted = congestion.traffic_class_model(spark, feed.folder).toArrow()
-    everything = run_sql(LABELLED_READINGS_SQL, feed.folder)
+    everything = run_sql(equivalent_sql("labelled_readings"), feed.folder)
     is_later = everything["datatime_ts"].to_numpy() >= np.datetime64("2025")
     assert_same_table(predicted.drop(["predicted_class"]), everything.filter(is_later))
 
@@ -55,7 +36,8 @@ def test_later_labels_are_never_learnt(odd_feed):
 def test_the_forecast_beats_repeating_the_last_hour(spark, feed, caplog):
     caplog.set_level(logging.INFO, "jamprint")
     forecasts = congestion.congestion_forecast(spark, feed.folder).toArrow()
-    assert_same_table(forecasts.drop(["forecast"]), run_sql(CONSECUTIVE_HOURS_SQL, feed.folder))
+    expected = run_sql(equivalent_sql("forecast_cases"), feed.folder)
+    assert_same_table(forecasts.drop(["forecast"]), expected)
     cases = forecasts.to_pandas()
     error, naive_error = (
         np.sqrt(np.square(guess - cases.actual_mean).mean(skipna=False))
