@@ -59,6 +59,13 @@ def union_by_name(frames: Iterable[DataFrame], pad_missing: bool = False) -> Dat
     return reduce(lambda left, right: left.unionByName(right, pad_missing), frames)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are small but costly, which Spark would pack into few tasks by size."""
+    spark = df.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose ``keys`` do not occur in ``other``; null equals null."""
     same = " AND ".join(f"kept.{key} <=> other.{key}" for key in keys)

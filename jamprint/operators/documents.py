@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from jamprint.frames import with_columns, with_costly_columns
+from jamprint.frames import spread, with_columns, with_costly_columns
 from jamprint.functions import text
 from jamprint.operators.catalogs import COORDINATE_ALIASES
 from jamprint.schema import COORDINATES, MAX_CSV_FIELDS, SNAPSHOT_COLUMNS
@@ -135,7 +135,7 @@ def _data_records(files: DataFrame) -> DataFrame:
         files.where(size).selectExpr("file_path", "arrived_at", "positions", record)
         for size in (f"NOT {is_large}", is_large)
     )
-    return small.union(large.repartition("file_path", "record_no"))
+    return small.union(spread(large, "file_path", "record_no"))
 
 
 def _read_fields(files: DataFrame, header_names: Mapping[str, str]) -> DataFrame:

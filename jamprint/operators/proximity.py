@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from jamprint.frames import exprs, union_by_name, with_columns
+from jamprint.frames import exprs, spread, union_by_name, with_columns
 from jamprint.functions import geo
 from jamprint.functions.numeric import double
 from jamprint.operators.joins import lookup
@@ -60,7 +60,7 @@ def within_reach(
     merged = [f"{function}({name}) AS {name}" for name, function in totals.items()]
     in_space = dict(zip(_AXES, geo.cartesian_m(), strict=True))
     sites = materialize(with_columns(points.groupBy(*position).agg(*exprs(*merged)), **in_space))
-    in_reach = f"{geo.great_circle_m(*COORDINATES, 'other_x', 'other_y')} <= {double(radius_m)}"
+    in_reach = f"{_length('{0} - other_{0}')} <= {double(reach)}"
 
     found = []
     side = 2 * reach
@@ -72,7 +72,7 @@ def within_reach(
         judged = with_columns(met, verdict=_verdict(reach, may_split)).where("verdict IS NOT NULL")
         judged = materialize(judged.select(*position, *_AXES, *_CUBE, *totals, "verdict"))
         probes = judged.drop(*totals)
-        others = members.selectExpr(*cube, "Coordx AS other_x", "Coordy AS other_y", *totals)
+        others = members.selectExpr(*cube, *(f"{axis} AS other_{axis}" for axis in _AXES), *totals)
         compared = lookup(probes.where("verdict = 'open'"), others, cube, "inner")
         found += [judged.where("verdict = 'whole'"), compared.where(in_reach)]
         crowded = probes.where("verdict = 'split'")
@@ -82,7 +82,7 @@ def within_reach(
         side /= 2**_SPLIT_BITS
         members = lookup(members, crowded.select(*cube).distinct(), cube, "left_semi")
         members = materialize(_placed(members, side))
-        met = _meet_parts(crowded, _boxes(members, cube, merged), cube)
+        met = _meet_parts(spread(crowded, *position), _boxes(members, cube, merged), cube)
 
 
 def _placed(sites: DataFrame, side: float) -> DataFrame:
@@ -116,15 +116,16 @@ def _meet_parts(probes: DataFrame, parts: DataFrame, cube: Sequence[str]) -> Dat
     return with_columns(met, **{name: f"part_{name}" for name in _CUBE})
 
 
-def _verdict(reach: float, may_split: str) -> str:
-    """What a position does with a box: take it ``whole``, ``open`` it, ``split`` it, or nothing."""
+def _length(component: str) -> str:
+    """Length of the vector whose ``component`` is given with ``{0}`` in place of the axis."""
+    return f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in _AXES)})"
 
-    def length(template: str) -> str:
-        return f"sqrt({' + '.join(f'pow({template.format(axis)}, 2)' for axis in _AXES)})"
 
-    nearest = length("greatest(min_{0} - {0}, {0} - max_{0}, 0D)")
-    farthest = length("greatest({0} - min_{0}, max_{0} - {0})")
-    diagonal = length("max_{0} - min_{0}")
+def _verdict(reach: float, may_split: str) -> str:
+    """What a position does with a box: take it ``whole``, ``open`` it, ``split`` it, or nothing."""
+    nearest = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0D)")
+    farthest = _length("greatest({0} - min_{0}, max_{0} - {0})")
+    diagonal = _length("max_{0} - min_{0}")
     return f"""
         CASE WHEN {nearest} > {double(reach + _MARGIN_M)} THEN NULL
              WHEN greatest({farthest}, {diagonal}) < {double(reach - _MARGIN_M)} THEN 'whole'

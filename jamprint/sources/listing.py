@@ -5,7 +5,6 @@ executors list the folders instead, level by level, through Arrow's file systems
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import StorageError
+from jamprint.frames import spread, union_by_name
 from jamprint.schema import DOCUMENT_SCHEMA, LISTING_SCHEMA
 from jamprint.sources import files
 from jamprint.sources.workspace import materialize
@@ -43,11 +43,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     levels = []
     folders = spark.sql("SELECT '' AS file_path")
     while not folders.isEmpty():
-        spread = _spread(folders.select("file_path"))
-        entries = materialize(spread.mapInArrow(list_folders, f"{LISTING_SCHEMA}, is_file BOOLEAN"))
+        shared = spread(folders.select("file_path"), "file_path")
+        entries = materialize(shared.mapInArrow(list_folders, f"{LISTING_SCHEMA}, is_file BOOLEAN"))
         levels.append(entries.where("is_file").drop("is_file"))
         folders = entries.where("NOT is_file")
-    return reduce(DataFrame.unionByName, levels)
+    return union_by_name(levels)
 
 
 def read_documents(listing: DataFrame, root: str) -> DataFrame:
@@ -70,14 +70,11 @@ def read_documents(listing: DataFrame, root: str) -> DataFrame:
                 texts = [content(path) for path in part["file_path"].to_pylist()]
                 yield part.append_column("csv_text", pa.array(texts, pa.string()))
 
-    return _spread(listing.select("file_path", "arrived_at")).mapInArrow(fetch, DOCUMENT_SCHEMA)
+    shared = spread(listing.select("file_path", "arrived_at"), "file_path")
+    return shared.mapInArrow(fetch, DOCUMENT_SCHEMA)
 
 
 def arrow_uri(spark: SparkSession, root: str) -> str:
     """A path that Spark understands, as the URI under which Arrow finds it."""
     scheme, _, rest = files.qualified(spark, root).partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
-
-
-def _spread(paths: DataFrame) -> DataFrame:
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
