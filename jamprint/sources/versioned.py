@@ -1,6 +1,7 @@
 """A Parquet table that can be merged into without ever being half-written."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -90,10 +91,11 @@ class VersionedTable:
         """
         if not self._is_due(batch):
             return
+        new = combine(rows)
         if not self.commits():
-            self.replace(combine(rows), batch)
+            self.replace(new, batch)
             return
-        with cached(combine(rows)) as new:
+        with cached(new) if self.partition_by else nullcontext():
             self.replace(combine(self.read_partitions_of(new).unionByName(new)), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
