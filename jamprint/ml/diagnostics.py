@@ -69,8 +69,9 @@ def hour_separation(clustered: DataFrame) -> DataFrame:
 
     An hour with a low ``explained_pct`` does little to tell the patterns apart.
     """
-    cells = ", ".join(f"{column_hour(name)}, {name}" for name in feature_columns(clustered))
-    stacked = f"stack({len(feature_columns(clustered))}, {cells}) AS (hour_mx, value)"
+    features = feature_columns(clustered)
+    cells = ", ".join(f"{column_hour(name)}, {name}" for name in features)
+    stacked = f"stack({len(features)}, {cells}) AS (hour_mx, value)"
     overall = "sum(size * mean) OVER (PARTITION BY hour_mx) / sum(size) OVER (PARTITION BY hour_mx)"
     between = "sum(size * pow(mean - overall, 2))"
     totals = exprs(

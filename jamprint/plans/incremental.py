@@ -104,9 +104,9 @@ def refresh_gold(
 
 
 def start_location_table(locations: DataFrame, table_path: str) -> None:
-    """Store the locations that :func:`merge_catalog_files` starts from."""
+    """Store the locations that :func:`merge_catalog_files` starts from, unless that was done."""
     table = VersionedTable(locations.sparkSession, table_path)
-    table.replace(catalog_updates.from_locations(locations))
+    table.replace(catalog_updates.from_locations(locations), batch=0)
 
 
 def merge_catalog_files(update_files: DataFrame, table_path: str) -> DataFrame:

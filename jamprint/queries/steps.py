@@ -211,7 +211,7 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_top_n(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The first ``count`` hourly means in that order, found without a full sort."""
+    """The first ``count`` hourly means by location and hour, found without a full sort."""
     return sort_rows(spark, data_dir).limit(count)
 
 

@@ -93,6 +93,15 @@ def test_the_feed_is_clustered_well(spark, feed, matrix, query):
     assert_good_clustering(standardized(matrix), labels, matrix.mean(axis=1))
 
 
+def test_sizes_and_errors_of_a_fit_follow_from_its_members(spark, odd_feed):
+    points = standardized(by_id(odd_feed.profiles())[FEATURES].fillna(0).to_numpy())
+    labels = by_id(steps.kmeans_assign(spark, odd_feed.folder)).cluster_id.to_numpy()
+    errors = np.square(points - group_means(points, labels)[labels]).sum(axis=1)
+    fit = steps.kmeans_fit(spark, odd_feed.folder).orderBy("cluster_id").toPandas()
+    assert list(fit.locations) == list(np.bincount(labels))
+    assert list(fit.squared_error) == pytest.approx(np.bincount(labels, errors))
+
+
 def test_fitted_curves_rise_with_their_number_and_add_up(spark, feed, matrix):
     curves = steps.full_pipeline(spark, feed.folder).orderBy("cluster_id").toPandas()
     assert curves[FEATURES].mean(axis=1).is_monotonic_increasing

@@ -6,8 +6,10 @@ import pytest
 
 from jamprint import cli
 from jamprint.errors import SchemaError, StorageError
-from jamprint.ml.clustering import ClusterModel
+from jamprint.ml.clustering import ClusterModel, fit_clusters, training_set
 from jamprint.operators import quality
+from jamprint.operators.profiles import build_profiles
+from jamprint.operators.reports import cluster_curves
 from jamprint.plans import bronze, chain, clusters, gold, report, silver, validation
 from jamprint.settings import ProfileSpec
 from jamprint.sources.layers import read_layer
@@ -112,6 +114,14 @@ def test_the_stored_model_reproduces_the_stored_clusters(spark, built):
     assert bag(scored.select(stored.columns)) == bag(stored)
 
 
+def test_operators_compose_over_other_hours(spark, built):
+    rows = read_layer(spark, f"{built}/silver")
+    evenings = training_set(build_profiles(rows, ProfileSpec(hours=(20, 23))))
+    curves = cluster_curves(fit_clusters(evenings, k=3).assign(evenings))
+    assert curves.columns == ["cluster_id", "locations", "mappable", "traffic_20", "traffic_23"]
+    assert set(bag(curves)) == {(0, 1, 1, 0.25, 0), (1, 1, 1, 0, 0.5), (2, 1, 0, 0, 1)}
+
+
 def test_the_report_stores_its_side_tables(spark, built, tmp_path):
     tables = report.run_report(spark, f"{built}/clusters", str(tmp_path))
     assert sum(row.locations for row in tables.curves.collect()) == 4

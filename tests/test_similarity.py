@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from jamprint.ml.similarity import similar_profiles
-from tests.support import profiles_of
+from jamprint.queries.grouping import similar_locations
+from tests.support import FEATURES, profiles_of
 
 RANDOM = np.random.default_rng(3)
 SCATTERED = RANDOM.random((600, 9)) * RANDOM.random((600, 1))
@@ -40,3 +41,12 @@ def test_neighbours_are_exact_when_boxes_are_sliced(spark):
 @pytest.mark.parametrize("size", [1, 2, 6])
 def test_with_few_locations_all_others_are_neighbours(spark, size):
     assert_exact(similar_profiles(profiles_of(spark, SCATTERED[:size])), SCATTERED[:size])
+
+
+def test_the_profile_without_an_id_takes_no_part(spark, odd_feed):
+    profiles = odd_feed.profiles().where("id IS NOT NULL").orderBy("id").toPandas()
+    matrix = profiles[FEATURES].fillna(0).to_numpy()
+    nearest = np.sort(np.linalg.norm(matrix[:, None] - matrix, axis=2))[:, 1:6]
+    found = similar_locations(spark, odd_feed.folder).orderBy("id", "rank_no").toPandas()
+    assert list(found.id) == list(profiles.id.repeat(5))
+    np.testing.assert_allclose(found.distance, nearest.ravel())

@@ -90,6 +90,13 @@ def test_the_sampled_summary_estimates_the_null_profile(spark, feed, caplog):
     assert "Coordx is null in about" in caplog.text
 
 
+def test_the_summary_by_content_estimates_the_repeats(spark, feed):
+    exact = checks.duplicate_profile(spark, feed.folder).first()
+    (estimate,) = steps.quality_summary(spark, feed.folder).collect()
+    assert_about_one_percent(estimate.sample_rows, exact.total_rows)
+    assert_about_one_percent(estimate.duplicate_rows, exact.duplicate_rows)
+
+
 def test_a_summary_counts_nulls_and_repeats(spark, caplog):
     sample = small_table(spark, [(1, None)] * 3 + [(2, "x")], "a INT, b STRING")
     assert set(bag(quality.check_sample(sample))) == {("a", 0, 0, 4, 1, 2), ("b", 3, 75, 4, 1, 2)}
@@ -102,6 +109,7 @@ def test_the_spot_check_is_exact_for_the_files_it_draws(spark, feed):
     lines_per_file = feed.lines().toPandas().file_path.value_counts()
     drawn = checks.sampled_file_audit(spark, feed.folder).toPandas()
     assert drawn.file_path.nunique() == len(drawn) == 50
+    assert set(steps.sample_files(spark, feed.folder).toPandas().file_path) == set(drawn.file_path)
     assert list(drawn.data_rows) == [lines_per_file.get(path, 0) for path in drawn.file_path]
     by_hour = drawn.groupby("stamp_hour").data_rows
     np.testing.assert_array_equal(drawn.hour_rows, by_hour.transform("sum"))

@@ -7,10 +7,11 @@ import pytest
 from jamprint.operators import readings, series
 from jamprint.queries import equivalent_sql
 from jamprint.sources.layers import read_layer
+from jamprint.sources.raw import stream_snapshot_tree
 from jamprint.sources.tables import stream_table
 from jamprint.sources.versioned import VersionedTable
 from jamprint.streaming import history, live
-from tests.support import assert_same_table, bag, run_sql
+from tests.support import HEADER, assert_same_table, bag, run_sql, write_files
 
 
 @pytest.fixture
@@ -72,6 +73,23 @@ def test_windows_and_late_readings(spark, odd_feed, out, replay, assert_result):
     assert bag(late) == bag(expected.select(late.columns)) != {}
 
 
+def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, odd_feed, out, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lines = stream_snapshot_tree(spark, str(landing))
+    query = history.ingest_snapshots(lines, odd_feed.locations(), out, every="1 second")
+    try:
+        for year in (2024, 2025):
+            name = f"s_{year}0101000000.csv"
+            write_files(tmp_path, {name: f"{HEADER}\n7,green,0.125,0.25,B"})
+            (tmp_path / name).rename(landing / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = read_layer(spark, out).select("id", "year_partition")
+    assert bag(stored) == {(7, 2024): 1, (7, 2025): 1}
+
+
 def test_profiles(spark, odd_feed, out, replay, assert_result):
     replay(lambda lines: live.keep_profiles(lines, odd_feed.patterns(), out))
     assert_result(VersionedTable(spark, out).read(), "stream_gold_profile")
