@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint.frames import estimated_bytes
 from jamprint.ml.patterns import Patterns
 from jamprint.operators import catalogs, profiles, readings
 from jamprint.sources.layers import write_layer
@@ -13,6 +14,8 @@ from jamprint.sources.workspace import scratch_folder
 # The years that have a catalogue; the earlier one's points take priority.
 EARLIER_YEAR, LATER_YEAR = 2024, 2025
 
+_BYTES_PER_STATE_STORE = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,6 +32,21 @@ class Feed:
         """A table as a stream."""
         return stream_table(self.spark, self.folder, name)
 
+    def stateful_stream(self, name: str) -> DataFrame:
+        """A table as a stream that will be aggregated.
+
+        Spark keeps a state store per shuffle partition and never merges small ones. If the session
+        has far more than its cores and the table's size call for, the stream gets its own session.
+        """
+        setting = "spark.sql.shuffle.partitions"
+        by_size = estimated_bytes(self.table(name)) // _BYTES_PER_STATE_STORE
+        useful = max(self.spark.sparkContext.defaultParallelism, by_size)
+        if int(self.spark.conf.get(setting)) <= 2 * useful:
+            return self.stream(name)
+        session = self.spark.newSession()
+        session.conf.set(setting, useful)
+        return stream_table(session, self.folder, name)
+
     def lines(self) -> DataFrame:
         """The raw lines of all snapshot files."""
         return self.table("snapshot_rows")

@@ -39,16 +39,16 @@ def stream_two_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's daily profile and nearest pattern, kept current from the stream."""
     feed = Feed(spark, data_dir)
-    path = feed.scratch("profiles")
-    live.keep_profiles(feed.stream("snapshot_rows"), feed.patterns(), path).awaitTermination()
+    lines, path = feed.stateful_stream("snapshot_rows"), feed.scratch("profiles")
+    live.keep_profiles(lines, feed.patterns(), path).awaitTermination()
     return VersionedTable(spark, path).read()
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's most recent reading, kept current from the stream."""
     feed = Feed(spark, data_dir)
-    path = feed.scratch("status")
-    live.keep_latest_status(feed.stream("snapshot_rows"), feed.locations(), path).awaitTermination()
+    lines, path = feed.stateful_stream("snapshot_rows"), feed.scratch("status")
+    live.keep_latest_status(lines, feed.locations(), path).awaitTermination()
     return VersionedTable(spark, path).read()
 
 
@@ -68,5 +68,5 @@ def stream_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and day, how many files landed and how many were empty or late."""
     feed = Feed(spark, data_dir)
     path = feed.scratch("delays")
-    live.watch_feeds(feed.stream("snapshot_files"), path).awaitTermination()
+    live.watch_feeds(feed.stateful_stream("snapshot_files"), path).awaitTermination()
     return VersionedTable(spark, path).read()

@@ -4,6 +4,7 @@ import pytest
 
 from jamprint.cli import QUERIES
 from jamprint.queries import equivalent_sql, has_sql, steps
+from jamprint.queries.feed import Feed
 from tests.support import assert_same_table, run_sql
 
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
@@ -47,6 +48,15 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(name, odd_feed):
     assert_equals_sql(name, odd_feed)
 
 
+def test_a_small_stream_keeps_few_state_stores_and_leaves_the_session_alone(odd_feed):
+    setting = "spark.sql.shuffle.partitions"
+    wide = Feed(odd_feed.spark.newSession(), odd_feed.folder)
+    wide.spark.conf.set(setting, "200")
+    assert wide.stateful_stream("snapshot_rows").sparkSession.conf.get(setting) == "4"
+    assert_equals_sql("stream_latest_status", wide)
+    assert wide.spark.conf.get(setting) == "200"
+
+
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_query_copes_with_an_empty_feed(name, spark, empty_feed):
     rows = QUERIES[name](spark, empty_feed.folder).collect()
