@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from jamprint.llm.arrays import offsets_of, row_numbers
+from jamprint.llm.arrays import row_numbers
 from jamprint.llm.examples import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, Examples, draw_examples
 from jamprint.llm.texts import Words, as_texts, map_texts, split_words, text_bytes
 from jamprint.llm.training import sigmoid
+from jamprint.settings import SEED
 
 THRESHOLD = 0.5
 
@@ -36,7 +37,8 @@ _TELLING_SHARE = 0.98
 _CHANCE_FINDS = 10
 
 # Zstandard stores very short input raw and seeks no match in the last bytes of any input.
-_PADDING = bytes(24)
+_PADDING_BYTES = 24
+
 _SPACE = pa.scalar(b" ", pa.large_binary())
 _BLANK_PUNCTUATION = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
@@ -116,7 +118,8 @@ def train_toxicity(examples: Examples, window_words: int = 1) -> ToxicityModel:
     """The model for ``examples``; each is calibrated on with dictionaries trained without it."""
     if not examples.has_both_labels():
         return ToxicityModel()
-    folds = np.argsort(np.argsort(examples.labels, kind="stable")) % _CALIBRATION_FOLDS
+    shuffled = np.random.default_rng(SEED).random(len(examples.labels))
+    folds = np.argsort(np.lexsort((shuffled, examples.labels))) % _CALIBRATION_FOLDS
     advantages = np.empty(len(folds))
     for fold in np.unique(folds):
         rest = _train_dictionaries(examples.subset(folds != fold), window_words)
@@ -130,11 +133,14 @@ def _train_dictionaries(examples: Examples, window_words: int) -> ToxicityModel:
     words = _bare_words(examples.texts)
     in_toxic = examples.labels[row_numbers(words.offsets)]
     # Most of a toxic document is ordinary prose, so only the windows that set it apart are used.
-    telling = _telling_words(words, in_toxic)[words.ids]
-    near = [np.roll(telling, shift) for shift in range(1 - window_words, window_words)]
+    windows = _windows(words, window_words)
+    telling = windows.ids[in_toxic & _telling_words(words, in_toxic)[words.ids]]
+    toxic = [_framed(window, 8) for window in windows.vocabulary.take(telling).to_pylist()]
+    texts = pa.LargeListArray.from_arrays(words.offsets, words.vocabulary.take(words.ids))
+    ordinary = pc.binary_join(texts.filter(~examples.labels), _SPACE).to_pylist()
     return ToxicityModel(
-        _dictionary(words, in_toxic & np.any(near, axis=0), _TOXIC_DICTIONARY_BYTES),
-        _dictionary(words, ~in_toxic, _ORDINARY_DICTIONARY_BYTES),
+        _dictionary(toxic, _TOXIC_DICTIONARY_BYTES),
+        _dictionary(ordinary, _ORDINARY_DICTIONARY_BYTES),
         window_words,
     )
 
@@ -161,13 +167,9 @@ def _telling_words(words: Words, in_toxic: np.ndarray) -> np.ndarray:
     return telling & (evidence > 0)
 
 
-def _dictionary(words: Words, where: np.ndarray, size: int) -> bytes:
-    """A dictionary for the words at the positions ``where``, with one sample per document."""
-    offsets = offsets_of(where)[words.offsets]
-    kept = pa.LargeListArray.from_arrays(offsets, words.vocabulary.take(words.ids[where]))
-    samples = [b" %b " % sample for sample in pc.binary_join(kept, _SPACE).to_pylist() if sample]
+def _dictionary(samples: list[bytes], size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, samples, k=64, d=6, split_point=1.0).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of samples. They then serve as the dictionary as they are.
         return b"".join(samples)[-size:]
@@ -176,13 +178,18 @@ def _dictionary(words: Words, where: np.ndarray, size: int) -> bytes:
 def _code_length(content: bytes) -> Callable[[bytes], int]:
     """A function from a window to the bytes that it adds to a frame under this dictionary."""
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=64, dict_size=len(content), min_match=5
+        6, source_size=64, dict_size=len(content), min_match=4
     )
-    dictionary = zstandard.ZstdCompressionDict(content)
+    # Without the dictionary's entropy tables each unmatched byte costs a whole one, which shows.
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    overhead = len(compress(_PADDING))
-    return lambda window: len(compress(b" %b %b" % (window, _PADDING))) - overhead
+    overhead = len(compress(bytes(_PADDING_BYTES)))
+    return lambda window: len(compress(_framed(window))) - overhead
+
+
+def _framed(window: bytes, padding: int = _PADDING_BYTES) -> bytes:
+    return b" %b %b" % (window, bytes(padding))
 
 
 def _calibrate(advantages: np.ndarray, examples: Examples) -> tuple[float, float]:
