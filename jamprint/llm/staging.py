@@ -1,11 +1,14 @@
 """Sharing out groups of bounded size among tasks, and keeping bulky results between steps."""
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.sources.workspace import scratch_folder
 
 # Rows may hold megabytes each, so the writer must look at its buffer after every one.
 _BULKY_ROWS = {
+    "compression": "zstd",
     "parquet.block.size": 8 * 2**20,
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
@@ -19,11 +22,28 @@ def stash(df: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, and its small columns can be read on their own.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.options(**_BULKY_ROWS).parquet(path, compression="zstd")
+    df.write.options(**_BULKY_ROWS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stash_dealt(df: DataFrame, purpose: str, groups: int, key: str) -> DataFrame:
+    """Like :func:`stash`, in buckets that meet what :func:`deal` deals without being shuffled."""
+    spark, name = df.sparkSession, f"jamprint_{uuid4().hex}"
+    buckets = df.write.options(**_BULKY_ROWS).bucketBy(_tasks(spark, groups), key)
+    buckets.saveAsTable(name, "parquet", path=scratch_folder(spark, purpose))
+    try:
+        return spark.table(name)
+    finally:
+        # Spark knows buckets only through its catalogue. The files and the plan outlive the entry.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def deal(df: DataFrame, groups: int, *keys: str) -> DataFrame:
     """Partition by ``keys`` for about so many costly ``groups``, however few bytes they take."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(groups // _GROUPS_PER_TASK, min(groups, 4 * cores), 1), *keys)
+    return df.repartition(_tasks(df.sparkSession, groups), *keys)
+
+
+def _tasks(spark: SparkSession, groups: int) -> int:
+    few = min(groups, 4 * spark.sparkContext.defaultParallelism)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(groups // _GROUPS_PER_TASK, few, 1), most)

@@ -2,7 +2,9 @@
 
 Counting n-grams row by row shuffles many times the size of the text, and sends a frequent one to a
 single task. Here a block first counts its own keys, and sends each shard of the key space its part
-as one compressed message. The shard adds up and answers in the same order, so no key travels back.
+as one compressed message. The shard adds up and answers in the same order, so no key travels back,
+and the answers come to the blocks, which never move.
+
 Blocks and shards have a bounded size and both grow in number with the corpus, so no task and no
 broadcast ever holds all counts.
 """
@@ -15,14 +17,19 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import monotonically_increasing_id
 
+from jamprint.frames import estimated_bytes
 from jamprint.llm.arrays import offsets_of, pack, unpack
-from jamprint.llm.staging import deal, stash
+from jamprint.llm.staging import deal, stash_dealt
 from jamprint.llm.texts import split_words, text_slices
 
 BLOCK_BYTES = 8 * 2**20
 KEYS_PER_SHARD = 2 * 2**20
 
+_USUAL_COMPRESSION = 4
+_MAX_BLOCKS_PER_PARTITION = 64
+
 
 class Block(NamedTuple):
     """Whole documents, whose words are ``ids`` into the 64-bit ``hashes`` of a vocabulary.
@@ -41,7 +48,7 @@ Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
 class WordBlocks(NamedTuple):
-    """A stored ``table`` of ``count`` blocks, which hold so many ``documents`` and ``words``."""
+    """A stored ``table`` of about ``count`` blocks, which hold so many documents and words."""
 
     table: DataFrame
     count: int
@@ -59,10 +66,13 @@ def store_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> WordBl
 
     rows = documents.drop("text").schema.simpleString()
     schema = f"rows ARRAY<{rows}>, lengths ARRAY<BIGINT>, ids BINARY, hashes BINARY"
-    blocks = documents.mapInArrow(encode, schema)
-    table = stash(blocks.selectExpr("monotonically_increasing_id() AS block", "*"), "word-blocks")
-    sizes = "count(*)", "sum(size(lengths))", "sum(aggregate(lengths, 0L, (sum, n) -> sum + n))"
-    return WordBlocks(table, *(size or 0 for size in table.selectExpr(*sizes).first()))
+    blocks = documents.mapInArrow(encode, schema).withColumn("block", monotonically_increasing_id())
+    # A size estimate can be far too high, but then the number of partitions is not.
+    by_size = _USUAL_COMPRESSION * estimated_bytes(documents) // block_bytes + 1
+    count = min(by_size, _MAX_BLOCKS_PER_PARTITION * documents.rdd.getNumPartitions())
+    table = stash_dealt(blocks, "word-blocks", count, "block")
+    sizes = "sum(size(lengths))", "sum(aggregate(lengths, 0L, (sum, n) -> sum + n))"
+    return WordBlocks(table, count, *(size or 0 for size in table.selectExpr(*sizes).first()))
 
 
 def map_with_totals(
@@ -93,8 +103,8 @@ def map_with_totals(
         .groupBy("shard")
         .applyInArrow(answer, "block BIGINT, shard BIGINT, totals BINARY")
     )
-    stored, replies = (deal(side, blocks.count, "block") for side in (blocks.table, replies))
-    return stored.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(resume, schema)
+    by_block = deal(replies, blocks.count, "block").groupBy("block")
+    return blocks.table.groupBy("block").cogroup(by_block).applyInArrow(resume, schema)
 
 
 def count_keys(blocks: WordBlocks, tally: Tally, expected_keys: int) -> tuple[int, int]:
