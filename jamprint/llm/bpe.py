@@ -1,21 +1,20 @@
-"""Encoding texts to token ids and back, with a BPE tokenizer in the ``tokenizer.json`` format.
+"""Encoding texts to token ids and back, with a byte-level BPE tokenizer from a ``tokenizer.json``.
 
-The results are those of the ``tokenizers`` library without special tokens added. That library only
-normalises and splits here, since its Unicode tables define both; the encoding itself is
-:mod:`jamprint.llm.merges`. A task encodes each distinct word once and assembles its texts by array
-lookups. Nothing is shuffled.
+The results are those of the ``tokenizers`` library without special tokens added. A task cuts its
+texts at white space, splits each distinct piece into words, encodes each distinct word with
+:mod:`jamprint.llm.merges`, and puts the texts together again by array lookups. Nothing is shuffled.
 """
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,69 +22,93 @@ from pyspark.sql import functions as F
 from jamprint.errors import StorageError
 from jamprint.llm.arrays import offsets_of, runs_within
 from jamprint.llm.merges import MergeTable
-from jamprint.llm.texts import as_texts, map_texts, text_bytes
+from jamprint.llm.texts import as_texts, map_texts, text_bytes, text_slices
 
-_REMEMBERED_PIECES = 2**18
 _TOKENS_AT_ONCE = 2**20
 
-_UNSUPPORTED_MODEL_OPTIONS = (
-    "dropout",
-    "unk_token",
-    "continuing_subword_prefix",
-    "byte_fallback",
-    "ignore_merges",
-)
+_UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 # The bytes that a byte-level vocabulary writes as themselves. The others count on from U+0100.
 _PRINTABLE = frozenset(chain(range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100)))
+# What a word is to a byte-level tokenizer that names no pattern of its own.
+_DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The Latin characters, on which all versions of Unicode agree, and which never combine.
+_LATIN = "\t\n\r" + "".join(map(chr, chain(range(0x20, 0x7F), range(0xA1, 0x250))))
+_BEYOND_LATIN = r"[^\t\n\r\x20-\x7E\xA1-\x{24F}]"
+
+
+class WordSplitter:
+    """Normalises text and splits it into words.
+
+    Latin text takes a table and a pattern. Any other is left to the ``tokenizers`` library, whose
+    own Unicode tables define the result.
+    """
+
+    def __init__(self, definition: str, spec: dict):
+        library = tokenizers.Tokenizer.from_str(definition)
+        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self._normal_forms = {ord(char): self._normalize(char) for char in _LATIN}
+        own_pattern = _splitting_steps(spec)[0].get("pattern", {}).get("Regex")
+        self._pattern = regex.compile(own_pattern or _DEFAULT_PATTERN)
+
+        sample = ["We'll", " two.", "\n\n34", "\t  Five", _LATIN]
+        if list(chain(*map(self.split_latin, sample))) != self.split("".join(sample)):
+            raise ValueError("the tokenizer's words do not end at white space or follow no pattern")
+
+    def is_latin(self, texts: pa.Array) -> np.ndarray:
+        return ~pc.match_substring_regex(texts, _BEYOND_LATIN).to_numpy(zero_copy_only=False)
+
+    def split_latin(self, text: str) -> list[str]:
+        return self._pattern.findall(text.translate(self._normal_forms))
+
+    def split(self, text: str) -> list[str]:
+        normal = self._normalize(text)
+        return [normal[slice(*span)] for _, span in self._pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _normalize(self, text: str) -> str:
+        return self._normalizer.normalize_str(text) if self._normalizer else text
 
 
 class Tokenizer:
-    """A BPE tokenizer that splits words at white space, from the text of its JSON file."""
+    """A byte-level BPE tokenizer that splits at white space, from the text of its JSON file."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        library = tokenizers.Tokenizer.from_str(definition)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._refuse_unsupported(spec)
-
-        model = spec["model"]
-        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        _refuse_unsupported(spec)
+        self._splitter = WordSplitter(definition, spec)
+        model, ids = spec["model"], spec["model"]["vocab"]
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        longest_first = map(regex.escape, sorted(self._special, key=len, reverse=True))
+        self._special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-        names = {number: name for name, number in {**self._ids, **self._special}.items()}
+        names = {number: name for name, number in {**ids, **self._special}.items()}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = [(self._ids[a], self._ids[b], self._ids[a + b]) for a, b in pairs]
-        self.merges = MergeTable(merges, max(names) + 1)
+        self.merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs], max(names) + 1)
+
+        stand_ins, word_end = count(0x100), model.get("end_of_word_suffix") or ""
+        byte_of = {chr(at if at in _PRINTABLE else next(stand_ins)): at for at in range(256)}
+        self._symbols = np.array([[ids[char + end] for char in byte_of] for end in ("", word_end)])
+
+        def spell(name: str) -> bytes:
+            is_bytes = spec["decoder"] and all(char in byte_of for char in name)
+            return bytes(map(byte_of.get, name)) if is_bytes else name.encode()
 
-        self._separator = b"" if spec["decoder"] else b" "
-        spell = _byte_level_reader() if spec["decoder"] else str.encode
         spellings = [spell(names[at]) if at in names else None for at in range(max(names) + 2)]
         self._spellings = pa.array(spellings, pa.binary())
+        self._separator = b"" if spec["decoder"] else b" "
 
-    def encoder(self) -> Callable[[pa.Array], pa.Array]:
-        """A function from texts to their lists of ids, which remembers the words it has seen."""
-        remembered: dict[str, bytes] = {}
-
-        def encode(texts: pa.Array) -> pa.Array:
-            data, offsets = text_bytes(texts)
-            cuts = _piece_bounds(data, offsets)
-            pieces = as_texts(data, cuts).dictionary_encode()
-            distinct = pieces.dictionary.to_pylist()
-            new = [piece for piece in distinct if piece not in remembered]
-            remembered.update(zip(new, self._encode_pieces(new)))
-            encoded = [remembered[piece] for piece in distinct]
-            if len(remembered) > _REMEMBERED_PIECES:
-                for piece in new:
-                    del remembered[piece]
-            ids, bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
-            starts = bounds[cuts.searchsorted(offsets)] // 4
-            return pa.ListArray.from_arrays(starts, ids.view("<i4"))
-
-        return encode
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The list of ids of each text."""
+        data, offsets = text_bytes(texts)
+        cuts = _piece_bounds(data, offsets)
+        pieces = as_texts(data, cuts).dictionary_encode()
+        split = self._split(pieces.dictionary)
+        words = split.values.dictionary_encode()
+        by_piece = _joined(self._encode_words(words.dictionary).take(words.indices), split.offsets)
+        by_text = _joined(by_piece.take(pieces.indices), cuts.searchsorted(offsets))
+        packed, bounds = text_bytes(by_text)
+        return pa.ListArray.from_arrays(bounds // 4, packed.view("<i4"))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped."""
@@ -97,44 +120,31 @@ class Tokenizer:
         joined = pc.binary_join(lists, self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _split(self, pieces: pa.Array) -> pa.ListArray:
+        """The words of each piece. A special token is one that ends in a space, as no other can."""
+        is_plain = self._splitter.is_latin(pieces)
+        for special in self._special:
+            is_plain &= ~pc.match_substring(pieces, special).to_numpy(zero_copy_only=False)
         words, bounds = [], [0]
-        for piece in pieces:
-            for part in self._special_pattern.split(piece):
-                if part in self._special:
-                    words.append([self._special[part]])
-                else:
-                    words.extend(map(self._symbols, self._split(part)))
+        for piece, plain in zip(pieces.to_pylist(), is_plain.tolist()):
+            if plain:
+                words += self._splitter.split_latin(piece)
+            else:
+                for part in self._special_pattern.split(piece):
+                    words += [f"{part} "] if part in self._special else self._splitter.split(part)
             bounds.append(len(words))
-        encoded = self.merges.encode(words)
-        packed = np.fromiter(chain.from_iterable(encoded), "<i4").tobytes()
-        cuts = (4 * offsets_of([len(word) for word in encoded])[bounds]).tolist()
-        return [packed[start:stop] for start, stop in zip(cuts, cuts[1:])]
-
-    def _split(self, text: str) -> list[str]:
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
-
-    def _symbols(self, word: str) -> list[int]:
-        names = [*word[:-1], word[-1] + self._word_end]
-        return [self._ids[name] for name in names if name in self._ids]
-
-    def _refuse_unsupported(self, spec: dict) -> None:
-        found = [option for option in _UNSUPPORTED_MODEL_OPTIONS if spec["model"].get(option)]
-        for token in spec["added_tokens"]:
-            found += [option for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
-            if re.search(r"\s", token["content"]) or (token["normalized"] and spec["normalizer"]):
-                found.append(f"the added token {token['content']!r}")
-        if "merges" not in spec["model"]:
-            found.append("a model other than BPE")
-        if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
-            found.append(f"the decoder {spec['decoder']['type']}")
-        sample = ["One", " two.", "\n\n3", "\t four"]
-        apart = spec["pre_tokenizer"] and [word for piece in sample for word in self._split(piece)]
-        if not apart or apart != self._split("".join(sample)):
-            found.append("words that do not end at white space")
-        if found:
-            raise ValueError(f"the tokenizer uses what is not supported: {', '.join(found)}")
+        return pa.ListArray.from_arrays(bounds, pa.array(words, pa.large_string()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(words)
+        symbols, last = self._symbols[0, data], offsets[1:] - 1
+        symbols[last] = self._symbols[1, data[last]]
+        tokens, bounds = self.merges.encode(symbols, offsets)
+        packed = as_texts(tokens.astype("<i4"), 4 * bounds).view(pa.large_binary())
+        for special, number in self._special.items():
+            is_special = pc.equal(words, f"{special} ")
+            packed = pc.if_else(is_special, number.to_bytes(4, "little"), packed)
+        return packed
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -150,7 +160,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, output: str = "ids"
 
     A special token that is spelled out in a text gets its own id.
     """
-    return documents.withColumn(output, map_texts(tokenizer.encoder, "array<int>"))
+    return documents.withColumn(output, map_texts(lambda: tokenizer.encode, "array<int>"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, output: str = "decoded") -> DataFrame:
@@ -168,6 +178,26 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, output: str = "decoded"
     return encoded.withColumn(output, decode(F.col("ids").try_cast("array<int>")))
 
 
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Encode and decode in one step, which holds far less in memory than one after the other.
+
+    Returns:
+        One row per row: ``doc_id``; ``packed_ids``, as the little-endian 32-bit integers that
+        training files hold; and the ``decoded`` text. Both are empty for a null text.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in text_slices(batch["text"]):
+                ids = tokenizer.encode(batch["text"][run])
+                packed = as_texts(ids.values.to_numpy(), 4 * ids.offsets.to_numpy())
+                columns = [batch["doc_id"][run], packed.cast(pa.binary()), tokenizer.decode(ids)]
+                yield pa.record_batch(columns, names=["doc_id", "packed_ids", "decoded"])
+
+    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, packed_ids BINARY, decoded STRING"
+    return documents.select("doc_id", "text").mapInArrow(convert, schema)
+
+
 def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their tokens: where white space follows a word."""
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -180,8 +210,26 @@ def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _byte_level_reader() -> Callable[[str], bytes]:
-    stand_ins = count(0x100)
-    byte_of = {chr(byte if byte in _PRINTABLE else next(stand_ins)): byte for byte in range(256)}
-    alphabet = set(byte_of)
-    return lambda name: bytes(map(byte_of.get, name)) if set(name) <= alphabet else name.encode()
+def _joined(parts: pa.Array, offsets: pa.Array | np.ndarray) -> pa.Array:
+    """The binary ``parts`` from each of ``offsets`` to the next as one value."""
+    data, bounds = text_bytes(parts)
+    return as_texts(data, bounds[offsets]).view(pa.large_binary())
+
+
+def _splitting_steps(spec: dict) -> list[dict]:
+    splitter = spec["pre_tokenizer"] or {}
+    return splitter.get("pretokenizers", [splitter])
+
+
+def _refuse_unsupported(spec: dict) -> None:
+    found = [option for option in _UNSUPPORTED_MODEL_OPTIONS if spec["model"].get(option)]
+    for token in spec["added_tokens"]:
+        found += [option for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
+        if regex.search(r"\s", token["content"]) or (token["normalized"] and spec["normalizer"]):
+            found.append(f"the added token {token['content']!r}")
+    if "merges" not in spec["model"] or _splitting_steps(spec)[-1].get("type") != "ByteLevel":
+        found.append("a model other than byte-level BPE")
+    if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
+        found.append(f"the decoder {spec['decoder']['type']}")
+    if found:
+        raise ValueError(f"the tokenizer uses what is not supported: {', '.join(found)}")

@@ -7,18 +7,23 @@ all words are tested at once, and only the words with a failing border are merge
 
 import heapq
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 
-from jamprint.llm.arrays import offsets_of, row_numbers
+from jamprint.llm.arrays import offsets_of, ranges, row_numbers
 
 _NONE = -1
+# Merging words together takes a step per merge, so longer ones are merged on their own.
+_SHORT_WORD = 64
 
 
 class MergeTable:
-    """The merges of a tokenizer with ``size`` ids, each as (left, right, merged), first to last."""
+    """The merges of a tokenizer with ``size`` ids, each as (left, right, merged), first to last.
+
+    Except in the result of :meth:`encode`, a token stands in the place of its first symbol, and -1
+    in the places of its others.
+    """
 
     def __init__(self, merges: Sequence[tuple[int, int, int]], size: int):
         self._size = size
@@ -27,7 +32,7 @@ class MergeTable:
         ranks, merged, left, right = np.array(ranked, np.int64).reshape(-1, 4).T
         self._never = len(merges)
         self._pairs = pd.Index(left * size + right)
-        self._pair_ranks = np.append(ranks, self._never)
+        self._pair_ranks, self._pair_tokens = np.append(ranks, self._never), merged
 
         # When and from what each token is first made. Single symbols are there from the start.
         tokens, first = np.unique(merged, return_index=True)
@@ -36,24 +41,24 @@ class MergeTable:
         self._left[tokens], self._right[tokens] = left[first], right[first]
         self._build_trie(tokens[np.argsort(first)])
 
-    def encode(self, words: Sequence[Sequence[int]]) -> list[list[int]]:
-        """The tokens of each word, which is given as the ids of its single symbols."""
-        tokens, offsets = self.propose(words)
-        owner = row_numbers(offsets)
+    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of words that are given as the ids of single symbols, and their offsets."""
+        tokens, lengths = self.propose(symbols, offsets), np.diff(offsets)
+        guess, owner = tokens[tokens != _NONE], row_numbers(offsets)[tokens != _NONE]
         borders = np.flatnonzero(owner[1:] == owner[:-1])
-        failing = borders[~self.compatible(tokens[borders], tokens[borders + 1])]
-        guesses, bounds = tokens.tolist(), offsets.tolist()
-        encoded = [guesses[start:stop] for start, stop in zip(bounds, bounds[1:])]
-        for word in np.unique(owner[failing]).tolist():
-            encoded[word] = self.merge(words[word])
-        return encoded
-
-    def propose(self, words: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
-        """The greedy longest-match tokens of all words, and where those of each word start."""
-        offsets = offsets_of([len(word) for word in words])
-        symbols = np.fromiter(chain.from_iterable(words), np.int64, offsets[-1])
+        failing = np.unique(owner[borders[~self.compatible(guess[borders], guess[borders + 1])]])
+
+        short = failing[lengths[failing] <= _SHORT_WORD]
+        places = ranges(offsets[short], lengths[short])
+        tokens[places] = self.merge_together(symbols[places], offsets_of(lengths[short]))
+        for word in failing[lengths[failing] > _SHORT_WORD]:
+            own = slice(*offsets[word : word + 2])
+            tokens[own] = self.merge(symbols[own].tolist())
+        return tokens[tokens != _NONE], offsets_of(tokens != _NONE)[offsets]
+
+    def propose(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The greedy longest-match tokens of all words."""
         word_end = offsets[1:][row_numbers(offsets)]
-
         places = np.arange(len(symbols))
         longest, stop = symbols.copy(), places + 1
         nodes, depth = np.zeros_like(places), 0
@@ -72,7 +77,7 @@ class MergeTable:
         while len(places):
             taken[places] = True
             places = stop[places[stop[places] < word_end[places]]]
-        return longest[taken], offsets_of(taken)[offsets]
+        return np.where(taken, longest, _NONE)
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair of tokens, whether the text of both is encoded as just these two."""
@@ -94,7 +99,20 @@ class MergeTable:
             for start in (before[at], at):
                 if outcome := self._merges.get((tokens[start], tokens[after[start]])):
                     heapq.heappush(queue, (outcome, start))
-        return [token for token in tokens if token != _NONE]
+        return tokens[1:-1]
+
+    def merge_together(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """:meth:`merge` for many short words, which all take their next merge at the same time."""
+        tokens, places, owner = symbols.copy(), np.arange(len(symbols)), row_numbers(offsets)
+        while len(places):
+            pairs = self._pairs.get_indexer(tokens[places[:-1]] * self._size + tokens[places[1:]])
+            able = np.flatnonzero((pairs != _NONE) & (owner[1:] == owner[:-1]))
+            by_word = np.flatnonzero(np.diff(owner[able], prepend=-1))
+            pair, at = np.divmod(np.minimum.reduceat(pairs[able] << 32 | able, by_word), 2**32)
+            tokens[places[at]], tokens[places[at + 1]] = self._pair_tokens[pair], _NONE
+            goes_on = np.isin(owner, owner[at], kind="table") & (tokens[places] != _NONE)
+            places, owner = places[goes_on], owner[goes_on]
+        return tokens
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray) -> np.ndarray:
         """Whether no merge before the rank ``until`` crosses the border between two tokens.

@@ -3,9 +3,6 @@
 The folder holds the Parquet tables ``documents``, ``labels`` and ``embeddings``.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,19 +58,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-
-    @F.arrow_udf("string")
-    def sha256(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])
-
-    tokenizer = bpe.load_tokenizer(TOKENIZER)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).select(
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(documents, bpe.load_tokenizer(TOKENIZER)).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha256("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -7,6 +7,7 @@ import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
@@ -14,7 +15,8 @@ import tokenizers
 from jamprint.errors import StorageError
 from jamprint.frames import small_table
 from jamprint.llm import queries
-from jamprint.llm.bpe import Tokenizer, decode_ids, encode_texts, load_tokenizer
+from jamprint.llm.arrays import offsets_of
+from jamprint.llm.bpe import Tokenizer, decode_ids, encode_texts, load_tokenizer, round_trip
 from jamprint.llm.merges import MergeTable
 from jamprint.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents_of, with_clashing_columns
@@ -44,12 +46,20 @@ def test_awkward_texts_are_encoded_and_decoded_as_by_the_library(spark, ours_and
     decoded = decode_ids(encode_texts(documents, ours), ours)
     assert "Exchange" not in final_plan(decoded)
     assert decoded.count() == documents.count()
+    at_once = {row.doc_id: row[1:] for row in round_trip(documents, ours).collect()}
     for row in decoded.collect():
+        assert at_once[row.doc_id] == (struct.pack(f"<{len(row.ids)}I", *row.ids), row.decoded)
         assert row.ids == theirs.encode(row.text or "", add_special_tokens=False).ids, row.text
         assert row.decoded == theirs.decode(row.ids, skip_special_tokens=False)
     assert decode_ids(encode_texts(documents.limit(0), ours), ours).isEmpty()
 
 
+@pytest.mark.parametrize("text", [None, "", " ", "a"])
+def test_a_batch_with_next_to_nothing_in_it(ours_and_theirs, text):
+    ours, theirs = ours_and_theirs
+    assert ours.encode(pa.array([text], pa.string())).to_pylist() == [theirs.encode(text or "").ids]
+
+
 def test_null_and_unknown_ids_are_skipped(spark, ours_and_theirs):
     ours, theirs = ours_and_theirs
     rows = small_table(spark, [([500, None, -1, 10**12, 60_000, 160],), (None,)], "ids ARRAY<LONG>")
@@ -59,11 +69,12 @@ def test_null_and_unknown_ids_are_skipped(spark, ours_and_theirs):
 
 def test_only_wrong_guesses_are_merged_exactly(ours_and_theirs, monkeypatch):
     ours, _ = ours_and_theirs
-    merge, merged = ours.merges.merge, []
-    monkeypatch.setattr(ours.merges, "merge", lambda word: merged.append(word) or merge(word))
-    ours.encoder()(pa.array(["the quick brown fox thinkingly onheretionshon erthhati"]))
-    assert 0 < len(merged) <= 3
-    assert all(ours.merges.propose([word])[0].tolist() != merge(word) for word in merged)
+    merge, calls = ours.merges.merge_together, []
+    monkeypatch.setattr(ours.merges, "merge_together", lambda *it: calls.append(it) or merge(*it))
+    ours.encode(pa.array(["the quick brown fox thinkingly onheretionshon erthhati"]))
+    ((symbols, offsets),) = calls
+    differs = ours.merges.propose(symbols, offsets) != merge(symbols, offsets)
+    assert 0 < len(offsets) - 1 <= 3 and np.logical_or.reduceat(differs, offsets[:-1]).all()
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -77,8 +88,10 @@ def test_verified_guesses_equal_exact_merging_under_any_merges(seed):
     if seed % 2:
         draw.shuffle(merges)
     table = MergeTable(merges, len(ids))
-    words = [draw.choices([0, 1], k=draw.randint(0, 12)) for _ in range(500)]
-    assert table.encode(words) == list(map(table.merge, words))
+    words = [draw.choices([0, 1], k=draw.choice([*range(13), 80])) for _ in range(500)]
+    tokens, offsets = table.encode(np.array(sum(words, [])), offsets_of(list(map(len, words))))
+    exact = [[token for token in table.merge(word) if token >= 0] for word in words]
+    assert [own.tolist() for own in np.split(tokens, offsets[1:-1])] == exact
 
 
 def test_the_digests_are_those_of_the_library(spark):
@@ -93,8 +106,11 @@ def test_the_digests_are_those_of_the_library(spark):
 
 def test_tokenizers_that_would_be_encoded_wrongly_are_refused(tmp_path):
     spec = json.loads(definition_of("byte_bpe_50k.json"))
-    spec["pre_tokenizer"]["use_regex"], spec["model"]["dropout"] = False, 0.1
-    with pytest.raises(ValueError, match="dropout, words that do not end at white space"):
+    spec["pre_tokenizer"]["use_regex"] = False
+    with pytest.raises(ValueError, match="words do not end at white space"):
+        Tokenizer(json.dumps(spec))
+    spec["model"]["dropout"] = 0.1
+    with pytest.raises(ValueError, match="not supported: dropout"):
         Tokenizer(json.dumps(spec))
     with pytest.raises(StorageError, match="cannot find the tokenizer"):
         load_tokenizer("missing.json", str(tmp_path))
