@@ -3,33 +3,33 @@
 1. Every shingle's frequency is counted over all documents. Each document then chooses its prefix
    (:mod:`jamprint.llm.shingles`), and most turn out to have no possible partner.
 2. Equal sets are reduced to one representative.
-3. Representatives are stored in *cells* of bounded size, similar ones together. A large group of
+3. Representatives are stored in *cells* of bounded size, similar ones together. A large family of
    near copies is split over several cells.
 4. Cells are joined on their prefix shingles, so a shingle that a whole cell has is one row.
-5. A task takes two cells, counts the prefix matches of their sets and verifies those with enough.
-   It emits one row per set, never one per pair, and those rows give the connected components.
+5. A task takes two cells, counts the prefix matches of their sets and verifies those with enough
+   (:mod:`jamprint.llm.cells`). It emits one row per set, never one per pair, and those rows give
+   the connected components.
 
-The number of links of each document is exact, so ``n`` different texts that are all alike cost
-``n * n`` comparisons. They are matrix products of bounded size, shared among all tasks.
+Counting every link among ``n`` different texts that are all alike takes ``n * n`` comparisons, as
+matrix products that are shared among all tasks. Components alone do not: the cells of a large
+family first meet along a tree, and sets that this connects are never compared again.
 """
 
-import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamprint.frames import exprs
+from jamprint.frames import exprs, with_columns
 from jamprint.functions.text import identifier
-from jamprint.llm.arrays import leading_bits, offsets_of, ranges, row_numbers
+from jamprint.llm.arrays import leading_bits
+from jamprint.llm.cells import LINK_SCHEMA, link_sets, prefix_shingles
 from jamprint.llm.components import connected_components
+from jamprint.llm.counting import Network
 from jamprint.llm.shingles import SET_SCHEMA, describe_sets, shingle
 from jamprint.llm.staging import stash
-from jamprint.llm.texts import text_bytes
 from jamprint.llm.word_blocks import BLOCK_BYTES, Block, map_with_totals, store_blocks
 from jamprint.operators.joins import lookup
 
@@ -37,17 +37,17 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 CELL_SHINGLES = 2**18
 
-# A set takes at least this much of its cell, which bounds the number of sets in one.
-_LEAST_SHINGLES = 256
+# A set takes up at least so much of its cell, which bounds the number of sets in one.
+_SPACE = "greatest(size, 256)"
 # Frequencies are counted by short hashes. A collision can only raise one, which loses no link.
 _SPARE_BITS = 8
-_MATRIX_ENTRIES = 2**22
 
 
 def similarity_classes(
     documents: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
+    count_links: bool = True,
     cell_shingles: int = CELL_SHINGLES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -59,6 +59,7 @@ def similarity_classes(
 
     Args:
         documents: An integer ``doc_id`` and ``text``.
+        count_links: Whether ``n_links`` is wanted. The components are exact either way.
         cell_shingles: Shingles per cell. Like ``block_bytes``, it decides only the cost.
 
     Returns:
@@ -71,24 +72,28 @@ def similarity_classes(
     classes = stash(
         sets.where("digest IS NOT NULL")
         .groupBy("digest", "family", "size")
-        .agg(*exprs("min(doc_id) AS node", "count(*) AS copies")),
+        .agg(*exprs("min(doc_id) AS node", "count(*) AS copies", "false AS is_connected")),
         "equal-sets",
     )
-    cells = stash(_fill_cells(sets, classes, cell_shingles), "cells")
-    found = stash(_compare_cells(_cell_pairs(cells), percent), "similar-sets")
+    if not count_links:
+        classes = _connect_large_families(sets, classes, percent, cell_shingles)
+    cells = _fill_cells(sets, classes, cell_shingles)
+    found = _compare_cells(cells, _matching_cells(cells), percent)
 
     partners = found.groupBy("digest").agg(*exprs("sum(partners) AS partners"))
     linked = classes.join(partners, "digest", "left").selectExpr(
-        "digest", "node", "copies - 1 + coalesce(partners, 0) AS n_links"
+        "digest",
+        "if(is_connected, family, node) AS anchor",
+        "copies - 1 + coalesce(partners, 0) AS n_links",
     )
     members = lookup(sets.select("doc_id", "size", "digest"), linked, ["digest"])
-    links = found.select("a", "b").union(members.select("node", "doc_id"))
+    links = found.select("a", "b").union(members.select("anchor", "doc_id"))
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     return lookup(members, components, ["doc_id"]).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
@@ -97,17 +102,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the row with the smallest id of each component, with its columns as they are.
 
-    Rows without a link or an id all stay. Of linked rows with the same id, the first by text stays.
+    Of several rows with that id, the one with the last text by code point stays. Rows without an id
+    all stay.
     """
-    fates = "any(component_id != doc_id) AS goes", "count(*) > 1 AND any(n_links > 0) AS repeats"
-    by_id = similarity_classes(documents, width, percent).groupBy("doc_id").agg(*exprs(*fates))
-    affected = stash(by_id.where("goes OR repeats"), "duplicates")
+    classes = similarity_classes(documents, width, percent, count_links=False)
+    fates = exprs("any(component_id != doc_id) AS goes", "count(*) > 1 AS repeats")
+    affected = stash(classes.groupBy("doc_id").agg(*fates).where("goes OR repeats"), "duplicates")
     kept = lookup(documents, affected.select("doc_id"), ["doc_id"], "left_anti")
     repeated = affected.where("NOT goes").select("doc_id")
     if not repeated.isEmpty():
         rows = lookup(documents, repeated, ["doc_id"], "left_semi")
-        first = F.min_by(F.struct("*"), "text").alias("row")
-        kept = kept.unionByName(rows.groupBy("doc_id").agg(first).select("row.*"))
+        last = F.expr("max_by(struct(*), coalesce(text, '')) AS row")
+        kept = kept.unionByName(rows.groupBy("doc_id").agg(last).select("row.*"))
     return kept.select(*map(identifier, documents.columns))
 
 
@@ -124,138 +130,89 @@ def _shingle_sets(documents: DataFrame, width: int, percent: int, block_bytes: i
         _, key = np.unique(leading_bits(shingles.hashes, bits), return_inverse=True)
         return describe_sets(block.rows["doc_id"], shingles, totals[key], percent)
 
-    return map_with_totals(blocks, tally, describe, SET_SCHEMA, blocks.words)
+    return map_with_totals(blocks, tally, describe, SET_SCHEMA, Network.for_keys(blocks.words))
+
+
+def _connect_large_families(
+    sets: DataFrame, classes: DataFrame, percent: int, cell_shingles: int
+) -> DataFrame:
+    """Make each large group that is found connected a family, named after its smallest node."""
+    crowded = lookup(classes, _large(classes, "family", cell_shingles), ["family"], "left_semi")
+    if crowded.isEmpty():
+        return classes
+    cells = _fill_cells(sets, crowded, cell_shingles)
+    tree = cells.selectExpr("cell AS guest", "xxhash64(family, part DIV 2) AS host")
+    links = _compare_cells(cells, tree.where("guest != host"), percent)
+    grouped = classes.join(connected_components(links), "node", "left")
+    sized = lookup(grouped, _large(grouped, "component", cell_shingles), ["component"])
+    renamed = {"is_connected": "parts IS NOT NULL", "family": "nvl2(parts, component, family)"}
+    return stash(with_columns(sized, **renamed).select(classes.columns), "equal-sets")
+
+
+def _large(classes: DataFrame, key: str, cell_shingles: int) -> DataFrame:
+    """The values of ``key`` whose sets need several cells, and how many ``parts`` that is."""
+    parts = F.expr(f"ceil(sum({_SPACE}) / {cell_shingles}) AS parts")
+    return classes.groupBy(key).agg(parts).where("parts > 1")
 
 
 def _fill_cells(sets: DataFrame, classes: DataFrame, cell_shingles: int) -> DataFrame:
-    """One row per ``cell``: its ``sets``, their ``weight`` and the fewest ``matches`` of any."""
-    parts = f"ceil(sum(greatest(size, {_LEAST_SHINGLES})) / {cell_shingles}) AS parts"
-    large = classes.groupBy("family").agg(*exprs(parts)).where("parts > 1")
-    places = lookup(classes, large, ["family"]).selectExpr(
+    """One row per ``cell``, with its ``sets``. Cells of the same ``circle`` need not meet."""
+    places = lookup(classes, _large(classes, "family", cell_shingles), ["family"]).selectExpr(
         "node AS doc_id",
         "digest",
         "copies",
-        "xxhash64(family, pmod(xxhash64(digest), coalesce(parts, 1))) AS cell",
+        "family",
+        "is_connected",
+        "pmod(xxhash64(digest), coalesce(parts, 1)) AS part",
     )
-    members = "collect_set(struct(doc_id, digest, copies, size, matches, prefix, shared))"
-    return (
-        lookup(sets, places, ["doc_id", "digest"], "inner")
-        .groupBy("cell")
-        .agg(*exprs("sum(size) AS weight", "min(matches) AS matches", f"{members} AS sets"))
+    contents = exprs(
+        "xxhash64(family, part) AS cell",
+        "xxhash64(family, if(every(is_connected), -1, part)) AS circle",
+        "sum(size) AS weight",
+        "min(matches) AS matches",
+        "collect_set(struct(doc_id, digest, copies, size, matches, prefix, shared)) AS sets",
     )
+    placed = lookup(sets.drop("family"), places, ["doc_id", "digest"], "inner")
+    return stash(placed.groupBy("family", "part").agg(*contents), "cells")
 
 
-def _cell_pairs(cells: DataFrame) -> DataFrame:
-    """``hosts`` and ``guests`` of cells whose prefixes match often enough, and each cell alone."""
+def _matching_cells(cells: DataFrame) -> DataFrame:
+    """The pairs of cells whose prefixes match often enough. The lighter one is the ``guest``."""
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [np.unique(_read_cell(sets).prefixes()[0]) for sets in batch["sets"]]
-            yield batch.drop_columns(["sets"]).append_column("tokens", pa.array(tokens))
-
-    schema = "cell BIGINT, weight BIGINT, matches INT, tokens ARRAY<BIGINT>"
-    listed = cells.mapInArrow(postings, schema)
-    index = listed.selectExpr("cell", "weight", "matches", "explode(tokens) AS token")
-    # The lighter cell of a pair travels to the heavier one.
-    meets = "g.token = h.token AND (g.weight, g.cell) < (h.weight, h.cell)"
-    pairs = stash(
-        index.alias("g")
-        .join(index.alias("h").hint("merge"), F.expr(meets))
-        .groupBy(*exprs("g.cell AS guest", "h.cell AS host"))
-        .agg(*exprs("count(*) >= min(least(g.matches, h.matches)) AS is_candidate"))
+            tokens = pa.array(list(map(prefix_shingles, batch["sets"])))
+            yield batch.drop_columns(["sets"]).append_column("tokens", tokens)
+
+    own = "cell", "circle", "weight", "matches"
+    schema = "cell BIGINT, circle BIGINT, weight BIGINT, matches INT, tokens ARRAY<BIGINT>"
+    listed = stash(cells.select(*own, "sets").mapInArrow(postings, schema), "prefixes")
+    index = listed.selectExpr(*own, "explode(tokens) AS token")
+    # Going by way of the other circles, the many cells of one circle are never paired.
+    circles = index.select("token", "circle").distinct()
+    guests = index.selectExpr("token", f"struct({', '.join(own)}) AS guest")
+    return (
+        guests.join(circles.hint("merge"), "token")
+        .where("guest.circle != circle")
+        .join(index.hint("merge"), ["token", "circle"])
+        .where("(guest.weight, guest.cell) < (weight, cell)")
+        .groupBy(*exprs("guest.cell AS guest", "cell AS host"))
+        .agg(*exprs("count(*) >= min(least(guest.matches, matches)) AS is_candidate"))
         .where("is_candidate")
-        .select("guest", "host"),
-        "cell-pairs",
     )
-    for role in ("guest", "host"):
-        contents = cells.selectExpr(f"cell AS {role}", f"sets AS {role}s")
-        pairs = pairs.join(contents.hint("merge"), role)
-    alone = cells.where("size(sets) > 1").selectExpr("sets", "NULL")
-    return pairs.select("hosts", "guests").union(alone)
 
 
-def _compare_cells(pairs: DataFrame, percent: int) -> DataFrame:
+def _compare_cells(cells: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The links within each cell, and between the ``guest`` and ``host`` of each of ``pairs``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_link(hosts, guests, percent) for hosts, guests in zip(*batch.columns)]
+            found = [link_sets(hosts, guests, percent) for hosts, guests in zip(*batch.columns)]
             yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
-    return pairs.mapInArrow(compare, "digest BINARY, partners BIGINT, a BIGINT, b BIGINT")
-
-
-class _Cell(NamedTuple):
-    """Distinct ``sets``, and their shared ``shingles`` from ``starts[i]`` to ``starts[i + 1]``."""
-
-    sets: pa.StructArray
-    shingles: np.ndarray
-    starts: np.ndarray
-
-    def column(self, name: str) -> np.ndarray:
-        return self.sets.field(name).to_numpy()
-
-    def prefixes(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.leading(self.column("prefix"))
-
-    def whole(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.leading(np.diff(self.starts) * chosen)
-
-    def leading(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """So many shingles of each set, and the offsets of the sets among them."""
-        return self.shingles[ranges(self.starts[:-1], lengths)], offsets_of(lengths)
-
-
-def _read_cell(stored: pa.ListScalar) -> _Cell:
-    data, offsets = text_bytes(stored.values.field("shared"))
-    return _Cell(stored.values, data.view(np.int64), offsets // 8)
-
-
-def _link(hosts: pa.ListScalar, guests: pa.ListScalar, percent: int) -> pa.RecordBatch:
-    """Each linked set of two cells, or of one, with its partners and the first set it reaches."""
-    left = _read_cell(hosts)
-    right = _read_cell(guests) if guests.is_valid else left
-    needed = np.minimum.outer(left.column("matches"), right.column("matches"))
-    similar = _overlaps(left.prefixes(), right.prefixes()) >= needed
-    if right is left:
-        similar = np.triu(similar, 1)
-    overlap = _overlaps(left.whole(similar.any(axis=1)), right.whole(similar.any(axis=0)))
-    union = np.add.outer(left.column("size"), right.column("size")) - overlap
-    similar &= 100 * overlap >= percent * union
-
-    nodes, node = np.unique(
-        np.concatenate([left.column("doc_id"), right.column("doc_id")]), return_inverse=True
-    )
-    rows, columns = np.nonzero(similar)
-    first = _first_connected(len(nodes), node[rows], node[len(similar) + columns])
-    partners = np.concatenate([similar @ right.column("copies"), left.column("copies") @ similar])
-    digests = pa.concat_arrays([left.sets.field("digest"), right.sets.field("digest")])
-    linked = {"digest": digests, "partners": partners, "a": nodes[first[node]], "b": nodes[node]}
-    return pa.record_batch(linked).filter(partners > 0)
-
-
-def _overlaps(*sides: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How many shingles each set of one side has in common with each set of the other."""
-    (left, left_offsets), (right, right_offsets) = sides
-    numbers, distinct = pd.factorize(np.concatenate([left, right]))
-    entries = [
-        (row_numbers(offsets), columns, len(offsets) - 1)
-        for offsets, columns in zip((left_offsets, right_offsets), np.split(numbers, [len(left)]))
-    ]
-    overlaps = np.zeros([height for _, _, height in entries], np.int64)
-    slabs = math.ceil(len(distinct) * max(overlaps.shape) / _MATRIX_ENTRIES)
-    for slab in range(slabs):
-        matrices = []
-        for rows, columns, height in entries:
-            inside = columns % slabs == slab
-            matrices.append(np.zeros((height, len(distinct) // slabs + 1), np.float32))
-            matrices[-1][rows[inside], columns[inside] // slabs] = 1
-        overlaps += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return overlaps
-
-
-def _first_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    first = np.arange(count)
-    while (first[a] != first[b]).any():
-        np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
-        while (first != first[first]).any():
-            first = first[first]
-    return first
+    for role in ("guest", "host"):
+        contents = cells.selectExpr(f"cell AS {role}", f"sets AS {role}s")
+        pairs = pairs.join(contents.hint("merge"), role)
+    alone = cells.where("size(sets) > 1").selectExpr("sets", "NULL")
+    meetings = pairs.select("hosts", "guests").union(alone)
+    return stash(meetings.mapInArrow(compare, LINK_SCHEMA), "similar-sets")

@@ -22,14 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamprint.llm.arrays import chain_hash, leading_bits
-from jamprint.llm.word_blocks import (
-    BLOCK_BYTES,
-    KEYS_PER_SHARD,
-    Block,
-    count_keys,
-    map_with_totals,
-    store_blocks,
-)
+from jamprint.llm.counting import Network
+from jamprint.llm.word_blocks import BLOCK_BYTES, Block, count_keys, map_with_totals, store_blocks
 
 ORDER = 3
 PRIOR = 1000.0
@@ -51,7 +45,6 @@ def score_documents(
     order: int = ORDER,
     prior: float = PRIOR,
     block_bytes: int = BLOCK_BYTES,
-    keys_per_shard: int = KEYS_PER_SHARD,
 ) -> DataFrame:
     """Learn from every text that is not ``held_out``, and score all of them.
 
@@ -65,7 +58,6 @@ def score_documents(
         order: The longest n-gram, 2 or more.
         prior: How many sightings a history needs to weigh as much as the next shorter one.
         block_bytes: Text that a task handles at once. It decides only the cost.
-        keys_per_shard: N-grams that a task adds up at once. It decides only the cost.
 
     Returns:
         One row per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in
@@ -78,7 +70,9 @@ def score_documents(
     blocks = store_blocks(marked, block_bytes)
     tokens = blocks.words + blocks.documents
     bits = (order * tokens).bit_length() + _SPARE_BITS
-    known, trained = count_keys(blocks, lambda block: _list_ngrams(block, 1, bits).tally(), tokens)
+    known, trained = count_keys(
+        blocks, lambda block: _list_ngrams(block, 1, bits).tally(), Network.for_keys(tokens)
+    )
 
     def score(block: Block, totals: np.ndarray) -> pa.Table:
         ngrams = _list_ngrams(block, order, bits)
@@ -104,8 +98,7 @@ def score_documents(
         lambda block: _list_ngrams(block, order, bits).tally(),
         score,
         f"doc_id {dict(marked.dtypes)['doc_id']}, held_out BOOLEAN, {_SCORES}",
-        (order - 1) * tokens,
-        keys_per_shard,
+        Network.for_keys((order - 1) * tokens),
     )
 
 

@@ -13,7 +13,7 @@ _BULKY_ROWS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
 }
-_GROUPS_PER_TASK = 8
+_GROUPS_PER_TASK = 2
 
 
 def stash(df: DataFrame, purpose: str) -> DataFrame:
@@ -44,6 +44,6 @@ def deal(df: DataFrame, groups: int, *keys: str) -> DataFrame:
 
 
 def _tasks(spark: SparkSession, groups: int) -> int:
-    few = min(groups, 4 * spark.sparkContext.defaultParallelism)
+    few = min(groups, 2 * spark.sparkContext.defaultParallelism)
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     return min(max(groups // _GROUPS_PER_TASK, few, 1), most)

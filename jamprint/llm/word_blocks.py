@@ -1,15 +1,9 @@
-"""A corpus as blocks of numbered words, and exact corpus-wide counts for what each block holds.
+"""A corpus as blocks of numbered words, each of which can learn how often its keys occur overall.
 
-Counting n-grams row by row shuffles many times the size of the text, and sends a frequent one to a
-single task. Here a block first counts its own keys, and sends each shard of the key space its part
-as one compressed message. The shard adds up and answers in the same order, so no key travels back,
-and the answers come to the blocks, which never move.
-
-Blocks and shards have a bounded size and both grow in number with the corpus, so no task and no
-broadcast ever holds all counts.
+Blocks have a bounded size. They are stored once, in buckets, and never move: their keys go out
+through :mod:`jamprint.llm.counting`, and the totals come back to them.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -21,11 +15,18 @@ from pyspark.sql.functions import monotonically_increasing_id
 
 from jamprint.frames import estimated_bytes
 from jamprint.llm.arrays import offsets_of, pack, unpack
+from jamprint.llm.counting import (
+    MESSAGE_SCHEMA,
+    Network,
+    answer_messages,
+    messages_of,
+    summarize_messages,
+    totals_in,
+)
 from jamprint.llm.staging import deal, stash_dealt
 from jamprint.llm.texts import split_words, text_slices
 
 BLOCK_BYTES = 8 * 2**20
-KEYS_PER_SHARD = 2 * 2**20
 
 _USUAL_COMPRESSION = 4
 _MAX_BLOCKS_PER_PARTITION = 64
@@ -43,7 +44,7 @@ class Block(NamedTuple):
     hashes: np.ndarray
 
 
-# Finds a block's 64-bit keys, which must be spread evenly, and how much each of them counts.
+# Finds a block's keys, which are 64-bit hashes in ascending order, and how much each one counts.
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
@@ -80,75 +81,30 @@ def map_with_totals(
     tally: Tally,
     finish: Callable[[Block, np.ndarray], pa.Table],
     schema: str,
-    expected_keys: int,
-    keys_per_shard: int = KEYS_PER_SHARD,
+    network: Network,
 ) -> DataFrame:
-    """Call ``finish`` on each block, with the total over all blocks for each key of its tally.
-
-    The keys that ``tally`` returns must be ascending.
-    """
-
-    def answer(messages: pa.Table) -> pa.Table:
-        totals, numbers, offsets = _add_up(messages)
-        replies = [pack(part) for part in np.split(totals[numbers], offsets[1:-1])]
-        return messages.select(["block", "shard"]).append_column("totals", pa.array(replies))
+    """Call ``finish`` on each block, with the total over all blocks for each key of its tally."""
 
     def resume(stored: pa.Table, replies: pa.Table) -> pa.Table:
-        parts = [unpack(part) for part in replies.sort_by("shard")["totals"].to_pylist()]
-        totals = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.int64)
-        return finish(_decode(stored, 0), totals)
-
-    replies = (
-        _messages(blocks, tally, math.ceil(expected_keys / keys_per_shard))
-        .groupBy("shard")
-        .applyInArrow(answer, "block BIGINT, shard BIGINT, totals BINARY")
-    )
-    by_block = deal(replies, blocks.count, "block").groupBy("block")
+        return finish(_decode(stored, 0), totals_in(replies))
+
+    replies = answer_messages(_messages(blocks, tally, network), network)
+    by_block = deal(replies, blocks.count, "sender").groupBy("sender")
     return blocks.table.groupBy("block").cogroup(by_block).applyInArrow(resume, schema)
 
 
-def count_keys(blocks: WordBlocks, tally: Tally, expected_keys: int) -> tuple[int, int]:
+def count_keys(blocks: WordBlocks, tally: Tally, network: Network) -> tuple[int, int]:
     """How many keys have a total above zero, and the sum of all totals."""
+    return summarize_messages(_messages(blocks, tally, network), network)
 
-    def summarize(messages: pa.Table) -> pa.Table:
-        totals, _, _ = _add_up(messages)
-        return pa.table({"keys": [np.count_nonzero(totals)], "total": [totals.sum()]})
-
-    shards = _messages(blocks, tally, math.ceil(expected_keys / KEYS_PER_SHARD)).groupBy("shard")
-    summaries = shards.applyInArrow(summarize, "keys BIGINT, total BIGINT")
-    keys, total = summaries.selectExpr("sum(keys)", "sum(total)").first()
-    return keys or 0, total or 0
 
-
-def _messages(blocks: WordBlocks, tally: Tally, shards: int) -> DataFrame:
+def _messages(blocks: WordBlocks, tally: Tally, network: Network) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                keys, counts = tally(_decode(batch, row))
-                # Shards are ranges of keys, so each takes one run, which is sent as its gaps.
-                owners = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-                starts = np.flatnonzero(np.diff(owners.astype(np.int64), prepend=-1))
-                runs = list(map(slice, starts, [*starts[1:], None]))
-                gaps = (np.diff(keys[run], prepend=np.uint64(0)) for run in runs)
-                message = {
-                    "block": pa.repeat(batch["block"][row], len(runs)),
-                    "shard": owners[starts].astype(np.int64),
-                    "gaps": pa.array(list(map(pack, gaps)), pa.binary()),
-                    "counts": pa.array([pack(counts[run]) for run in runs], pa.binary()),
-                }
-                yield pa.record_batch(message)
-
-    schema = "block BIGINT, shard BIGINT, gaps BINARY, counts BINARY"
-    return deal(blocks.table.mapInArrow(send, schema), shards, "shard")
-
-
-def _add_up(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys' totals, which of them each entry has, and where each message starts."""
-    keys = [unpack(gaps.as_py()).cumsum() for gaps in messages["gaps"]]
-    counts = np.concatenate([unpack(counts.as_py()) for counts in messages["counts"]])
-    numbers = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    return totals, numbers, offsets_of([len(run) for run in keys])
+            for row, block in enumerate(batch["block"]):
+                yield from messages_of(block, *tally(_decode(batch, row)), network).to_batches()
+
+    return blocks.table.mapInArrow(send, MESSAGE_SCHEMA)
 
 
 def _encode(documents: pa.RecordBatch) -> pa.RecordBatch:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from jamprint.frames import small_table
-from jamprint.llm import queries
+from jamprint.llm import jaccard, queries
 from jamprint.llm.components import connected_components
 from jamprint.llm.equivalents import NEAR_DUPLICATE_CLASSES_SQL
 from jamprint.llm.jaccard import drop_near_duplicates, similarity_classes
@@ -54,6 +54,27 @@ def test_no_link_is_lost_however_the_work_is_cut(spark, sizes):
     assert_same_table(similarity_classes(documents, **sizes).toArrow(), expected)
 
 
+def test_components_alone_are_exact_too(spark):
+    documents = documents_of(spark, tangled_texts())
+    expected = run_sql(NEAR_DUPLICATE_CLASSES_SQL, documents=documents).drop_columns(["n_links"])
+    classes = similarity_classes(documents, count_links=False, cell_shingles=2000)
+    assert_same_table(classes.toArrow(), expected)
+
+
+def test_the_cells_of_one_large_group_meet_only_along_a_tree(spark, monkeypatch):
+    compare, sizes = jaccard._compare_cells, []
+
+    def counting(cells, pairs, percent):
+        sizes.append((cells.count(), pairs.count()))
+        return compare(cells, pairs, percent)
+
+    monkeypatch.setattr(jaccard, "_compare_cells", counting)
+    documents = documents_of(spark, [f"{prose(80, 1)} {copy}" for copy in range(1000)])
+    classes = similarity_classes(documents, count_links=False, cell_shingles=8000)
+    assert bag(classes.select("component_id")) == {(0,): 1000}
+    assert sizes == [(32, 31), (32, 0)]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = ["a b c", "A b c d", "k l m n o p q", "k l m n o x"]
     classes = similarity_classes(documents_of(spark, texts), width=1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jamprint.frames import small_table
-from jamprint.llm import queries
+from jamprint.llm import counting, queries
 from jamprint.llm.language_model import ORDER, PRIOR, score_documents
 from jamprint.llm.tables import read_table
 from tests.llm.support import (
@@ -53,15 +53,18 @@ def assert_scores(scored, rows, is_held_out, order, prior):
         assert (row.base_score, row.score) == pytest.approx((base, score))
 
 
-@pytest.mark.parametrize("order", [2, 3, 5])
-def test_scores_equal_the_formula_across_blocks_and_shards(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 1000), (3, 3), (5, 8)])
+def test_scores_equal_the_formula_however_many_hops_counts_take(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(counting, "KEYS_PER_RANGE", 500)
+    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
     texts = [*ODD_TEXTS[:-1], "la " * 700, *(prose(at * 3, at % 17) for at in range(40))]
     rows = [(at, text, None) for at, text in enumerate(texts)]
     rows += [rows[-1], (None, "one unheard word", None)]
     documents = with_clashing_columns(small_table(spark, rows, DOCUMENTS))
-    scored = score_documents(documents, F.expr("doc_id % 4 = 1"), order, 2.0, 2000, 500)
+    scored = score_documents(documents, F.expr("doc_id % 4 = 1"), order, 2.0, block_bytes=2000)
     assert_scores(scored, rows, lambda at: at is None or at % 4 == 1, order, 2.0)
-    assert "Broadcast" not in final_plan(scored)
+    plan = final_plan(scored)
+    assert "Broadcast" not in plan and "Bucketed: true" in plan
 
 
 def test_the_model_beats_its_base_on_held_out_texts(spark):
