@@ -3,6 +3,8 @@
 import math
 from collections.abc import Mapping, Sequence
 
+HIGHEST_UNIFORM = 1 - 2**-32
+
 
 def double(value: float) -> str:
     """A Python number as an exact SQL double."""
@@ -10,7 +12,7 @@ def double(value: float) -> str:
 
 
 def uniform(seed: int, *values: str) -> str:
-    """A number from 0 to below 1 that looks random but depends on ``values`` alone."""
+    """A number up to :data:`HIGHEST_UNIFORM` that looks random but depends on ``values`` alone."""
     return f"(pmod(xxhash64({seed}, {', '.join(values)}), {2**32}) / {2**32})"
 
 

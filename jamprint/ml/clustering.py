@@ -16,6 +16,7 @@ from jamprint.ml.patterns import Patterns
 from jamprint.ml.scaling import Scaling
 from jamprint.operators.features import feature_columns, fill_gaps
 from jamprint.schema import FEATURE_PREFIX
+from jamprint.session import side_by_side
 from jamprint.settings import CLUSTER_COUNT, SEED
 from jamprint.sources import files
 from jamprint.sources.workspace import materialize
@@ -23,21 +24,20 @@ from jamprint.sources.workspace import materialize
 _POINTS_PER_TASK = 250_000
 _MIN_TASKS = 8
 
-_SCATTERED_STARTS = 2
-_COMPARISON_TOLERANCE = 0.01
 _FLAT_SPAN = 1e-6
 
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """A scaling and the scaled ``centers`` by cluster number; none if fitted on no rows."""
+    """A scaling, the scaled ``centers`` by cluster number, if any, and the ``fill`` for gaps."""
 
     scaling: Scaling
     centers: Mapping[int, Sequence[float]]
+    fill: float = 0.0
 
     def assign(self, profiles: DataFrame, label_type: str = "INT") -> DataFrame:
         """Filled profiles with the ``cluster_id`` of their nearest centre and its ``distance``."""
-        filled = fill_gaps(profiles)
+        filled = fill_gaps(profiles, self.fill, self.scaling.features)
         if not self.centers:
             return with_columns(filled, cluster_id=f"{label_type}(NULL)", distance="double(NULL)")
         scaled = {f"_scaled_{at}": sql for at, sql in enumerate(self.scaling.expressions())}
@@ -68,7 +68,7 @@ class ClusterModel:
         """Read a model that :meth:`save` stored."""
         stored = files.read_json(spark, path)
         centers = {int(cluster): center for cluster, center in stored["centers"].items()}
-        return cls(Scaling(**stored["scaling"]), centers)
+        return cls(Scaling(**stored["scaling"]), centers, stored.get("fill", 0.0))
 
 
 def training_set(profiles: DataFrame) -> DataFrame:
@@ -86,23 +86,9 @@ def fit_clusters(
     random start end worse than simply cutting the profiles into bands, those bands are refined
     instead.
     """
-    if k < 2:
-        raise ValueError(f"k must be at least 2, got {k}")
     scaling = scaling or Scaling.fit(training)
-    points = scaled_points(training, scaling)
-    sample = lloyd.start_sample(points, seed)
-    if not sample.size:
-        return ClusterModel(scaling, {})
-
-    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    # The block solver fails when there are fewer than k different points.
-    centers = np.array(KMeans(k=k, seed=seed, solver="row").fit(vectors).clusterCenters())
-    bands = lloyd.banded_start(sample, k)
-    ranked, lead = _rank_centers(points, scaling, centers, rivals=bands)
-    if lead < 0:
-        centers = lloyd.refine(points, [bands])[0].centers
-        ranked, _ = _rank_centers(points, scaling, centers, rivals=bands)
-    return ClusterModel(scaling, dict(enumerate(centers[ranked].tolist())))
+    centers = _fit_centers(scaled_points(training, scaling), scaling, k, seed)
+    return ClusterModel(scaling, dict(enumerate(centers.tolist())))
 
 
 def refine_patterns(training: DataFrame, patterns: Patterns) -> ClusterModel:
@@ -118,28 +104,17 @@ def compare_cluster_counts(
 ) -> DataFrame:
     """For each ``k`` in ``counts``, the size, squared error and scaled centre of every cluster.
 
-    Each ``k`` is tried from several starts and its best fit is reported. All fits share their
-    passes over the data.
+    These are the very models that :func:`fit_clusters` gives for the same ``seed``.
     """
     scaling = Scaling.fit(training)
     points = scaled_points(training, scaling)
-    sample = lloyd.start_sample(points, seed)
-    random = np.random.default_rng(seed)
-    trials = []
-    for k in counts if sample.size else ():
-        trials.append((k, lloyd.banded_start(sample, k)))
-        trials += [(k, lloyd.scattered_start(sample, k, random)) for _ in range(_SCATTERED_STARTS)]
-    fits = lloyd.refine(points, [start for _, start in trials], tolerance=_COMPARISON_TOLERANCE)
-
-    best: dict[int, lloyd.Fit] = {}
-    for (k, _), fit in zip(trials, fits):
-        if k not in best or fit.errors.sum() < best[k].errors.sum():
-            best[k] = fit
-    clusters = []
-    for k, fit in best.items():
-        by_level = [at for at in np.argsort(fit.centers @ scaling.deviations) if fit.sizes[at]]
-        for number, at in enumerate(by_level):
-            clusters.append((k, number, fit.sizes[at], fit.errors[at], *fit.centers[at]))
+    fitted = side_by_side(lambda k: (k, _fit_centers(points, scaling, k, seed)), counts)
+    models = {k: centers for k, centers in fitted if centers.size}
+    clusters = [
+        (k, number, fit.sizes[number], fit.errors[number], *center)
+        for k, fit in zip(models, lloyd.refine(points, list(models.values()), max_iterations=0))
+        for number, center in enumerate(fit.centers)
+    ]
     columns = ["k INT", "cluster_id INT", "locations BIGINT", "squared_error DOUBLE"]
     columns += [f"center_{name.removeprefix(FEATURE_PREFIX)} DOUBLE" for name in scaling.features]
     return small_table(training.sparkSession, clusters, ", ".join(columns))
@@ -174,6 +149,22 @@ def scaled_points(training: DataFrame, scaling: Scaling) -> DataFrame:
     return materialize(points.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
+def _fit_centers(points: DataFrame, scaling: Scaling, k: int, seed: int) -> np.ndarray:
+    if k < 2:
+        raise ValueError(f"k must be at least 2, got {k}")
+    bands = lloyd.banded_start(points, scaling.deviations, k)
+    if not bands.size:
+        return bands
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    # The block solver fails when there are fewer than k different points.
+    centers = np.array(KMeans(k=k, seed=seed, solver="row").fit(vectors).clusterCenters())
+    ranked, lead = _rank_centers(points, scaling, centers, rivals=bands)
+    if lead < 0:
+        centers = lloyd.refine(points, [bands])[0].centers
+        ranked, _ = _rank_centers(points, scaling, centers, rivals=bands)
+    return centers[ranked]
+
+
 def _rank_centers(
     points: DataFrame, scaling: Scaling, centers: np.ndarray, rivals: np.ndarray
 ) -> tuple[list[int], float]:

@@ -1,12 +1,11 @@
 """K-Means from given starts, for many models in the same passes over the data.
 
 MLlib's ``KMeans`` fits the everyday model. It takes no starting centres and fits one model at a
-time, while warm starts need the first, and comparing or resampling models would cost dozens of
-passes each. Here every task sums its own points per model and centre, and only those sums leave
-the executors.
+time, while warm starts need the first, and resampled models would cost dozens of passes each.
+Here every task sums its own points per model and centre, and only those sums leave the executors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamprint.frames import exprs, small_table, with_columns
+from jamprint.functions import numeric
 from jamprint.settings import SEED
 from jamprint.sources.workspace import materialize
 
@@ -22,7 +23,8 @@ MAX_ITERATIONS = 20
 # Each task returns a few KB per iteration, so this bounds what is gathered in one place.
 MAX_TASKS = 4000
 
-_START_SAMPLE = 256
+# Bands are cut at this many levels per standard deviation.
+_LEVELS = 64
 _NO_MOVEMENT = 1e-12
 _EVERY_MODEL = -1
 
@@ -36,37 +38,45 @@ class Fit:
     errors: np.ndarray
 
 
-def start_sample(points: DataFrame, seed: int = SEED) -> np.ndarray:
-    """A few hundred points to choose starting centres from, whatever the layout of the input."""
-    drawn = points.orderBy(F.expr(f"xxhash64({seed}, id)")).limit(_START_SAMPLE)
-    return np.array([row.point for row in drawn.collect()])
-
-
-def banded_start(sample: np.ndarray, k: int) -> np.ndarray:
-    """The means of ``k`` equal bands along the direction in which ``sample`` varies most."""
-    centered = sample - sample.mean(axis=0)
-    direction = np.linalg.eigh(centered.T @ centered).eigenvectors[:, -1]
-    bands = np.array_split(sample[np.argsort(centered @ direction)], min(k, len(sample)))
-    return np.array([band.mean(axis=0) for band in bands])
-
-
-def scattered_start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` points of ``sample`` that are likely to lie far apart, as in k-means++."""
-    chosen = [random.choice(sample)]
-    gaps = np.full(len(sample), np.inf)
-    while len(chosen) < k:
-        gaps = np.minimum(gaps, np.square(sample - chosen[-1]).sum(axis=1))
-        if not gaps.any():
-            break
-        chosen.append(random.choice(sample, p=gaps / gaps.sum()))
-    return np.array(chosen)
+def banded_start(points: DataFrame, weights: Sequence[float], k: int) -> np.ndarray:
+    """The means of up to ``k`` equal bands of all scaled points, ordered by their weighted sum."""
+    axes, scale = [f"point[{at}]" for at in range(len(weights))], _LEVELS / (sum(weights) or 1)
+    level = " + ".join(f"{axis} * {numeric.double(scale * by)}" for axis, by in zip(axes, weights))
+    sums = exprs("count(*)", *(f"sum({axis})" for axis in axes))
+    steps = np.array(sorted(points.groupBy(F.expr(f"floor({level})")).agg(*sums).collect()))
+    if not steps.size:
+        return steps
+    sizes = steps[:, 1]
+    band = (np.cumsum(sizes) - sizes / 2) * k // sizes.sum()
+    totals = np.array([steps[band == one].sum(axis=0) for one in np.unique(band)])
+    return totals[:, 2:] / totals[:, 1:2]
+
+
+def scattered_starts(points: DataFrame, k: int, seed: int = SEED) -> dict[int, np.ndarray]:
+    """For each ``model``, up to ``k`` of all its points, drawn as in k-means++ in ``k`` passes."""
+    chosen: dict[int, list[Sequence[float]]] = {}
+    for step in range(k):
+        gaps = with_nearest(points, chosen) if step else with_columns(points, squared="1D")
+        # The first of exponential clocks to ring is a draw in proportion to their rates.
+        clock = f"-log1p(-{numeric.uniform(seed + step, 'model', 'id')}) / squared"
+        drawn = gaps.where("squared > 0").groupBy("model").agg(F.expr(f"min_by(point, {clock})"))
+        for model, point in drawn.collect():
+            chosen.setdefault(model, []).append(point)
+    return {model: np.array(centers) for model, centers in chosen.items()}
+
+
+def with_nearest(points: DataFrame, centers: Mapping[int, Sequence[Sequence[float]]]) -> DataFrame:
+    """Add the ``label`` of and the ``squared`` distance to the nearest centre of each ``model``."""
+    rows = [(model, np.asarray(own).tolist()) for model, own in centers.items()]
+    table = small_table(points.sparkSession, rows, "model INT, centers ARRAY<ARRAY<DOUBLE>>")
+    squared = "aggregate(zip_with(point, center, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b)"
+    each = f"transform(centers, (center, label) -> struct({squared} AS squared, label AS label))"
+    paired = points.join(F.broadcast(table), "model")
+    return paired.selectExpr(*points.columns, f"inline(array(array_min({each})))")
 
 
 def refine(
-    points: DataFrame,
-    starts: Sequence[np.ndarray],
-    max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = _NO_MOVEMENT,
+    points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS
 ) -> list[Fit]:
     """Run Lloyd's algorithm from each of ``starts``.
 
@@ -77,7 +87,6 @@ def refine(
             row belongs to the start of that index only.
         starts: One array of centres per model.
         max_iterations: How often centres may move.
-        tolerance: A model is finished once no coordinate of a centre would move further.
     """
     blocks = _pack(points)
     fits: dict[int, Fit] = {}
@@ -89,7 +98,7 @@ def refine(
             centers = moving.pop(model)
             sizes, errors, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
             moved = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
-            if iteration < max_iterations and np.abs(moved - centers).max() > tolerance:
+            if iteration < max_iterations and np.abs(moved - centers).max() > _NO_MOVEMENT:
                 moving[model] = moved
             else:
                 fits[model] = Fit(centers, sizes.ravel().astype(np.int64), errors)

@@ -22,9 +22,9 @@ class Scaling:
     deviations: Sequence[float]
 
     @classmethod
-    def fit(cls, filled: DataFrame) -> "Scaling":
-        """Measure profiles that have no gaps."""
-        features = feature_columns(filled)
+    def fit(cls, filled: DataFrame, features: Sequence[str] = ()) -> "Scaling":
+        """Measure profiles that have no gaps, by default in all their hour columns."""
+        features = features or feature_columns(filled)
         means, deviations = filled.selectExpr(
             *(
                 f"array({', '.join(f'coalesce({moment}({name}), 0)' for name in features)})"

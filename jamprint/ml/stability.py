@@ -5,12 +5,12 @@ The tables that are broadcast here have at most ``k * k`` rows per refit.
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from jamprint.frames import exprs, small_table, with_columns, with_costly_columns
+from jamprint.frames import exprs, with_columns, with_costly_columns
 from jamprint.functions import numeric
 from jamprint.ml import lloyd
 from jamprint.ml.clustering import fit_clusters
@@ -20,9 +20,6 @@ from jamprint.operators.profiles import add_totals, profiles_from_totals, runnin
 from jamprint.settings import CLUSTER_COUNT, DEFAULT_PROFILE, SEED, ProfileSpec
 from jamprint.sources.workspace import materialize
 
-_MAX_DRAWS = 8
-_TOLERANCE = 0.01
-
 
 def cluster_stability(
     rows: DataFrame,
@@ -34,9 +31,9 @@ def cluster_stability(
     """Per location, how reliably it keeps its companions when the clustering is done again.
 
     Each refit builds profiles from a bootstrap sample of the local days, standardises them anew
-    and runs K-Means from its own start. A location's companions in a refit are compared with those
-    in the clustering of all days by their Jaccard index. That index follows from the sizes of the
-    two clusters and of their overlap, so no pair of locations is formed.
+    and runs K-Means from its own start, drawn from all of them. A location's companions in a refit
+    are compared with those in the clustering of all days by their Jaccard index. That index follows
+    from the sizes of the two clusters and of their overlap, so no pair of locations is formed.
 
     Returns:
         ``id`` and ``cluster_id`` under all days; the ``refits`` in which the location had a day;
@@ -71,7 +68,8 @@ def _resampled_profiles(rows: DataFrame, refits: int, seed: int, spec: ProfileSp
     """Profiles per ``model``: null for all days once, else a Poisson bootstrap of the days."""
     days = add_totals(running_totals(rows, spec, ["id", "local_date"]), ["id", "local_date"])
     chance = numeric.uniform(seed, "model", "local_date")
-    steps = accumulate(1 / math.e / math.factorial(draws) for draws in range(_MAX_DRAWS))
+    poisson = accumulate(1 / math.e / math.factorial(draws) for draws in count())
+    steps = takewhile(lambda step: step <= numeric.HIGHEST_UNIFORM, poisson)
     draws = " + ".join(f"int({chance} >= {numeric.double(step)})" for step in steps)
     drawn = with_costly_columns(
         with_columns(days, model=f"explode(array_append(sequence(0, {refits - 1}), NULL))"),
@@ -86,20 +84,11 @@ def _resampled_profiles(rows: DataFrame, refits: int, seed: int, spec: ProfileSp
 def _refit(profiles: DataFrame, k: int, refits: int, seed: int) -> DataFrame:
     """The ``group`` of each location in each ``model``."""
     points = materialize(_scaled_by_model(profiles, feature_columns(profiles)))
-    sample = lloyd.start_sample(points.where(f"model = pmod(id, {refits})"), seed)
-    random = np.random.default_rng(seed)
-    starts = [lloyd.scattered_start(sample, k, random) for _ in range(refits) if sample.size]
-    fits = lloyd.refine(points, starts, tolerance=_TOLERANCE)
-    centers = small_table(
-        profiles.sparkSession,
-        [(model, fit.centers.tolist()) for model, fit in enumerate(fits)],
-        "model INT, centers ARRAY<ARRAY<DOUBLE>>",
-    )
-    dimensions = range(len(feature_columns(profiles)))
-    squared = " + ".join(f"pow(point[{at}] - center[{at}], 2)" for at in dimensions)
-    nearest = f"array_min(transform(centers, (center, at) -> struct({squared}, at AS label)))"
-    scored = points.join(centers.hint("broadcast"), "model")
-    return scored.selectExpr("id", "model", f"{nearest}.label AS group")
+    starts = lloyd.scattered_starts(points, k, seed)
+    nowhere = np.zeros((1, len(feature_columns(profiles))))
+    fits = lloyd.refine(points, [starts.get(model, nowhere) for model in range(refits)])
+    centers = {model: fit.centers for model, fit in enumerate(fits)}
+    return lloyd.with_nearest(points, centers).selectExpr("id", "model", "label AS group")
 
 
 def _scaled_by_model(profiles: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -18,15 +18,21 @@ def feature_columns(profiles: DataFrame, prefix: str = FEATURE_PREFIX) -> list[s
     return features
 
 
-def fill_gaps(profiles: DataFrame, value: float = 0.0) -> DataFrame:
-    """Profiles whose features are all numbers: null and ``NaN`` become ``value``."""
+def fill_gaps(profiles: DataFrame, value: float = 0.0, features: Sequence[str] = ()) -> DataFrame:
+    """Profiles whose ``features`` are all numbers: null and ``NaN`` become ``value``."""
     filled = {
         name: f"coalesce(nanvl({as_number(profiles, name)}, NULL), {numeric.double(value)})"
-        for name in feature_columns(profiles)
+        for name in features or feature_columns(profiles)
     }
     return with_columns(profiles, **filled)
 
 
+def feature_vectors(profiles: DataFrame) -> DataFrame:
+    """Each profile's ``id`` and its filled, unscaled hours as one array, ``curve``."""
+    curve = f"array({', '.join(feature_columns(profiles))}) AS curve"
+    return fill_gaps(profiles).selectExpr("id", curve)
+
+
 def interpolate_gaps(profiles: DataFrame) -> DataFrame:
     """Profiles in long form, with each missing hour filled from the known hours around it.
 

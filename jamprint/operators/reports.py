@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from jamprint.frames import as_number, exprs, with_columns
 from jamprint.functions import geo, numeric, text
 from jamprint.operators.features import feature_columns
-from jamprint.schema import column_hour
+from jamprint.schema import FEATURE_PREFIX, column_hour
 
 # Marker colour by cluster number (orange, red, green, blue), and black for any other.
 CLUSTER_COLORS = {0: "#ff7f0e", 1: "#d62728", 2: "#2ca02c", 3: "#1f77b4"}
@@ -22,7 +22,7 @@ LEVEL_COLORS = {
 }
 
 
-def cluster_curves(clustered: DataFrame) -> DataFrame:
+def cluster_curves(clustered: DataFrame, prefix: str = FEATURE_PREFIX) -> DataFrame:
     """Each cluster's size and mean curve, every location weighing the same.
 
     Values that are no number are skipped. Where the input has coordinates, ``mappable`` counts the
@@ -33,18 +33,20 @@ def cluster_curves(clustered: DataFrame) -> DataFrame:
         sizes.append(f"count_if({geo.is_located()}) AS mappable")
     means = (
         f"avg(nanvl({as_number(clustered, name)}, NULL)) AS {name}"
-        for name in feature_columns(clustered)
+        for name in feature_columns(clustered, prefix)
     )
     return clustered.groupBy("cluster_id").agg(*exprs(*sizes, *means))
 
 
-def curve_series(curves: DataFrame, cluster_id: int | None = None) -> DataFrame:
+def curve_series(
+    curves: DataFrame, cluster_id: int | None = None, prefix: str = FEATURE_PREFIX
+) -> DataFrame:
     """:func:`cluster_curves` in long form for line charts: all of them, or just one."""
     if cluster_id is not None:
         curves = curves.where(f"cluster_id = {cluster_id}")
     points = (
         f"struct({column_hour(name)} AS hour_mx, '{name}' AS feature, {name} AS traffic_mean)"
-        for name in feature_columns(curves)
+        for name in feature_columns(curves, prefix)
     )
     return curves.selectExpr(
         "cluster_id",
@@ -53,11 +55,10 @@ def curve_series(curves: DataFrame, cluster_id: int | None = None) -> DataFrame:
     )
 
 
-def legend(curves: DataFrame) -> DataFrame:
+def legend(curves: DataFrame, prefix: str = FEATURE_PREFIX) -> DataFrame:
     """Name and colour :func:`cluster_curves` by their level of congestion, not by their number."""
-    levels = curves.selectExpr(
-        "cluster_id", "locations", f"{numeric.mean_of(feature_columns(curves))} AS mean_level"
-    )
+    level = numeric.mean_of(feature_columns(curves, prefix))
+    levels = curves.selectExpr("cluster_id", "locations", f"{level} AS mean_level")
     # These windows span the whole table, which has one row per cluster.
     rank = f"row_number() OVER (ORDER BY {numeric.for_ranking('mean_level')}, cluster_id)"
     ranked = with_columns(levels, level_rank=rank, named=f"count(*) OVER () = {len(LEVEL_COLORS)}")

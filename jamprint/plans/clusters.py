@@ -1,14 +1,16 @@
 """The clustering jobs: stored profiles to stored clusters, and changes from year to year."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.frames import exprs
 from jamprint.ml.clustering import ClusterModel, fit_clusters, training_set
-from jamprint.operators.features import fill_gaps
+from jamprint.ml.scaling import Scaling
+from jamprint.operators.features import feature_columns, fill_gaps
 from jamprint.operators.profiles import yearly_profiles
-from jamprint.schema import COORDINATES
+from jamprint.schema import COORDINATES, FEATURE_PREFIX
 from jamprint.settings import CLUSTER_COUNT, SEED
 from jamprint.sources.layers import read_layer, write_layer
 
@@ -18,18 +20,27 @@ MODEL_FILE = "_model.json"
 
 
 def run_clusters(
-    spark: SparkSession, gold_path: str, output_path: str, k: int = CLUSTER_COUNT, seed: int = SEED
+    spark: SparkSession,
+    gold_path: str,
+    output_path: str,
+    k: int = CLUSTER_COUNT,
+    seed: int = SEED,
+    prefix: str = FEATURE_PREFIX,
+    fill: float = 0.0,
 ) -> DataFrame:
     """Cluster the stored profiles, replace the previous result and return the stored table.
 
+    The features are the columns that start with ``prefix``, and ``fill`` stands in for a gap.
     The table holds each location's cluster and its filled, unscaled profile. The model is kept in
     the same folder, for :meth:`ClusterModel.load`.
     """
-    profiles = fill_gaps(read_layer(spark, gold_path))
-    model = fit_clusters(profiles, k, seed)
+    gold = read_layer(spark, gold_path)
+    features = feature_columns(gold, prefix)
+    profiles = fill_gaps(gold, fill, features)
+    model = replace(fit_clusters(profiles, k, seed, Scaling.fit(profiles, features)), fill=fill)
     for cluster, center in model.centers.items():
         log.info("cluster %d: standardised centroid %s", cluster, [f"{at:.3f}" for at in center])
-    rows = model.assign(profiles).select("id", *COORDINATES, "cluster_id", *model.scaling.features)
+    rows = model.assign(profiles).select("id", *COORDINATES, "cluster_id", *features)
     stored = write_layer(rows, output_path)
     model.save(spark, f"{output_path}/{MODEL_FILE}")
     return stored

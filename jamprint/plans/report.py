@@ -5,9 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamprint.frames import require_columns
-from jamprint.operators import reports
-from jamprint.schema import COORDINATES
+from jamprint.frames import require_columns, union_by_name
+from jamprint.operators import maps, reports
+from jamprint.plans.clusters import run_clusters
+from jamprint.schema import COORDINATES, FEATURE_PREFIX
+from jamprint.session import side_by_side
+from jamprint.settings import CLUSTER_COUNT
 from jamprint.sources.layers import read_parquet_tree, write_layer
 
 log = logging.getLogger(__name__)
@@ -18,22 +21,66 @@ class Report(NamedTuple):
 
     curves: DataFrame
     legend: DataFrame
+    series: DataFrame
     map_points: DataFrame
+    map_groups: DataFrame
     map_center: DataFrame
 
+    def items(self, clustered: DataFrame) -> DataFrame:
+        """The report and the ``clustered`` locations as one table for a viewer, by ``layer``."""
+        colors = self.legend.select("cluster_id", "color")
+        place = "Coordx AS x", "Coordy AS y"
+        layers = {
+            "location": clustered.join(colors, "cluster_id").selectExpr(
+                "cluster_id", "id AS item_id", *place, "color"
+            ),
+            "series": self.series.selectExpr("cluster_id", "hour_mx AS item_id", "traffic_mean y"),
+            "legend": self.legend.select("cluster_id", "locations", "label", "color"),
+            "group": self.map_groups.selectExpr("zoom", "first_id AS item_id", *place, "locations"),
+            "center": self.map_center.selectExpr("center_x x", "center_y y", "mappable locations"),
+        }
+        named = (rows.selectExpr(f"'{name}' AS layer", "*") for name, rows in layers.items())
+        return union_by_name(named, pad_missing=True).select(
+            "layer", "cluster_id", "zoom", "item_id", "x", "y", "locations", "label", "color"
+        )
 
-def run_report(spark: SparkSession, clusters_path: str, report_path: str) -> Report:
+
+def run_report(
+    spark: SparkSession, clusters_path: str, report_path: str, prefix: str = FEATURE_PREFIX
+) -> Report:
     """Summarise every Parquet file under ``clusters_path`` and store the report's tables.
 
     Markers take the colours of the legend, which follow each cluster's level of congestion.
     """
+
+    def store(**tables: DataFrame) -> list[DataFrame]:
+        return side_by_side(lambda name: write_layer(tables[name], f"{report_path}/{name}"), tables)
+
     clustered = read_parquet_tree(spark, clusters_path)
     require_columns(clustered, ["id", *COORDINATES, "cluster_id"], "cluster")
-    curves = write_layer(reports.cluster_curves(clustered), f"{report_path}/curves")
-    legend = write_layer(reports.legend(curves), f"{report_path}/legend")
-    markers = reports.map_points(clustered, reports.palette_of(legend))
-    points = write_layer(markers, f"{report_path}/map_points")
-    center = write_layer(reports.map_center(clustered), f"{report_path}/map_center")
+    curves, groups, center = store(
+        curves=reports.cluster_curves(clustered, prefix),
+        map_groups=maps.marker_groups(clustered),
+        map_center=reports.map_center(clustered),
+    )
+    legend, series = store(
+        legend=reports.legend(curves, prefix), series=reports.curve_series(curves, prefix=prefix)
+    )
+    (points,) = store(map_points=reports.map_points(clustered, reports.palette_of(legend)))
     sizes = center.select("clusters", "mappable", "locations").first()
     log.info("report: %d clusters; %d of %d locations have coordinates", *sizes)
-    return Report(curves, legend, points, center)
+    return Report(curves, legend, series, points, groups, center)
+
+
+def cluster_and_report(
+    spark: SparkSession,
+    gold_path: str,
+    output_path: str,
+    k: int = CLUSTER_COUNT,
+    prefix: str = FEATURE_PREFIX,
+    fill: float = 0.0,
+) -> DataFrame:
+    """Replace ``clusters`` and ``report`` under ``output_path``; returns :meth:`Report.items`."""
+    clusters_path = f"{output_path}/clusters"
+    clustered = run_clusters(spark, gold_path, clusters_path, k, prefix=prefix, fill=fill)
+    return run_report(spark, clusters_path, f"{output_path}/report", prefix).items(clustered)

@@ -35,5 +35,5 @@ def hour_column(hour: int) -> str:
 
 
 def column_hour(column: str) -> int:
-    """Local hour that a profile column stands for."""
-    return int(column.removeprefix(FEATURE_PREFIX))
+    """Local hour that a profile column stands for: the number that its name ends in."""
+    return int(column[len(column.rstrip("0123456789")) :])

@@ -1,6 +1,7 @@
-"""The Spark session of the command line. Library functions use the session they are given."""
+"""Starting the command line's Spark session, and running jobs on any session side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,9 @@ def build_session(
     """Start or join a session; sizing is left to ``spark-submit`` or to ``options``."""
     builder = SparkSession.builder.appName("jamprint").config(map={**_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(action: Callable, items: Iterable, at_once: int = 4) -> list:
+    """``action`` for each of ``items``, a few at once, for jobs too small to fill a cluster."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(action, items))

@@ -218,3 +218,26 @@ def test_curves_skip_what_is_no_number_and_one_can_be_asked_for(spark):
     assert bag(series) == {(0, 7, "traffic_07", 0.5, "Cluster 0"): 1}
     markers = reports.with_markers(table.selectExpr("1 AS id", "cluster_id"))
     assert dict(markers.select("cluster_id", "color").collect()) == {0: "#ff7f0e", 7: "#000000"}
+
+
+def with_rare_groups():
+    """20,000 alike profiles, and four far-off groups of ten."""
+    random = np.random.default_rng(5)
+    rare = np.repeat(20 * np.eye(9)[:4], 10, axis=0)
+    return random.normal(np.vstack([np.zeros((20_000, 9)), rare]), 0.05)
+
+
+def test_the_comparison_of_counts_describes_the_models_that_are_fitted(spark):
+    training = clustering.training_set(profiles_of(spark, with_rare_groups()))
+    compared = clustering.compare_cluster_counts(training, [5, 8]).toPandas()
+    for k, clusters in compared.groupby("k"):
+        fitted = clustering.fit_clusters(training, k).assign(training).toPandas()
+        assert clusters.squared_error.sum() == pytest.approx((fitted.distance**2).sum())
+        assert list(clusters.locations) == list(fitted.groupby("cluster_id").size())
+
+
+def test_starts_are_drawn_from_all_points_and_find_rare_groups(spark):
+    point = f"array({', '.join(FEATURES)}) AS point"
+    points = profiles_of(spark, with_rare_groups()).selectExpr("id", point, "0 AS model")
+    (start,) = lloyd.scattered_starts(points, 6).values()
+    assert (start.max(axis=0) > 10).sum() == 4
