@@ -57,25 +57,29 @@ class Boxes:
             box = np.where(self.lower[box] > 0, self.lower[box] + upper, box)
         return box
 
-    def near(self, points: np.ndarray, radius: np.ndarray) -> pa.ListArray:
-        """For each point, the uncut boxes that lie closer than its ``radius``."""
-        found = [[] for _ in points]
-        pending = [(0, np.arange(len(points)), np.zeros_like(points))]
-        while pending:
-            box, rows, gaps = pending.pop()
-            close = np.linalg.norm(gaps, axis=1) < radius[rows]
-            rows, gaps = rows[close], gaps[close]
-            if not self.lower[box] or not len(rows):
-                for row in rows:
-                    found[row].append(box)
-                continue
-            axis = self.axis[box]
-            for half, sign in enumerate((1, -1)):
-                wider = gaps.copy()
-                beyond = sign * (points[rows, axis] - self.cut[box])
-                wider[:, axis] = np.maximum(gaps[:, axis], beyond)
-                pending.append((int(self.lower[box]) + half, rows, wider))
-        return pa.array(found, pa.list_(pa.int32()))
+    def near(self, points: np.ndarray, radius: np.ndarray, most: int | None) -> pa.ListArray:
+        """For each point, the uncut boxes closer than its ``radius``: all, or the ``most`` nearest.
+
+        All points descend together, and each keeps only that many boxes at every level.
+        """
+        rows, gaps = np.arange(len(points)), np.zeros_like(points)
+        boxes = np.zeros_like(rows)
+        while (is_cut := self.lower[boxes] > 0).any():
+            split, axis = np.flatnonzero(is_cut), self.axis[boxes[is_cut]]
+            beyond = points[rows[split], axis] - self.cut[boxes[split]]
+            far_gaps, lower = gaps[split], self.lower[boxes[split]]
+            far_gaps[np.arange(len(split)), axis] = np.abs(beyond)
+            boxes[split] = lower + (beyond >= 0)
+            rows, boxes = np.append(rows, rows[split]), np.append(boxes, lower + (beyond < 0))
+            gaps = np.vstack([gaps, far_gaps])
+
+            distance = np.linalg.norm(gaps, axis=1)
+            order = np.lexsort((distance, rows))
+            rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+            kept = order[(distance < radius[rows])[order] & (rank < (most or len(order)))]
+            rows, boxes, gaps = rows[kept], boxes[kept], gaps[kept]
+        offsets = np.searchsorted(rows, np.arange(len(points) + 1))
+        return pa.ListArray.from_arrays(offsets, pa.array(boxes, pa.int32()))
 
 
 def curves_of(rows: pa.Table | pa.RecordBatch, column: str = "curve") -> np.ndarray:
@@ -103,7 +107,8 @@ def closest(
 
     # Hosts are ordered by a matrix product, taken around their middle to keep it precise. The
     # distance of each host that is picked is then measured directly.
-    middle = np.median(hosts, axis=0)
+    hosts = hosts.reshape(len(hosts), queries.shape[1] or hosts.shape[1])
+    middle = np.median(hosts, axis=0) if len(hosts) else 0
     towards, norms = -2 * (hosts - middle).T, np.square(hosts - middle).sum(axis=1)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         rows = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))

@@ -1,8 +1,9 @@
-"""The exact nearest profiles of every location, without comparing all pairs.
+"""The nearest profiles of every location, without comparing all pairs.
 
 The space of profiles is cut into boxes of about equal population, and Spark groups the profiles
 by box. A first pass finds each profile's neighbours in its own box. The farthest of those bounds
-the search: a second pass sends the profile only to the boxes that lie closer than that.
+the search: a second pass sends the profile only to the boxes that lie closer than that, and of
+those to a fixed number of the nearest, so the shuffle grows in proportion to the profiles.
 """
 
 import math
@@ -11,20 +12,25 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jamprint.frames import exprs, top_per_group, with_columns
+from jamprint.frames import exprs, top_per_group
 from jamprint.functions import numeric
 from jamprint.ml.boxes import Boxes, closest, curves_of
-from jamprint.operators.features import feature_columns, fill_gaps
+from jamprint.operators.features import feature_vectors
 from jamprint.operators.joins import lookup
 from jamprint.settings import SEED
 from jamprint.sources.workspace import materialize
 
 PROFILES_PER_BLOCK = 1024
+PROBES = 16
 
-# The boxes are drawn around a sample, which these two limit to about a million profiles.
+# The boxes are drawn around a sample, which these two limit to about a million profiles. Ids have
+# 32 bits, so even then a box holds about 2**16 profiles at most.
 _SAMPLES_PER_BOX = 16
 _MAX_BOXES = 2**16
 
+# A box's visitors are split into groups of so many times its usual population.
+_VISITORS_PER_HOST = 32
+
 _MATCHES = "id INT, similar_ids ARRAY<INT>, distances ARRAY<DOUBLE>"
 
 
@@ -33,28 +39,28 @@ def similar_profiles(
     count: int = 5,
     profiles_per_block: int = PROFILES_PER_BLOCK,
     max_boxes: int = _MAX_BOXES,
+    probes: int | None = PROBES,
 ) -> DataFrame:
     """For each location the ``count`` others at the least Euclidean distance; gaps count as 0.
 
-    ``profiles_per_block`` and ``max_boxes`` decide the cost only, not the result. Where the boxes
-    would outgrow a block, each is cut into slices and a search visits all slices of a box.
+    A search looks into at most ``probes`` boxes of ``profiles_per_block`` each. The defaults find
+    over nine in ten of the true neighbours; with None for ``probes``, all are found.
     """
-    curve = f"array({', '.join(feature_columns(profiles))}) AS curve"
-    points = materialize(fill_gaps(profiles).where("id IS NOT NULL").selectExpr("id", curve))
+    points = materialize(feature_vectors(profiles).where("id IS NOT NULL"))
 
     # Of any number of equal profiles, count + 1 are all the neighbours that anyone can need.
     needed = materialize(top_per_group(points, ["curve"], "id", count + 1))
     total = needed.count()
-    pairs = _search(needed.drop("rank_no"), total, count, profiles_per_block, max_boxes)
+    block = max(profiles_per_block, math.ceil(total / max_boxes))
+    pairs = _search(needed.drop("rank_no"), count, block, probes and max(probes, count + 1))
     if total < points.count():
         pairs = pairs.unionByName(_pairs_of_spare_copies(points, needed, count))
     ranked = top_per_group(pairs, ["id"], "distance, similar_id", count)
     return ranked.select("id", "rank_no", "similar_id", "distance")
 
 
-def _search(points: DataFrame, total: int, count: int, block: int, max_boxes: int) -> DataFrame:
-    slices = max(1, math.ceil(total / block / max_boxes))
-    share = _SAMPLES_PER_BOX / (block * slices)
+def _search(points: DataFrame, count: int, block: int, probes: int | None) -> DataFrame:
+    share = _SAMPLES_PER_BOX / block
     sample = points.where(f"{numeric.uniform(SEED, 'id')} < {numeric.double(share)}")
     boxes = Boxes.around(curves_of(sample.toArrow()), _SAMPLES_PER_BOX)
 
@@ -63,22 +69,26 @@ def _search(points: DataFrame, total: int, count: int, block: int, max_boxes: in
             yield batch.append_column("box", pa.array(boxes.locate(curves_of(batch)), pa.int32()))
 
     placed = points.mapInArrow(place, "id INT, curve ARRAY<DOUBLE>, box INT")
-    state = "curve ARRAY<DOUBLE>, box INT, slice INT, radius DOUBLE, visits ARRAY<INT>"
-    at_home = materialize(
-        with_columns(placed, slice=f"int(pmod(xxhash64(id), {slices}))")
-        .groupBy("box", "slice")
-        .applyInArrow(_search_home(boxes, count), f"{_MATCHES}, {state}")
+    state = "curve ARRAY<DOUBLE>, box INT, radius DOUBLE, visits ARRAY<INT>"
+    search_home = _search_home(boxes, count, probes)
+    at_home = materialize(placed.groupBy("box").applyInArrow(search_home, f"{_MATCHES}, {state}"))
+
+    visits = at_home.selectExpr("id", "curve", "radius", "explode(array_remove(visits, box)) box")
+    parts = f"ceil(count(*) / {_VISITORS_PER_HOST * block}) AS parts"
+    visited = materialize(visits.groupBy("box").agg(*exprs(parts)))
+    visitors = lookup(visits, visited, ["box"], "inner").selectExpr(
+        "box AS to_box",
+        "pmod(xxhash64(id), parts) AS to_part",
+        "id AS visitor",
+        "curve AS visitor_curve",
+        "radius",
     )
-    visitors = (
-        at_home.selectExpr("*", "explode(visits) AS to_box")
-        .selectExpr("*", f"explode(sequence(0, {slices - 1})) AS to_slice")
-        .where("to_box != box OR to_slice != slice")
-        .selectExpr("to_box", "to_slice", "id AS visitor", "curve AS visitor_curve", "radius")
+    hosts = lookup(at_home, visited, ["box"], "inner").selectExpr(
+        "box", "explode(sequence(0, parts - 1)) AS part", "id", "curve"
     )
-    hosts = at_home.selectExpr("box", "slice", "id", "curve")
     abroad = (
-        visitors.groupBy("to_box", "to_slice")
-        .cogroup(hosts.groupBy("box", "slice"))
+        visitors.groupBy("to_box", "to_part")
+        .cogroup(hosts.groupBy("box", "part"))
         .applyInArrow(_search_abroad(count), _MATCHES)
     )
     matches = at_home.select(abroad.columns).union(abroad)
@@ -86,12 +96,13 @@ def _search(points: DataFrame, total: int, count: int, block: int, max_boxes: in
     return matches.selectExpr("id", pair)
 
 
-def _search_home(boxes: Boxes, count: int) -> Callable[[pa.Table], pa.Table]:
+def _search_home(boxes: Boxes, count: int, probes: int | None) -> Callable[[pa.Table], pa.Table]:
     def search(block: pa.Table) -> pa.Table:
         curves = curves_of(block)
         found = closest(curves, curves, block["id"].to_numpy(), count, skip_own=True)
         columns = {name: block[name] for name in block.column_names}
-        return pa.table({**columns, **found._asdict(), "visits": boxes.near(curves, found.radius)})
+        visits = boxes.near(curves, found.radius, probes)
+        return pa.table({**columns, **found._asdict(), "visits": visits})
 
     return search
 

@@ -1,8 +1,10 @@
 """The search for similar profiles, against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from jamprint.ml import similarity
 from jamprint.ml.similarity import similar_profiles
 from jamprint.queries.grouping import similar_locations
 from tests.support import FEATURES, profiles_of
@@ -30,14 +32,27 @@ def assert_exact(found, matrix, count=5):
     ids=["scattered", "copies", "ties", "gaps"],
 )
 def test_neighbours_are_exact_across_boxes(spark, matrix):
-    assert_exact(similar_profiles(profiles_of(spark, matrix), profiles_per_block=32), matrix)
+    found = similar_profiles(profiles_of(spark, matrix), profiles_per_block=32, probes=None)
+    assert_exact(found, matrix)
 
 
-def test_neighbours_are_exact_when_boxes_are_sliced(spark):
-    found = similar_profiles(profiles_of(spark, SCATTERED), profiles_per_block=32, max_boxes=4)
+@pytest.mark.parametrize(("block", "max_boxes"), [(32, 4), (4, 16), (4, 1000)])
+def test_neighbours_are_exact_whatever_the_size_of_the_boxes(spark, monkeypatch, block, max_boxes):
+    monkeypatch.setattr(similarity, "_VISITORS_PER_HOST", 2)
+    found = similar_profiles(profiles_of(spark, SCATTERED), 5, block, max_boxes, probes=None)
     assert_exact(found, SCATTERED)
 
 
+@pytest.mark.parametrize("size", [40_000, 400_000])
+def test_a_fixed_number_of_probes_finds_nine_in_ten_at_any_size(spark, size):
+    matrix = np.random.default_rng(size).random((size, 9))
+    columns = {"id": np.arange(size, dtype=np.int32), **dict(zip(FEATURES, matrix.T))}
+    found = similar_profiles(spark.createDataFrame(pa.table(columns))).where("id < 200").toPandas()
+    fifth = [np.partition(np.linalg.norm(matrix - own, axis=1), 5)[5] for own in matrix[:200]]
+    assert len(found) == 1000
+    assert (found.distance <= np.take(fifth, found.id) + 1e-12).mean() >= 0.9
+
+
 @pytest.mark.parametrize("size", [1, 2, 6])
 def test_with_few_locations_all_others_are_neighbours(spark, size):
     assert_exact(similar_profiles(profiles_of(spark, SCATTERED[:size])), SCATTERED[:size])
