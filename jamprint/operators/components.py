@@ -45,7 +45,8 @@ def connected_components(
     """Each linked ``node`` with its ``component``, the smallest node that it is connected to.
 
     Args:
-        links: Pairs ``a`` and ``b`` of :func:`grid_node` numbers.
+        links: Pairs ``a`` and ``b`` of non-negative numbers whose leading bits tell a region, such
+            as those of :func:`grid_node`.
         graph: Column that tells separate graphs on the same grid apart.
         links_per_task: Once no more links than this cross a border, one step finishes them.
     """

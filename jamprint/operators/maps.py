@@ -64,22 +64,30 @@ def neighbor_contrast(
     """Each location's mean weight beside the average of all others within ``radius_m``."""
     own_means = readings.groupBy("id").agg(*exprs("avg(weight) AS traffic_mean"))
     points = materialize(own_means.join(locations.where(geo.is_on_map()), "id"))
-    shares = points.selectExpr(*COORDINATES, "1L AS members", "traffic_mean AS total")
+    # A location's own mean is taken out of the total around it. Means of very different sizes are
+    # totalled apart, so that a huge one cannot have swallowed its neighbours' by then.
+    band = "int(least(log2(greatest(abs(traffic_mean), 1)), 1024) / 16)"
+    bands = [row[0] for row in points.selectExpr(band).distinct().collect()] or [0]
+    own = {f"total_{at}": f"if({band} = {at}, traffic_mean, 0)" for at in sorted(bands)}
+    totals = dict.fromkeys(["members", *own], "sum")
     around = (
-        within_reach(shares, radius_m, {"members": "sum", "total": "sum"})
+        within_reach(with_columns(points, members="1L", **own), radius_m, totals)
         .groupBy(*COORDINATES)
-        .agg(*exprs("sum(members) - 1 AS neighbors", "sum(total) AS total"))
+        .agg(*exprs("sum(members) - 1 AS neighbors", *(f"sum({name}) AS {name}" for name in own)))
     )
+    others = " + ".join(f"({name} - {share})" for name, share in own.items())
     return lookup(points, around, COORDINATES).selectExpr(
-        "id",
-        "traffic_mean",
-        "neighbors",
-        "try_divide(total - traffic_mean, neighbors) AS neighbor_mean",
+        "id", "traffic_mean", "neighbors", f"try_divide({others}, neighbors) AS neighbor_mean"
     )
 
 
 def pattern_zones(clustered: DataFrame, link_m: float = 250) -> DataFrame:
-    """Join locations of one cluster into zones, through chains of steps of at most ``link_m``.
+    """Join locations of one cluster into zones, through chains of steps of at most ``link_m``."""
+    return contiguous_zones(clustered.where(geo.is_on_map()), "cluster_id", link_m)
+
+
+def contiguous_zones(places: DataFrame, kind: str, link_m: float) -> DataFrame:
+    """The zone of each of ``places``: all of its ``kind`` that steps of ``link_m`` lead to.
 
     Space is cut into cubes so small that everything in one cube is linked. Only links between
     cubes are then needed, and a cube has a bounded number of those however crowded it is.
@@ -90,17 +98,14 @@ def pattern_zones(clustered: DataFrame, link_m: float = 250) -> DataFrame:
         for at, axis in enumerate(geo.cartesian_m())
     }
     node = grid_node(list(cube), cells_per_axis=2 * geo.EARTH_RADIUS_M / side + 1)
-    points = materialize(
-        with_columns(clustered.where(geo.is_on_map()), **cube).selectExpr(
-            "id", "cluster_id", *COORDINATES, f"{node} AS node"
-        )
-    )
-    reached = within_reach(points, link_m, {"node": "min"}, same=["cluster_id"])
-    links = with_columns(reached, **cube).selectExpr("cluster_id", f"{node} AS a", "node AS b")
+    placed = with_columns(places, **cube).selectExpr("id", kind, *COORDINATES, f"{node} AS node")
+    points = materialize(placed)
+    reached = within_reach(points, link_m, {"node": "min"}, same=[kind])
+    links = with_columns(reached, **cube).selectExpr(kind, f"{node} AS a", "node AS b")
     # Every point reaches itself, so each cube is in the graph even if it has no neighbour.
-    components = connected_components(links.distinct(), "cluster_id")
+    components = connected_components(links.distinct(), kind)
 
-    zone = ["cluster_id", "component"]
-    members = materialize(lookup(points, components, ["cluster_id", "node"]).select("id", *zone))
+    zone = [kind, "component"]
+    members = materialize(lookup(points, components, [kind, "node"]).select("id", *zone))
     zones = members.groupBy(*zone).agg(*exprs("min(id) AS zone_id", "count(*) AS zone_size"))
-    return lookup(members, zones, zone).select("id", "cluster_id", "zone_id", "zone_size")
+    return lookup(members, zones, zone).select("id", kind, "zone_id", "zone_size")

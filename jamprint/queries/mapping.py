@@ -1,8 +1,8 @@
-"""Tables for maps and charts. Clusters here are those around the hand-drawn curves."""
+"""Tables for maps and charts. Unless fitted, clusters are those around the hand-drawn curves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamprint.operators import maps, reports
+from jamprint.operators import incidents, maps, reports
 from jamprint.plans import report
 from jamprint.queries.feed import Feed
 
@@ -14,6 +14,12 @@ def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.run_report(spark, clusters_path, feed.scratch("report")).curves
 
 
+def gold_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of the stored report on the clusters that K-Means finds in a stored gold table."""
+    feed = Feed(spark, data_dir)
+    return report.cluster_and_report(spark, feed.store(feed.gold(), "gold"), feed.scratch("report"))
+
+
 def cluster_series(spark: SparkSession, data_dir: str, cluster_id: int | None = None) -> DataFrame:
     """The mean curves in long form for line charts: all of them, or that of ``cluster_id``."""
     curves = reports.cluster_curves(Feed(spark, data_dir).clustered(with_coordinates=False))
@@ -61,3 +67,9 @@ def neighbor_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's congestion beside that of the locations within 500 metres."""
     feed = Feed(spark, data_dir)
     return maps.neighbor_contrast(feed.readings(), feed.locations())
+
+
+def traffic_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual jams that span neighbouring locations, with their start, end, extent and severity."""
+    feed = Feed(spark, data_dir)
+    return incidents.find_incidents(feed.readings(), feed.locations())

@@ -1,6 +1,7 @@
 """Neighbourhoods and zones against a comparison of all pairs, and other map tables."""
 
 import json
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -9,13 +10,16 @@ from jamprint.frames import small_table
 from jamprint.functions.geo import EARTH_RADIUS_M, is_on_map
 from jamprint.operators.components import connected_components, grid_node
 from jamprint.operators.districts import misplaced
-from jamprint.operators.maps import pattern_zones
+from jamprint.operators.incidents import find_incidents
+from jamprint.operators.maps import neighbor_contrast, pattern_zones
 from jamprint.operators.proximity import within_reach
+from jamprint.operators.readings import usable_readings
 from jamprint.operators.reports import geojson_features
 from jamprint.queries import mapping
 from tests.support import bag, line, lines_of, utc
 
 RANDOM = np.random.default_rng(4)
+PLACES = "id INT, Coordx DOUBLE, Coordy DOUBLE"
 
 
 def scatter(count, lon, lat, width):
@@ -97,3 +101,27 @@ def test_misplaced_points_get_their_likely_cause(spark):
     lines = lines_of(spark, [line(at, 0.5, utc("2025-01-01")) for at in range(23)])
     found = dict(misplaced(lines, locations).select("id", "cause").collect())
     assert found == {0: "zero", 1: "swapped", 2: "far"}
+
+
+def test_a_huge_weight_does_not_swallow_its_neighbours(spark):
+    weights = {1: 1e18, 2: 0.5, 3: 0.25}
+    rows = lines_of(spark, [line(*reading, utc("2025-01-01 13:00")) for reading in weights.items()])
+    places = small_table(spark, [(1, 10.0, 10.0), (2, 10.0, 10.0), (3, 10.001, 10.0)], PLACES)
+    contrast = neighbor_contrast(usable_readings(rows), places).select("id", "neighbor_mean")
+    assert dict(contrast.collect()) == {1: 0.375, 2: 5e17, 3: 5e17}
+
+
+def test_an_incident_follows_a_jam_along_a_road_and_through_the_hours(spark):
+    start = utc("2025-01-01 00:10")
+    # Made up: locations 222 m apart. One jam moves on every hour, and one is two hours behind it.
+    jams = [*((40 - step, step) for step in range(30)), (40, 3), (41, 3), (45, 0), (45, 1), (47, 1)]
+    rows = [
+        line(location, weight, start + timedelta(hours=hour, weeks=week))
+        for location, hour in jams
+        for week, weight in enumerate([1.0, 0.0])
+    ]
+    places = small_table(spark, [(at, 0.002 * at, 0.0) for at in range(50)], PLACES)
+    assert sorted(find_incidents(usable_readings(lines_of(spark, rows)), places).collect()) == [
+        (utc("2025-01-01 00:00"), 40, utc("2025-01-02 05:00"), 30, 30, 0.5),
+        (utc("2025-01-01 03:00"), 40, utc("2025-01-01 03:00"), 2, 2, 0.5),
+    ]
