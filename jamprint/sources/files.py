@@ -45,12 +45,13 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
-def footprint(spark: SparkSession, path: str) -> list[int]:
-    """Number of files and of bytes at or below ``path``."""
-    system, location = _resolve(spark, path)
-    with storage_errors(f"read {path}"):
-        summary = system.getContentSummary(location)
-    return [summary.getFileCount(), summary.getLength()]
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    system, location = _resolve(spark, target)
+    with storage_errors(f"write {target}"):
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+            raise StorageError(f"cannot write {target}: it exists already")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -66,16 +67,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all. It must not exist yet."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    system, location = _resolve(spark, draft)
     with storage_errors(f"write {path}"):
-        stream = system.create(draft, False)
+        stream = system.create(location, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
-            raise StorageError(f"cannot write {path}: it exists already")
+    move(spark, draft, path)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -89,6 +89,11 @@ def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
         return reader.parquet(root)
 
 
+def partition_folder(column: str, value: int | None) -> str:
+    """The name of the folder in which Spark stores the rows with this ``value``."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 def report_files(findings: DataFrame, problem: str, path: str) -> int:
     """Store the whole list of files that have a ``problem``, warn about it and return its size."""
     stored = write_layer(findings, path)

@@ -1,23 +1,23 @@
 """A Parquet table that can be merged into without ever being half-written."""
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jamprint.errors import StorageError
-from jamprint.frames import estimated_bytes, without_keys
+from jamprint.frames import top_per_group, with_columns
+from jamprint.operators.joins import lookup
 from jamprint.sources import files
-from jamprint.sources.layers import write_layer
+from jamprint.sources.layers import partition_folder, write_layer
 from jamprint.sources.workspace import cached
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Beyond this size, so many tasks would each write to every partition that a shuffle pays.
-_SCATTERED_BYTES = 8 * 2**30
+# So many folders of a partition that took equally many appends are folded into one.
+_FOLD = 4
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,8 @@ class _Commit:
     partition_by: Sequence[str] = ()
     schema: dict = field(default_factory=dict)
     versions: dict[str, list[str]] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
+    keys: Sequence[str] = ()
 
 
 class VersionedTable:
@@ -43,8 +45,8 @@ class VersionedTable:
     Args:
         spark: Session to read with.
         path: The table's folder.
-        partition_by: Integer calendar columns, such as year and month. A merge reads and rewrites
-            only the partitions that its rows fall in. A reader may leave this out.
+        partition_by: Integer calendar columns, such as year, month and day. A merge reads and
+            rewrites only the partitions that its rows fall in. A reader may leave this out.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -54,57 +56,74 @@ class VersionedTable:
 
     def commits(self) -> int:
         """How many changes have been committed; 0 for a table that does not exist yet."""
-        return self._head().number
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
 
     def read(self) -> DataFrame:
         """The table as of its latest commit."""
         head = self._head()
-        return self._read(head, list(head.versions))
+        return self._read(head, head.versions)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with one of ``rows``."""
-        if not self.partition_by:
-            return self.read()
-        touched = rows.select(*self.partition_by).distinct().collect()
-        return self._read(self._head(), [self._partition_name(values) for values in touched])
+        head = self._head()
+        return self._read(head, {one: head.versions.get(one, []) for one in self._touched(rows)})
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        if self._is_due(batch):
-            self._commit(rows, batch, keep_stored=True)
+    def append(self, rows: DataFrame, batch: int | None = None, keys: Sequence[str] = ()) -> None:
+        """Add ``rows``. With ``keys``, they hide the stored rows that have the same, null or not.
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the content of the partitions that they fall in."""
-        if self._is_due(batch):
-            self._commit(rows, batch, keep_stored=False)
+        Now and then a partition's newest folders are folded into the one being written, like the
+        carry of a counter. So folders and rewrites per row grow with the logarithm of the appends.
+        """
+        head = self._head()
+        if not self._is_due(head, batch):
+            return
+        head, kept, folded = replace(head, keys=keys), dict(head.versions), {}
+        due = {partition for partition, count in head.appends.items() if _carried(count + 1)}
+        with cached(rows) if due and self.partition_by else nullcontext():
+            for partition in due and due.intersection(self._touched(rows)):
+                versions, cut = kept[partition], -_carried(head.appends[partition] + 1)
+                kept[partition], folded[partition] = versions[:cut], versions[cut:]
+            written = self._read(head, folded, rows) if folded else rows
+            self._commit(head, self._gathered(written), batch, kept)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in place of the stored rows with the same ``keys``; no other is written."""
+        self.append(rows, keys=keys)
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
         batch: int | None = None,
     ) -> None:
         """Fold ``rows`` into the table.
 
-        ``combine`` reduces rows to one per key and keeps their columns. It is applied to the new
-        rows, and then to the outcome together with the stored rows, so it must be associative.
+        ``combine`` reduces rows to one per value of ``keys`` and keeps their columns. It is applied
+        to the new rows, and then to the outcome together with the stored rows of the same keys, so
+        it must be associative. The other rows of their partitions are copied without a shuffle.
         """
-        if not self._is_due(batch):
+        head = self._head()
+        if not self._is_due(head, batch):
             return
         new = combine(rows)
-        if not self.commits():
-            self.replace(new, batch)
-            return
-        with cached(new) if self.partition_by else nullcontext():
-            self.replace(combine(self.read_partitions_of(new).unionByName(new)), batch)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with the same ``keys``; null matches null."""
-        if not self.commits():
-            self.replace(rows)
+        if not head.number:
+            self._commit(head, self._gathered(new), batch, {})
             return
-        with cached(rows) as new:
-            self.replace(without_keys(self.read_partitions_of(new), new, keys).unionByName(new))
+        with cached(new):
+            key = f"struct({', '.join(keys)})"
+            stored = with_columns(self.read_partitions_of(new), _key=key)
+            marked = lookup(stored, new.selectExpr(f"{key} AS _key", "true AS _is_met"), ["_key"])
+            met, others = (marked.where(f"_is_met IS {it}") for it in ("TRUE", "NULL"))
+            merged = self._gathered(combine(met.select(new.columns).union(new)))
+            self._commit(head, merged.union(others.select(new.columns)), batch, {})
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table does not use, for its owner to expire while no job writes."""
@@ -116,50 +135,61 @@ class VersionedTable:
             if version not in live.get(partition, [])
         ]
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
+
     def _head(self) -> _Commit:
-        folder = f"{self.path}/_commits"
-        names = files.children(self.spark, folder, "*.json")
-        if not names:
-            return _Commit()
-        return _Commit(**files.read_json(self.spark, f"{folder}/{names[-1]}"))
-
-    def _is_due(self, batch: int | None) -> bool:
-        if batch is None:
-            return True
-        expected = self._head().next_batch
-        if batch > expected:
-            raise StorageError(f"{self.path} needs batch {expected} before batch {batch}")
-        return batch == expected
-
-    def _read(self, head: _Commit, partitions: Sequence[str]) -> DataFrame:
-        if not head.number:
-            raise StorageError(f"cannot read {self.path}: nothing has been committed to it")
-        schema = StructType.fromJson(head.schema)
-        folders = [
-            f"{self.path}/{version}{partition}"
-            for partition in partitions
-            for version in head.versions.get(partition, [])
-        ]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        with files.storage_errors(f"read {self.path}"):
-            return reader.parquet(*folders).selectExpr(*schema.names)
+        number = self.commits()
+        return _Commit(**(files.read_json(self.spark, self._commit_file(number)) if number else {}))
 
-    def _commit(self, rows: DataFrame, batch: int | None, keep_stored: bool) -> None:
-        head = self._head()
+    def _is_due(self, head: _Commit, batch: int | None) -> bool:
         if head.number and tuple(head.partition_by) != self.partition_by:
             raise StorageError(f"{self.path} is partitioned by {head.partition_by}")
+        if batch is not None and batch > head.next_batch:
+            raise StorageError(f"{self.path} needs batch {head.next_batch} before batch {batch}")
+        return batch in (None, head.next_batch)
+
+    def _read(
+        self, head: _Commit, versions: Mapping[str, list[str]], newer: DataFrame | None = None
+    ) -> DataFrame:
+        if not head.number:
+            raise StorageError(f"cannot read {self.path}: nothing has been committed to it")
+        schema = StructType.fromJson(head.schema).add("version", "string")
+        folders = [f"{self.path}/{name}{one}" for one, names in versions.items() for name in names]
+        with files.storage_errors(f"read {self.path}"):
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if newer is not None:
+            rows = rows.unionByName(newer, allowMissingColumns=True)
+        if head.keys and (newer is not None or len(folders) > len(versions)):
+            rows = top_per_group(rows, head.keys, "version DESC NULLS FIRST", 1)
+        return rows.selectExpr(*schema.names[:-1])
+
+    def _commit(
+        self, head: _Commit, rows: DataFrame, batch: int | None, kept: Mapping[str, list[str]]
+    ) -> None:
+        """Make each partition of ``rows`` consist of them and of its ``kept`` versions."""
         number = head.number + 1
-        version = f"version=v{number}-{uuid4().hex[:8]}"
-        folder = f"{self.path}/{version}"
-        scattered = bool(self.partition_by) and estimated_bytes(rows) > _SCATTERED_BYTES
-        write_layer(rows, folder, self.partition_by, mode="create", compact=scattered)
-        versions = dict(head.versions)
+        version = f"version=v{number:012d}-{uuid4().hex[:8]}"
+        write_layer(rows, f"{self.path}/{version}", self.partition_by, mode="create")
+        versions, appends = dict(head.versions), dict(head.appends)
         for partition in self._partitions_in(version):
-            earlier = versions.get(partition, []) if keep_stored else []
-            versions[partition] = [*earlier, version]
-        next_batch = head.next_batch if batch is None else batch + 1
-        commit = _Commit(number, next_batch, self.partition_by, rows.schema.jsonValue(), versions)
-        files.publish_json(self.spark, f"{self.path}/_commits/{number:012d}.json", asdict(commit))
+            versions[partition] = [*kept.get(partition, []), version]
+            appends[partition] = appends.get(partition, 0) + 1 if partition in kept else 1
+        upcoming, schema = head.next_batch if batch is None else batch + 1, rows.schema.jsonValue()
+        commit = _Commit(number, upcoming, self.partition_by, schema, versions, appends, head.keys)
+        files.publish_json(self.spark, self._commit_file(number), asdict(commit))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Without this, every task would write a small file to every partition."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _touched(self, rows: DataFrame) -> list[str]:
+        if not self.partition_by:
+            return [""]
+        return [
+            "".join(f"/{partition_folder(*part)}" for part in values.asDict().items())
+            for values in rows.select(*self.partition_by).distinct().collect()
+        ]
 
     def _partitions_in(self, version: str) -> list[str]:
         partitions = [""]
@@ -171,8 +201,7 @@ class VersionedTable:
             ]
         return partitions
 
-    def _partition_name(self, values: Sequence[int | None]) -> str:
-        return "".join(
-            f"/{column}={_NULL_PARTITION if value is None else value}"
-            for column, value in zip(self.partition_by, values, strict=True)
-        )
+
+def _carried(appends: int) -> int:
+    """How many earlier folders are folded into the one that makes a partition's ``appends``."""
+    return 0 if appends % _FOLD else _FOLD - 1 + _carried(appends // _FOLD)

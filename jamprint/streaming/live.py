@@ -10,6 +10,7 @@ from jamprint.frames import exprs
 from jamprint.ml.patterns import Patterns
 from jamprint.operators import audit, profiles, readings, series
 from jamprint.settings import DEFAULT_PROFILE, ProfileSpec
+from jamprint.sources.workspace import materialize
 from jamprint.streaming import sinks
 
 
@@ -34,10 +35,11 @@ def keep_latest_status(
     lines: DataFrame, locations: DataFrame, table_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each location's most recently captured reading; a late file never replaces it."""
+    points = materialize(locations)
 
     def finish(status: DataFrame) -> DataFrame:
         latest = ("latest.datatime_ts", "latest.weight", "latest.arrived_at")
-        return status.selectExpr("id", *latest, "readings").join(locations, "id", "left")
+        return status.selectExpr("id", *latest, "readings").join(points, "id", "left")
 
     totals = exprs("max(struct(datatime_ts, arrived_at, weight)) AS latest", "count(*) AS readings")
     status = readings.usable_readings(lines).groupBy("id").agg(*totals)

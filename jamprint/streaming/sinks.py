@@ -33,6 +33,7 @@ def upsert_changes(
     """Mirror a streaming aggregation in a :class:`VersionedTable`, ``finish`` applied to its rows.
 
     Each batch carries the new totals of the keys that changed, so storing it twice does no harm.
+    Only those rows are written.
     """
 
     def store(changed: DataFrame, _: int) -> None:
