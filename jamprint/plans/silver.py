@@ -37,7 +37,7 @@ def run_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> DataF
 
 def store_silver(bronze: DataFrame, silver_path: str) -> DataFrame:
     """Make the silver form of ``bronze`` the whole stored layer, and return it."""
-    return write_layer(silver_rows(bronze), silver_path, ["year_partition"])
+    return write_layer(_traced_rows(bronze), silver_path, ["year_partition"])
 
 
 def reload_year(bronze: DataFrame, silver_path: str, year: int) -> DataFrame:
@@ -46,7 +46,7 @@ def reload_year(bronze: DataFrame, silver_path: str, year: int) -> DataFrame:
     Other years' files are not touched, and the old rows stay until the new ones are written. A
     year for which ``bronze`` has no rows is left as it is.
     """
-    rows = silver_rows(bronze.where(f"year_partition = {year}"))
+    rows = _traced_rows(bronze.where(f"year_partition = {year}"))
     return write_layer(rows, silver_path, ["year_partition"], mode="replace_partitions")
 
 
@@ -60,3 +60,8 @@ def summarize_years(
 ) -> DataFrame:
     """What each year of a registered layer holds. Asking for one ``year`` reads only its files."""
     return spark.sql(_YEAR_SUMMARY, {"layer": name, "year": year})
+
+
+def _traced_rows(bronze: DataFrame) -> DataFrame:
+    """Silver rows that know their file if the bronze rows do, so that it can be withdrawn."""
+    return silver_rows(bronze, [name for name in bronze.columns if name == "file_path"])

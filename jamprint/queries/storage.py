@@ -1,13 +1,14 @@
 """Building the stored layers, at once or by replaying the feed in the order of its arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jamprint.frames import exprs, with_costly_columns
 from jamprint.operators import profiles, quality, readings
 from jamprint.operators.joins import lookup
-from jamprint.plans import gold, incremental, silver
+from jamprint.plans import gold, incremental, maintenance, silver
 from jamprint.queries.feed import LATER_YEAR, Feed
-from jamprint.schema import BRONZE_SCHEMA
+from jamprint.schema import BRONZE_SCHEMA, COORDINATES, SILVER_SCHEMA
 from jamprint.settings import PROFILE_HOURS, ProfileSpec
 from jamprint.sources.layers import read_layer
 from jamprint.sources.workspace import materialize
@@ -115,3 +116,33 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = feed.scratch("locations")
     incremental.start_location_table(feed.locations(), path)
     return incremental.merge_catalog_files(feed.table("catalog_files"), path)
+
+
+def file_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table after the files that are no longer listed were taken out of the layers."""
+    feed = Feed(spark, data_dir)
+    return maintenance.retract_files(feed.listing(), *_silver_and_gold(feed))
+
+
+def coordinate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver and gold hold per year and location after taking the corrected coordinates."""
+    silver_path, gold_path = _silver_and_gold(Feed(spark, data_dir))
+    corrected = catalog_upsert(spark, data_dir)
+    changes = maintenance.backfill_coordinates(corrected, silver_path, gold_path)
+    place = ["year_partition", "id", *COORDINATES]
+    stored = read_layer(spark, silver_path, SILVER_SCHEMA).groupBy(*place).count()
+    profiled = read_layer(spark, gold_path).select("id", *COORDINATES)
+    same_rows = F.expr("year_partition <=> year AND id <=> changed_id")
+    return (
+        stored.join(changes.toDF("year", "changed_id", "changed_rows"), same_rows)
+        .join(profiled.toDF("gold_id", "gold_x", "gold_y"), F.expr("id = gold_id"), "left")
+        .selectExpr(*place, "count AS stored_rows", "changed_rows", "gold_x", "gold_y")
+    )
+
+
+def _silver_and_gold(feed: Feed) -> tuple[str, str]:
+    silver_path, gold_path = feed.scratch("silver"), feed.scratch("gold")
+    traced = readings.bronze_rows(feed.lines(), feed.locations(), ["file_path"])
+    silver.store_silver(traced, silver_path)
+    gold.run_gold(feed.spark, silver_path, gold_path)
+    return silver_path, gold_path
