@@ -129,12 +129,14 @@ def hour_coverage(
 ) -> DataFrame:
     """For each of the 24 local hours: its readings, and whether profiles keep, drop or lack it."""
     totals = {
-        "readings": "count(*)",
+        "readings": "sum(count)",
         "locations": "count(DISTINCT id)",
         "local_days": "count(DISTINCT local_date)",
     }
     seen = (
         with_local_time(dated, zone)
+        .groupBy("id", "local_date", "hour_mx")
+        .count()
         .groupBy("hour_mx")
         .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
     )

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamprint.frames import estimated_bytes
 from jamprint.ml.patterns import Patterns
 from jamprint.operators import catalogs, profiles, readings
 from jamprint.sources.layers import write_layer
@@ -14,8 +13,6 @@ from jamprint.sources.workspace import scratch_folder
 # The years that have a catalogue; the earlier one's points take priority.
 EARLIER_YEAR, LATER_YEAR = 2024, 2025
 
-_BYTES_PER_STATE_STORE = 128 * 2**20
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -32,19 +29,17 @@ class Feed:
         """A table as a stream."""
         return stream_table(self.spark, self.folder, name)
 
-    def stateful_stream(self, name: str) -> DataFrame:
-        """A table as a stream that will be aggregated.
+    def stateful_stream(self, name: str, state_partitions: int | None = None) -> DataFrame:
+        """A table as a stream whose state is kept in ``state_partitions``, by default one per core.
 
-        Spark keeps a state store per shuffle partition and never merges small ones. If the session
-        has far more than its cores and the table's size call for, the stream gets its own session.
+        Spark takes that number from the session's shuffle partitions and never merges small ones.
+        So the stream gets a copy of the session, which has all its other settings.
         """
-        setting = "spark.sql.shuffle.partitions"
-        by_size = estimated_bytes(self.table(name)) // _BYTES_PER_STATE_STORE
-        useful = max(self.spark.sparkContext.defaultParallelism, by_size)
-        if int(self.spark.conf.get(setting)) <= 2 * useful:
-            return self.stream(name)
         session = self.spark.newSession()
-        session.conf.set(setting, useful)
+        for setting, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(setting, value)
+        stores = state_partitions or self.spark.sparkContext.defaultParallelism
+        session.conf.set("spark.sql.shuffle.partitions", stores)
         return stream_table(session, self.folder, name)
 
     def lines(self) -> DataFrame:

@@ -1,7 +1 @@
-SELECT id,
-       ((hour_mx - 7) // 2)::INT AS dimension,
-       coalesce(
-           (filled - avg(filled) OVER hours) / nullif(stddev_samp(filled) OVER hours, 0), 0
-       ) AS value
-FROM cells
-WINDOW hours AS (PARTITION BY feature)
+SELECT id, ((hour_mx - 7) // 2)::INT AS dimension, filled AS value FROM cells

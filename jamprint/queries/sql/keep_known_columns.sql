@@ -1 +1 @@
-SELECT id, coordx AS Coordx, coordy AS Coordy FROM locations_2024
+SELECT id, x AS Coordx, y AS Coordy FROM catalog_text

@@ -6,17 +6,8 @@ from jamprint import frames
 from jamprint.frames import exprs, with_columns
 from jamprint.functions import numeric, text
 from jamprint.ml import clustering
-from jamprint.ml.scaling import Scaling
-from jamprint.operators import (
-    audit,
-    catalogs,
-    documents,
-    features,
-    profiles,
-    quality,
-    readings,
-    reports,
-)
+from jamprint.operators import audit, catalogs, features, profiles, quality, readings, reports
+from jamprint.plans.inbox import load_snapshot_files
 from jamprint.queries.feed import Feed
 from jamprint.schema import BRONZE_COLUMNS, COORDINATES, SNAPSHOT_COLUMNS
 from jamprint.settings import DEFAULT_PROFILE
@@ -77,8 +68,9 @@ def rows_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier catalogue without its street names."""
-    return catalogs.known_columns(Feed(spark, data_dir).catalogs()[0])
+    """The ids and coordinates of both catalogues, without their street names and remarks."""
+    known = map(catalogs.known_columns, Feed(spark, data_dir).catalogs())
+    return frames.union_by_name(known, pad_missing=True)
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +105,11 @@ def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines of the feeds and of the inbox files that have exactly their header."""
+    """The clean lines of the feeds and of the inbox files with their columns in any order."""
     feed = Feed(spark, data_dir)
-    inbox = readings.with_location_id(documents.load_snapshots(feed.table("inbox_files")).rows)
-    return frames.union_by_name([readings.clean_lines(feed.lines()), inbox])
+    sent = load_snapshot_files(feed.table("inbox_files"), feed.scratch("refused"), any_order=True)
+    own = readings.clean_lines(feed.lines())
+    return frames.union_by_name([own, readings.with_location_id(sent)])
 
 
 def attach_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,15 +233,15 @@ def fill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vectors that K-Means is fitted on, one row per location and dimension."""
-    training = clustering.training_set(Feed(spark, data_dir).profiles())
-    points = clustering.scaled_points(training, Scaling.fit(training))
-    return points.selectExpr("id", "posexplode(point) AS (dimension, value)")
+    """The filled, unscaled hours packed into vectors, one row per location and dimension."""
+    vectors = features.feature_vectors(Feed(spark, data_dir).profiles())
+    return vectors.selectExpr("id", "posexplode(curve) AS (dimension, value)")
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's fitted cluster and its standardised distance from the centroid."""
-    return _fitted(Feed(spark, data_dir)).select("id", "cluster_id", "distance")
+    training = clustering.training_set(Feed(spark, data_dir).profiles())
+    return clustering.fit_clusters(training).assign(training).select("id", "cluster_id", "distance")
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,11 +250,6 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans_assign(spark, data_dir).groupBy("cluster_id").agg(*totals)
 
 
-def full_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted clusters' mean curves straight from the lines, without storing any layer."""
-    return reports.cluster_curves(_fitted(Feed(spark, data_dir)))
-
-
 # Report
 
 
@@ -315,10 +303,5 @@ def _spellings(feed: Feed, column: str) -> DataFrame:
     return feed.lines().groupBy(*exprs(f"{column} AS spelling")).agg(*exprs("count(*) AS lines"))
 
 
-def _fitted(feed: Feed) -> DataFrame:
-    training = clustering.training_set(feed.profiles())
-    return clustering.fit_clusters(training).assign(training)
-
-
 def _markers(feed: Feed) -> DataFrame:
     return reports.with_markers(feed.clustered(with_coordinates=False))

@@ -25,7 +25,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     path = feed.scratch("first-seen")
     history.deduplicate(feed.stream("snapshot_rows"), path).awaitTermination()
-    return VersionedTable(spark, path).read().drop(*readings.BY_MONTH)
+    return VersionedTable(spark, path).read().drop(*readings.BY_DAY)
 
 
 def stream_two_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_two_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     path, late_path = feed.scratch("windows"), feed.scratch("too-late")
     history.two_hour_windows(feed.stream("snapshot_rows"), path, late_path).awaitTermination()
-    return VersionedTable(spark, path).read().drop("weight_sum", *readings.BY_MONTH)
+    return VersionedTable(spark, path).read().drop("weight_sum", *readings.BY_DAY)
 
 
 def stream_gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:

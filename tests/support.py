@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import tempfile
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -33,6 +34,7 @@ def start_session():
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="jamprint-tests-"),
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[4]", options)
@@ -41,6 +43,8 @@ def start_session():
 
 
 def data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

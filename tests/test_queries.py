@@ -1,11 +1,14 @@
 """Every query against its statement in DuckDB's SQL, and on a feed without rows."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from jamprint.cli import QUERIES
+from jamprint.frames import union_by_name
 from jamprint.queries import equivalent_sql, has_sql, steps
 from jamprint.queries.feed import Feed
-from tests.support import assert_same_table, run_sql
+from jamprint.streaming.live import watch_feeds
+from tests.support import assert_same_table, bag, run_sql
 
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 WHOLE_JOBS = [name for name, query in QUERIES.items() if query.__module__ != steps.__name__]
@@ -57,6 +60,32 @@ def test_a_small_stream_keeps_few_state_stores_and_leaves_the_session_alone(odd_
     assert wide.spark.conf.get(setting) == "200"
 
 
+@pytest.mark.parametrize("partitions", ["2", "200"])
+def test_a_stream_runs_with_the_state_store_that_the_caller_chose(odd_feed, tmp_path, partitions):
+    feed = Feed(odd_feed.spark.newSession(), odd_feed.folder)
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    feed.spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    feed.spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    query = watch_feeds(feed.stateful_stream("snapshot_files", state_partitions=3), str(tmp_path))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+
+def test_sorted_rows_come_in_order_with_nulls_first(spark, odd_feed):
+    rows = steps.sort_rows(spark, odd_feed.folder).collect()
+    keys = [(row.id is not None, row.id, row.hour_mx) for row in rows]
+    assert keys == sorted(keys) and rows[0].id is None
+
+
+def test_a_union_matches_by_name_and_refuses_other_columns(spark):
+    first = spark.sql("SELECT 1 AS a, 2 AS b")
+    assert bag(union_by_name([first, first.select("b", "a")])) == {(1, 2): 2}
+    with pytest.raises(AnalysisException):
+        union_by_name([first, first.toDF("a", "c")])
+
+
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_query_copes_with_an_empty_feed(name, spark, empty_feed):
     rows = QUERIES[name](spark, empty_feed.folder).collect()
