@@ -16,10 +16,12 @@ from jamprint.plans import (
     gold,
     inbox,
     incremental,
+    maintenance,
     report,
     silver,
     validation,
 )
+from jamprint.plans.snapshots import SnapshotFiles
 from jamprint.queries import (
     checks,
     congestion,
@@ -30,11 +32,19 @@ from jamprint.queries import (
     storage,
     streams,
 )
+from jamprint.schema import FEATURE_PREFIX
 from jamprint.session import build_session
-from jamprint.settings import CLUSTER_COUNT, DEFAULT_PROFILE, SEED, ProfileSpec
+from jamprint.settings import (
+    CLUSTER_COUNT,
+    DEFAULT_PROFILE,
+    SAMPLE_FILES,
+    SAMPLE_FRACTION,
+    SEED,
+    ProfileSpec,
+)
 from jamprint.sources.layers import read_layer, write_layer
 from jamprint.sources.raw import RawLayout
-from jamprint.streaming.history import ingest_snapshots
+from jamprint.streaming.history import ingest_folders
 
 log = logging.getLogger("jamprint")
 
@@ -71,7 +81,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Ingest the raw snapshot files and catalogues."""
-    bronze.run_bronze(spark, _layout(args), args.bronze)
+    bronze.run_bronze(spark, _layout(args), args.bronze, args.fraction, args.seed)
 
 
 def _append(spark: SparkSession, args: Arguments) -> None:
@@ -81,9 +91,8 @@ def _append(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Turn raw files into silver rows as they land."""
-    raw = _layout(args)
-    lines, locations = bronze.stream_lines(spark, raw), bronze.read_locations(spark, raw)
-    ingest_snapshots(lines, locations, args.silver, args.every).awaitTermination()
+    for query in ingest_folders(spark, _layout(args), args.silver, args.every):
+        query.awaitTermination()
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
@@ -101,12 +110,30 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 
 def _cluster(spark: SparkSession, args: Arguments) -> None:
     """Group the profiles by K-Means."""
-    clusters.run_clusters(spark, args.gold, args.clusters, args.k, args.seed)
+    options = args.k, args.seed, args.prefix, args.fill
+    clusters.run_clusters(spark, args.gold, args.clusters, *options)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Store the tables behind the map and the charts."""
-    report.run_report(spark, args.clusters, args.output).legend.show(_SHOWN_ROWS)
+    report.run_report(spark, args.clusters, args.output, args.prefix).legend.show(_SHOWN_ROWS)
+
+
+def _retract(spark: SparkSession, args: Arguments) -> None:
+    """Take the readings of files that have left the raw folders out of silver and gold."""
+    listing = _layout(args).list_snapshots(spark)
+    maintenance.retract_files(listing, args.silver, args.gold, _spec(args))
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Give silver and gold the coordinates that the catalogues hold now."""
+    locations = bronze.read_locations(spark, _layout(args))
+    maintenance.backfill_coordinates(locations, args.silver, args.gold)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the silver layer's small files into few that are ordered by time."""
+    maintenance.compact_silver(spark, args.silver, args.rows)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -114,6 +141,11 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
     _deliver(validation.audit_raw_folder(spark, args.folder), args)
 
 
+def _sample(spark: SparkSession, args: Arguments) -> None:
+    """Open a few random CSV files of a folder and total their rows by the hour in their name."""
+    _deliver(validation.spot_check_folder(spark, args.folder, args.files, args.seed), args)
+
+
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Tell for each CSV file in a folder whether it can be loaded as a snapshot."""
     _deliver(documents.check_snapshots(inbox.read_inbox(spark, args.folder)), args)
@@ -121,7 +153,7 @@ def _check(spark: SparkSession, args: Arguments) -> None:
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Separate the valid raw lines from the others."""
-    validation.quarantine_lines(bronze.read_lines(spark, _layout(args)), args.output)
+    validation.quarantine_lines(SnapshotFiles.of_feeds(spark, _layout(args)).lines(), args.output)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -139,7 +171,7 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 
 def _layout(args: Arguments) -> RawLayout:
-    return RawLayout(args.raw, tuple(args.feeds), args.snapshots, args.catalog, not args.split)
+    return RawLayout(args.raw, tuple(args.feeds), args.snapshots, args.catalog)
 
 
 def _spec(args: Arguments) -> ProfileSpec:
@@ -147,17 +179,19 @@ def _spec(args: Arguments) -> ProfileSpec:
 
 
 def _parser() -> argparse.ArgumentParser:
-    raw, profile, count, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    raw, profile, count, prefix, seed, result = groups
     raw.add_argument("raw", help="folder with one subfolder per feed")
     raw.add_argument("--feeds", nargs="+", default=(), help="feeds to read, in order of priority")
     raw.add_argument("--snapshots", default=RawLayout.snapshots, help="a feed's snapshot folder")
     raw.add_argument("--catalog", default=RawLayout.catalog, help="a feed's catalogue file")
-    raw.add_argument("--split", action="store_true", help="no field spans lines: split large files")
     profile.add_argument("--measure", default=DEFAULT_PROFILE.measure, help="column to average")
     profile.add_argument("--hours", nargs="+", type=int, default=DEFAULT_PROFILE.hours)
     profile.add_argument("--zone", default=DEFAULT_PROFILE.zone, help="local time zone")
     profile.add_argument("--source-zone", default=DEFAULT_PROFILE.source_zone, help="of the stamps")
     count.add_argument("-k", type=int, default=CLUSTER_COUNT, help="number of clusters")
+    prefix.add_argument("--prefix", default=FEATURE_PREFIX, help="how feature columns start")
+    seed.add_argument("--seed", type=int, default=SEED, help="fixes the random choices")
     result.add_argument("--save", metavar="PATH", help="store all rows in this new folder")
 
     parser = argparse.ArgumentParser(prog="jamprint", description=__doc__)
@@ -172,17 +206,24 @@ def _parser() -> argparse.ArgumentParser:
 
     run_option = command(_run, "output", raw, profile, count)
     run_option("--rebuild", action="store_true", help="also redo the stages that are up to date")
-    command(_bronze, "bronze", raw)
+    bronze_option = command(_bronze, "bronze", raw, seed)
+    bronze_option("--fraction", type=float, default=SAMPLE_FRACTION, help="of rows to check")
     silver_option = command(_silver, "bronze silver")
     silver_option("--year", type=int, help="rebuild only this year")
     command(_gold, "silver gold", profile)
-    cluster_option = command(_cluster, "gold clusters", count)
-    cluster_option("--seed", type=int, default=SEED)
-    command(_report, "clusters output")
+    cluster_option = command(_cluster, "gold clusters", count, seed, prefix)
+    cluster_option("--fill", type=float, default=0.0, help="stands in for a missing hour")
+    command(_report, "clusters output", prefix)
     command(_append, "bronze refused", raw)
     stream_option = command(_stream, "silver", raw)
     stream_option("--every", help="keep running at this interval, such as '5 minutes'")
+    command(_retract, "silver gold", raw, profile)
+    command(_backfill, "silver gold", raw)
+    compact_option = command(_compact, "silver")
+    compact_option("--rows", type=int, default=maintenance.ROWS_PER_FILE, help="per file at most")
     command(_audit, "folder", result)
+    sample_option = command(_sample, "folder", result, seed)
+    sample_option("--files", type=int, default=SAMPLE_FILES, help="how many to open")
     command(_check, "folder", result)
     command(_quarantine, "output", raw)
     command(_query, "name folder", result)

@@ -11,6 +11,11 @@ def is_csv(path: str) -> str:
     return rf"(substring({path}, -4) RLIKE r'(?i)\.csv')"
 
 
+def is_hidden(path: str) -> str:
+    """Whether Spark's file sources skip the file, because of its own name or a folder's."""
+    return rf"({path} RLIKE r'/(\.|_[^/=]*(/|$))|\._COPYING_(/|$)')"
+
+
 def district(path: str) -> str:
     """The second segment of the path; empty text if there is none."""
     return f"split_part({path}, '/', 2)"

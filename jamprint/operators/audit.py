@@ -71,8 +71,13 @@ def spot_check(
     """The rows of each of the :func:`sample_files`, and of all drawn files with the same hour."""
     drawn = materialize(sample_files(listing, count, seed).select("file_path", "stamp_hour"))
     drawn_lines = lines.join(F.broadcast(drawn), "file_path", "left_semi")
-    hour_rows = "if(stamp_hour IS NULL, NULL, sum(data_rows) OVER (PARTITION BY stamp_hour))"
-    return with_columns(with_data_rows(drawn, drawn_lines), hour_rows=hour_rows)
+    return with_hour_rows(with_data_rows(drawn, drawn_lines))
+
+
+def with_hour_rows(drawn: DataFrame) -> DataFrame:
+    """Add to each of a few files the ``data_rows`` of all with its hour; null without a stamp."""
+    total = "sum(coalesce(data_rows, 0)) OVER (PARTITION BY stamp_hour)"
+    return with_columns(drawn, hour_rows=f"if(stamp_hour IS NULL, NULL, {total})")
 
 
 def lineage(lines: DataFrame, listing: DataFrame) -> DataFrame:

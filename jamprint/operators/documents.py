@@ -47,17 +47,28 @@ def check_snapshots(documents: DataFrame) -> DataFrame:
     )
 
 
-def load_snapshots(documents: DataFrame, any_order: bool = False) -> Loaded:
+def count_records(documents: DataFrame) -> DataFrame:
+    """Per file its ``data_rows`` under any header; null without one or if a record outgrows it."""
+    is_wide = f"exists(records, record -> size({_fields('record')}) > size(header))"
+    return with_columns(_with_header(documents), records=_DATA_RECORDS).selectExpr(
+        "file_path", f"if(header IS NULL OR {is_wide}, NULL, bigint(size(records))) AS data_rows"
+    )
+
+
+def load_snapshots(
+    documents: DataFrame, any_order: bool = False, share_large: bool = True
+) -> Loaded:
     """The records of the snapshot files with the expected header, as lines.
 
     Short records are padded with null and extra fields are dropped. A file whose columns stand in
     another order is refused, or with ``any_order`` matched by name; it is never read by position.
+    With ``share_large``, the records of large files are shared out, which scans the files twice.
     """
     judged = _judge_snapshots(documents)
     accepted = text.is_one_of("status", ["ok", "reordered"] if any_order else ["ok"])
-    fields = _read_fields(judged.where(accepted), {name: f"'{name}'" for name in SNAPSHOT_COLUMNS})
+    header_names = {name: f"'{name}'" for name in SNAPSHOT_COLUMNS}
     return Loaded(
-        rows=fields,
+        rows=_read_fields(judged.where(accepted), header_names, share_large),
         refused=judged.where(f"NOT {accepted}").selectExpr("file_path", "status AS reason"),
     )
 
@@ -127,21 +138,24 @@ def _judge_snapshots(documents: DataFrame) -> DataFrame:
     return with_costly_columns(_with_header(documents), status=status)
 
 
-def _data_records(files: DataFrame) -> DataFrame:
+def _data_records(files: DataFrame, share_large: bool) -> DataFrame:
     """One row per data record. Only the records of large files are shuffled, to share them out."""
     is_large = f"octet_length(csv_text) > {LARGE_FILE_BYTES}"
     record = f"posexplode({_DATA_RECORDS}) AS (record_no, record)"
-    small, large = (
-        files.where(size).selectExpr("file_path", "arrived_at", "positions", record)
-        for size in (f"NOT {is_large}", is_large)
-    )
+    columns = "file_path", "arrived_at", "positions", record
+    if not share_large:
+        return files.selectExpr(*columns)
+    small, large = (files.where(size).selectExpr(*columns) for size in (f"!({is_large})", is_large))
     return small.union(spread(large, "file_path", "record_no"))
 
 
-def _read_fields(files: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
+def _read_fields(
+    files: DataFrame, header_names: Mapping[str, str], share_large: bool = True
+) -> DataFrame:
     """One row per data record, each output column taken from the header name given for it."""
     positions = (f"int(array_position(header, {name}))" for name in header_names.values())
-    records = _data_records(with_columns(files, positions=f"array({', '.join(positions)})"))
+    placed = with_columns(files, positions=f"array({', '.join(positions)})")
+    records = _data_records(placed, share_large)
     picked = with_columns(records, fields=_fields("record")).selectExpr(
         "file_path",
         "arrived_at",

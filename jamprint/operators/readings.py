@@ -13,14 +13,14 @@ from jamprint.settings import DEFAULT_PROFILE, LOCAL_ZONE, PROFILE_HOURS
 
 log = logging.getLogger(__name__)
 
-# Partitions of the tables that are merged into. Days suit a feed whose months are too large to
-# rewrite with every batch.
+# Partitions of the tables that are merged into. A batch costs as much as the partitions it touches,
+# so days are the default; months suit a feed whose days would make tiny files.
 BY_MONTH = ("year_partition", "month_partition")
 BY_DAY = (*BY_MONTH, "day_partition")
 
 _ID = text.location_id("id")
 _STAMP = paths.stamp("file_path")
-_WEIGHT = text.finite_number(DEFAULT_PROFILE.measure)
+WEIGHT = text.finite_number(DEFAULT_PROFILE.measure)
 
 
 def with_location_id(lines: DataFrame) -> DataFrame:
@@ -71,12 +71,12 @@ def identified_lines(lines: DataFrame, **columns: str) -> DataFrame:
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``id``, ``datatime_ts`` and a finite ``weight``, each null where it is bad."""
-    return dated_lines(lines, weight=_WEIGHT)
+    return dated_lines(lines, weight=WEIGHT)
 
 
 def usable_readings(lines: DataFrame) -> DataFrame:
     """The lines that have a location id, a capture time and a finite weight."""
-    return identified_lines(lines, weight=_WEIGHT).where("weight IS NOT NULL")
+    return identified_lines(lines, weight=WEIGHT).where("weight IS NOT NULL")
 
 
 def capture_seconds_of(df: DataFrame) -> str:

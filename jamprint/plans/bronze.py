@@ -1,31 +1,50 @@
 """The bronze job: raw snapshot files and catalogues to one table of stamped, located readings."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamprint.frames import union_by_name
+from jamprint.frames import exprs
 from jamprint.operators import catalogs, quality
-from jamprint.operators.readings import bronze_rows
+from jamprint.operators.readings import WEIGHT, bronze_rows
+from jamprint.plans.snapshots import SnapshotFiles
 from jamprint.schema import BRONZE_COLUMNS
-from jamprint.sources.layers import write_layer
-from jamprint.sources.raw import RawLayout, read_catalog, read_snapshot_tree, stream_snapshot_tree
+from jamprint.settings import SAMPLE_FRACTION, SEED
+from jamprint.sources.layers import report_files, write_layer
+from jamprint.sources.listing import list_files
+from jamprint.sources.raw import RawLayout, read_catalog
+from jamprint.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Where in a layer's folder the files are listed that were not loaded into it.
+REFUSED_FOLDER = "_reports/refused"
 
-def read_lines(spark: SparkSession, raw: RawLayout) -> DataFrame:
-    """The snapshot lines of all feeds."""
-    trees = raw.snapshot_folders(spark).items()
-    return union_by_name(
-        read_snapshot_tree(spark, folder, feed, raw.multi_line) for feed, folder in trees
-    )
 
+class Load(NamedTuple):
+    """The stored bronze ``layer``, and the ``rowless`` files with their ``reason``, if refused."""
 
-def stream_lines(spark: SparkSession, raw: RawLayout) -> DataFrame:
-    """The snapshot lines of all feeds, as their files land."""
-    trees = raw.snapshot_folders(spark).items()
-    return union_by_name(stream_snapshot_tree(spark, folder, feed) for feed, folder in trees)
+    layer: DataFrame
+    rowless: DataFrame
+
+    def account(self) -> DataFrame:
+        """For every file, whether it was accepted, and what the layer holds of it."""
+        totals = exprs(
+            "count(*) AS stored_rows",
+            "count(Coordx, Coordy) AS located_rows",
+            "min(year_partition) AS year_partition",
+            f"avg({WEIGHT}) AS traffic_mean",
+        )
+        stored = self.layer.groupBy("file_path").agg(*totals)
+        return stored.unionByName(self.rowless, allowMissingColumns=True).selectExpr(
+            "file_path",
+            "reason IS NULL AS accepted",
+            "reason",
+            *(f"coalesce({name}, 0) AS {name}" for name in ("stored_rows", "located_rows")),
+            "year_partition",
+            "traffic_mean",
+        )
 
 
 def read_locations(spark: SparkSession, raw: RawLayout) -> DataFrame:
@@ -33,15 +52,51 @@ def read_locations(spark: SparkSession, raw: RawLayout) -> DataFrame:
     return catalogs.consolidate([read_catalog(spark, path) for path in raw.catalog_files(spark)])
 
 
-def run_bronze(spark: SparkSession, raw: RawLayout | str, bronze_path: str) -> DataFrame:
-    """Ingest every feed under a base path into Parquet by year, and return the stored layer.
+def run_bronze(
+    spark: SparkSession,
+    raw: RawLayout | str,
+    bronze_path: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SEED,
+) -> DataFrame:
+    """:func:`load_files` for every feed under a base path; returns the stored layer."""
+    raw = RawLayout(raw) if isinstance(raw, str) else raw
+    locations = read_locations(spark, raw)
+    return load_files(SnapshotFiles.of_feeds(spark, raw), locations, bronze_path, fraction, seed)[0]
+
+
+def load_tree(
+    raw_path: str,
+    locations: DataFrame,
+    bronze_path: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SEED,
+) -> Load:
+    """:func:`load_files` for any folder tree. A snapshot's columns must stand in their order."""
+    found = SnapshotFiles(raw_path, list_files(locations.sparkSession, raw_path), any_order=False)
+    return load_files(found, locations, bronze_path, fraction, seed)
 
-    No line is dropped. The raw files are read once; the quality check samples what was stored,
-    and only warns.
+
+def load_files(
+    found: SnapshotFiles,
+    locations: DataFrame,
+    bronze_path: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SEED,
+) -> Load:
+    """Make the snapshots among some files the bronze layer, with each row's ``file_path``.
+
+    No line is dropped. Images, logs and broken files are listed in the layer's ``_reports`` and
+    stop nothing. The quality check looks at a ``fraction`` of what was stored, and only warns.
     """
-    raw = RawLayout(raw) if isinstance(raw, str) else raw
-    rows = bronze_rows(read_lines(spark, raw), read_locations(spark, raw))
-    bronze = write_layer(rows, bronze_path, ["year_partition"])
-    log.info("bronze: stored %d rows in %s", bronze.count(), bronze_path)
-    quality.check_sample(quality.sample_rows(bronze).selectExpr(*BRONZE_COLUMNS))
-    return bronze
+    rows = bronze_rows(found.lines(), locations, ["file_path"])
+    layer = write_layer(rows, bronze_path, ["year_partition"])
+    loaded = materialize(layer.groupBy("file_path").count())
+    sizes = loaded.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    log.info("bronze: stored %d rows of %d files in %s", *sizes, bronze_path)
+
+    rowless = materialize(found.without_rows(loaded))
+    refused = rowless.where("reason IS NOT NULL").select("file_path", "reason")
+    report_files(refused, "were refused as snapshots", f"{bronze_path}/{REFUSED_FOLDER}")
+    quality.check_sample(quality.sample_by_content(layer.select(*BRONZE_COLUMNS), fraction, seed))
+    return Load(layer, rowless)

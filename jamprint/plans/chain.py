@@ -5,14 +5,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamprint.ml.clustering import fit_clusters, training_set
+from jamprint.operators.profiles import build_profiles
+from jamprint.operators.readings import bronze_rows, silver_rows
 from jamprint.operators.reports import cluster_curves
-from jamprint.plans.bronze import run_bronze
+from jamprint.plans.bronze import load_files, read_locations
 from jamprint.plans.clusters import run_clusters
 from jamprint.plans.gold import run_gold
 from jamprint.plans.silver import run_silver
+from jamprint.plans.snapshots import SnapshotFiles
 from jamprint.settings import CLUSTER_COUNT, DEFAULT_PROFILE, ProfileSpec
 from jamprint.sources import files
 from jamprint.sources.layers import read_layer
+from jamprint.sources.listing import fingerprint
 from jamprint.sources.raw import RawLayout
 
 log = logging.getLogger(__name__)
@@ -32,21 +37,21 @@ def run_chain(
 
     A stage ends by leaving a receipt that names its parameters and the build of its input. A later
     run skips each stage whose receipt still fits, so it resumes at the first one that was stopped,
-    has other parameters or has a newer input. The raw files count as new when their number or
-    total size has changed; ``rebuild`` starts from them regardless.
+    has other parameters or has a newer input. The raw files count as new when the path, size or
+    modification time of any of them has changed; ``rebuild`` starts from them regardless.
     """
     raw = RawLayout(raw) if isinstance(raw, str) else raw
     bronze, silver, gold, clusters = (
         f"{output_path}/{name}" for name in ("bronze", "silver", "gold", "clusters")
     )
+    found = SnapshotFiles.of_feeds(spark, raw)
     stages = [
-        (bronze, raw, lambda: run_bronze(spark, raw, bronze)),
+        (bronze, raw, lambda: load_files(found, read_locations(spark, raw), bronze).layer),
         (silver, None, lambda: run_silver(spark, bronze, silver)),
         (gold, spec, lambda: run_gold(spark, silver, gold, spec)),
         (clusters, k, lambda: run_clusters(spark, gold, clusters, k)),
     ]
-    inputs = [*raw.snapshot_folders(spark).values(), *raw.catalog_files(spark)]
-    build = str([files.footprint(spark, path) for path in inputs])
+    build = fingerprint(found.listing.union(raw.list_catalogs(spark)))
     for path, parameters, job in stages:
         made_from = {"input": build, "parameters": repr(parameters)}
         receipt_path = f"{path}/{_RECEIPT_FILE}"
@@ -60,3 +65,12 @@ def run_chain(
             log.info("%s is finished with %d rows", path, receipt["rows"])
         build = receipt["build"]
     return cluster_curves(read_layer(spark, clusters)).drop("mappable")
+
+
+def curves_from_raw(
+    spark: SparkSession, raw: RawLayout, k: int = CLUSTER_COUNT, spec: ProfileSpec = DEFAULT_PROFILE
+) -> DataFrame:
+    """The curves of :func:`run_chain` with all stages fused into one pass, storing no layer."""
+    bronze = bronze_rows(SnapshotFiles.of_feeds(spark, raw).lines(), read_locations(spark, raw))
+    gold = training_set(build_profiles(silver_rows(bronze), spec))
+    return cluster_curves(fit_clusters(gold, k).assign(gold))

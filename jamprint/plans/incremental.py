@@ -6,18 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import StorageError
-from jamprint.frames import exprs, union_by_name, with_columns
-from jamprint.functions.text import literal
+from jamprint.frames import exprs, with_columns, without_keys
 from jamprint.operators import catalog_updates, profiles, readings
 from jamprint.operators.joins import lookup
 from jamprint.plans import bronze, inbox
+from jamprint.plans.snapshots import SnapshotFiles
 from jamprint.settings import DEFAULT_PROFILE, ProfileSpec
 from jamprint.sources import files
-from jamprint.sources.layers import write_layer
-from jamprint.sources.listing import list_files, read_documents
+from jamprint.sources.layers import report_files, write_layer
 from jamprint.sources.raw import RawLayout
 from jamprint.sources.versioned import VersionedTable
-from jamprint.sources.workspace import cached
+from jamprint.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,57 +28,55 @@ def append_new_files(lines: DataFrame, locations: DataFrame, bronze_path: str) -
     within each year and then enters its files in a ledger. If it stops before that, the next run
     takes the same number and replaces those folders, so no row is doubled.
     """
-    spark = lines.sparkSession
-    if files.children(spark, bronze_path, "year_partition=*/part-*"):
-        raise StorageError(f"cannot add to {bronze_path}: a full load records no files")
-    ledger = _ledger(spark, bronze_path)
-    run = ledger.commits() + 1
-    lines = _not_loaded(lines, ledger)
-    rows = with_columns(readings.bronze_rows(lines, locations, ["file_path"]), load_run=str(run))
-    if run > 1 and lines.isEmpty():
-        log.info("no new file for %s", bronze_path)
-        return spark.read.schema(rows.schema).parquet(bronze_path)
+    return _append(lines_of_new_files(lines, bronze_path), locations, bronze_path)
 
-    folders = ["year_partition", "load_run"]
-    layer = write_layer(rows, bronze_path, folders, mode="replace_partitions")
-    loaded = layer.where(f"load_run = {run}").groupBy("file_path", "load_run")
-    ledger.append(loaded.agg(*exprs("count(*) AS stored_rows")))
-    log.info("finished load %d of %s", run, bronze_path)
-    return layer
+
+def lines_of_new_files(lines: DataFrame, bronze_path: str) -> DataFrame:
+    """The ``lines`` of files that are not in the ledger. Only paths meet it, never lines."""
+    ledger = _ledger(lines.sparkSession, bronze_path)
+    if not ledger.commits():
+        return lines
+    new = lines.select("file_path").distinct().join(ledger.read(), "file_path", "left_anti")
+    return lookup(lines, materialize(new), ["file_path"], "left_semi")
 
 
 def append_from_folders(
     spark: SparkSession, raw: RawLayout, bronze_path: str, refused_path: str
 ) -> DataFrame:
-    """:func:`append_new_files` for raw folders, opening only the files that are not loaded yet.
+    """:func:`append_new_files` for raw folders, opening only the files that it has not seen.
 
-    Files that cannot be loaded are listed at ``refused_path`` and tried again by the next run.
+    Files that cannot be loaded are listed at ``refused_path``. They are tried again only once
+    their size or modification time has changed.
     """
-    new_files = []
-    for feed, folder in raw.snapshot_folders(spark).items():
-        in_feed = f"concat({literal(feed)}, '/', file_path)"
-        listing = with_columns(list_files(spark, folder), file_path=in_feed, in_folder="file_path")
-        new = with_columns(_not_loaded(listing, _ledger(spark, bronze_path)), file_path="in_folder")
-        new_files.append(with_columns(read_documents(new, folder), file_path=in_feed))
-    with cached(union_by_name(new_files)) as contents:
-        lines = inbox.load_snapshot_files(contents, refused_path, any_order=True)
-        return append_new_files(lines, bronze.read_locations(spark, raw), bronze_path)
+    listing, version = raw.list_snapshots(spark), ["file_path", "size_bytes", "arrived_at"]
+    loaded, rowless = _ledger(spark, bronze_path), VersionedTable(spark, f"{bronze_path}/_rowless")
+    unseen = listing
+    for ledger, keys in ((loaded, ["file_path"]), (rowless, version)):
+        if ledger.commits():
+            unseen = without_keys(unseen, ledger.read(), keys)
+    new = SnapshotFiles(raw.base, materialize(unseen))
+    layer = _append(new.lines(), bronze.read_locations(spark, raw), bronze_path)
+    if not (rowless.commits() and new.listing.isEmpty()):
+        rowless.append(new.without_rows(loaded.read()))
+    refused = rowless.read().where("reason IS NOT NULL").join(listing, version, "left_semi")
+    report_files(refused.select("file_path", "reason"), "were refused as snapshots", refused_path)
+    return layer
 
 
 def upsert_readings(
-    batch: DataFrame, table_path: str, partitions: Sequence[str] = readings.BY_MONTH
+    batch: DataFrame, table_path: str, partitions: Sequence[str] = readings.BY_DAY
 ) -> DataFrame:
     """Merge readings into a table with one per location and capture time, and return that table.
 
     The latest delivery wins, whichever batch it came in. The table is partitioned by the year of
-    capture and then by month or day. Only the partitions that the batch touches are rewritten.
+    capture and then by month and day. Only the days that the batch touches are rewritten.
     """
 
     def combine(rows: DataFrame) -> DataFrame:
         return readings.with_calendar(readings.latest_deliveries(rows), "datatime_ts", partitions)
 
     table = VersionedTable(batch.sparkSession, table_path, partitions)
-    table.merge(batch, combine)
+    table.merge(batch, combine, ["id", "datatime_ts"])
     return table.read().drop(*partitions)
 
 
@@ -98,7 +95,7 @@ def refresh_gold(
     """
     state = VersionedTable(lines.sparkSession, state_path)
     shares = profiles.running_totals(readings.dated_lines(lines), spec)
-    state.merge(shares, profiles.add_totals, batch)
+    state.merge(shares, profiles.add_totals, ["id"], batch)
     current = profiles.profiles_from_totals(state.read(), spec.hours)
     return write_layer(profiles.with_coordinates(current, locations), gold_path)
 
@@ -106,7 +103,7 @@ def refresh_gold(
 def start_location_table(locations: DataFrame, table_path: str) -> None:
     """Store the locations that :func:`merge_catalog_files` starts from, unless that was done."""
     table = VersionedTable(locations.sparkSession, table_path)
-    table.replace(catalog_updates.from_locations(locations), batch=0)
+    table.append(catalog_updates.from_locations(locations), batch=0)
 
 
 def merge_catalog_files(update_files: DataFrame, table_path: str) -> DataFrame:
@@ -116,7 +113,7 @@ def merge_catalog_files(update_files: DataFrame, table_path: str) -> DataFrame:
     """
     table = VersionedTable(update_files.sparkSession, table_path)
     updates = inbox.load_catalog_files(update_files, f"{table_path}/_refused/{table.commits()}")
-    table.merge(catalog_updates.from_updates(updates), catalog_updates.combine)
+    table.merge(catalog_updates.from_updates(updates), catalog_updates.combine, ["id"])
     return catalog_updates.current_locations(table.read())
 
 
@@ -124,7 +121,21 @@ def _ledger(spark: SparkSession, bronze_path: str) -> VersionedTable:
     return VersionedTable(spark, f"{bronze_path}/_ledger")
 
 
-def _not_loaded(rows: DataFrame, ledger: VersionedTable) -> DataFrame:
-    if not ledger.commits():
-        return rows
-    return lookup(rows, ledger.read().select("file_path"), ["file_path"], "left_anti")
+def _append(new_lines: DataFrame, locations: DataFrame, bronze_path: str) -> DataFrame:
+    spark = new_lines.sparkSession
+    if files.children(spark, bronze_path, "year_partition=*/part-*"):
+        raise StorageError(f"cannot add to {bronze_path}: a full load records no files")
+    ledger = _ledger(spark, bronze_path)
+    run = ledger.commits() + 1
+    rows = readings.bronze_rows(new_lines, locations, ["file_path"])
+    rows = with_columns(rows, load_run=str(run))
+    if run > 1 and new_lines.isEmpty():
+        log.info("no new file for %s", bronze_path)
+        return spark.read.schema(rows.schema).parquet(bronze_path)
+
+    folders = ["year_partition", "load_run"]
+    layer = write_layer(rows, bronze_path, folders, mode="replace_partitions")
+    loaded = layer.where(f"load_run = {run}").groupBy("file_path", "load_run")
+    ledger.append(loaded.agg(*exprs("count(*) AS stored_rows")))
+    log.info("finished load %d of %s", run, bronze_path)
+    return layer

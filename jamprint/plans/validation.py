@@ -1,15 +1,19 @@
 """Jobs that check the raw feed and set aside what is wrong with it."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.frames import with_columns
-from jamprint.operators import audit, quality
+from jamprint.operators import audit, documents, quality
+from jamprint.settings import SAMPLE_FILES, SEED
 from jamprint.sources.layers import report_files, write_layer
-from jamprint.sources.listing import list_files
+from jamprint.sources.listing import list_files, read_documents
 from jamprint.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Verdicts(NamedTuple):
     """The stored ``valid`` lines, and the ``quarantined`` ones with a ``reason`` each."""
@@ -38,6 +42,23 @@ def audit_raw_folder(spark: SparkSession, raw_path: str) -> DataFrame:
     return audit.hour_census(list_files(spark, raw_path))
 
 
+def spot_check_folder(
+    spark: SparkSession, raw_path: str, count: int = SAMPLE_FILES, seed: int = SEED
+) -> DataFrame:
+    """Open ``count`` random CSV files under ``raw_path``, and no others, and total their rows.
+
+    A file is not readable if it is no UTF-8, has no record, or has one that is longer than its
+    header. Each such file is a warning.
+    """
+    drawn = materialize(audit.sample_files(list_files(spark, raw_path), count, seed))
+    counted = materialize(documents.count_records(read_documents(drawn, raw_path)))
+    for unreadable in counted.where("data_rows IS NULL").collect():
+        log.warning("cannot read %s as CSV", unreadable.file_path)
+    return audit.with_hour_rows(drawn.join(counted, "file_path")).selectExpr(
+        "file_path", "data_rows IS NOT NULL AS is_readable", "data_rows", "stamp_hour", "hour_rows"
+    )
+
+
 def report_rowless_files(counted_files: DataFrame, report_path: str) -> DataFrame:
     """List the files whose ``data_rows`` is 0 at ``report_path``, and hand all files on."""
     counted_files = materialize(counted_files)

@@ -1,10 +1,14 @@
-"""Folder trees as tables of files, for audits that must also see empty and unreadable files.
+"""Folder trees as tables of files, and the content of those files.
 
-Spark's file sources skip zero-byte files and hold the whole listing in one process. Here the
-executors list the folders instead, level by level, through Arrow's file systems.
+Spark's file sources hold the whole listing in one process, skip empty files and names that start
+with ``_`` or ``.``, and unpack whatever is named like an archive. Here the executors list and read
+the folders instead, through Arrow's file systems, and a file's name decides nothing.
 """
 
-from collections.abc import Iterator
+import io
+import math
+from collections import deque
+from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,65 +16,134 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import StorageError
-from jamprint.frames import spread, union_by_name
+from jamprint.frames import small_table, spread, union_by_name
 from jamprint.schema import DOCUMENT_SCHEMA, LISTING_SCHEMA
 from jamprint.sources import files
 from jamprint.sources.workspace import materialize
 
-_FILES_PER_BATCH = 64
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: its relative ``file_path``, ``size_bytes`` and ``arrived_at``."""
-    if not files.exists(spark, root):
-        raise StorageError(f"cannot list {root}: it does not exist")
-    uri = arrow_uri(spark, root)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# A task lists so many subfolders itself, and hands any more back to be shared out.
+FOLDERS_PER_TASK = 64
+ENTRIES_PER_BATCH = 10_000
+
+_BYTES_PER_BATCH = 4 * 2**20
+_BYTES_PER_TASK = 256 * 2**20
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 2**16
+
+_BLANK = "﻿" + "".join(map(chr, range(33)))
+
+
+def list_files(spark: SparkSession, root: str, parts: Mapping[str, str] | None = None) -> DataFrame:
+    """Every file under ``root``: its ``file_path``, ``size_bytes``, ``arrived_at``, ``location``.
+
+    Both paths are relative to ``root``. If only some ``parts`` of the tree are wanted, they are
+    given by name, and each ``file_path`` starts with that name in place of the part's own path.
+    """
+    parts = parts or {"": ""}
+    for part in parts.values():
+        if not files.exists(spark, f"{root}/{part}"):
+            raise StorageError(f"cannot list {root}/{part}: it does not exist")
+    uri, own_folders, batch_size = arrow_uri(spark, root), FOLDERS_PER_TASK, ENTRIES_PER_BATCH
+
+    def rows(name: str, location: str, found: list[tuple[str, fs.FileInfo]]) -> pa.RecordBatch:
+        columns = {
+            "file_path": [f"{name}/{child}".strip("/") for child, _ in found],
+            "size_bytes": pa.array([entry.size for _, entry in found], pa.int64()),
+            "arrived_at": pa.array([entry.mtime for _, entry in found], pa.timestamp("us")),
+            "location": [f"{location}/{child}".strip("/") for child, _ in found],
+            "is_folder": [entry.type == fs.FileType.Directory for _, entry in found],
+        }
+        return pa.record_batch(columns)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
+        spare = own_folders
         for batch in batches:
-            for folder in batch["file_path"].to_pylist():
-                found = system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
-                names = [f"{folder}/{entry.base_name}".lstrip("/") for entry in found]
-                columns = {
-                    "file_path": pa.array(names, pa.string()),
-                    "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                    "arrived_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-                    "is_file": pa.array([entry.is_file for entry in found], pa.bool_()),
-                }
-                yield pa.record_batch(columns)
-
-    levels = []
-    folders = spark.sql("SELECT '' AS file_path")
-    while not folders.isEmpty():
-        shared = spread(folders.select("file_path"), "file_path")
-        entries = materialize(shared.mapInArrow(list_folders, f"{LISTING_SCHEMA}, is_file BOOLEAN"))
-        levels.append(entries.where("is_file").drop("is_file"))
-        folders = entries.where("NOT is_file")
-    return union_by_name(levels)
-
-
-def read_documents(listing: DataFrame, root: str) -> DataFrame:
-    """The listed files with their content as ``csv_text``; null if a file is not readable UTF-8."""
-    uri = arrow_uri(listing.sparkSession, root)
+            pending = deque(zip(*batch.to_pydict().values()))
+            while pending:
+                name, location = pending.popleft()
+                itself = system.get_file_info(f"{base}/{location}")
+                if itself.is_file:
+                    yield rows(name, location, [("", itself)])
+                    continue
+                found = []
+                for entry in system.get_file_info(fs.FileSelector(itself.path)):
+                    if entry.type == fs.FileType.Directory and spare:
+                        spare -= 1
+                        pending.append([f"{path}/{entry.base_name}" for path in (name, location)])
+                    else:
+                        found.append((entry.base_name, entry))
+                for start in range(0, len(found), batch_size):
+                    yield rows(name, location, found[start : start + batch_size])
+
+    levels, schema = [], f"{LISTING_SCHEMA}, location STRING, is_folder BOOLEAN"
+    folders = small_table(spark, list(parts.items()), "file_path STRING, location STRING")
+    while True:
+        entries = materialize(folders.mapInArrow(walk, schema))
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        folders = entries.where("is_folder").select("file_path", "location")
+        if folders.isEmpty():
+            return union_by_name(levels)
+        folders = spread(folders, "location")
+
+
+def fingerprint(listing: DataFrame) -> str:
+    """A text that changes when a listed file is added, removed, resized or written again."""
+    digest = "sum(xxhash64(file_path, size_bytes, arrived_at)::DECIMAL(19))"
+    return listing.selectExpr(f"concat_ws(' ', count(*), {digest})").first()[0]
+
+
+def read_documents(listing: DataFrame, root: str, piece_chars: int = -1) -> DataFrame:
+    """The listed files with their content as ``csv_text``; null if that is not readable UTF-8.
+
+    With ``piece_chars``, a longer file comes as several rows, each its header and about that much
+    of its records. Only the beginning of an image or other binary file is ever read.
+    """
+    spark = listing.sparkSession
+    uri = arrow_uri(spark, root)
+
+    def records(text: io.TextIOWrapper, at_least: int) -> str:
+        read = [text.read(at_least) + text.readline()]
+        quotes = read[0].count('"')
+        while quotes % 2 and read[-1]:
+            read.append(text.readline())
+            quotes += read[-1].count('"')
+        return "".join(read)
+
+    def pieces(system: fs.FileSystem, path: str) -> Iterator[str | None]:
+        try:
+            with io.TextIOWrapper(system.open_input_file(path), "utf-8", newline="\n") as text:
+                header = ""
+                while not header.strip(_BLANK) and (record := records(text, 0)):
+                    header += record
+                yield header + records(text, piece_chars)
+                while more := records(text, piece_chars):
+                    yield header + more
+        except (OSError, UnicodeDecodeError):
+            yield None
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
-
-        def content(path: str) -> str | None:
-            try:
-                with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    return stream.read().decode("utf-8")
-            except (OSError, UnicodeDecodeError):
-                return None
-
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                part = batch.slice(start, _FILES_PER_BATCH)
-                texts = [content(path) for path in part["file_path"].to_pylist()]
-                yield part.append_column("csv_text", pa.array(texts, pa.string()))
-
-    shared = spread(listing.select("file_path", "arrived_at"), "file_path")
+            held, size = [], 0
+            for row, location in enumerate(batch["location"].to_pylist()):
+                for piece in pieces(system, f"{base}/{location}"):
+                    if size > _BYTES_PER_BATCH:
+                        yield with_texts(batch, held)
+                        held, size = [], 0
+                    held.append((row, piece))
+                    size += len(piece or "")
+            yield with_texts(batch, held)
+
+    def with_texts(batch: pa.RecordBatch, held: list[tuple[int, str | None]]) -> pa.RecordBatch:
+        rows, texts = map(list, zip(*held))
+        return batch.take(rows).set_column(2, "csv_text", pa.array(texts, pa.string()))
+
+    cost = listing.selectExpr(f"sum(coalesce(size_bytes, 0) + {_OPEN_COST_BYTES})").first()[0]
+    if not cost:
+        return small_table(spark, [], DOCUMENT_SCHEMA)
+    tasks = max(math.ceil(cost / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    shared = listing.select("file_path", "arrived_at", "location").repartition(tasks, "location")
     return shared.mapInArrow(fetch, DOCUMENT_SCHEMA)
 
 

@@ -1,14 +1,14 @@
-"""Raw folders of snapshot and catalogue CSV files, read with Spark's CSV source."""
+"""Where the raw snapshot and catalogue files of the feeds lie."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.errors import StorageError
-from jamprint.frames import estimated_bytes
 from jamprint.functions import clock, text
-from jamprint.schema import MAX_CSV_FIELDS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from jamprint.schema import MAX_CSV_FIELDS
 from jamprint.sources import files
+from jamprint.sources.listing import list_files
 
 # The CSV dialect of the feed: quotes are doubled, fields may span lines, padding is dropped.
 CSV_DIALECT = {
@@ -21,15 +21,7 @@ CSV_DIALECT = {
     "maxColumns": MAX_CSV_FIELDS,
 }
 
-_SNAPSHOT_TREE = {
-    **CSV_DIALECT,
-    "recursiveFileLookup": True,
-    # A file with another header fails instead of being bound by position.
-    "enforceSchema": False,
-    # The parser's default buffer of 2 MB per file costs more than parsing a snapshot.
-    "inputBufferSize": 2**16,
-}
-_BYTES_PER_TASK = 256 * 2**20
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 @dataclass(frozen=True)
@@ -42,14 +34,12 @@ class RawLayout:
             of ``base`` that has snapshots, in order of name.
         snapshots: Name of a feed's tree of snapshot files.
         catalog: Name of a feed's location catalogue.
-        multi_line: Whether a snapshot's fields may span lines; see :func:`read_snapshot_tree`.
     """
 
     base: str
     feeds: tuple[str, ...] = ()
     snapshots: str = "snapshots"
     catalog: str = "locations.csv"
-    multi_line: bool = True
 
     def snapshot_folders(self, spark: SparkSession) -> dict[str, str]:
         """The snapshot tree of each feed, by the feed's name."""
@@ -59,6 +49,18 @@ class RawLayout:
         """The catalogue of each feed, in order of priority."""
         return [f"{self.base}/{feed}/{self.catalog}" for feed in self._feed_names(spark)]
 
+    def list_snapshots(self, spark: SparkSession) -> DataFrame:
+        """Every file in a snapshot tree; its ``file_path`` is the feed and the path in the tree."""
+        return self._list(spark, self.snapshots)
+
+    def list_catalogs(self, spark: SparkSession) -> DataFrame:
+        """The files that the catalogues consist of."""
+        return self._list(spark, self.catalog)
+
+    def _list(self, spark: SparkSession, part: str) -> DataFrame:
+        parts = {feed: f"{feed}/{part}" for feed in self._feed_names(spark)}
+        return list_files(spark, self.base, parts)
+
     def _feed_names(self, spark: SparkSession) -> list[str]:
         names = list(self.feeds) or [
             name
@@ -70,47 +72,26 @@ class RawLayout:
         return names
 
 
-def read_snapshot_tree(
-    spark: SparkSession, folder: str, feed: str | None = None, multi_line: bool = True
+def stream_documents(
+    spark: SparkSession, folder: str, feed: str, batch_files: int = 100_000
 ) -> DataFrame:
-    """The lines of every file under ``folder``, as text, with ``file_path`` and ``arrived_at``.
+    """The files that land in ``folder``, with their content as ``csv_text``; null unless UTF-8.
 
-    ``file_path`` starts with the name of the ``feed``, by default that of the folder. Where no
-    field spans lines, turning ``multi_line`` off lets Spark split a large file over many tasks.
+    ``file_path`` starts with the name of the ``feed``. Spark's file streams do not see names that
+    :func:`jamprint.functions.paths.is_hidden` holds for.
     """
-    reader = spark.read.schema(SNAPSHOT_SCHEMA).options(**_SNAPSHOT_TREE)
-    with files.storage_errors(f"read snapshots in {folder}"):
-        scan = reader.option("multiLine", multi_line).csv(folder)
-    # By default a task gets at most 32 files however small, and would write tiny outputs.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(scan) // _BYTES_PER_TASK)
-    return _with_origin(scan, folder, feed).coalesce(tasks)
-
-
-def stream_snapshot_tree(
-    spark: SparkSession, folder: str, feed: str | None = None, batch_files: int = 100_000
-) -> DataFrame:
-    """Like :func:`read_snapshot_tree`, as a stream of the files that land in ``folder``."""
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).options(**_SNAPSHOT_TREE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     with files.storage_errors(f"stream snapshots in {folder}"):
-        scan = reader.option("maxFilesPerTrigger", batch_files).csv(folder)
-    return _with_origin(scan, folder, feed)
+        scan = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=batch_files)
+    within = f"substring(path, {len(files.qualified(spark, folder)) + 1})"
+    return scan.selectExpr(
+        f"concat({text.literal(feed)}, {within}) AS file_path",
+        f"{clock.from_epoch_seconds('unix_seconds(modificationTime)')} AS arrived_at",
+        "try_validate_utf8(string(content)) AS csv_text",
+    )
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """A location catalogue as text, under its own header."""
     with files.storage_errors(f"read catalogue {path}"):
         return spark.read.options(**CSV_DIALECT).csv(path)
-
-
-def _with_origin(scan: DataFrame, folder: str, feed: str | None) -> DataFrame:
-    root = files.qualified(scan.sparkSession, folder)
-    name = text.literal(feed or root.rpartition("/")[2])
-    # Spark reports a URI. Left encoded, the %20 of a space would run into the stamp's digits.
-    uri = "_metadata.file_path"
-    path = f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
-    landed = clock.from_epoch_seconds("unix_seconds(_metadata.file_modification_time)")
-    return scan.selectExpr(
-        *SNAPSHOT_COLUMNS,
-        f"concat({name}, substring({path}, {len(root) + 1})) AS file_path",
-        f"{landed} AS arrived_at",
-    )

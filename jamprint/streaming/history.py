@@ -6,14 +6,19 @@ none: their memory is the stored table, of which a batch reads only the partitio
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jamprint.frames import exprs, without_keys
-from jamprint.functions import clock
+from jamprint.functions import clock, paths
 from jamprint.operators import readings
 from jamprint.operators.joins import lookup
+from jamprint.plans.bronze import REFUSED_FOLDER, read_locations
+from jamprint.plans.snapshots import stream_snapshots
 from jamprint.schema import TEXT_FIELDS
+from jamprint.sources.layers import report_files
+from jamprint.sources.raw import RawLayout
 from jamprint.sources.versioned import VersionedTable
 from jamprint.sources.workspace import cached
 from jamprint.streaming import sinks
@@ -28,10 +33,28 @@ def ingest_snapshots(
     return sinks.append_rows(rows, silver_path, every, ["year_partition"])
 
 
+def ingest_folders(
+    spark: SparkSession, raw: RawLayout, silver_path: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """:func:`ingest_snapshots` for raw folders, and a second query that lists the other files.
+
+    Spark's file streams never see an empty file, nor a name that starts with ``_`` or ``.``, which
+    senders use while they write. Those that exist at the start are listed in ``_reports`` as well.
+    """
+    is_unseen = f"size_bytes = 0 OR {paths.is_hidden('file_path')}"
+    hidden = raw.list_snapshots(spark).where(is_unseen).select("file_path")
+    report_files(hidden, "are hidden from the stream", f"{silver_path}/_reports/hidden")
+    lines, refused = stream_snapshots(spark, raw)
+    return [
+        ingest_snapshots(lines, read_locations(spark, raw), silver_path, every),
+        sinks.append_rows(refused, f"{silver_path}/{REFUSED_FOLDER}", every),
+    ]
+
+
 def deduplicate(
     lines: DataFrame,
     table_path: str,
-    partitions: Sequence[str] = readings.BY_MONTH,
+    partitions: Sequence[str] = readings.BY_DAY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each reading when it is first seen. Lines without an id or a time are left out."""
@@ -44,9 +67,13 @@ def deduplicate(
             table.append(new, number)
             return
         with cached(new):
-            # Only stored rows of the batch's own capture times need to be shuffled.
+            # The scan skips what lies outside the batch's span of time, and of the rest only rows
+            # of the batch's own capture times are shuffled.
             times = new.select("datatime_ts").distinct()
-            seen = lookup(table.read_partitions_of(new), times, ["datatime_ts"], "left_semi")
+            span = times.selectExpr("string(min(datatime_ts))", "string(max(datatime_ts))").first()
+            in_span = F.col("datatime_ts").between(*(F.lit(t).cast("timestamp_ntz") for t in span))
+            stored = table.read_partitions_of(new).where(in_span)
+            seen = lookup(stored, times, ["datatime_ts"], "left_semi")
             table.append(without_keys(new, seen, columns), number)
 
     known = readings.trim_fields(readings.identified_lines(lines))
@@ -58,7 +85,7 @@ def two_hour_windows(
     table_path: str,
     late_path: str,
     late_hours: int = 24,
-    partitions: Sequence[str] = readings.BY_MONTH,
+    partitions: Sequence[str] = readings.BY_DAY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Total each location's readings in windows of two hours that start at odd UTC hours.
@@ -81,7 +108,8 @@ def two_hour_windows(
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch):
             shares = _window_shares(batch.where(f"NOT {late}"))
-            VersionedTable(batch.sparkSession, table_path, partitions).merge(shares, add_up, number)
+            windows = VersionedTable(batch.sparkSession, table_path, partitions)
+            windows.merge(shares, add_up, ["id", "window_start"], number)
             VersionedTable(batch.sparkSession, late_path).append(batch.where(late), number)
 
     usable = readings.usable_readings(lines)

@@ -3,12 +3,22 @@
 import pytest
 
 from jamprint.errors import StorageError
-from jamprint.plans import incremental, silver
+from jamprint.operators.joins import BROADCAST_SETTING
+from jamprint.plans import incremental, silver, snapshots
 from jamprint.queries import equivalent_sql
 from jamprint.sources import files
 from jamprint.sources.layers import read_layer
+from jamprint.sources.listing import read_documents
 from jamprint.sources.raw import RawLayout
-from tests.support import HEADER, assert_same_table, bag, parquet_files, run_sql, write_files
+from tests.support import (
+    HEADER,
+    assert_same_table,
+    bag,
+    final_plan,
+    parquet_files,
+    run_sql,
+    write_files,
+)
 
 
 def stop(*_, **__):
@@ -36,7 +46,9 @@ def test_a_stopped_load_can_be_repeated_without_doubling_rows(odd_feed, tmp_path
     assert parquet_files(tmp_path) == before
 
 
-def test_a_load_from_folders_opens_only_new_files_and_reports_bad_ones(spark, tmp_path):
+def test_a_load_from_folders_opens_only_new_files_and_reports_bad_ones(
+    spark, tmp_path, monkeypatch
+):
     def load(contents):
         raw = RawLayout(write_files(tmp_path / "raw", contents))
         layer = incremental.append_from_folders(spark, raw, f"{tmp_path}/bronze", refused)
@@ -53,6 +65,37 @@ def test_a_load_from_folders_opens_only_new_files_and_reports_bad_ones(spark, tm
     assert load(later) == {("a/d/s.csv", 1, 1), ("b/d/s.csv", 2, 2)}
     assert bag(read_layer(spark, refused)) == {("b/d/empty.csv", "empty"): 1}
 
+    opened = []
+
+    def watched(listing, *rest):
+        opened.extend(row.file_path for row in listing.collect())
+        return read_documents(listing, *rest)
+
+    monkeypatch.setattr(snapshots, "read_documents", watched)
+    assert len(load({})) == 2 and not opened
+    assert bag(read_layer(spark, refused)) == {("b/d/empty.csv", "empty"): 1}
+    assert ("b/d/empty.csv", 3, 3) in load({"b/snapshots/d/empty.csv": f"{HEADER}\n3"})
+    assert opened == ["b/d/empty.csv"] and read_layer(spark, refused).isEmpty()
+
+
+def test_no_line_is_shuffled_to_meet_a_large_ledger(odd_feed, tmp_path, configure):
+    lines, is_new = odd_feed.lines(), "file_path = 'feed/d9/twin.csv'"
+    incremental.append_new_files(lines.where(f"NOT {is_new}"), odd_feed.locations(), str(tmp_path))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_SETTING, "1000")
+    new = incremental.lines_of_new_files(lines, str(tmp_path))
+    assert bag(new.select(lines.columns)) == bag(lines.where(is_new))
+    assert "Shuffle" not in final_plan(new)
+
+
+def test_one_late_reading_rewrites_one_day(odd_feed, tmp_path):
+    stored = incremental.upsert_readings(odd_feed.readings(), str(tmp_path)).count()
+    before = parquet_files(tmp_path)
+    late = odd_feed.readings().where("id = 7").limit(1)
+    assert incremental.upsert_readings(late, str(tmp_path)).count() == stored
+    (day,) = {file.parent for file in parquet_files(tmp_path).keys() - before}
+    assert day.name.startswith("day_partition=") and len({file.parent for file in before}) > 10
+
 
 def test_files_are_not_added_to_a_layer_without_a_ledger(odd_feed):
     fully_loaded = odd_feed.store(odd_feed.bronze(), "bronze")

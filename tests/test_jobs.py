@@ -13,6 +13,7 @@ from jamprint.operators.reports import cluster_curves
 from jamprint.plans import bronze, chain, clusters, gold, report, silver, validation
 from jamprint.settings import ProfileSpec
 from jamprint.sources.layers import read_layer
+from jamprint.sources.raw import RawLayout
 from tests.support import FEATURES, HEADER, bag, final_plan, parquet_files, utc, write_files
 
 # Made up for the tests, with a junk weight, a junk id, a repeat and a name without a stamp.
@@ -127,10 +128,55 @@ def test_the_report_stores_its_side_tables(spark, built, tmp_path):
     assert sum(row.locations for row in tables.curves.collect()) == 4
     assert {row.label for row in tables.legend.collect()} == {"level 1", "level 2"}
     assert {row.id for row in tables.map_points.collect()} == {1, 2}
+    assert tables.series.count() == 2 * len(FEATURES)
+    assert bag(tables.map_groups.where("zoom = 14").select("first_id")) == {(1,): 1, (2,): 1}
     assert tables.map_center.first().center_x == pytest.approx(-103.375)
     assert {folder.name for folder in tmp_path.iterdir()} == set(tables._fields)
 
 
+def test_a_report_on_other_features_is_built_from_its_stored_clusters(spark, built, tmp_path):
+    renamed = {name: name.replace("traffic_", "h") for name in FEATURES}
+    read_layer(spark, f"{built}/gold").withColumnsRenamed(renamed).write.parquet(f"{tmp_path}/gold")
+    for k in (2, 4):
+        items = report.cluster_and_report(spark, f"{tmp_path}/gold", f"{tmp_path}/out", k, "h", 0.1)
+    layers = dict(list(items.toPandas().groupby("layer")))
+    sizes = {name: len(rows) for name, rows in layers.items()}
+    assert sizes == {"location": 4, "series": 36, "legend": 4, "group": 6, "center": 1}
+    own = layers["location"].set_index("item_id").loc[2]
+    assert (own.x, own.y) == (-103.40, 20.70)
+    assert own.color == layers["legend"].set_index("cluster_id").color[own.cluster_id]
+    series = layers["series"].query(f"cluster_id == {own.cluster_id}").sort_values("item_id")
+    assert list(series.y) == [0.75, *[0.1] * 8] and list(series.item_id) == list(range(7, 24, 2))
+    assert ClusterModel.load(spark, f"{tmp_path}/out/clusters/{clusters.MODEL_FILE}").fill == 0.1
+
+
+def test_a_correction_of_equal_size_changes_the_curves(spark, tmp_path):
+    name = "y24/snapshots/s_20240610130005.csv"
+    raw = write_files(tmp_path / "raw", {"y24/locations.csv": "id,lon,lat"})
+    for weight in ("0.50", "0.99"):
+        write_files(tmp_path / "raw", {name: f"{HEADER}\n1,red,0.5,{weight},A"})
+        assert chain.run_chain(spark, raw, f"{tmp_path}/out").first().traffic_07 == float(weight)
+
+
+def test_the_fused_stages_give_the_curves_of_the_chain(spark, raw, built):
+    fused = chain.curves_from_raw(spark, RawLayout(raw), k=2)
+    assert bag(fused) == bag(cluster_curves(read_layer(spark, f"{built}/clusters")))
+
+
+def test_silver_warns_of_a_lost_row(spark, built, tmp_path, monkeypatch, caplog):
+    store = silver.store_silver
+    monkeypatch.setattr(silver, "store_silver", lambda rows, path: store(rows.limit(9), path))
+    silver.run_silver(spark, f"{built}/bronze", str(tmp_path))
+    assert "silver holds 9 rows, but bronze holds 10" in caplog.text
+
+
+def test_files_that_gave_no_rows_are_reported(spark, tmp_path, caplog):
+    counted = spark.sql("VALUES ('a.csv', 0), ('b.csv', 3) AS files(file_path, data_rows)")
+    assert bag(validation.report_rowless_files(counted, str(tmp_path))) == bag(counted)
+    assert bag(read_layer(spark, str(tmp_path))) == {("a.csv",): 1}
+    assert "1 files gave no rows, such as a.csv" in caplog.text
+
+
 def test_the_chain_resumes_at_the_first_stage_that_is_not_up_to_date(spark, tmp_path, monkeypatch):
     raw, out = write_files(tmp_path / "raw", RAW_FILES), tmp_path / "out"
 
@@ -174,11 +220,11 @@ def test_a_lost_row_is_a_warning(spark, caplog):
 
 def test_the_command_line_runs_each_job(spark, raw, built, tmp_path):
     commands = [
-        f"bronze {raw} {tmp_path}/bronze --feeds y24 y25 --split",
+        f"bronze {raw} {tmp_path}/bronze --feeds y24 y25 --fraction 0.5 --seed 7",
         f"silver {tmp_path}/bronze {tmp_path}/silver",
         f"silver {tmp_path}/bronze {tmp_path}/silver --year 2025",
         f"gold {tmp_path}/silver {tmp_path}/gold",
-        f"cluster {tmp_path}/gold {tmp_path}/clusters -k 2",
+        f"cluster {tmp_path}/gold {tmp_path}/clusters -k 2 --prefix traffic_ --fill 0",
         f"report {tmp_path}/clusters {tmp_path}/report",
         f"run {raw} {built} -k 2",
         f"append {raw} {tmp_path}/appended {tmp_path}/refused",
@@ -186,6 +232,10 @@ def test_the_command_line_runs_each_job(spark, raw, built, tmp_path):
         f"quarantine {raw} {tmp_path}/judged",
         f"audit {raw} --save {tmp_path}/hours",
         f"check {raw} --save {tmp_path}/checked",
+        f"sample {raw} --files 3 --save {tmp_path}/sampled",
+        f"retract {raw} {tmp_path}/silver {tmp_path}/gold",
+        f"backfill {raw} {tmp_path}/silver {tmp_path}/gold",
+        f"compact {tmp_path}/silver --rows 100",
     ]
     assert [cli.main(command.split()) for command in commands] == [0] * len(commands)
 
@@ -194,7 +244,8 @@ def test_the_command_line_runs_each_job(spark, raw, built, tmp_path):
 
     assert bag(stored("clusters")) == bag(read_layer(spark, f"{built}/clusters"))
     assert bag(stored("appended").select(stored("bronze").columns)) == bag(stored("bronze"))
-    assert bag(stored("streamed").drop("file_path")) == bag(stored("silver"))
+    assert bag(stored("streamed")) == bag(stored("silver"))
+    assert stored("sampled").count() == 3
     assert stored("judged/verdict=quarantined").count() == 3
     hours = dict(stored("hours").where("NOT is_missing").select("stamp_hour", "files").collect())
     assert hours == {2: 1, 5: 1, 13: 2, 15: 1}

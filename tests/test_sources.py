@@ -2,17 +2,21 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from jamprint.errors import StorageError
 from jamprint.frames import small_table
-from jamprint.sources import files, workspace
+from jamprint.plans.snapshots import SnapshotFiles
+from jamprint.sources import files, listing, workspace
 from jamprint.sources.layers import read_layer, read_parquet_tree, write_layer
 from jamprint.sources.listing import list_files, read_documents
-from jamprint.sources.raw import RawLayout, read_snapshot_tree
+from jamprint.sources.raw import RawLayout
 from jamprint.sources.versioned import VersionedTable
 from tests.support import HEADER, bag, parquet_files, write_files
 
+KEYS = ["key", "year"]
+
 
 @pytest.fixture
 def amounts(spark):
@@ -29,9 +33,10 @@ def content(table):
 
 def test_the_snapshot_reader_follows_the_dialect(spark, tmp_path):
     text = f'\ufeff{HEADER.upper()}\n 1.0 ,"a,""b""\nc", 0.5,,B,extra\n\n2\n'
-    folder = write_files(tmp_path / "a b+c", {"deep/snap 20240101000000.csv.tmp": text})
     path = "a b+c/deep/snap 20240101000000.csv.tmp"
-    assert bag(read_snapshot_tree(spark, folder).drop("arrived_at")) == {
+    root = write_files(tmp_path, {path: text})
+    lines = SnapshotFiles(root, list_files(spark, root)).lines()
+    assert bag(lines.select(*HEADER.split(","), "file_path")) == {
         ("1.0", 'a,"b"\nc', "0.5", None, "B", path): 1,
         ("2", None, None, None, None, path): 1,
     }
@@ -40,10 +45,19 @@ def test_the_snapshot_reader_follows_the_dialect(spark, tmp_path):
 @pytest.mark.parametrize(
     "text", [",".join(reversed(HEADER.split(","))) + "\nB,1,1,red,7", f"{HEADER}\n{'1,' * 60}"]
 )
-def test_a_reordered_or_too_wide_snapshot_fails_by_name(spark, tmp_path, text):
-    lines = read_snapshot_tree(spark, write_files(tmp_path / "raw", {"culprit.csv": text}))
-    with pytest.raises(StorageError, match="culprit.csv"):
-        write_layer(lines, str(tmp_path / "out"))
+def test_a_reordered_or_too_wide_snapshot_is_refused_by_name(spark, tmp_path, text):
+    root = write_files(tmp_path, {"culprit.csv": text})
+    found = SnapshotFiles(root, list_files(spark, root), any_order=False)
+    (refused,) = found.without_rows(found.lines()).collect()
+    assert refused.file_path == "culprit.csv" and refused.reason in ("reordered", "too_wide")
+
+
+def test_a_wide_and_deep_tree_is_listed_in_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "FOLDERS_PER_TASK", 1)
+    monkeypatch.setattr(listing, "ENTRIES_PER_BATCH", 2)
+    paths = [f"{a}/{b}/{c}/file" for a in "abc" for b in "de" for c in "fgh"]
+    found = list_files(spark, write_files(tmp_path, dict.fromkeys(paths, "")))
+    assert sorted(row.file_path for row in found.collect()) == paths
 
 
 def test_feeds_are_found_in_order_of_name(spark, tmp_path):
@@ -57,10 +71,10 @@ def test_feeds_are_found_in_order_of_name(spark, tmp_path):
 def test_the_listing_sees_empty_hidden_and_unreadable_files(spark, tmp_path):
     contents = {"a.csv": "ñ", "x/y z/empty.csv": "", "x/_hidden": b"\xff\xfe", "x/b.gz": "plain"}
     root = write_files(tmp_path / "raw 1%", contents)
-    listing = list_files(spark, root)
-    sizes = dict(listing.select("file_path", "size_bytes").collect())
+    found = list_files(spark, root)
+    sizes = dict(found.select("file_path", "size_bytes").collect())
     assert sizes == {"a.csv": 2, "x/y z/empty.csv": 0, "x/_hidden": 2, "x/b.gz": 5}
-    texts = dict(read_documents(listing, root).select("file_path", "csv_text").collect())
+    texts = dict(read_documents(found, root).select("file_path", "csv_text").collect())
     assert texts == {**contents, "x/_hidden": None}
     with pytest.raises(StorageError, match="does not exist"):
         list_files(spark, f"{root}/absent")
@@ -107,9 +121,10 @@ def test_a_parquet_tree_is_read_at_any_depth(spark, amounts, tmp_path):
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, amounts, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["year"])
-    table.merge(amounts(("a", 1, 2024), ("a", 2, 2025), ("b", 1, 2025), ("a", 4, None)), add_up)
+    first = amounts(("a", 1, 2024), ("a", 2, 2025), ("b", 1, 2025), ("a", 4, None))
+    table.merge(first, add_up, KEYS)
     before = parquet_files(tmp_path)
-    table.merge(amounts(("a", 10, 2025), ("a", 10, None)), add_up)
+    table.merge(amounts(("a", 10, 2025), ("a", 10, None)), add_up, KEYS)
     assert set(content(table)) == {("a", 1, 2024), ("a", 12, 2025), ("b", 1, 2025), ("a", 14, None)}
     assert not any("year=2024" in str(file) for file in parquet_files(tmp_path).keys() - before)
     superseded = [folder.rpartition("=")[2] for folder in table.superseded_folders()]
@@ -136,12 +151,12 @@ def test_a_change_that_stops_before_its_commit_is_never_seen(spark, amounts, tmp
         raise InterruptedError
 
     table = VersionedTable(spark, str(tmp_path), ["year"])
-    table.merge(amounts(("a", 1, 2024)), add_up, batch=0)
+    table.merge(amounts(("a", 1, 2024)), add_up, KEYS, batch=0)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "publish_json", stop)
-        table.merge(amounts(("a", 5, 2024)), add_up, batch=1)
+        table.merge(amounts(("a", 5, 2024)), add_up, KEYS, batch=1)
     assert content(table) == {("a", 1, 2024): 1}
-    table.merge(amounts(("a", 5, 2024)), add_up, batch=1)
+    table.merge(amounts(("a", 5, 2024)), add_up, KEYS, batch=1)
     assert content(table) == {("a", 6, 2024): 1}
 
 
@@ -154,6 +169,27 @@ def test_an_upsert_matches_null_keys(spark, amounts, tmp_path):
     assert content(table) == {(None, 2, 2024): 1, ("a", 1, 2024): 1, ("b", 2, 2024): 1}
 
 
+def test_upserts_write_their_own_rows_and_keep_few_folders(spark, amounts, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.upsert(amounts(*((str(key), 0, 2024) for key in range(100))), ["key"])
+    for batch in range(1, 18):
+        table.upsert(amounts((str(batch % 5), batch, 2024)), ["key"])
+    latest = {batch % 5: batch for batch in range(18)}
+    assert content(table) == {(str(key), latest.get(key, 0), 2024): 1 for key in range(100)}
+    written = [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("version=*"))]
+    assert written == [100, 1, 1, 100, 1, 1, 1, 4, 1, 1, 1, 4, 1, 1, 1, 100, 1, 1]
+    assert len(written) - len(table.superseded_folders()) == 3
+
+
+def test_appends_are_folded_only_in_the_partitions_they_touch(spark, amounts, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["year"])
+    for years in [(2024, None)] * 3 + [(None,)]:
+        table.append(amounts(*(("a", 1, year) for year in years)))
+    assert content(table) == {("a", 1, 2024): 3, ("a", 1, None): 4}
+    superseded = [folder.rpartition("=")[2] for folder in table.superseded_folders()]
+    assert superseded == ["__HIVE_DEFAULT_PARTITION__"] * 3
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     files.publish_json(spark, f"{tmp_path}/a.json", {"first": 1})
     with pytest.raises(StorageError, match="exists already"):

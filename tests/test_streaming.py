@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from jamprint.operators import readings, series
+from jamprint.plans.snapshots import stream_snapshots
 from jamprint.queries import equivalent_sql
 from jamprint.sources.layers import read_layer
-from jamprint.sources.raw import stream_snapshot_tree
+from jamprint.sources.raw import RawLayout
 from jamprint.sources.tables import stream_table
 from jamprint.sources.versioned import VersionedTable
 from jamprint.streaming import history, live
@@ -74,20 +75,20 @@ def test_windows_and_late_readings(spark, odd_feed, out, replay, assert_result):
 
 
 def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, odd_feed, out, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    lines = stream_snapshot_tree(spark, str(landing))
+    landing = tmp_path / "raw 1%/feed/snapshots"
+    landing.mkdir(parents=True)
+    lines = stream_snapshots(spark, RawLayout(f"{tmp_path}/raw 1%")).rows
     query = history.ingest_snapshots(lines, odd_feed.locations(), out, every="1 second")
     try:
         for year in (2024, 2025):
-            name = f"s_{year}0101000000.csv"
+            name = f"s {year}0101000000.csv"
             write_files(tmp_path, {name: f"{HEADER}\n7,green,0.125,0.25,B"})
             (tmp_path / name).rename(landing / name)
             query.processAllAvailable()
     finally:
         query.stop()
-    stored = read_layer(spark, out).select("id", "year_partition")
-    assert bag(stored) == {(7, 2024): 1, (7, 2025): 1}
+    stored = read_layer(spark, out).select("id", "year_partition", "file_path")
+    assert bag(stored) == {(7, year, f"feed/s {year}0101000000.csv"): 1 for year in (2024, 2025)}
 
 
 def test_profiles(spark, odd_feed, out, replay, assert_result):
