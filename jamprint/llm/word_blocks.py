@@ -13,7 +13,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import monotonically_increasing_id
 
-from jamprint.frames import estimated_bytes
 from jamprint.llm.arrays import offsets_of, pack, unpack
 from jamprint.llm.counting import (
     MESSAGE_SCHEMA,
@@ -28,9 +27,6 @@ from jamprint.llm.texts import split_words, text_slices
 
 BLOCK_BYTES = 8 * 2**20
 
-_USUAL_COMPRESSION = 4
-_MAX_BLOCKS_PER_PARTITION = 64
-
 
 class Block(NamedTuple):
     """Whole documents, whose words are ``ids`` into the 64-bit ``hashes`` of a vocabulary.
@@ -68,9 +64,7 @@ def store_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> WordBl
     rows = documents.drop("text").schema.simpleString()
     schema = f"rows ARRAY<{rows}>, lengths ARRAY<BIGINT>, ids BINARY, hashes BINARY"
     blocks = documents.mapInArrow(encode, schema).withColumn("block", monotonically_increasing_id())
-    # A size estimate can be far too high, but then the number of partitions is not.
-    by_size = _USUAL_COMPRESSION * estimated_bytes(documents) // block_bytes + 1
-    count = min(by_size, _MAX_BLOCKS_PER_PARTITION * documents.rdd.getNumPartitions())
+    count = (documents.selectExpr("sum(octet_length(text))").first()[0] or 0) // block_bytes + 1
     table = stash_dealt(blocks, "word-blocks", count, "block")
     sizes = "sum(size(lengths))", "sum(aggregate(lengths, 0L, (sum, n) -> sum + n))"
     return WordBlocks(table, count, *(size or 0 for size in table.selectExpr(*sizes).first()))
