@@ -60,7 +60,8 @@ def test_the_stream_loads_or_reports_every_file(spark, raw, tmp_path):
     refused = bag(read_layer(spark, f"{tmp_path}/{bronze.REFUSED_FOLDER}"))
     assert {**refused, ("feed/d/zero.csv", "empty"): 1} == REFUSALS
     hidden = {row.file_path for row in read_layer(spark, f"{tmp_path}/_reports/hidden").collect()}
-    assert hidden == {"feed/d/_x.csv", "feed/.late/y.csv", "feed/d/z.csv._COPYING_", "feed/d/zero.csv"}
+    unseen = "d/_x.csv", ".late/y.csv", "d/z.csv._COPYING_", "d/zero.csv"
+    assert hidden == {f"feed/{name}" for name in unseen}
 
 
 def test_a_tree_load_accounts_for_every_file_also_when_repeated(spark, raw, tmp_path):
