@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "ONE ",
-    "Ünï çödé ΟΔΟΣ İ 漢字 🙂 é a b   c\x85d \x1c\x00",
+    "Ünï çödé ΟΔΟΣ İ 漢字 🙂 e\u0301 a\u00a0b \u2003 c\x85d \x1c\x00",
     "x" * 70_000,
     "la " * 30_000,
 ]

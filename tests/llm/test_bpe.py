@@ -23,7 +23,7 @@ from tests.llm.support import ODD_TEXTS, documents_of, with_clashing_columns
 from tests.support import data_folder, final_plan
 
 FRAGMENTS = [
-    *" \t\n\r\x0b\x1c\x85\xa0  　́̈'.!<|>0189aeTtsSΣİßǅéÅ漢🙂",
+    *" \t\n\r\x0b\x1c\x85\xa0\u2003\u2029\u3000\u0301\u0308'.!<|>0189aeTtsSΣİßǅéÅ漢🙂",
     *["'ll", "'RE", "the", "ing", "aaaa", "  ", "</w>", "<|endoftext|>", "<|startoftext|>"],
 ]
 
