@@ -30,7 +30,7 @@ _BYTES_PER_TASK = 256 * 2**20
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 2**16
 
-_BLANK = "﻿" + "".join(map(chr, range(33)))
+_BLANK = "\ufeff" + "".join(map(chr, range(33)))
 
 
 def list_files(spark: SparkSession, root: str, parts: Mapping[str, str] | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ WHOLE_JOBS = [name for name, query in QUERIES.items() if query.__module__ != ste
 
 ROWS_WITHOUT_INPUT = {
     "duplicate_profile": 1,
+    "gold_to_report": 1,
     "hour_coverage": 24,
     "layer_reconciliation": 5,
     "map_center": 1,

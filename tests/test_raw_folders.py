@@ -15,7 +15,7 @@ from tests.support import HEADER, bag, write_files
 SNAPSHOTS = {
     "d/s_20240610130005.csv": f'{HEADER}\r\n1,"a\r\nb",0,0.5,A\r\n1,red,0,0.25,A\r\n',
     "d/s_20250610130005.csv.tmp": f"{HEADER}\n2,red,0,NaN,A",
-    "d/plain.csv.gz": f"﻿\n{HEADER}\n3",
+    "d/plain.csv.gz": f"\ufeff\n{HEADER}\n3",
     "d/_x.csv": f"{HEADER}\n4",
     ".late/y.csv": f"{HEADER}\n5",
     "d/z.csv._COPYING_": f"{HEADER}\n6",
