@@ -167,26 +167,26 @@ def _list_ngrams(block: Block, order: int, bits: int) -> _NGrams:
     opens_text = np.roll(tokens, 1) == end
 
     roots, unigrams = np.zeros(len(hashes), np.int32), np.arange(len(hashes), dtype=np.int32)
-    counts = np.bincount(tokens[learnt], minlength=len(hashes))
+    counts = np.bincount(tokens[learnt], minlength=len(hashes)).astype(np.int32)
     # Odd keys are words and even ones longer n-grams, so the two never add to each other.
     columns = [(roots, unigrams, roots, counts, hashes | np.uint64(1))]
     levels = [_ROOT, 1, len(hashes)]
     ending_here = tokens
     for length in range(2, order + 1):
         before = np.roll(ending_here, 1)
-        places = np.flatnonzero((before != _ROOT) & ((length == 2) | ~opens_text))
-        numbers, distinct = pd.factorize(_pair(before[places], tokens[places]))
-        example = np.empty(len(distinct), np.int64)
-        example[numbers] = places
+        places = (before != _ROOT) & ((length == 2) | ~opens_text)
+        numbers = pd.factorize(_pair(before[places], tokens[places]))[0].astype(np.int32)
+        example = np.empty(numbers.max(initial=-1) + 1, np.int32)
+        example[numbers] = np.flatnonzero(places)
         history, last = before[example], tokens[example]
         longer = chain_hash(hashes[history], hashes[last])
-        counts = np.bincount(numbers[learnt[places]], minlength=len(distinct))
+        counts = np.bincount(numbers[learnt[places]], minlength=len(example)).astype(np.int32)
         key = leading_bits(longer, min(bits, 63))
         columns.append((history, last, ending_here[example], counts, key))
         ending_here = np.zeros_like(tokens)
         ending_here[places] = numbers + len(hashes)
-        hashes = np.concatenate([hashes, longer])
-        levels.append(len(hashes))
+        levels.append(len(hashes) + len(longer))
+        hashes = np.concatenate([hashes, longer]) if length < order else None
     return _NGrams(tokens, levels, *map(np.concatenate, zip(*columns)))
 
 
