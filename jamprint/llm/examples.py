@@ -1,5 +1,7 @@
 """The bounded sample of labelled texts that a classifier is fitted on."""
 
+import pickle
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -31,19 +33,21 @@ class Examples(NamedTuple):
         return 0 < self.labels.sum() < len(self.labels)
 
 
-def draw_examples(
+def fit_on_sample(
+    train: Callable[[Examples], tuple],
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_bytes: int = MAX_EXAMPLE_BYTES,
-) -> Examples:
-    """At most ``max_examples`` whole texts of at most ``max_bytes`` in all, half for each label.
+) -> tuple:
+    """Train on at most ``max_examples`` whole texts of ``max_bytes`` in all, half for each label.
 
     The draw goes by a hash of the id, so the same rows give the same sample in any layout. Labels
     other than 0 and 1 and labels without a document are ignored. An id counts once, with its
     highest label and its first text by code point.
 
     Args:
+        train: Runs on an executor, and returns the model's fields.
         documents: ``doc_id`` and ``text``.
         labels: ``doc_id`` and ``label``.
     """
@@ -69,7 +73,17 @@ def draw_examples(
             .agg(*exprs("min(text) AS text"))
         )
         spent = "sum(octet_length(text)) OVER (PARTITION BY label ORDER BY draw)"
-        sample = with_columns(texts, spent=spent).where(f"spent <= {max_bytes // 2}").toArrow()
+        sample = with_columns(texts, spent=spent).where(f"spent <= {max_bytes // 2}")
+
+        def fit(rows: pa.Table) -> pa.Table:
+            return pa.table({"fields": [pickle.dumps(tuple(train(_weighted(rows, population))))]})
+
+        for fitted in sample.groupBy().applyInArrow(fit, "fields BINARY").collect():
+            return pickle.loads(fitted.fields)
+    return train(Examples(pa.array([], pa.string()), np.empty(0, bool), np.empty(0)))
+
+
+def _weighted(sample: pa.Table, population: dict[int, int]) -> Examples:
     sample = sample.sort_by("draw")
     label = sample["label"].to_numpy()
     stands_for = np.array([population.get(0, 0), population.get(1, 0)])

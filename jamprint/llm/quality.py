@@ -6,6 +6,7 @@ the maximum of each trait over all chunks give one probability. No tokenizer or
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from jamprint.llm.arrays import offsets_of, ranges, row_numbers
-from jamprint.llm.examples import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, Examples, draw_examples
+from jamprint.llm.examples import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, Examples, fit_on_sample
 from jamprint.llm.texts import map_texts, text_bytes
 from jamprint.llm.training import Adam, sigmoid
 from jamprint.settings import SEED
@@ -91,10 +92,11 @@ def fit_quality(
     Args:
         documents: ``doc_id`` and ``text``.
         labels: ``doc_id`` and ``label``, which is 1 for good.
-        max_examples: See :func:`jamprint.llm.examples.draw_examples`, as for ``max_bytes``.
+        max_examples: See :func:`jamprint.llm.examples.fit_on_sample`, as for ``max_bytes``.
         seed: Fixes the starting weights and the order of the examples.
     """
-    return train_quality(draw_examples(documents, labels, max_examples, max_bytes), seed)
+    train = partial(train_quality, seed=seed)
+    return QualityModel(*fit_on_sample(train, documents, labels, max_examples, max_bytes))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:

@@ -7,8 +7,8 @@ is not averaged away. The threshold is calibrated on texts that the dictionaries
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from jamprint.llm.arrays import row_numbers
-from jamprint.llm.examples import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, Examples, draw_examples
+from jamprint.llm.examples import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, Examples, fit_on_sample
 from jamprint.llm.texts import Words, as_texts, map_texts, split_words, text_bytes
 from jamprint.llm.training import sigmoid
 from jamprint.settings import SEED
@@ -45,8 +45,7 @@ _BLANK_PUNCTUATION = np.array(
 )
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(NamedTuple):
     """Two dictionaries, and the advantage at which a document is as likely toxic as not."""
 
     toxic: bytes = b""
@@ -95,9 +94,10 @@ def fit_toxicity(
         labels: ``doc_id`` and ``label``, which is 1 for toxic.
         window_words: Words per window. Lengths are whole bytes, so every ordinary word in a
             window blurs the signal; widen it only where phrases offend and words do not.
-        max_examples: See :func:`jamprint.llm.examples.draw_examples`, as for ``max_bytes``.
+        max_examples: See :func:`jamprint.llm.examples.fit_on_sample`, as for ``max_bytes``.
     """
-    return train_toxicity(draw_examples(documents, labels, max_examples, max_bytes), window_words)
+    train = partial(train_toxicity, window_words=window_words)
+    return ToxicityModel(*fit_on_sample(train, documents, labels, max_examples, max_bytes))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -126,7 +126,7 @@ def train_toxicity(examples: Examples, window_words: int = 1) -> ToxicityModel:
         advantages[folds == fold] = rest.worst_advantage()(examples.texts.filter(folds == fold))
     threshold, steepness = _calibrate(advantages, examples)
     model = _train_dictionaries(examples, window_words)
-    return replace(model, threshold=threshold, steepness=steepness)
+    return model._replace(threshold=threshold, steepness=steepness)
 
 
 def _train_dictionaries(examples: Examples, window_words: int) -> ToxicityModel:

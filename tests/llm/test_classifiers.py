@@ -8,7 +8,7 @@ import pytest
 
 from jamprint.frames import small_table
 from jamprint.llm import quality, queries, toxicity
-from jamprint.llm.examples import Examples, draw_examples
+from jamprint.llm.examples import Examples, fit_on_sample
 from jamprint.llm.tables import read_table, training_labels
 from tests.llm.support import (
     DOCUMENTS,
@@ -41,6 +41,10 @@ def examples_of(positive, negative):
     return Examples(pa.array(positive + negative, pa.string()), labels, np.ones(len(labels)))
 
 
+def draw_examples(documents, labels, **bounds):
+    return Examples(*fit_on_sample(tuple, documents, labels, **bounds))
+
+
 CLEAN = [prose(60, seed) for seed in range(1000, 1300)]
 INSULTING = [insulting(60, seed) for seed in range(60)]
 
