@@ -103,7 +103,8 @@ def test_sizes_and_errors_of_a_fit_follow_from_its_members(spark, odd_feed):
 
 
 def test_fitted_curves_rise_with_their_number_and_add_up(spark, feed, matrix):
-    curves = steps.full_pipeline(spark, feed.folder).orderBy("cluster_id").toPandas()
+    fitted = grouping.cluster_profiles(spark, feed.folder)
+    curves = reports.cluster_curves(fitted).orderBy("cluster_id").toPandas()
     assert curves[FEATURES].mean(axis=1).is_monotonic_increasing
     assert curves.locations @ curves[FEATURES].to_numpy() == pytest.approx(matrix.sum(axis=0))
 

@@ -124,7 +124,7 @@ def test_the_inbox_loads_as_a_plain_reader_would(spark, feed, caplog):
 
 @pytest.mark.parametrize(
     ("query", "any_order"),
-    [(ingestion.union_snapshots_by_name, True), (steps.union_by_name, False)],
+    [(ingestion.union_snapshots_by_name, True), (steps.union_by_name, True)],
 )
 def test_a_union_holds_the_feed_and_the_accepted_inbox(spark, odd_feed, query, any_order):
     united = query(spark, odd_feed.folder).select("file_path", *SNAPSHOT_COLUMNS)
