@@ -36,8 +36,8 @@ _TELLING_SHARE = 0.98
 # About how many ordinary words may pass for telling ones by chance, at most.
 _CHANCE_FINDS = 10
 
-# Zstandard stores very short input raw and seeks no match in the last bytes of any input.
-_PADDING_BYTES = 24
+# Zstandard stores very short input raw and seeks no match in the last 16 bytes of any input.
+_PADDING_BYTES = 32
 
 _SPACE = pa.scalar(b" ", pa.large_binary())
 _BLANK_PUNCTUATION = np.array(
@@ -132,17 +132,16 @@ def train_toxicity(examples: Examples, window_words: int = 1) -> ToxicityModel:
 def _train_dictionaries(examples: Examples, window_words: int) -> ToxicityModel:
     words = _bare_words(examples.texts)
     in_toxic = examples.labels[row_numbers(words.offsets)]
-    # Most of a toxic document is ordinary prose, so only the windows that set it apart are used.
-    windows = _windows(words, window_words)
-    telling = windows.ids[in_toxic & _telling_words(words, in_toxic)[words.ids]]
-    toxic = [_framed(window, 8) for window in windows.vocabulary.take(telling).to_pylist()]
+    # Most of a toxic document is ordinary prose, so only the words that set it apart are used.
+    telling = words.ids[in_toxic & _telling_words(words, in_toxic)[words.ids]]
+    toxic = [_framed(word, 8) for word in words.vocabulary.take(telling).to_pylist()]
     texts = pa.LargeListArray.from_arrays(words.offsets, words.vocabulary.take(words.ids))
-    ordinary = pc.binary_join(texts.filter(~examples.labels), _SPACE).to_pylist()
-    return ToxicityModel(
-        _dictionary(toxic, _TOXIC_DICTIONARY_BYTES),
-        _dictionary(ordinary, _ORDINARY_DICTIONARY_BYTES),
-        window_words,
-    )
+    clean = pc.binary_join(texts.filter(~examples.labels), _SPACE).to_pylist()
+    ordinary = _dictionary(clean, _ORDINARY_DICTIONARY_BYTES)
+    # A wider window also holds ordinary words, which must cost the same under both dictionaries.
+    shared = ordinary if window_words > 1 else b""
+    own = _dictionary(toxic, _TOXIC_DICTIONARY_BYTES)
+    return ToxicityModel(shared + own, ordinary, window_words)
 
 
 def _telling_words(words: Words, in_toxic: np.ndarray) -> np.ndarray:
