@@ -10,6 +10,7 @@ from jamprint.operators import catalogs, quality
 from jamprint.operators.readings import WEIGHT, bronze_rows
 from jamprint.plans.snapshots import SnapshotFiles
 from jamprint.schema import BRONZE_COLUMNS
+from jamprint.session import side_by_side
 from jamprint.settings import SAMPLE_FRACTION, SEED
 from jamprint.sources.layers import report_files, write_layer
 from jamprint.sources.listing import list_files
@@ -91,12 +92,19 @@ def load_files(
     """
     rows = bronze_rows(found.lines(), locations, ["file_path"])
     layer = write_layer(rows, bronze_path, ["year_partition"])
-    loaded = materialize(layer.groupBy("file_path").count())
-    sizes = loaded.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    log.info("bronze: stored %d rows of %d files in %s", *sizes, bronze_path)
-
-    rowless = materialize(found.without_rows(loaded))
-    refused = rowless.where("reason IS NOT NULL").select("file_path", "reason")
-    report_files(refused, "were refused as snapshots", f"{bronze_path}/{REFUSED_FOLDER}")
-    quality.check_sample(quality.sample_by_content(layer.select(*BRONZE_COLUMNS), fraction, seed))
+
+    def account_for_files() -> DataFrame:
+        loaded = materialize(layer.groupBy("file_path").count())
+        sizes = loaded.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        log.info("bronze: stored %d rows of %d files in %s", *sizes, bronze_path)
+        rowless = materialize(found.without_rows(loaded))
+        refused = rowless.where("reason IS NOT NULL").select("file_path", "reason")
+        report_files(refused, "were refused as snapshots", f"{bronze_path}/{REFUSED_FOLDER}")
+        return rowless
+
+    def check_quality() -> None:
+        sample = quality.sample_by_content(layer.select(*BRONZE_COLUMNS), fraction, seed)
+        quality.check_sample(sample)
+
+    rowless, _ = side_by_side(lambda step: step(), [account_for_files, check_quality])
     return Load(layer, rowless)
