@@ -5,7 +5,7 @@ fit. Here each file is a row, its header is checked and matched by name with bui
 functions, and a bad file is refused without stopping the others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from jamprint.operators.catalogs import COORDINATE_ALIASES
 from jamprint.schema import COORDINATES, MAX_CSV_FIELDS, SNAPSHOT_COLUMNS
 
 LARGE_FILE_BYTES = 2**20
+FILE_COLUMNS = ("file_path", "arrived_at")
 
 # Commas and line breaks count only outside quotes. A record starts at a character that is neither
 # blank nor the byte-order mark. Possessive quantifiers keep matching linear in the file's size.
@@ -56,19 +57,23 @@ def count_records(documents: DataFrame) -> DataFrame:
 
 
 def load_snapshots(
-    documents: DataFrame, any_order: bool = False, share_large: bool = True
+    documents: DataFrame,
+    any_order: bool = False,
+    share_large: bool = True,
+    keep: Sequence[str] = FILE_COLUMNS,
 ) -> Loaded:
     """The records of the snapshot files with the expected header, as lines.
 
     Short records are padded with null and extra fields are dropped. A file whose columns stand in
     another order is refused, or with ``any_order`` matched by name; it is never read by position.
     With ``share_large``, the records of large files are shared out, which scans the files twice.
+    Each line starts with the columns of its file that are named in ``keep``.
     """
     judged = _judge_snapshots(documents)
     accepted = text.is_one_of("status", ["ok", "reordered"] if any_order else ["ok"])
     header_names = {name: f"'{name}'" for name in SNAPSHOT_COLUMNS}
     return Loaded(
-        rows=_read_fields(judged.where(accepted), header_names, share_large),
+        rows=_read_fields(judged.where(accepted), header_names, share_large, keep),
         refused=judged.where(f"NOT {accepted}").selectExpr("file_path", "status AS reason"),
     )
 
@@ -138,11 +143,11 @@ def _judge_snapshots(documents: DataFrame) -> DataFrame:
     return with_costly_columns(_with_header(documents), status=status)
 
 
-def _data_records(files: DataFrame, share_large: bool) -> DataFrame:
+def _data_records(files: DataFrame, share_large: bool, keep: Sequence[str]) -> DataFrame:
     """One row per data record. Only the records of large files are shuffled, to share them out."""
     is_large = f"octet_length(csv_text) > {LARGE_FILE_BYTES}"
     record = f"posexplode({_DATA_RECORDS}) AS (record_no, record)"
-    columns = "file_path", "arrived_at", "positions", record
+    columns = *keep, "positions", record
     if not share_large:
         return files.selectExpr(*columns)
     small, large = (files.where(size).selectExpr(*columns) for size in (f"!({is_large})", is_large))
@@ -150,15 +155,17 @@ def _data_records(files: DataFrame, share_large: bool) -> DataFrame:
 
 
 def _read_fields(
-    files: DataFrame, header_names: Mapping[str, str], share_large: bool = True
+    files: DataFrame,
+    header_names: Mapping[str, str],
+    share_large: bool = True,
+    keep: Sequence[str] = FILE_COLUMNS,
 ) -> DataFrame:
     """One row per data record, each output column taken from the header name given for it."""
     positions = (f"int(array_position(header, {name}))" for name in header_names.values())
     placed = with_columns(files, positions=f"array({', '.join(positions)})")
-    records = _data_records(placed, share_large)
+    records = _data_records(placed, share_large, keep)
     picked = with_columns(records, fields=_fields("record")).selectExpr(
-        "file_path",
-        "arrived_at",
+        *keep,
         *(f"get(fields, positions[{at}] - 1) AS {name}" for at, name in enumerate(header_names)),
     )
     return with_columns(picked, **{name: _unquoted(name) for name in header_names})

@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 BY_MONTH = ("year_partition", "month_partition")
 BY_DAY = (*BY_MONTH, "day_partition")
 
+# What a file's name says about all of its lines.
+FILE_TIME = ("datatime", "datatime_ts")
+
 _ID = text.location_id("id")
 _STAMP = paths.stamp("file_path")
 WEIGHT = text.finite_number(DEFAULT_PROFILE.measure)
@@ -48,6 +51,13 @@ def with_capture_time(df: DataFrame) -> DataFrame:
     return with_columns(df, datatime_ts=clock.capture_time("datatime"))
 
 
+def with_file_time(df: DataFrame) -> DataFrame:
+    """Add :data:`FILE_TIME` to files or lines, unless lines have it from their files already."""
+    if set(FILE_TIME) <= set(df.columns):
+        return df
+    return with_capture_time(with_costly_columns(df, datatime=_STAMP))
+
+
 def stamped_lines(lines: DataFrame) -> DataFrame:
     """Clean lines with their stamp."""
     return with_stamp(clean_lines(lines))
@@ -138,7 +148,7 @@ def attach_locations(df: DataFrame, locations: DataFrame) -> DataFrame:
 
 def bronze_rows(lines: DataFrame, locations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One bronze row per line, followed by the ``keep`` columns and ``year_partition``."""
-    stamped = with_capture_time(with_costly_columns(lines, id=_ID, datatime=_STAMP))
+    stamped = with_file_time(with_costly_columns(lines, id=_ID))
     located = attach_locations(trim_fields(stamped), locations)
     return located.selectExpr(*BRONZE_COLUMNS, *keep, "year(datatime_ts) AS year_partition")
 

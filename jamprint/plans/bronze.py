@@ -90,7 +90,7 @@ def load_files(
     No line is dropped. Images, logs and broken files are listed in the layer's ``_reports`` and
     stop nothing. The quality check looks at a ``fraction`` of what was stored, and only warns.
     """
-    rows = bronze_rows(found.lines(), locations, ["file_path"])
+    rows = bronze_rows(found.timed_lines(), locations, ["file_path"])
     layer = write_layer(rows, bronze_path, ["year_partition"])
 
     def account_for_files() -> DataFrame:

@@ -71,6 +71,7 @@ def curves_from_raw(
     spark: SparkSession, raw: RawLayout, k: int = CLUSTER_COUNT, spec: ProfileSpec = DEFAULT_PROFILE
 ) -> DataFrame:
     """The curves of :func:`run_chain` with all stages fused into one pass, storing no layer."""
-    bronze = bronze_rows(SnapshotFiles.of_feeds(spark, raw).lines(), read_locations(spark, raw))
+    lines = SnapshotFiles.of_feeds(spark, raw).timed_lines()
+    bronze = bronze_rows(lines, read_locations(spark, raw), ["datatime_ts"])
     gold = training_set(build_profiles(silver_rows(bronze), spec))
     return cluster_curves(fit_clusters(gold, k).assign(gold))

@@ -55,7 +55,7 @@ def append_from_folders(
         if ledger.commits():
             unseen = without_keys(unseen, ledger.read(), keys)
     new = SnapshotFiles(raw.base, materialize(unseen))
-    layer = _append(new.lines(), bronze.read_locations(spark, raw), bronze_path)
+    layer = _append(new.timed_lines(), bronze.read_locations(spark, raw), bronze_path)
     if not (rowless.commits() and new.listing.isEmpty()):
         rowless.append(new.without_rows(loaded.read()))
     refused = rowless.read().where("reason IS NOT NULL").join(listing, version, "left_semi")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from jamprint.frames import exprs, union_by_name
 from jamprint.operators import documents
 from jamprint.operators.joins import lookup
+from jamprint.operators.readings import FILE_TIME, with_file_time
 from jamprint.sources.listing import read_documents
 from jamprint.sources.raw import RawLayout, stream_documents
+from jamprint.sources.workspace import materialize
 
 PIECE_CHARS = 8 * 2**20
 
@@ -30,7 +32,11 @@ class SnapshotFiles:
         return cls(raw.base, raw.list_snapshots(spark))
 
     def lines(self) -> DataFrame:
-        """The records of the snapshots as text, with ``file_path`` and ``arrived_at``.
+        """The records of the snapshots as text, with ``file_path`` and ``arrived_at``."""
+        return self.timed_lines().drop(*FILE_TIME)
+
+    def timed_lines(self) -> DataFrame:
+        """The :meth:`lines` with their stamp and capture time, which are parsed once per file.
 
         A file is read once, and no line is shuffled. Only a file that is too large to hold at once
         is read twice, in pieces, so that a fault near its end still refuses all of it.
@@ -39,15 +45,14 @@ class SnapshotFiles:
         wanted, large = self.listing, self.listing.where(is_large)
         if not large.isEmpty():
             wanted = lookup(wanted, self._refusals(large), ["file_path"], "left_anti")
-        contents = read_documents(wanted, self.root, PIECE_CHARS)
-        return documents.load_snapshots(contents, self.any_order, share_large=False).rows
+        return _load_timed(read_documents(wanted, self.root, PIECE_CHARS), self.any_order).rows
 
     def without_rows(self, loaded: DataFrame) -> DataFrame:
         """The listed files that are not among the ``loaded`` paths, each with a ``reason``.
 
         It is null for a snapshot that has only its header. Just these files are opened again.
         """
-        rowless = self.listing.join(loaded, "file_path", "left_anti")
+        rowless = materialize(self.listing.join(loaded, "file_path", "left_anti"))
         return rowless.join(self._refusals(rowless), "file_path", "left").drop("location")
 
     def _refusals(self, listing: DataFrame) -> DataFrame:
@@ -60,4 +65,9 @@ def stream_snapshots(spark: SparkSession, raw: RawLayout) -> documents.Loaded:
     """The lines of the snapshots that land in any feed, and the other files, as two streams."""
     trees = raw.snapshot_folders(spark).items()
     landed = union_by_name(stream_documents(spark, folder, feed) for feed, folder in trees)
-    return documents.load_snapshots(landed, any_order=True, share_large=False)
+    return _load_timed(landed, any_order=True)
+
+
+def _load_timed(contents: DataFrame, any_order: bool) -> documents.Loaded:
+    timed, keep = with_file_time(contents), (*documents.FILE_COLUMNS, *FILE_TIME)
+    return documents.load_snapshots(timed, any_order, share_large=False, keep=keep)

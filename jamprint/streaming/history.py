@@ -28,7 +28,7 @@ def ingest_snapshots(
     lines: DataFrame, locations: DataFrame, silver_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one silver row per line, with its ``file_path``, to Parquet partitioned by year."""
-    bronze = readings.bronze_rows(lines, locations, ["file_path"])
+    bronze = readings.bronze_rows(lines, locations, ["file_path", "datatime_ts"])
     rows = readings.silver_rows(bronze, ["file_path"])
     return sinks.append_rows(rows, silver_path, every, ["year_partition"])
 

@@ -2,14 +2,14 @@
 
 import pytest
 
-from jamprint.operators import quality
+from jamprint.operators import quality, readings
 from jamprint.plans import bronze, incremental, snapshots, validation
 from jamprint.schema import BRONZE_COLUMNS
 from jamprint.sources.layers import read_layer
 from jamprint.sources.listing import read_documents
 from jamprint.sources.raw import RawLayout
 from jamprint.streaming.history import ingest_folders
-from tests.support import HEADER, bag, write_files
+from tests.support import HEADER, bag, final_plan, write_files
 
 # Made up for the tests, with names and contents that are awkward or damaged on purpose.
 SNAPSHOTS = {
@@ -53,6 +53,19 @@ def test_both_loads_store_every_line_and_report_the_other_files(
         assert bag(read_layer(spark, f"{tmp_path}/{report}")) == REFUSALS
 
 
+def test_a_name_is_parsed_once_for_all_lines_of_its_file(spark, raw, configure):
+    configure("spark.sql.debug.maxToStringFields", "2000")
+    found = snapshots.SnapshotFiles.of_feeds(spark, raw)
+    per_file, per_line = (
+        readings.bronze_rows(lines, bronze.read_locations(spark, raw))
+        for lines in (found.timed_lines(), found.lines())
+    )
+    assert bag(per_file) == bag(per_line)
+    on_lines, on_files = final_plan(per_file).split("Generate posexplode")
+    assert r"\d{14}" in on_files and "make_date" in on_files
+    assert r"\d{14}" not in on_lines and "make_date" not in on_lines
+
+
 def test_the_stream_loads_or_reports_every_file(spark, raw, tmp_path):
     for query in ingest_folders(spark, raw, str(tmp_path)):
         query.awaitTermination()
