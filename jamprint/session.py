@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _OPTIONS = {
@@ -22,6 +23,11 @@ def build_session(
 
 
 def side_by_side(action: Callable, items: Iterable, at_once: int = 4) -> list:
-    """``action`` for each of ``items``, a few at once, for jobs too small to fill a cluster."""
+    """``action`` for each of ``items``, a few at once, for jobs too small to fill a cluster.
+
+    The jobs keep the caller's group, tags and scheduler pool, so cancelling the caller stops them.
+    """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(action, items))
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in started]
