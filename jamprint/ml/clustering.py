@@ -144,7 +144,8 @@ def scaled_points(training: DataFrame, scaling: Scaling) -> DataFrame:
 
     MLlib draws its starting centres per partition, so a seed repeats a fit only if the layout does.
     """
-    tasks = min(max(training.count() // _POINTS_PER_TASK, _MIN_TASKS), lloyd.MAX_TASKS)
+    profiles = scaling.profiles or training.count()
+    tasks = min(max(profiles // _POINTS_PER_TASK, _MIN_TASKS), lloyd.MAX_TASKS)
     points = training.selectExpr("id", f"array({', '.join(scaling.expressions())}) AS point")
     return materialize(points.repartition(tasks, "id").sortWithinPartitions("id"))
 

@@ -15,23 +15,29 @@ FLAT_DEVIATION = 1e-12
 
 @dataclass(frozen=True)
 class Scaling:
-    """Mean and sample deviation of each feature. A constant feature scales to 0."""
+    """Mean and sample deviation of each feature. A constant feature scales to 0.
+
+    A scaling that was measured also knows on how many ``profiles``.
+    """
 
     features: Sequence[str]
     means: Sequence[float]
     deviations: Sequence[float]
+    profiles: int = 0
 
     @classmethod
     def fit(cls, filled: DataFrame, features: Sequence[str] = ()) -> "Scaling":
         """Measure profiles that have no gaps, by default in all their hour columns."""
         features = features or feature_columns(filled)
-        means, deviations = filled.selectExpr(
+        profiles, means, spreads = filled.selectExpr(
+            "count(*)",
             *(
                 f"array({', '.join(f'coalesce({moment}({name}), 0)' for name in features)})"
                 for moment in ("avg", "stddev_samp")
-            )
+            ),
         ).first()
-        return cls(features, means, [one if one > FLAT_DEVIATION else 0.0 for one in deviations])
+        deviations = [one if one > FLAT_DEVIATION else 0.0 for one in spreads]
+        return cls(features, means, deviations, profiles)
 
     @classmethod
     def identity(cls, features: Sequence[str]) -> "Scaling":

@@ -24,9 +24,10 @@ REFUSED_FOLDER = "_reports/refused"
 
 
 class Load(NamedTuple):
-    """The stored bronze ``layer``, and the ``rowless`` files with their ``reason``, if refused."""
+    """The stored ``layer`` of so many ``rows``, and the ``rowless`` files with any ``reason``."""
 
     layer: DataFrame
+    rows: int
     rowless: DataFrame
 
     def account(self) -> DataFrame:
@@ -93,18 +94,18 @@ def load_files(
     rows = bronze_rows(found.timed_lines(), locations, ["file_path"])
     layer = write_layer(rows, bronze_path, ["year_partition"])
 
-    def account_for_files() -> DataFrame:
+    def account_for_files() -> Load:
         loaded = materialize(layer.groupBy("file_path").count())
         sizes = loaded.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         log.info("bronze: stored %d rows of %d files in %s", *sizes, bronze_path)
         rowless = materialize(found.without_rows(loaded))
         refused = rowless.where("reason IS NOT NULL").select("file_path", "reason")
         report_files(refused, "were refused as snapshots", f"{bronze_path}/{REFUSED_FOLDER}")
-        return rowless
+        return Load(layer, sizes[0], rowless)
 
     def check_quality() -> None:
         sample = quality.sample_by_content(layer.select(*BRONZE_COLUMNS), fraction, seed)
         quality.check_sample(sample)
 
-    rowless, _ = side_by_side(lambda step: step(), [account_for_files, check_quality])
-    return Load(layer, rowless)
+    load, _ = side_by_side(lambda step: step(), [account_for_files, check_quality])
+    return load

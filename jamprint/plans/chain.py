@@ -46,7 +46,7 @@ def run_chain(
     )
     found = SnapshotFiles.of_feeds(spark, raw)
     stages = [
-        (bronze, raw, lambda: load_files(found, read_locations(spark, raw), bronze).layer),
+        (bronze, raw, lambda: load_files(found, read_locations(spark, raw), bronze)),
         (silver, None, lambda: run_silver(spark, bronze, silver)),
         (gold, spec, lambda: run_gold(spark, silver, gold, spec)),
         (clusters, k, lambda: run_clusters(spark, gold, clusters, k)),
@@ -60,7 +60,7 @@ def run_chain(
         if receipt.get("made_from") == made_from:
             log.info("%s is up to date with %d rows", path, receipt["rows"])
         else:
-            receipt = {"made_from": made_from, "rows": job().count(), "build": uuid4().hex}
+            receipt = {"made_from": made_from, "rows": job().rows, "build": uuid4().hex}
             files.publish_json(spark, receipt_path, receipt)
             log.info("%s is finished with %d rows", path, receipt["rows"])
         build = receipt["build"]

@@ -12,7 +12,7 @@ from jamprint.operators.features import feature_columns, fill_gaps
 from jamprint.operators.profiles import yearly_profiles
 from jamprint.schema import COORDINATES, FEATURE_PREFIX
 from jamprint.settings import CLUSTER_COUNT, SEED
-from jamprint.sources.layers import read_layer, write_layer
+from jamprint.sources.layers import Stored, read_layer, write_layer
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def run_clusters(
     seed: int = SEED,
     prefix: str = FEATURE_PREFIX,
     fill: float = 0.0,
-) -> DataFrame:
+) -> Stored:
     """Cluster the stored profiles, replace the previous result and return the stored table.
 
     The features are the columns that start with ``prefix``, and ``fill`` stands in for a gap.
@@ -43,7 +43,7 @@ def run_clusters(
     rows = model.assign(profiles).select("id", *COORDINATES, "cluster_id", *features)
     stored = write_layer(rows, output_path)
     model.save(spark, f"{output_path}/{MODEL_FILE}")
-    return stored
+    return Stored(stored, model.scaling.profiles)
 
 
 def track_migration(

@@ -2,21 +2,21 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from jamprint.frames import exprs
 from jamprint.operators import profiles
 from jamprint.operators.readings import is_at_hours
 from jamprint.schema import SILVER_SCHEMA
 from jamprint.settings import DEFAULT_PROFILE, ProfileSpec
-from jamprint.sources.layers import read_layer, write_layer
+from jamprint.sources.layers import Stored, read_layer, write_layer
 
 log = logging.getLogger(__name__)
 
 
 def run_gold(
     spark: SparkSession, silver_path: str, gold_path: str, spec: ProfileSpec = DEFAULT_PROFILE
-) -> DataFrame:
+) -> Stored:
     """Build and store the profiles, and return the stored table.
 
     The layer is read once and shuffled once; the figures for the log are gathered on the way. A
@@ -41,4 +41,4 @@ def run_gold(
     log.info("gold: local hours present %s, after the filter %s", present, kept)
     log.info("gold: read %d rows and kept %d", totals["read"], totals["kept"])
     log.info("gold: stored %d locations in %s", written, gold_path)
-    return gold
+    return Stored(gold, written)

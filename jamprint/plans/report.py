@@ -82,5 +82,5 @@ def cluster_and_report(
 ) -> DataFrame:
     """Replace ``clusters`` and ``report`` under ``output_path``; returns :meth:`Report.items`."""
     clusters_path = f"{output_path}/clusters"
-    clustered = run_clusters(spark, gold_path, clusters_path, k, prefix=prefix, fill=fill)
+    clustered = run_clusters(spark, gold_path, clusters_path, k, prefix=prefix, fill=fill).layer
     return run_report(spark, clusters_path, f"{output_path}/report", prefix).items(clustered)

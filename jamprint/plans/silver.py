@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamprint.operators.readings import silver_rows
 from jamprint.schema import BRONZE_SCHEMA, SILVER_SCHEMA
-from jamprint.sources.layers import read_layer, write_layer
+from jamprint.sources.layers import Stored, read_layer, write_layer
 
 log = logging.getLogger(__name__)
 
+# Two distinct counts in one aggregation would triple every row. Apart, each reads its own columns.
 _YEAR_SUMMARY = """
-    SELECT year_partition,
-           count(*) AS row_count,
-           count(DISTINCT id) AS locations,
-           count(DISTINCT datatime_ts) AS captures,
-           count(Coordx, Coordy) AS located_rows,
-           min(datatime_ts) AS first_capture,
-           max(datatime_ts) AS last_capture
-    FROM IDENTIFIER(:layer)
-    WHERE :year IS NULL OR year_partition = :year
-    GROUP BY year_partition
+    WITH chosen AS (
+        SELECT * FROM IDENTIFIER(:layer) WHERE :year IS NULL OR year_partition = :year
+    ), places AS (
+        SELECT year_partition,
+               count(*) AS row_count,
+               count(DISTINCT id) AS locations,
+               count(Coordx, Coordy) AS located_rows
+        FROM chosen GROUP BY year_partition
+    ), times AS (
+        SELECT year_partition AS year,
+               count(DISTINCT datatime_ts) AS captures,
+               min(datatime_ts) AS first_capture,
+               max(datatime_ts) AS last_capture
+        FROM chosen GROUP BY year_partition
+    )
+    SELECT year_partition, row_count, locations, captures, located_rows, first_capture, last_capture
+    FROM places JOIN times ON year_partition <=> year
 """
 
 
-def run_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
+def run_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> Stored:
     """Build the silver layer from the stored bronze layer, without a shuffle, and return it."""
     bronze = read_layer(spark, bronze_path, BRONZE_SCHEMA)
     silver = store_silver(bronze, silver_path)
@@ -32,7 +40,7 @@ def run_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> DataF
     log.info("silver: stored %d rows in %s", stored, silver_path)
     if stored != read:
         log.warning("silver holds %d rows, but bronze holds %d", stored, read)
-    return silver
+    return Stored(silver, stored)
 
 
 def store_silver(bronze: DataFrame, silver_path: str) -> DataFrame:

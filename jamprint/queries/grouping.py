@@ -17,7 +17,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's K-Means cluster and filled profile, built from a stored gold table."""
     feed = Feed(spark, data_dir)
-    return clusters.run_clusters(spark, feed.store(feed.gold(), "gold"), feed.scratch("clusters"))
+    gold_path = feed.store(feed.gold(), "gold")
+    return clusters.run_clusters(spark, gold_path, feed.scratch("clusters")).layer
 
 
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,14 @@ _LATE = readings.is_late(hours=1)
 def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver layer, built from a stored bronze layer."""
     feed = Feed(spark, data_dir)
-    return silver.run_silver(spark, feed.store(feed.bronze(), "bronze"), feed.scratch("silver"))
+    bronze_path = feed.store(feed.bronze(), "bronze")
+    return silver.run_silver(spark, bronze_path, feed.scratch("silver")).layer
 
 
 def gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's mean weight at nine local hours, built from a stored silver layer."""
     feed = Feed(spark, data_dir)
-    return gold.run_gold(spark, feed.store(feed.silver(), "silver"), feed.scratch("gold"))
+    return gold.run_gold(spark, feed.store(feed.silver(), "silver"), feed.scratch("gold")).layer
 
 
 def gold_profile_custom(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +41,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at each stage from raw to gold, and whether a stage lost rows that it must keep."""
     feed = Feed(spark, data_dir)
     bronze_path, silver_path = feed.store(feed.bronze(), "bronze"), feed.scratch("silver")
-    stored_silver = silver.run_silver(spark, bronze_path, silver_path)
+    stored_silver = silver.run_silver(spark, bronze_path, silver_path).layer
     stages = {
         "raw": feed.lines(),
         "bronze": read_layer(spark, bronze_path, BRONZE_SCHEMA),
         "silver": stored_silver,
         "target_hours": readings.at_local_hours(stored_silver),
-        "gold": gold.run_gold(spark, silver_path, feed.scratch("gold")),
+        "gold": gold.run_gold(spark, silver_path, feed.scratch("gold")).layer,
     }
     return quality.reconcile(stages, lossless=["bronze", "silver"])
 

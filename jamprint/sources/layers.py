@@ -3,7 +3,7 @@
 import logging
 import re
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,13 @@ _NOT_A_PART_FILE = "{[!.p],p[!a],pa[!r],par[!t],part[!-]}*"
 _MARKER_OR_PARTITION = re.compile(r"_[\w-]+(?:\.json)?|\w+=.*")
 
 
+class Stored(NamedTuple):
+    """A ``layer`` as read back, and the number of ``rows`` that its job counted."""
+
+    layer: DataFrame
+    rows: int
+
+
 def write_layer(
     rows: DataFrame,
     path: str,

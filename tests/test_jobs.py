@@ -11,7 +11,9 @@ from jamprint.operators import quality
 from jamprint.operators.profiles import build_profiles
 from jamprint.operators.reports import cluster_curves
 from jamprint.plans import bronze, chain, clusters, gold, report, silver, validation
+from jamprint.session import side_by_side
 from jamprint.settings import ProfileSpec
+from jamprint.sources.files import read_json
 from jamprint.sources.layers import read_layer
 from jamprint.sources.raw import RawLayout
 from tests.support import FEATURES, HEADER, bag, final_plan, parquet_files, utc, write_files
@@ -74,7 +76,7 @@ def test_gold_holds_the_mean_per_location_and_hour(spark, built):
 
 def test_gold_can_be_built_from_bronze_and_reports_its_figures(spark, built, tmp_path, caplog):
     caplog.set_level(logging.INFO, "jamprint")
-    from_bronze = gold.run_gold(spark, f"{built}/bronze", str(tmp_path))
+    from_bronze = gold.run_gold(spark, f"{built}/bronze", str(tmp_path)).layer
     assert bag(from_bronze) == bag(read_layer(spark, f"{built}/gold"))
     assert "deriving it from datatime" in caplog.text
     assert "present [7, 20, 23], after the filter [7, 23]" in caplog.text
@@ -83,7 +85,8 @@ def test_gold_can_be_built_from_bronze_and_reports_its_figures(spark, built, tmp
 
 def test_gold_reports_the_hours_even_if_it_keeps_none(spark, built, tmp_path, caplog):
     caplog.set_level(logging.INFO, "jamprint")
-    assert gold.run_gold(spark, f"{built}/silver", str(tmp_path), ProfileSpec(hours=(3,))).isEmpty()
+    layer, rows = gold.run_gold(spark, f"{built}/silver", str(tmp_path), ProfileSpec(hours=(3,)))
+    assert layer.isEmpty() and rows == 0
     assert "present [7, 20, 23], after the filter []" in caplog.text
 
 
@@ -105,7 +108,25 @@ def test_a_question_about_one_year_reads_only_its_folder(spark, built):
     silver.register_silver(spark, f"{built}/silver", "small_silver")
     summary = silver.summarize_years(spark, "small_silver", year=2024)
     assert [tuple(row)[:5] for row in summary.collect()] == [(2024, 5, 3, 2, 4)]
-    assert "= 2024)" in final_plan(summary).split("PartitionFilters: ")[1].split("]")[0]
+    plan = final_plan(summary)
+    _, *scans = plan.split("PartitionFilters: ")
+    assert scans and all("= 2024)" in scan.split("]")[0] for scan in scans)
+    assert "Expand" not in plan
+
+
+@pytest.mark.parametrize("stage", STAGES)
+def test_a_receipt_has_the_true_number_of_rows(spark, built, stage):
+    receipt = read_json(spark, f"{built}/{stage}/_receipt.json")
+    assert receipt["rows"] == read_layer(spark, f"{built}/{stage}").count()
+
+
+def test_jobs_that_run_side_by_side_carry_the_tag_of_their_caller(spark):
+    context = spark.sparkContext
+    context.addJobTag("nightly")
+    try:
+        assert side_by_side(lambda _: set(context.getJobTags()), range(3)) == [{"nightly"}] * 3
+    finally:
+        context.removeJobTag("nightly")
 
 
 def test_the_stored_model_reproduces_the_stored_clusters(spark, built):
