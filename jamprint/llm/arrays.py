@@ -33,6 +33,20 @@ def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def merge_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values`` in ascending order, and the place of each value among them.
+
+    A stable sort only has to merge runs that already ascend, and needs no hash table.
+    """
+    order = np.argsort(values, kind="stable")
+    ascending = values[order]
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    places = np.empty(len(values), np.int32)
+    places[order] = is_new.cumsum(dtype=np.int32) - 1
+    return ascending[is_new], places
+
+
 def chain_hash(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The 64-bit hash of a sequence, from those of its beginning and of its last word."""
     # The multipliers and shifts are those of SplitMix64.

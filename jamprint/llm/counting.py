@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from jamprint.llm.arrays import offsets_of, pack, unpack
+from jamprint.llm.arrays import merge_runs, offsets_of, pack, unpack
 from jamprint.llm.staging import deal
 
 KEYS_PER_RANGE = 2 * 2**20
@@ -50,7 +50,7 @@ class Network(NamedTuple):
 
 
 class _Sums(NamedTuple):
-    """Distinct ``keys`` and their ``totals``; each entry's key, and where each message starts."""
+    """Sorted ``keys`` and their ``totals``; each entry's key, and where each message starts."""
 
     keys: np.ndarray
     totals: np.ndarray
@@ -82,9 +82,7 @@ def answer_messages(messages: DataFrame, network: Network) -> DataFrame:
         return _replies(received, _add_up(received))
 
     def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
-        sums = _add_up(received)
-        sums.totals[np.argsort(sums.keys)] = totals_in(replies)
-        return _replies(received, sums)
+        return _replies(received, _add_up(received)._replace(totals=totals_in(replies)))
 
     delivered = _deliver(messages, network)
     if network.relays_per_range() == 1:
@@ -125,19 +123,19 @@ def _deliver(messages: DataFrame, network: Network) -> GroupedData:
 def _pass_on(delivered: GroupedData, network: Network) -> DataFrame:
     def pass_on(received: pa.Table) -> pa.Table:
         keys, totals, *_ = _add_up(received)
-        order = np.argsort(keys)
-        return messages_of(received["receiver"][0], keys[order], totals[order], network.onward())
+        return messages_of(received["receiver"][0], keys, totals, network.onward())
 
     return delivered.applyInArrow(pass_on, MESSAGE_SCHEMA)
 
 
 def _add_up(messages: pa.Table) -> _Sums:
     keys = [unpack(gaps.as_py()).cumsum() for gaps in messages["gaps"]]
+    keys, offsets = np.concatenate(keys), offsets_of(list(map(len, keys)))
+    keys, entries = merge_runs(keys)
     counts = np.concatenate([unpack(counts.as_py()) for counts in messages["counts"]])
-    coded = pa.array(np.concatenate(keys)).dictionary_encode()
-    entries = coded.indices.to_numpy()
-    totals = np.bincount(entries, counts).astype(np.int64)
-    return _Sums(coded.dictionary.to_numpy(), totals, entries, offsets_of(list(map(len, keys))))
+    totals = np.zeros(len(keys), np.int64)
+    np.add.at(totals, entries, counts.view(np.int64))
+    return _Sums(keys, totals, entries, offsets)
 
 
 def _replies(messages: pa.Table, sums: _Sums) -> pa.Table:

@@ -13,6 +13,7 @@ Smoothing is by a Dirichlet prior (MacKay and Peto, 1995), which needs nothing b
 ``P(w) = (c(w) + 1) / (N + V + 1)``, which leaves room for unknown words.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -73,30 +74,10 @@ def score_documents(
     known, trained = count_keys(
         blocks, lambda block: _list_ngrams(block, 1, bits).tally(), Network.for_keys(tokens)
     )
-
-    def score(block: Block, totals: np.ndarray) -> pa.Table:
-        ngrams = _list_ngrams(block, order, bits)
-        counts = np.zeros(len(ngrams.key), np.int64)
-        counts[ngrams.by_key()] = totals
-        outcomes = trained + known + 1
-        steps = _build_automaton(ngrams, counts, prior, outcomes).walk(ngrams.tokens)
-        starts = block.offsets[:-1] + np.arange(block.rows.num_rows)
-        seen = counts[ngrams.tokens]
-        return pa.table(
-            {
-                **dict(zip(block.rows.column_names, block.rows.columns)),
-                "n_tokens": np.diff(block.offsets) + 1,
-                "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
-                "train_tokens": np.full(len(starts), trained),
-                "base_score": np.add.reduceat(np.log10((seen + 1) / outcomes), starts),
-                "score": np.add.reduceat(steps, starts),
-            }
-        )
-
     return map_with_totals(
         blocks,
         lambda block: _list_ngrams(block, order, bits).tally(),
-        score,
+        partial(_score_block, order=order, bits=bits, prior=prior, trained=trained, known=known),
         f"doc_id {dict(marked.dtypes)['doc_id']}, held_out BOOLEAN, {_SCORES}",
         Network.for_keys((order - 1) * tokens),
     )
@@ -116,7 +97,7 @@ class _NGrams(NamedTuple):
     last: np.ndarray
     suffix: np.ndarray
     count: np.ndarray
-    key: np.ndarray
+    key: np.ndarray | None
 
     def by_key(self) -> np.ndarray:
         return 1 + np.argsort(self.key[1:])
@@ -125,6 +106,12 @@ class _NGrams(NamedTuple):
         ascending = self.by_key()
         return self.key[ascending], self.count[ascending]
 
+    def with_totals(self, totals: np.ndarray) -> "_NGrams":
+        """With the corpus's ``totals`` for the tally as counts, and without the spent keys."""
+        count = np.zeros(len(self.key), np.int64)
+        count[self.by_key()] = totals
+        return self._replace(count=count, key=None)
+
 
 class _Automaton(NamedTuple):
     """Arcs, found by state and token, and the failure arc of each state."""
@@ -159,6 +146,28 @@ class _Automaton(NamedTuple):
         return steps[self.memory :].T.ravel()[: len(tokens)]
 
 
+def _score_block(
+    block: Block, totals: np.ndarray, order: int, bits: int, prior: float, trained: int, known: int
+) -> pa.Table:
+    outcomes = trained + known + 1
+    ngrams = _list_ngrams(block, order, bits).with_totals(totals)
+    automaton = _build_automaton(ngrams, prior, outcomes)
+    tokens, seen = ngrams.tokens, ngrams.count[ngrams.tokens]
+    # The walk builds a hash table of the arcs, which can take the place of the n-grams.
+    del ngrams
+    starts = block.offsets[:-1] + np.arange(block.rows.num_rows)
+    return pa.table(
+        {
+            **dict(zip(block.rows.column_names, block.rows.columns)),
+            "n_tokens": np.diff(block.offsets) + 1,
+            "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
+            "train_tokens": np.full(len(starts), trained),
+            "base_score": np.add.reduceat(np.log10((seen + 1) / outcomes), starts),
+            "score": np.add.reduceat(automaton.walk(tokens), starts),
+        }
+    )
+
+
 def _list_ngrams(block: Block, order: int, bits: int) -> _NGrams:
     hashes = np.concatenate([[np.uint64(0)], block.hashes, [_END_HASH]])
     end = len(hashes) - 1
@@ -190,27 +199,32 @@ def _list_ngrams(block: Block, order: int, bits: int) -> _NGrams:
     return _NGrams(tokens, levels, *map(np.concatenate, zip(*columns)))
 
 
-def _build_automaton(
-    ngrams: _NGrams, counts: np.ndarray, prior: float, outcomes: int
-) -> _Automaton:
+def _build_automaton(ngrams: _NGrams, prior: float, outcomes: int) -> _Automaton:
     """States are numbered like the n-grams that are their histories."""
     levels = list(map(slice, ngrams.levels[2:-1], ngrams.levels[3:]))
-    probability = (counts + 1) / outcomes
-    target = np.arange(len(counts), dtype=np.int32)
+    is_arc = ngrams.count > 0
+    # The empty n-gram gives an arc that no token takes, so that there always is one.
+    is_arc[_ROOT] = True
+    weight = np.log10(_smooth(ngrams, levels, prior, outcomes)[is_arc])
+    failure_weight = np.log10(prior / (ngrams.count + prior))
+    failure_weight[_ROOT] = -np.log10(outcomes)
+
+    target = np.arange(len(is_arc), dtype=np.int32)
     for level in levels:
-        history, suffix = ngrams.history[level], ngrams.suffix[level]
-        smoothed = counts[level] + prior * probability[suffix]
-        probability[level] = smoothed / (counts[history] + prior)
         is_no_history = (level is levels[-1]) | (ngrams.last[level] == ngrams.tokens[-1])
-        target[level] = np.where(is_no_history, target[suffix], target[level])
+        target[level] = np.where(is_no_history, target[ngrams.suffix[level]], target[level])
+    arcs = pd.Index(_pair(ngrams.history[is_arc], ngrams.last[is_arc]), copy=False)
+    return _Automaton(arcs, weight, target[is_arc], ngrams.suffix, failure_weight, len(levels))
 
-    failure_weight = np.log10(prior / (counts + prior))
-    failure_weight[_ROOT] = -np.log10(outcomes)
-    # The empty n-gram gives an arc that no token takes, so that there always is one.
-    known = np.append(_ROOT, np.flatnonzero(counts))
-    arcs = pd.Index(_pair(ngrams.history[known], ngrams.last[known]))
-    weight = np.log10(probability[known])
-    return _Automaton(arcs, weight, target[known], ngrams.suffix, failure_weight, len(levels))
+
+def _smooth(ngrams: _NGrams, levels: list[slice], prior: float, outcomes: int) -> np.ndarray:
+    """The probability of each n-gram's last token after its history."""
+    counts = ngrams.count
+    probability = (counts + 1) / outcomes
+    for level in levels:
+        probability[level] = counts[level] + prior * probability[ngrams.suffix[level]]
+        probability[level] /= counts[ngrams.history[level]] + prior
+    return probability
 
 
 def _pair(history: np.ndarray, token: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jamprint.llm.arrays import pack, runs_within, unpack
+from jamprint.llm.arrays import merge_runs, pack, runs_within, unpack
 from jamprint.llm.texts import split_words, text_bytes
 from tests.llm.support import plain_words
 
@@ -19,6 +19,14 @@ def test_packed_numbers_come_back(numbers):
     assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
 
 
+@repeatable
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1)))
+def test_merged_values_are_distinct_and_can_be_found_again(numbers):
+    distinct, places = merge_runs(np.array(numbers, np.uint64))
+    assert distinct.tolist() == sorted(set(numbers))
+    assert distinct[places].tolist() == numbers
+
+
 @repeatable
 @given(st.lists(st.integers(0, 20)), st.integers(1, 30))
 def test_runs_cover_all_rows_within_their_budget(sizes, budget):
