@@ -24,15 +24,16 @@ _SALTS_PER_PARTITION = 16
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, where one key may hold most rows, to a ``table`` with few rows per key.
 
-    A table that Spark itself estimates to be small is left to Spark, which broadcasts it. Any
-    other is computed and measured first. It is broadcast if it stays within
-    ``spark.jamprint.broadcastBytes``; beyond that, both sides are shuffled and the frequent keys
-    are salted. The result is that of a plain ``inner``, ``left``, ``left_semi`` or ``left_anti``
-    join in every case.
+    A table that Spark itself estimates to be small is broadcast. Any other is computed and
+    measured first. It is broadcast if it stays within ``spark.jamprint.broadcastBytes``; beyond
+    that, both sides are shuffled and the frequent keys are salted. The result is that of a plain
+    ``inner``, ``left``, ``left_semi`` or ``left_anti`` join in every case.
     """
     keys = list(keys)
     if _spark_will_broadcast(table):
-        return facts.join(table, keys, how)
+        # Without the hint, adaptive execution may swap the broadcast for an unsalted shuffle of
+        # the facts, when they are grouped by the same keys afterwards.
+        return facts.join(F.broadcast(table), keys, how)
     table = materialize(table)
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     if _measured_bytes(table) <= limit:

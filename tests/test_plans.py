@@ -5,6 +5,7 @@ import re
 import pytest
 
 from jamprint.cli import QUERIES
+from jamprint.frames import estimated_bytes
 from jamprint.operators import profiles
 from jamprint.sources.layers import read_layer
 from tests.support import final_plan
@@ -36,6 +37,13 @@ def test_only_the_catalogues_are_shuffled_for_bronze(odd_feed):
     assert shuffles(plan.split("BroadcastExchange")[0]) == 0
 
 
+@pytest.mark.parametrize("name", ["quality_summary"])
+def test_an_underestimated_catalogue_is_still_broadcast(spark, feed, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", str(estimated_bytes(feed.locations())))
+    plan = final_plan(QUERIES[name](spark, feed.folder))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_filters_do_not_parse_again_and_still_reach_the_scan(odd_feed):
     recent = odd_feed.readings().where("arrived_at > TIMESTAMP_NTZ'2025-01-01' AND weight > 0.5")
     plan = final_plan(recent)
