@@ -37,7 +37,7 @@ def test_only_the_catalogues_are_shuffled_for_bronze(odd_feed):
     assert shuffles(plan.split("BroadcastExchange")[0]) == 0
 
 
-@pytest.mark.parametrize("name", ["quality_summary"])
+@pytest.mark.parametrize("name", ["quality_summary", "gold_profile_custom"])
 def test_an_underestimated_catalogue_is_still_broadcast(spark, feed, configure, name):
     configure("spark.sql.autoBroadcastJoinThreshold", str(estimated_bytes(feed.locations())))
     plan = final_plan(QUERIES[name](spark, feed.folder))
