@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamprint.frames import exprs, require_columns, with_columns
+from jamprint.functions import numeric
+from jamprint.operators.blocks import deal_by_time
 from jamprint.operators.joins import lookup
 from jamprint.operators.profiles import build_profiles
 from jamprint.schema import COORDINATES, SILVER_SCHEMA
-from jamprint.settings import DEFAULT_PROFILE, ProfileSpec
+from jamprint.settings import DEFAULT_PROFILE, SEED, ProfileSpec
 from jamprint.sources.layers import read_layer, report_files, write_layer
 from jamprint.sources.rewrites import read_for_rewrite, rewrite_table, rewrite_years
 from jamprint.sources.workspace import materialize
@@ -108,12 +110,12 @@ def compact_silver(
     silver = read_for_rewrite(spark, silver_path, SILVER_SCHEMA)
     before = _file_layout(silver).collect()
     # A row's place breaks ties, so that one crowded instant is spread over many files.
-    order = exprs("datatime_ts", "xxhash64(_metadata.file_path, _metadata.row_index)")
+    draw = numeric.uniform(SEED, "_metadata.file_path", "_metadata.row_index")
     years = {}
     for year, count, rows, largest, overlaps in before:
         if overlaps or largest > rows_per_file or count > 1 + 2 * rows / rows_per_file:
             ranges = math.ceil(rows / rows_per_file)
-            ranged = _in_year(silver, year).repartitionByRange(ranges, *order)
+            ranged = deal_by_time(_in_year(silver, year), ranges, "datatime_ts", draw, rows)
             years[year] = ranged.sortWithinPartitions("datatime_ts", "id"), rows
     rewrite_years(silver_path, years, rows_per_file)
 
