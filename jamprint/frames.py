@@ -4,13 +4,16 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jamprint.errors import SchemaError
 from jamprint.functions import text
 
+# Rows take some twenty times their stored size in an aggregation's memory.
+_STORED_BYTES_PER_TASK = 4 * 2**20
+
 
 def exprs(*expressions: str) -> list[Column]:
     """SQL expressions as columns, for ``groupBy`` and ``agg``."""
@@ -66,6 +69,19 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
+def small_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for ``keys`` that few rows share.
+
+    Spark first aggregates each input split by itself. With such keys that saves little and holds
+    the whole split in memory, so here the rows are shuffled first: into a task per few MB of
+    stored input, up to the session's shuffle partitions.
+    """
+    spark, names = df.sparkSession, [text.identifier(key) for key in keys]
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(estimated_bytes(df) // _STORED_BYTES_PER_TASK, most)
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *names).groupBy(*names)
+
+
 def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose ``keys`` do not occur in ``other``; null equals null."""
     same = " AND ".join(f"kept.{key} <=> other.{key}" for key in keys)

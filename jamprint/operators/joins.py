@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamprint.frames import estimated_bytes, exprs, with_columns
+from jamprint.frames import estimated_bytes, exprs, with_columns, with_costly_columns
 from jamprint.functions.text import identifier
 from jamprint.settings import SEED
 from jamprint.sources.workspace import materialize
@@ -20,6 +20,11 @@ _STREAM_SALTS = 16
 # Salts land in partitions by hash, so it takes many of them per partition to fill those evenly.
 _SALTS_PER_PARTITION = 16
 
+# A Bloom filter is a table of 64-bit words, and a key sets a few bits in one of them.
+_BYTES_PER_WORD = 64
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 3
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, where one key may hold most rows, to a ``table`` with few rows per key.
@@ -35,12 +40,40 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         # the facts, when they are grouped by the same keys afterwards.
         return facts.join(F.broadcast(table), keys, how)
     table = materialize(table)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    if _measured_bytes(table) <= limit:
+    if _measured_bytes(table) <= _broadcast_limit(facts):
         return facts.join(F.broadcast(table), keys, how)
     return _salted_join(facts, table, keys, how)
 
 
+def split_by_keys(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``facts`` whose ``keys`` may occur in ``table``, and those whose keys surely do not.
+
+    Null equals null. No fact is shuffled: the keys meet in a Bloom filter that stays within
+    ``spark.jamprint.broadcastBytes``. Besides every match, the first part holds about one in a
+    hundred other facts, and more once that size is reached. ``table`` is read twice.
+    """
+    most = _broadcast_limit(facts) // _BYTES_PER_WORD
+    words = max(1, min(table.count() // _KEYS_PER_WORD, most))
+    types = dict(facts.dtypes)
+    typed = ", ".join(f"try_cast({identifier(key)} AS {types[key]})" for key in keys)
+    bits = (f"shiftleft(1L, int(shiftright(_hash, {6 * at}) & 63))" for at in range(_BITS_PER_KEY))
+    place = {"_word": f"pmod(shiftright(_hash, 32), {words})", "_bits": " | ".join(bits)}
+    asked, offered = (
+        with_columns(with_costly_columns(side, _hash=f"xxhash64({typed})"), **place)
+        for side in (facts, table)
+    )
+    bloom = materialize(offered.groupBy("_word").agg(*exprs("bit_or(_bits) AS _set")))
+    marked = asked.join(F.broadcast(bloom), "_word", "left")
+    is_met = F.expr("(coalesce(_set, 0) & _bits) = _bits")
+    return marked.where(is_met).select(facts.columns), marked.where(~is_met).select(facts.columns)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def _spark_will_broadcast(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from jamprint.frames import exprs, require_columns, with_columns, with_costly_columns
+from jamprint.frames import exprs, require_columns, small_groups, with_columns, with_costly_columns
 from jamprint.functions import clock, paths, text
 from jamprint.operators.joins import lookup
 from jamprint.schema import BRONZE_COLUMNS, SNAPSHOT_COLUMNS, TEXT_FIELDS
@@ -183,7 +183,7 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
     the order in which readings are seen.
     """
     return (
-        readings.groupBy("id", "datatime_ts")
+        small_groups(readings, "id", "datatime_ts")
         .agg(*exprs("max(struct(arrived_at, file_path, weight)) AS winner"))
         .selectExpr("id", "datatime_ts", "winner.weight", "winner.file_path", "winner.arrived_at")
     )

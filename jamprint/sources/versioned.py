@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jamprint.errors import StorageError
-from jamprint.frames import top_per_group, with_columns
-from jamprint.operators.joins import lookup
+from jamprint.frames import top_per_group
+from jamprint.operators.joins import split_by_keys
 from jamprint.sources import files
 from jamprint.sources.layers import partition_folder, write_layer
 from jamprint.sources.workspace import cached
@@ -108,7 +108,8 @@ class VersionedTable:
 
         ``combine`` reduces rows to one per value of ``keys`` and keeps their columns. It is applied
         to the new rows, and then to the outcome together with the stored rows of the same keys, so
-        it must be associative. The other rows of their partitions are copied without a shuffle.
+        it must be associative. It may be given other stored rows too, and must leave those as they
+        are. The rest of their partitions is copied without a shuffle, however large the batch.
         """
         head = self._head()
         if not self._is_due(head, batch):
@@ -118,10 +119,7 @@ class VersionedTable:
             self._commit(head, self._gathered(new), batch, {})
             return
         with cached(new):
-            key = f"struct({', '.join(keys)})"
-            stored = with_columns(self.read_partitions_of(new), _key=key)
-            marked = lookup(stored, new.selectExpr(f"{key} AS _key", "true AS _is_met"), ["_key"])
-            met, others = (marked.where(f"_is_met IS {it}") for it in ("TRUE", "NULL"))
+            met, others = split_by_keys(self.read_partitions_of(new), new, keys)
             merged = self._gathered(combine(met.select(new.columns).union(new)))
             self._commit(head, merged.union(others.select(new.columns)), batch, {})
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from jamprint.operators.joins import BROADCAST_SETTING, lookup
+from jamprint.operators.joins import BROADCAST_SETTING, lookup, split_by_keys
 from tests.support import bag, final_plan
 
 
@@ -43,3 +43,12 @@ def test_a_table_is_broadcast_only_within_its_measured_size(
 def test_an_empty_side_is_no_obstacle(facts, table):
     assert lookup(facts, table.limit(0), ["key"]).count() == 60_000
     assert lookup(facts.limit(0), table, ["key"]).isEmpty()
+
+
+@pytest.mark.parametrize(("limit", "most_strays"), [(2**20, 500), (-1, 10_000)])
+def test_a_split_by_keys_misses_no_match(facts, table, configure, limit, most_strays):
+    configure(BROADCAST_SETTING, str(limit))
+    met, others = split_by_keys(facts, table.selectExpr("int(key)"), ["key"])
+    assert bag(met) + bag(others) == bag(facts)
+    assert others.where("key IS NULL OR key BETWEEN 1 AND 499").isEmpty()
+    assert met.where("key >= 500").count() <= most_strays

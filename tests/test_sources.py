@@ -7,13 +7,14 @@ import pytest
 
 from jamprint.errors import StorageError
 from jamprint.frames import small_table
+from jamprint.operators.joins import BROADCAST_SETTING
 from jamprint.plans.snapshots import SnapshotFiles
-from jamprint.sources import files, listing, workspace
+from jamprint.sources import files, listing, versioned, workspace
 from jamprint.sources.layers import read_layer, read_parquet_tree, write_layer
 from jamprint.sources.listing import list_files, read_documents
 from jamprint.sources.raw import RawLayout
 from jamprint.sources.versioned import VersionedTable
-from tests.support import HEADER, bag, parquet_files, write_files
+from tests.support import HEADER, bag, final_plan, parquet_files, write_files
 
 KEYS = ["key", "year"]
 
@@ -131,6 +132,25 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, amounts, tmp_pat
     assert superseded == ["2025", "__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_table(
+    spark, tmp_path, configure, monkeypatch
+):
+    def write(rows, *rest, **options):
+        plans.append(final_plan(rows))
+        return write_layer(rows, *rest, **options)
+
+    table, plans = VersionedTable(spark, str(tmp_path), ["year"]), []
+    rows = spark.range(5000).selectExpr("string(id) AS key", "1L AS amount", "2024 AS year")
+    table.merge(rows, add_up, KEYS)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure(BROADCAST_SETTING, "10000")
+    monkeypatch.setattr(versioned, "write_layer", write)
+    table.merge(rows.where("key LIKE '%0'"), add_up, KEYS)
+    assert content(table) == {(str(key), 1 if key % 10 else 2, 2024): 1 for key in range(5000)}
+    assert "SortMergeJoin" not in plans[0] and "ShuffledHashJoin" not in plans[0]
+
+
 def test_batches_count_once_and_must_come_in_order(spark, amounts, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     for batch in (0, 1, 1, 0):
