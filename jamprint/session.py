@@ -1,7 +1,10 @@
 """Starting the command line's Spark session, and running jobs on any session side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +16,9 @@ _OPTIONS = {
     "spark.sql.files.openCostInBytes": "256k",
 }
 
+_open_blocks: Counter = Counter()
+_settings_lock = Lock()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -22,6 +28,29 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a ``value`` for a block, unless the session has its own.
+
+    Blocks of several threads may overlap; the last one to end takes the value back.
+    """
+    key = spark, name
+    with _settings_lock:
+        is_lent = key in _open_blocks or spark.conf.get(name, None) is None
+        if is_lent:
+            spark.conf.set(name, value)
+            _open_blocks[key] += 1
+    try:
+        yield
+    finally:
+        if is_lent:
+            with _settings_lock:
+                _open_blocks[key] -= 1
+                if not _open_blocks[key]:
+                    del _open_blocks[key]
+                    spark.conf.unset(name)
+
+
 def side_by_side(action: Callable, items: Iterable, at_once: int = 4) -> list:
     """``action`` for each of ``items``, a few at once, for jobs too small to fill a cluster.
 

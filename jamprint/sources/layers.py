@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import Literal, NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamprint.errors import StorageError
+from jamprint.session import default_setting
 from jamprint.sources import files
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,9 @@ _SAVE_MODES = {
     "create": "errorifexists",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
+
 # Besides part files and hidden files, a table's folder holds only markers and partitions.
 _NOT_A_PART_FILE = "{[!.p],p[!a],pa[!r],par[!t],part[!-]}*"
 _MARKER_OR_PARTITION = re.compile(r"_[\w-]+(?:\.json)?|\w+=.*")
@@ -62,11 +67,22 @@ def write_layer(
         compression="snappy",
         partitionOverwriteMode="dynamic" if mode == "replace_partitions" else "static",
     )
-    with files.storage_errors(f"write {path}"):
+    with files.storage_errors(f"write {path}"), unsorted_writes(spark, partition_by):
         writer.partitionBy(*partition_by).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
 
+def unsorted_writes(spark: SparkSession, partition_by: Sequence[str]) -> AbstractContextManager:
+    """A block in which a task passes each row straight to the open file of its partition.
+
+    Otherwise Spark sorts a task's whole input by partition first, which holds it all in memory or
+    spills it. A task that meets more than 16 partitions still sorts its remaining rows.
+    """
+    if not partition_by:
+        return nullcontext()
+    return default_setting(spark, OPEN_FILES_SETTING, str(_OPEN_FILES))
+
+
 def read_layer(spark: SparkSession, path: str, empty_schema: str | None = None) -> DataFrame:
     """A stored table, with its partition columns recovered from the folder names.
 
