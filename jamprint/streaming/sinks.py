@@ -1,10 +1,15 @@
 """The ways in which a stream is written to a table exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, suppress
+from threading import Thread
 
+from py4j.protocol import Py4JError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from jamprint.sources.layers import unsorted_writes
 from jamprint.sources.versioned import VersionedTable
 
 
@@ -13,7 +18,13 @@ def append_rows(
 ) -> StreamingQuery:
     """Append to plain Parquet through Spark's file sink, whose log hides unfinished batches."""
     writer = _writer(rows, path, every).format("parquet").option("compression", "snappy")
-    return writer.partitionBy(*partition_by).start(path)
+    with ExitStack() as settings:
+        settings.enter_context(unsorted_writes(rows.sparkSession, partition_by))
+        query = writer.partitionBy(*partition_by).start(path)
+        if partition_by:
+            # The file sink asks the caller's session anew for every batch.
+            Thread(target=_hold_while_active, args=(settings.pop_all(), query), daemon=True).start()
+    return query
 
 
 def each_batch(
@@ -42,6 +53,12 @@ def upsert_changes(
     return each_batch(aggregated, path, every, store)
 
 
+def _hold_while_active(settings: ExitStack, query: StreamingQuery) -> None:
+    """A failure is left to the caller, who sees it when waiting for the query."""
+    with suppress(StreamingQueryException, Py4JError), settings:
+        query.awaitTermination()
+
+
 def _writer(rows: DataFrame, path: str, every: str | None) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

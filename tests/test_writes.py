@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from jamprint.cli import QUERIES
 from jamprint.session import default_setting
 from jamprint.sources.layers import OPEN_FILES_SETTING, write_layer
+from jamprint.streaming.sinks import append_rows
 from tests.support import bag
 
 
@@ -70,3 +71,15 @@ def test_a_default_lasts_until_its_last_block_ends_and_yields_to_the_session(spa
 def test_a_job_stores_its_years_without_sorting_them(spark, odd_feed, open_files, name):
     QUERIES[name](spark, odd_feed.folder)
     assert min(open_files) > 4
+
+
+def test_streamed_rows_reach_their_files_while_their_task_still_reads(spark, tmp_path):
+    spark.range(1, numPartitions=1).write.parquet(f"{tmp_path}/landed")
+    landed = spark.readStream.schema("id BIGINT").parquet(f"{tmp_path}/landed")
+    layer = tmp_path / "silver"
+    append_rows(watching(landed, layer), str(layer), None, ["year_partition"]).awaitTermination()
+    assert bag(spark.read.parquet(str(layer)).select("begun")) == {(0,): 200_000, (2,): 1}
+    deadline = time.time() + 10
+    while spark.conf.get(OPEN_FILES_SETTING, None) and time.time() < deadline:
+        time.sleep(0.05)
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
