@@ -163,7 +163,8 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines without those that are repeated within their file."""
-    return Feed(spark, data_dir).lines().distinct()
+    lines = Feed(spark, data_dir).lines()
+    return frames.small_groups(lines, *lines.columns).count().drop("count")
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
