@@ -129,14 +129,17 @@ def hour_coverage(
 ) -> DataFrame:
     """For each of the 24 local hours: its readings, and whether profiles keep, drop or lack it."""
     totals = {
-        "readings": "sum(count)",
-        "locations": "count(DISTINCT id)",
-        "local_days": "count(DISTINCT local_date)",
+        "readings": "sum(if(local_date IS NULL, 0, count))",
+        "locations": "count(id)",
+        "local_days": "count(local_date)",
     }
+    # A task holds one row per location and one per hour of the calendar, never their combinations.
+    in_bits = "explode(filter(sequence(0, 23), hour -> bit_get(hour_bits, hour) = 1)) AS hour_mx"
     seen = (
-        with_local_time(dated, zone)
-        .groupBy("id", "local_date", "hour_mx")
-        .count()
+        with_columns(with_local_time(dated, zone), hour_bit="shiftleft(1, hour_mx)")
+        .groupingSets([["id"], ["local_date", "hour_mx"]], "id", "local_date", "hour_mx")
+        .agg(*exprs("count(*) AS count", "bit_or(hour_bit) AS hour_bits"))
+        .selectExpr("id", "local_date", "count", in_bits)
         .groupBy("hour_mx")
         .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
     )

@@ -18,3 +18,16 @@ def test_lines_are_shuffled_before_their_copies_are_counted(spark, odd_feed, nam
     plan = final_plan(QUERIES[name](spark, odd_feed.folder))
     steps = re.findall("Aggregate|Exchange|FileScan", plan)
     assert steps[steps.index("FileScan") - 1] == "Exchange"
+
+
+def test_coverage_keeps_locations_and_hours_apart(spark, feed, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    coverage = QUERIES["hour_coverage"](spark, feed.folder)
+    hours = sum(row.local_days for row in coverage.collect())
+    pending, groups = [coverage._jdf.queryExecution().executedPlan()], []
+    while pending:
+        step = pending.pop()
+        pending.extend(step.children().apply(at) for at in range(step.children().size()))
+        if step.nodeName().endswith("Aggregate"):
+            groups.append(step.longMetric("numOutputRows").value())
+    assert 0 < max(groups) <= hours + feed.dated_lines().select("id").distinct().count() + 1
