@@ -72,6 +72,7 @@ def test_a_default_lasts_until_its_last_block_ends_and_yields_to_the_session(spa
         "gold_profile",
         "reconcile_counts",
         "silver_sql_summary",
+        "silver_year_reload",
     ],
 )
 def test_a_job_stores_its_years_without_sorting_them(spark, odd_feed, open_files, name):
