@@ -80,6 +80,11 @@ def test_a_job_stores_its_years_without_sorting_them(spark, odd_feed, open_files
     assert min(open_files) > 4
 
 
+def test_bronze_is_stored_for_scans_without_sorting_it(odd_feed, open_files):
+    odd_feed.store(odd_feed.bronze(), "bronze")
+    assert min(open_files) > 4
+
+
 def test_streamed_rows_reach_their_files_while_their_task_still_reads(spark, tmp_path):
     spark.range(1, numPartitions=1).write.parquet(f"{tmp_path}/landed")
     landed = spark.readStream.schema("id BIGINT").parquet(f"{tmp_path}/landed")
