@@ -168,11 +168,8 @@ def silver_rows(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def distinct_readings(lines: DataFrame, locations: DataFrame) -> DataFrame:
     """Each different bronze row once, with the number of ``copies`` that were delivered."""
-    counted = (
-        stamped_lines(lines)
-        .groupBy(*SNAPSHOT_COLUMNS, "datatime")
-        .agg(*exprs("count(*) AS copies"))
-    )
+    equal = small_groups(stamped_lines(lines), *SNAPSHOT_COLUMNS, "datatime")
+    counted = equal.agg(*exprs("count(*) AS copies"))
     return attach_locations(counted, locations).selectExpr(*BRONZE_COLUMNS, "copies")
 
 
