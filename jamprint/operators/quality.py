@@ -6,7 +6,14 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamprint.frames import exprs, small_table, union_by_name, with_columns, with_costly_columns
+from jamprint.frames import (
+    exprs,
+    small_groups,
+    small_table,
+    union_by_name,
+    with_columns,
+    with_costly_columns,
+)
 from jamprint.functions import clock, numeric, text
 from jamprint.operators.joins import lookup
 from jamprint.operators.readings import is_at_hours, with_local_time, with_stamp
@@ -56,7 +63,7 @@ def duplicate_profile(df: DataFrame) -> DataFrame:
     """One row that says exactly how many rows repeat another."""
     totals = exprs("coalesce(sum(copies), 0) AS total_rows", "count(*) AS distinct_rows")
     return with_columns(
-        _count_copies(df).agg(*totals),
+        small_groups(df, *df.columns).agg(F.expr("count(*) AS copies")).agg(*totals),
         duplicate_rows="total_rows - distinct_rows",
         duplicate_pct=numeric.percentage("total_rows - distinct_rows", "total_rows"),
     )

@@ -13,6 +13,7 @@ from tests.support import final_plan
     [
         "distinct_rows",
         "distinct_readings",
+        "duplicate_profile",
     ],
 )
 def test_lines_are_shuffled_before_their_copies_are_counted(spark, odd_feed, name):
