@@ -19,12 +19,14 @@ LARGE_FILE_BYTES = 2**20
 FILE_COLUMNS = ("file_path", "arrived_at")
 
 # Commas and line breaks count only outside quotes. A record starts at a character that is neither
-# blank nor the byte-order mark. Possessive quantifiers keep matching linear in the file's size.
-_QUOTED = '"[^"]*+"?+'
-_FIELD = rf'(?:[^",\n]++|{_QUOTED})*+'
-_TRIMMED_FIELD = rf',[\x00-\x20]*+((?:[\x00-\x20]*+(?:[^",\x00-\x20]++|{_QUOTED}))*+)'
-_RECORD = rf'(?=[^\x00-\x20])(?!\A\x{{FEFF}})(?:[^"\n]++|{_QUOTED})++'
-_NO_WIDE_RECORD = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,{MAX_CSV_FIELDS - 1}}}+(?:\n|\z))*+\z"
+# blank nor the byte-order mark. Possessive groups keep matching linear in the file's size. The runs
+# of characters inside them are greedy, which Java matches faster and there never takes back.
+_QUOTED = '"[^"]*"?'
+_FIELD = rf'[^",\n]*(?:{_QUOTED}[^",\n]*)*+'
+_TRIMMED_FIELD = rf',[\x00-\x20]*+((?:[\x00-\x20]*+(?:[^",\x00-\x20]+|{_QUOTED}))*+)'
+_RECORD = rf'(?=[^\x00-\x20])(?!\A\x{{FEFF}})[^"\n]*(?:{_QUOTED}[^"\n]*)*+'
+_NO_WIDE_RECORD = rf"\A(?:(?>{_FIELD})(?:,{_FIELD}){{0,{MAX_CSV_FIELDS - 1}}}+(?:\n|\z))*+\z"
+_NO_QUOTE_OR_BLANK = r'\A(?>[^"\x00-\x20]*)\z'
 
 _DATA_RECORDS = f"slice(regexp_extract_all(csv_text, r'{_RECORD}', 0), 2, octet_length(csv_text))"
 
@@ -118,6 +120,23 @@ def _fields(record: str) -> str:
     return f"regexp_extract_all(concat(',', {record}), r'{_TRIMMED_FIELD}', 1)"
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``record``, for :func:`_unquoted`. An empty one may follow them.
+
+    Most writers quote every field or none. Such records are cut at their separators, which costs
+    far less than matching each field; the pattern is left for all other records.
+    """
+    line = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
+    parted = r"""replace(concat('",', line, ',"'), '","', '\n')"""
+    fields = rf"""
+        CASE WHEN NOT (contains(parted, '"') OR contains(line, '\n'))
+                 THEN split(substring(parted, 2), '\n')
+             WHEN line RLIKE r'{_NO_QUOTE_OR_BLANK}' THEN split(line, ',')
+             ELSE {_fields("record")} END"""
+    lines = with_columns(with_columns(records, line=line), parted=parted)
+    return with_columns(lines, fields=fields)
+
+
 def _unquoted(field: str) -> str:
     inside = f"replace(substring({field}, 2, length({field}) - 2), '\"\"', '\"')"
     return f"nullif(if(startswith({field}, '\"'), {inside}, {field}), '')"
@@ -164,7 +183,7 @@ def _read_fields(
     positions = (f"int(array_position(header, {name}))" for name in header_names.values())
     placed = with_columns(files, positions=f"array({', '.join(positions)})")
     records = _data_records(placed, share_large, keep)
-    picked = with_columns(records, fields=_fields("record")).selectExpr(
+    picked = _with_fields(records).selectExpr(
         *keep,
         *(f"get(fields, positions[{at}] - 1) AS {name}" for at, name in enumerate(header_names)),
     )

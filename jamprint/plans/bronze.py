@@ -24,22 +24,19 @@ REFUSED_FOLDER = "_reports/refused"
 
 
 class Load(NamedTuple):
-    """The stored ``layer`` of so many ``rows``, and the ``rowless`` files with any ``reason``."""
+    """The stored ``layer`` of so many ``rows``, and the files that it was made from.
+
+    The ``rowless`` files come with any ``reason``, the ``loaded`` ones with their rows' totals.
+    """
 
     layer: DataFrame
     rows: int
     rowless: DataFrame
+    loaded: DataFrame
 
     def account(self) -> DataFrame:
         """For every file, whether it was accepted, and what the layer holds of it."""
-        totals = exprs(
-            "count(*) AS stored_rows",
-            "count(Coordx, Coordy) AS located_rows",
-            "min(year_partition) AS year_partition",
-            f"avg({WEIGHT}) AS traffic_mean",
-        )
-        stored = self.layer.groupBy("file_path").agg(*totals)
-        return stored.unionByName(self.rowless, allowMissingColumns=True).selectExpr(
+        return self.loaded.unionByName(self.rowless, allowMissingColumns=True).selectExpr(
             "file_path",
             "reason IS NULL AS accepted",
             "reason",
@@ -95,13 +92,19 @@ def load_files(
     layer = write_layer(rows, bronze_path, ["year_partition"])
 
     def account_for_files() -> Load:
-        loaded = materialize(layer.groupBy("file_path").count())
-        sizes = loaded.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        totals = exprs(
+            "count(*) AS stored_rows",
+            "count(Coordx, Coordy) AS located_rows",
+            "min(year_partition) AS year_partition",
+            f"avg({WEIGHT}) AS traffic_mean",
+        )
+        loaded = materialize(layer.groupBy("file_path").agg(*totals))
+        sizes = loaded.selectExpr("coalesce(sum(stored_rows), 0)", "count(*)").first()
         log.info("bronze: stored %d rows of %d files in %s", *sizes, bronze_path)
         rowless = materialize(found.without_rows(loaded))
         refused = rowless.where("reason IS NOT NULL").select("file_path", "reason")
         report_files(refused, "were refused as snapshots", f"{bronze_path}/{REFUSED_FOLDER}")
-        return Load(layer, sizes[0], rowless)
+        return Load(layer, sizes[0], rowless, loaded)
 
     def check_quality() -> None:
         sample = quality.sample_by_content(layer.select(*BRONZE_COLUMNS), fraction, seed)

@@ -29,6 +29,8 @@ _BYTES_PER_BATCH = 4 * 2**20
 _BYTES_PER_TASK = 256 * 2**20
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 2**16
+# A file up to this size is fetched with a single read.
+_SMALL_FILE_BYTES = 2**16
 
 _BLANK = "\ufeff" + "".join(map(chr, range(33)))
 
@@ -97,10 +99,11 @@ def read_documents(listing: DataFrame, root: str, piece_chars: int = -1) -> Data
     """The listed files with their content as ``csv_text``; null if that is not readable UTF-8.
 
     With ``piece_chars``, a longer file comes as several rows, each its header and about that much
-    of its records. Only the beginning of an image or other binary file is ever read.
+    of its records. At most the first 64 KB of an image or other binary file are ever read.
     """
     spark = listing.sparkSession
     uri = arrow_uri(spark, root)
+    whole_bytes = _SMALL_FILE_BYTES if piece_chars < 0 else min(piece_chars, _SMALL_FILE_BYTES)
 
     def records(text: io.TextIOWrapper, at_least: int) -> str:
         read = [text.read(at_least) + text.readline()]
@@ -112,8 +115,11 @@ def read_documents(listing: DataFrame, root: str, piece_chars: int = -1) -> Data
 
     def pieces(system: fs.FileSystem, path: str) -> Iterator[str | None]:
         try:
-            with io.TextIOWrapper(system.open_input_file(path), "utf-8", newline="\n") as text:
-                header = ""
+            with system.open_input_file(path) as stream:
+                if (size := stream.size()) <= whole_bytes:
+                    yield stream.read(size).decode()
+                    return
+                text, header = io.TextIOWrapper(stream, "utf-8", newline="\n"), ""
                 while not header.strip(_BLANK) and (record := records(text, 0)):
                     header += record
                 yield header + records(text, piece_chars)
@@ -139,15 +145,29 @@ def read_documents(listing: DataFrame, root: str, piece_chars: int = -1) -> Data
         rows, texts = map(list, zip(*held))
         return batch.take(rows).set_column(2, "csv_text", pa.array(texts, pa.string()))
 
-    cost = listing.selectExpr(f"sum(coalesce(size_bytes, 0) + {_OPEN_COST_BYTES})").first()[0]
-    if not cost:
+    shares = list(_shared_out(listing))
+    if not shares:
         return small_table(spark, [], DOCUMENT_SCHEMA)
-    tasks = max(math.ceil(cost / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-    shared = listing.select("file_path", "arrived_at", "location").repartition(tasks, "location")
-    return shared.mapInArrow(fetch, DOCUMENT_SCHEMA)
+    return union_by_name(shares).mapInArrow(fetch, DOCUMENT_SCHEMA)
 
 
 def arrow_uri(spark: SparkSession, root: str) -> str:
     """A path that Spark understands, as the URI under which Arrow finds it."""
     scheme, _, rest = files.qualified(spark, root).partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
+def _shared_out(listing: DataFrame) -> Iterator[DataFrame]:
+    """The large files and the small ones, each spread over as many tasks as reading them needs.
+
+    Small files stay with their neighbours, whose rows are alike and so are cheaper to store
+    together. Large ones are scattered, because one folder may hold them all.
+    """
+    size, cores = "coalesce(size_bytes, 0)", listing.sparkSession.sparkContext.defaultParallelism
+    large, small = f"{size} > {_SMALL_FILE_BYTES}", f"{size} <= {_SMALL_FILE_BYTES}"
+    costs = (f"sum({size} + {_OPEN_COST_BYTES}) FILTER (WHERE {kind})" for kind in (large, small))
+    for kind, cost in zip((large, small), listing.selectExpr(*costs).first()):
+        if cost:
+            chosen = listing.where(kind).select("file_path", "arrived_at", "location")
+            share = chosen.repartitionByRange if kind == small else chosen.repartition
+            yield share(max(math.ceil(cost / _BYTES_PER_TASK), cores), "location")

@@ -182,3 +182,17 @@ def test_catalogue_upsert_equals_applying_the_updates_in_order(spark, odd_feed):
 
     expected = Counter((location, *point, status(location)) for location, point in final.items())
     assert bag(storage.catalog_upsert(spark, odd_feed.folder)) == expected
+
+
+def test_the_spelling_of_one_field_changes_no_other(spark):
+    # Made up for the test: records that are well formed or damaged at random.
+    draw, marks = random.Random(2), ['"', '","', '","', ",", "a", "ñ", "😀", " ", "\r", "\n"]
+    bodies = ["".join(draw.choices(marks, k=draw.randrange(8))) for _ in range(1500)]
+    records = [record for body in bodies for record in (body, f'"{body}"', f'"{body}"\r')]
+    quoted, bare, padded = (
+        files_of(spark, {str(at): f"{HEADER}\n{first},{rest}" for at, rest in enumerate(records)})
+        for first in ('"7"', "7", "7 ")
+    )
+    expected = bag(documents.load_snapshots(padded).rows)
+    assert bag(documents.load_snapshots(quoted).rows) == expected
+    assert bag(documents.load_snapshots(bare).rows) == expected

@@ -6,7 +6,7 @@ from jamprint.operators import quality, readings
 from jamprint.plans import bronze, incremental, snapshots, validation
 from jamprint.schema import BRONZE_COLUMNS
 from jamprint.sources.layers import read_layer
-from jamprint.sources.listing import read_documents
+from jamprint.sources.listing import list_files, read_documents
 from jamprint.sources.raw import RawLayout
 from jamprint.streaming.history import ingest_folders
 from tests.support import HEADER, bag, final_plan, write_files
@@ -127,3 +127,20 @@ def test_the_spot_check_opens_only_the_drawn_files(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(validation, "read_documents", watched)
     drawn = validation.spot_check_folder(spark, root, count=2).collect()
     assert len(opened) == 2 and {row.file_path for row in drawn} == set(opened)
+
+
+def test_small_files_are_read_with_their_neighbours_and_large_ones_apart(spark, tmp_path):
+    small = {f"d{at // 10}/{at:02d}.csv": f"ñ{at}\r\n" for at in range(80)}
+    large = {f"d0/00_{at}.csv": f"{at}\n" * 40_000 for at in range(10)}
+    root = write_files(tmp_path, {**small, **large})
+    read = read_documents(list_files(spark, root), root)
+    rows = sorted(read.selectExpr("file_path", "csv_text", "spark_partition_id()").collect())
+    assert [row[:2] for row in rows] == sorted({**small, **large}.items())
+    tasks = [task for path, _, task in rows if path in small]
+    assert tasks == sorted(tasks) and len(set(tasks)) > 1
+    assert len({task for path, _, task in rows if path in large}) > 1
+
+
+def test_the_account_of_a_load_does_not_scan_the_layer_again(spark, raw, tmp_path):
+    tree, locations = f"{raw.base}/feed/snapshots", bronze.read_locations(spark, raw)
+    assert "FileScan" not in final_plan(bronze.load_tree(tree, locations, str(tmp_path)).account())
